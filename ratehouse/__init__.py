@@ -1,3 +1,10 @@
 """A Spark warehouse for yearly unemployment rates that are redelivered, revised, every month."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python helpers that run inside tasks travel with them, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,12 +7,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def canonical_name(name: Column) -> Column:
-    """``name`` in Unicode NFC and lower case, without outer blanks and with single inner ones."""
+def _fold(names: pd.Series) -> pd.Series:
+    return names.str.normalize("NFC").str.lower()
+
 
-    # Spark has no Unicode normalisation. Defined here, the function is shipped to the executors.
-    @F.pandas_udf("string")
-    def fold(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC").str.lower()
+def canonical_name(name: Column) -> Column:
+    """``name`` in Unicode NFC and lower case, without outer blanks and with single inner ones.
 
-    return F.regexp_replace(F.trim(fold(name)), " {2,}", " ")
+    Spark has no Unicode normalisation, so this goes through Python: use it on distinct names.
+    """
+    return F.regexp_replace(F.trim(F.pandas_udf(_fold, "string")(name)), " {2,}", " ")

@@ -16,8 +16,11 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != 1)
 
 
-def records(lines: DataFrame) -> DataFrame:
-    """The well-formed lines as landed rows. Empty fields become null and nothing is trimmed."""
+def records(lines: DataFrame, *carried: str) -> DataFrame:
+    """The well-formed lines as landed rows, followed by the ``carried`` columns of ``lines``.
+
+    Empty fields become null and nothing is trimmed.
+    """
     line = F.col("line_text")
     values = (
         csv_text.field_value(F.get("fields", position)).try_cast(RAW_RATES[name]).alias(name)
@@ -26,8 +29,8 @@ def records(lines: DataFrame) -> DataFrame:
     return (
         data_lines(lines)
         .where(csv_text.is_record(line))
-        .select("load_date", csv_text.split_fields(line).alias("fields"))
-        .select(F.col("load_date").cast("string"), *values)
+        .select("load_date", csv_text.split_fields(line).alias("fields"), *carried)
+        .select(F.col("load_date").cast("string"), *values, *carried)
     )
 
 

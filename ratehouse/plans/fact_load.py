@@ -93,15 +93,17 @@ def judge(raw: DataFrame) -> list[Verdict]:
     ]
 
 
-def typed_rows(raw: DataFrame) -> DataFrame:
-    """Landed rows that have a year, under the fact table's types and stamped with the present."""
+def typed_rows(raw: DataFrame, created_at: Column | None = None) -> DataFrame:
+    """Landed rows that have a year, under the fact table's types and, by default, stamped now."""
+    if created_at is None:
+        created_at = moment(utc_now())
     return raw.where(F.col("year").isNotNull()).select(
         F.col("load_date").try_cast("date"),
         "entity",
         "code",
         F.col("year").try_cast("int"),
         stored_rate(F.col("rate")).alias(RATE),
-        moment(utc_now()).alias("created_at"),
+        created_at.alias("created_at"),
     )
 
 

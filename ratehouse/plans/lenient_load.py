@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from ratehouse.functions.dates import strict_date
 from ratehouse.functions.rates import stored_rate
 from ratehouse.functions.rules import first_broken_rule
 from ratehouse.plans.fact_load import typed_rows
@@ -35,12 +36,13 @@ def load_with_quarantine(warehouse: Warehouse, raw: DataFrame) -> list[Row]:
     )
     groups = materialize(_groups_of_copies(checked))
     counts = _counts(groups)
-    dates = [row.load_date for row in counts]
+    texts = [row.load_date for row in counts]
+    dates = [row.load_date for row in counts if row.is_date]
 
     conflicts = groups.where(F.col("fate") == CONFLICT).select(*_KEY, F.col("fate").alias("reason"))
     sound = checked.where(F.col("reason").isNull()).drop("reason")
     broken = checked.where(F.col("reason") != _DROPPED)
-    warehouse.rejected_rows.write(broken.unionByName(sound.join(conflicts, _KEY)), dates)
+    warehouse.rejected_rows.write(broken.unionByName(sound.join(conflicts, _KEY)), texts)
     warehouse.fact.write(typed_rows(groups.where(F.col("fate") == _LOADED)), dates)
     for row in counts:
         log.info("lenient load: %s", row.asDict())
@@ -71,6 +73,7 @@ def _counts(groups: DataFrame) -> list[Row]:
         return F.sum(F.when(condition, rows).otherwise(0))
 
     per_date = groups.groupBy("load_date").agg(
+        strict_date(F.col("load_date")).isNotNull().alias("is_date"),
         F.count_if(fate == _LOADED).alias("loaded"),
         total(fate == _LOADED, copies - 1).alias("merged"),
         total(fate == _DROPPED, copies).alias("dropped"),

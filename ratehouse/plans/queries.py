@@ -13,9 +13,19 @@ from pyspark.sql import functions as F
 from ratehouse.operators import csv_records
 from ratehouse.operators.metrics import METRIC_COLUMNS, mart_rows
 from ratehouse.operators.versions import load_dates, newest_load
-from ratehouse.plans import fact_load, landing, lenient_load, mart, migration, runs, summaries
+from ratehouse.plans import (
+    export,
+    fact_load,
+    landing,
+    lenient_load,
+    mart,
+    migration,
+    runs,
+    summaries,
+)
 from ratehouse.plans.warehouse import Warehouse, scratch_warehouse
 from ratehouse.schemas import CATEGORY, RATE, RATE_TYPE
+from ratehouse.sources.jdbc import Database
 from ratehouse.sources.tables import read_table
 
 REQUESTED_CODES = "XAA~XAB~XAC~XAD~XAE~XAF~XAG~XAH~XAI~XAJ"
@@ -175,3 +185,17 @@ def replay_load_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         runs.replay(warehouse, read_table(spark, data_dir, "ods_rates"))
         last_run_date = F.col("dm_refresh_date").alias("last_run_date")
         return warehouse.mart.read().select(*METRIC_COLUMNS, last_run_date)
+
+
+def copy_ods_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy every load to a database, then the newest again; control totals of what arrived.
+
+    Without a configured database, a local session uses an embedded one.
+    """
+    database = Database.configured(spark) or Database.embedded(spark)
+    facts = read_table(spark, data_dir, "ods_rates")
+    export.create_table(database)
+    dates = load_dates(facts)
+    for load_date in dates + dates[-1:]:
+        export.copy_load(database, facts, load_date)
+    return export.control_totals(export.read_back(database))

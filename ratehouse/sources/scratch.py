@@ -42,6 +42,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{root.path}/{name}"
 
 
+def local_scratch_folder(spark: SparkSession) -> str:
+    """A ``scratch_folder`` as a plain path, for what only works in local mode on a local disk."""
+    location = scratch_folder(spark)
+    if not (runs_in_one_process(spark) and location.startswith("file:")):
+        raise RuntimeError(f"this needs local mode and a local {CHECKPOINT_SETTING}")
+    return location.removeprefix("file:")
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage, for a result that several steps read.
 
