@@ -32,7 +32,7 @@ def _has_fields(line: Column, *fields: str) -> Column:
 
 def is_soundly_quoted(line: Column) -> Column:
     """Whether every field that starts with a double quote ends at its closing one."""
-    return matches(line, f"{_FIELD}(?:,{_FIELD})*+")
+    return ~line.contains('"') | matches(line, f"{_FIELD}(?:,{_FIELD})*+")
 
 
 def is_record(line: Column) -> Column:
@@ -52,7 +52,8 @@ def rejection_reason(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The fields of a soundly quoted line, still with their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:

@@ -92,15 +92,13 @@ def _means(members: DataFrame) -> DataFrame:
 def cluster(paths: DataFrame, count: int = CLUSTERS, seed: int = 0) -> Clusters:
     """Split the entities into ``count`` non-empty k-means clusters, or one per distinct path.
 
-    MLlib finds the centres. It may leave a cluster empty or stop early, so an empty cluster is then
-    restarted at the path farthest from its centre, and the centres move on until they hold.
+    MLlib finds the centres. It may stop early or leave a cluster empty, so the centres then move on
+    until they hold, and an empty cluster is restarted at the path farthest from all of them.
     """
     points = materialize(paths.select("entity", F.col("rates").cast("array<double>").alias("path")))
     centres = [row.path for row in points.select("path").distinct().orderBy("path").take(count + 1)]
     if len(centres) > count:
-        features = points.select(array_to_vector("path").alias("features"))
-        model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-2).fit(features)
-        centres = _settle(points, [centre.tolist() for centre in model.clusterCenters()], count)
+        centres = _settle(points, _starting_centres(points, count, seed), count)
 
     members = _assign(points, centres)
     means = materialize(_means(members))
@@ -120,6 +118,12 @@ def cluster(paths: DataFrame, count: int = CLUSTERS, seed: int = 0) -> Clusters:
     )
 
 
+def _starting_centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
+    features = points.select(array_to_vector("path").alias("features"))
+    model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-2).fit(features)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _settle(points: DataFrame, centres: list[list[float]], count: int) -> list[list[float]]:
     """Centres that give ``count`` non-empty clusters whose members are nearest to their own mean.
 
@@ -128,12 +132,17 @@ def _settle(points: DataFrame, centres: list[list[float]], count: int) -> list[l
     while True:
         members = _assign(points, centres)
         means = [row.mean_path for row in sorted(_means(members).collect())]
-        if len(means) < count:
-            farthest = members.agg(F.max_by("path", F.array_min("to_centres"))).first()[0]
+        misplaced, farthest = (
+            members.withColumn("to_means", _squared_distances(means))
+            .agg(
+                F.avg((_nearest("to_means") != F.col("cluster_no")).cast("double")),
+                F.max_by("path", F.array_min("to_means")),
+            )
+            .first()
+        )
+        if misplaced > MAX_MISPLACED:
+            centres = means
+        elif len(means) < count:
             centres = [*means, farthest]
-            continue
-        misplaced = (_nearest("to_means") != F.col("cluster_no")).cast("double")
-        measured = members.withColumn("to_means", _squared_distances(means))
-        if measured.agg(F.avg(misplaced)).first()[0] <= MAX_MISPLACED:
+        else:
             return centres
-        centres = means

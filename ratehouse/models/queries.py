@@ -6,17 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.models import common_cycles, next_year, outlook, paths, year_effects
-from ratehouse.operators.versions import current_rates, newest_year
+from ratehouse.operators.versions import by_entity, current_rates, newest_year
 from ratehouse.sources.tables import read_table
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_rates(read_table(spark, data_dir, "ods_rates"))
+    return current_rates(by_entity(read_table(spark, data_dir, "ods_rates")))
 
 
 def _current_and_year(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
-    facts = read_table(spark, data_dir, "ods_rates")
-    return current_rates(facts), newest_year(facts)
+    return _current(spark, data_dir), newest_year(read_table(spark, data_dir, "ods_rates"))
 
 
 def similar_entities(spark: SparkSession, data_dir: str) -> DataFrame:

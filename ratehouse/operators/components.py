@@ -32,7 +32,8 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("other").alias("least"))
+    # Adaptive execution only splits a hub's links if this side is shuffled afresh for the join.
+    return links.groupBy("node").agg(F.min("other").alias("least")).hint("rebalance")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratehouse.functions.arithmetic import mean_of, share
+from ratehouse.functions.arithmetic import exact_sum, mean_of, share
 from ratehouse.schemas import RATE
 from ratehouse.sources.scratch import broadcast_if_small, materialize
 
@@ -33,16 +33,12 @@ def rate_standings(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     Equal rates are counted before any shuffle. The rows below a rate are then those below it in
     its own slice of the rate axis plus all rows of the lower slices.
     """
-    counts = (
-        rows.groupBy(*group, RATE)
-        .agg(F.count("*").alias("ties"))
-        .withColumn("slice", F.floor(F.col(RATE).cast("double") * _SLICES_PER_POINT))
-    )
+    rate_slice = F.floor(F.col(RATE).cast("double") * _SLICES_PER_POINT).alias("slice")
     whole_group = Window.partitionBy(*group)
     size = F.sum("size").over(whole_group)
     slices = (
-        counts.groupBy(*group, "slice")
-        .agg(F.sum("ties").alias("size"), F.sum(F.col("ties") * F.col(RATE)).alias("total"))
+        rows.groupBy(*group, rate_slice)
+        .agg(F.count("*").alias("size"), exact_sum(F.col(RATE)).alias("total"))
         .select(
             *group,
             "slice",
@@ -54,7 +50,9 @@ def rate_standings(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     within_slice = Window.partitionBy(*group, "slice").orderBy(RATE)
     lower = F.col("in_lower_slices") + F.col("lower_in_slice")
     return (
-        counts.withColumn("lower_in_slice", _sum_before("ties", within_slice))
+        rows.groupBy(*group, RATE)
+        .agg(F.count("*").alias("ties"), rate_slice)
+        .withColumn("lower_in_slice", _sum_before("ties", within_slice))
         .join(slices, [*group, "slice"])
         .select(
             *group,
@@ -67,13 +65,16 @@ def rate_standings(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def with_standing(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add the columns of ``rate_standings`` to every row. ``rows`` is read twice.
+def with_standing(
+    rows: DataFrame, group: Sequence[str], among: DataFrame | None = None
+) -> DataFrame:
+    """Add the columns of ``rate_standings`` to ``rows``, ranked ``among`` a superset or themselves.
 
-    Both sides enter the join straight from a shuffle, so adaptive execution splits the rows of a
-    rate that very many entities share.
+    The input is read three times, so it should be a stored table. Both sides enter the merge join
+    straight from a shuffle, which lets adaptive execution split the rows of a very common rate.
     """
-    return rows.join(rate_standings(rows, group), [*group, RATE])
+    standings = rate_standings(rows if among is None else among, group)
+    return rows.join(standings.hint("merge"), [*group, RATE])
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -20,22 +20,45 @@ def rated(facts: DataFrame) -> DataFrame:
     return facts.where(F.col(RATE).isNotNull())
 
 
+def by_entity(facts: DataFrame) -> DataFrame:
+    """Partition by entity, so that one shuffle serves all later steps per entity or per key.
+
+    A file of the fact table holds a single load and thus no key twice, so aggregating per key
+    ahead of this shuffle would combine nothing.
+    """
+    return facts.repartition("entity")
+
+
 def current_rates(facts: DataFrame) -> DataFrame:
-    """Per entity and year, the rate and code of the latest load that gave a rate.
+    """Per entity and year, the rate of the latest load that gave one: older rates beat newer nulls.
+
+    The load is named in ``source_load_date``.
+    """
+    return _latest_rate(facts, "entity", "year")
+
+
+def current_rates_and_codes(facts: DataFrame) -> DataFrame:
+    """``current_rates`` with the ``code`` that each was delivered with, partitioned by entity.
 
-    An older rate beats a newer null. The load is named in ``source_load_date``.
+    Spark has to sort in order to aggregate text. Grouping by the code first lets it hash the whole
+    history and sort only what is left, little more than one row per key.
     """
     return (
-        rated(facts)
+        _latest_rate(by_entity(facts), "entity", "year", "code")
         .groupBy("entity", "year")
         .agg(
-            F.max_by("code", "load_date").alias("code"),
-            F.max_by(RATE, "load_date").alias(RATE),
-            F.max("load_date").alias("source_load_date"),
+            F.max_by("code", "source_load_date").alias("code"),
+            F.max_by(RATE, "source_load_date").alias(RATE),
+            F.max("source_load_date").alias("source_load_date"),
         )
     )
 
 
+def _latest_rate(facts: DataFrame, *group: str) -> DataFrame:
+    latest = F.max_by(RATE, "load_date").alias(RATE), F.max("load_date").alias("source_load_date")
+    return rated(facts).groupBy(*group).agg(*latest)
+
+
 def newest_year(rows: DataFrame) -> Column:
     """Scalar subquery: the greatest year with a rate. Filters on it reach the Parquet scan."""
     return rated(rows).agg(F.max("year")).scalar()

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ratehouse.concurrency import side_by_side
 from ratehouse.operators import csv_records
 from ratehouse.operators.versions import load_dates
 from ratehouse.plans.warehouse import Warehouse
@@ -51,14 +51,28 @@ def land(warehouse: Warehouse, lines: DataFrame, load_date: date, codes: str | N
     single step, so a retry leaves no partial or doubled date.
     """
     lines = lines.where(F.col("load_date") == load_date)
-    warehouse.rejected_lines.write(csv_records.rejects(lines), [load_date])
-    warehouse.raw.write(keep_codes(csv_records.records(lines), codes), [load_date])
-
-    landed = warehouse.raw.read([load_date])
-    report = downloads.newest_year_report(landed).withColumn("load_date", F.lit(str(load_date)))
-    newest_year_reports(warehouse).write(report, [load_date])
-    profiles = landing_profiles(warehouse)
-    profiles.write(downloads.profile(landed), [load_date])
-    profile = profiles.read([load_date]).first()
+    rows = keep_codes(csv_records.records(lines), codes)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.raw.write(rows, [load_date]),
+        lambda: warehouse.rejected_lines.write(csv_records.rejects(lines), [load_date]),
+    )
+    profile, _ = side_by_side(
+        warehouse.spark,
+        lambda: _report_profile(warehouse, load_date),
+        lambda: _report_newest_year(warehouse, load_date),
+    )
     log.info("landed %s: %s", load_date, profile.asDict() if profile else "no rows")
     return profile.total_rows if profile else 0
+
+
+def _report_profile(warehouse: Warehouse, load_date: date) -> Row | None:
+    profiles = landing_profiles(warehouse)
+    profiles.write(downloads.profile(warehouse.raw.read([load_date])), [load_date])
+    return profiles.read([load_date]).first()
+
+
+def _report_newest_year(warehouse: Warehouse, load_date: date) -> None:
+    report = downloads.newest_year_report(warehouse.raw.read([load_date]))
+    dated = report.withColumn("load_date", F.lit(load_date))
+    newest_year_reports(warehouse).write(dated, [load_date])

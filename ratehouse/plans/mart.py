@@ -14,6 +14,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.concurrency import side_by_side
 from ratehouse.functions.dates import moment, utc_now
 from ratehouse.operators import keys
 from ratehouse.operators.metrics import mart_rows
@@ -65,6 +66,12 @@ def with_merge_action(mart: Dataset) -> DataFrame:
     return mart.read().withColumn("merge_action", action)
 
 
+def is_up_to_date(warehouse: Warehouse) -> bool:
+    """Whether the mart's current rows are those of the fact table as it is now."""
+    run = last_run(warehouse.mart)
+    return (run.fact_version if run else None) == warehouse.fact.version()
+
+
 def update(warehouse: Warehouse, run_date: date | None = None) -> None:
     """Bring the mart up to date with the fact table. ``run_date`` defaults to today.
 
@@ -96,17 +103,24 @@ def advance(
     known = current_rows(mart).select(
         "entity", "code", "year", RATE, F.col("source_load_date").alias("load_date")
     )
-    rows = mart_rows(known.unionByName(arrivals.select(*known.columns)))
-    run = last_run(mart)
-    within = []
-    if run is not None:
-        # Parquet statistics skip nearly all of the mart here, as new loads have new dates.
-        earliest = arrivals.agg(F.min("load_date")).scalar()
-        rivals = mart.read().where(F.col("source_load_date") >= earliest)
-        within = [run.run_date, *load_dates(rivals, "dm_refresh_date")]
+    rows, within = side_by_side(
+        mart.spark,
+        lambda: mart_rows(known.unionByName(arrivals.select(*known.columns))),
+        lambda: _partitions_in_play(mart, arrivals),
+    )
     upsert(mart, rows, run_date, within=within, fact_version=fact_version)
 
 
+def _partitions_in_play(mart: Dataset, arrivals: DataFrame) -> list[object]:
+    """The partitions with current rows, or with rows from a load date among ``arrivals``."""
+    run = last_run(mart)
+    if run is None:
+        return []
+    # New loads have new dates, so Parquet's statistics skip nearly all of the mart here.
+    same_loads = mart.read().where(F.col("source_load_date").isin(load_dates(arrivals)))
+    return [run.run_date, *load_dates(same_loads, "dm_refresh_date")]
+
+
 def upsert(
     mart: Dataset,
     rows: DataFrame,
@@ -149,6 +163,10 @@ def upsert(
     batch = mart.new_batch()
     batch.write(rows.withColumn("record_id", F.coalesce("record_id", fresh_id)), touched)
     written = batch.read()
-    keys.require_key(written, MART.key, MART.name)
-    last_id = max(last_id, written.agg(F.max("record_id")).first()[0] or 0)
+    _, highest = side_by_side(
+        mart.spark,
+        lambda: keys.require_key(written, MART.key, MART.name),
+        written.agg(F.max("record_id")).first,
+    )
+    last_id = max(last_id, highest[0] or 0)
     mart.publish(batch, **asdict(Run(str(run_date), now.isoformat(), last_id, fact_version)))

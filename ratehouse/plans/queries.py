@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratehouse.concurrency import side_by_side
 from ratehouse.operators import csv_records
 from ratehouse.operators.metrics import METRIC_COLUMNS, mart_rows
 from ratehouse.operators.versions import load_dates, newest_load
@@ -24,8 +25,9 @@ from ratehouse.plans import (
     summaries,
 )
 from ratehouse.plans.warehouse import Warehouse, scratch_warehouse
-from ratehouse.schemas import CATEGORY, RATE, RATE_TYPE
+from ratehouse.schemas import CATEGORY, RATE, RATE_TYPE, TOP
 from ratehouse.sources.jdbc import Database
+from ratehouse.sources.scratch import materialize
 from ratehouse.sources.tables import read_table
 
 REQUESTED_CODES = "XAA~XAB~XAC~XAD~XAE~XAF~XAG~XAH~XAI~XAJ"
@@ -147,10 +149,15 @@ def upsert_mart_after_redelivery(spark: SparkSession, data_dir: str) -> DataFram
 
 def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the summaries, refresh them with the newest load, and list the rows of all three."""
+    facts = read_table(spark, data_dir, "ods_rates")
+    earlier, _ = _split_off_newest_load(facts)
+
+    def mart_of(loads: DataFrame) -> DataFrame:
+        return materialize(mart_rows(loads).select(*TOP.columns))
+
     with scratch_warehouse(spark) as warehouse:
-        for arrivals in _split_off_newest_load(read_table(spark, data_dir, "ods_rates")):
-            mart.advance(warehouse.mart, arrivals)
-            summaries.refresh(warehouse)
+        for rows in side_by_side(spark, lambda: mart_of(earlier), lambda: mart_of(facts)):
+            summaries.publish(warehouse, rows)
 
         def listing(name: str, label: str, rate: str, count: str) -> DataFrame:
             return warehouse.summaries[name].read().select(

@@ -16,7 +16,7 @@ from ratehouse.operators.metrics import mart_rows_after_runs
 from ratehouse.operators.versions import load_dates
 from ratehouse.plans import fact_load, landing, mart, summaries
 from ratehouse.plans.warehouse import Warehouse
-from ratehouse.sources.dataset import Dataset
+from ratehouse.sources.dataset import AppendOnlyDataset
 
 log = logging.getLogger(__name__)
 
@@ -59,9 +59,10 @@ def monthly_load(
     return verdict
 
 
-def replayed_dates(warehouse: Warehouse) -> Dataset:
+def replayed_dates(warehouse: Warehouse) -> AppendOnlyDataset:
     """The load dates that a replay has finished."""
-    return warehouse.dataset("progress/replay", {"load_date": "DATE", "finished_at": "TIMESTAMP_NTZ"})
+    columns = {"load_date": "DATE", "finished_at": "TIMESTAMP_NTZ"}
+    return AppendOnlyDataset(warehouse.spark, f"{warehouse.root}/progress/replay", columns)
 
 
 def replay(
@@ -74,22 +75,36 @@ def replay(
     """Rebuild the mart's history as if each load from ``first`` to ``last`` had run on its date.
 
     Dates are taken oldest first, ``dates_per_pass`` at a time, starting at the first one that is
-    not recorded as finished. Returns the dates that this call replayed.
+    not recorded as finished. If the fact table has later loads, the mart then catches up with
+    them. Returns the dates that this call replayed.
     """
     progress = replayed_dates(warehouse)
-    finished = progress.partitions()
+    finished = load_dates(progress.read())
     pending = [day for day in load_dates(history) if first <= day <= last]
-    while pending and str(pending[0]) in finished:
+    while pending and pending[0] in finished:
         pending.pop(0)
 
     for start in range(0, len(pending), dates_per_pass):
         dates = pending[start : start + dates_per_pass]
-        warehouse.fact.write(history.where(F.col("load_date").isin(dates)), dates)
-        mart.upsert(warehouse.mart, mart_rows_after_runs(warehouse.fact.read(), dates), dates[-1])
+        _replay_pass(warehouse, history, dates)
         done = warehouse.spark.range(1, numPartitions=1).select(
             F.explode(F.lit(dates)).alias("load_date"), moment(utc_now()).alias("finished_at")
         )
         progress.write(done)
         log.info("replayed %s to %s", dates[0], dates[-1])
+    if not mart.is_up_to_date(warehouse):
+        mart.update(warehouse)
     summaries.refresh(warehouse)
     return pending
+
+
+def _replay_pass(warehouse: Warehouse, history: DataFrame, dates: list[date]) -> None:
+    fact = warehouse.fact
+    fact.write(history.where(F.col("load_date").isin(dates)), dates)
+    sees_all_loads = fact.partitions()[-1] == str(dates[-1])
+    mart.upsert(
+        warehouse.mart,
+        mart_rows_after_runs(fact.read(), dates),
+        run_date=dates[-1],
+        fact_version=fact.version() if sees_all_loads else None,
+    )

@@ -11,6 +11,7 @@ from ratehouse.operators import highlights
 from ratehouse.operators.keys import first_by
 from ratehouse.operators.versions import (
     current_rates,
+    current_rates_and_codes,
     entity_series,
     newest_year,
     with_previous_rate,
@@ -22,7 +23,7 @@ from ratehouse.sources.scratch import broadcast_if_small
 def _labelled_series(facts: DataFrame, shortlist: DataFrame) -> DataFrame:
     """The current rates, with band and trend, of the entities on a top-k ``shortlist``."""
     own = facts.join(F.broadcast(shortlist.select("entity")), "entity", "semi")
-    return with_previous_rate(current_rates(own.repartition("entity"))).withColumns(
+    return with_previous_rate(current_rates_and_codes(own)).withColumns(
         {CATEGORY: band(F.col(RATE)), "trend_direction": trend(F.col("rate_change"))}
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratehouse.functions.arithmetic import exact_mean, sorted_median
 from ratehouse.operators.keys import first_by
 from ratehouse.operators.metrics import two_place_metrics
-from ratehouse.operators.versions import along_years, entity_series, with_previous_rate
+from ratehouse.operators.versions import along_years, by_entity, entity_series, with_previous_rate
 from ratehouse.schemas import MART, RATE
 from ratehouse.sources.scratch import broadcast_if_small, materialize
 
@@ -64,7 +64,8 @@ def gaps(facts: DataFrame) -> DataFrame:
     series = along_years()
     year, previous = F.col("year"), F.col("previous_year")
     return (
-        facts.groupBy("entity", "year")
+        by_entity(facts)
+        .groupBy("entity", "year")
         .agg(F.count(RATE).alias("rates"))
         .withColumn("position", F.row_number().over(series))
         .where(F.col("rates") > 0)

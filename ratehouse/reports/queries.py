@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.operators import highlights
-from ratehouse.operators.versions import current_rates, newest_load, newest_year
+from ratehouse.operators.versions import (
+    by_entity,
+    current_rates,
+    current_rates_and_codes,
+    newest_load,
+    newest_year,
+)
 from ratehouse.reports import (
     cycles,
     dashboard,
@@ -38,6 +44,14 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rates(_facts(spark, data_dir))
 
 
+def _current_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_rates(by_entity(_facts(spark, data_dir)))
+
+
+def _coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_rates_and_codes(_facts(spark, data_dir))
+
+
 def _countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "countries")
 
@@ -143,7 +157,7 @@ def year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implausible current rates, such as slipped decimal points."""
-    return quality.outliers(_current(spark, data_dir))
+    return quality.outliers(_current_by_entity(spark, data_dir))
 
 
 def entity_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +197,7 @@ def kpi_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's whole history as one array, ready for a line chart."""
-    return dashboard.chart_series(_current(spark, data_dir))
+    return dashboard.chart_series(_current_by_entity(spark, data_dir))
 
 
 def category_counts_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,63 +207,63 @@ def category_counts_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worldwide mean rate per year and its change."""
-    return trends.world_trend(_current(spark, data_dir))
+    return trends.world_trend(_current_by_entity(spark, data_dir))
 
 
 def regional_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries and regions against the world, year by year."""
-    return trends.area_trends(_current(spark, data_dir), _countries(spark, data_dir))
+    return trends.area_trends(_coded(spark, data_dir), _countries(spark, data_dir))
 
 
 def rank_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's place within its own country, year by year."""
-    return trends.standing_in_country(_current(spark, data_dir))
+    return trends.standing_in_country(_coded(spark, data_dir))
 
 
 def volatility_by_economy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level and steadiness of the rates by region and type of economy."""
-    return trends.volatility(_current(spark, data_dir), _countries(spark, data_dir))
+    return trends.volatility(_coded(spark, data_dir), _countries(spark, data_dir))
 
 
 def trend_breadth_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many entities improved, worsened or stayed stable in each year."""
-    return trends.breadth(_current(spark, data_dir))
+    return trends.breadth(_current_by_entity(spark, data_dir))
 
 
 def biggest_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's ten sharpest rises and ten sharpest falls."""
-    return trends.sharpest_moves(_current(spark, data_dir))
+    return trends.sharpest_moves(_current_by_entity(spark, data_dir))
 
 
 def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between the bands from one year to the next."""
-    return trends.band_transitions(_current(spark, data_dir))
+    return trends.band_transitions(_current_by_entity(spark, data_dir))
 
 
 def high_rate_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods that entities spent in the two highest bands."""
     facts = _facts(spark, data_dir)
-    return cycles.high_spells(current_rates(facts), newest_year(facts))
+    return cycles.high_spells(current_rates(by_entity(facts)), newest_year(facts))
 
 
 def crisis_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hard 2008 and 2020 hit each entity, and when it recovered."""
-    return cycles.crisis_impact(_current(spark, data_dir))
+    return cycles.crisis_impact(_current_by_entity(spark, data_dir))
 
 
 def cycle_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peaks and troughs of each entity's cycle."""
-    return cycles.turning_points(_current(spark, data_dir))
+    return cycles.turning_points(_current_by_entity(spark, data_dir))
 
 
 def global_cycle_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each entity follows the worldwide cycle."""
-    return cycles.world_sensitivity(_current(spark, data_dir))
+    return cycles.world_sensitivity(_current_by_entity(spark, data_dir))
 
 
 def entity_linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's long-run direction and its swings around it."""
-    return cycles.linear_trends(_current(spark, data_dir))
+    return cycles.linear_trends(_current_by_entity(spark, data_dir))
 
 
 def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:

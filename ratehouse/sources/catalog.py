@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 from ratehouse.schemas import TableSpec
 from ratehouse.sources.dataset import Batch, Dataset, Part
 
+_FOLDER_PROPERTY = "ratehouse.folder"
 _UTC_NOW = "convert_timezone('UTC', localtimestamp())"
 _DEFAULTS = {
     "created_at": _UTC_NOW,
@@ -31,7 +33,7 @@ class CatalogTable(Dataset):
         self.name = f"{namespace}.{spec.name}"
         # Apart from the tables' folders, so that dropping a namespace takes no data with it.
         self._namespace_location = f"{root}/namespaces/{spec.layer}"
-        self._registered = False
+        self._shown: set[Part] | None = None
 
     def register(self) -> None:
         """Create the namespace and the table if missing, and point it at the published data.
@@ -43,14 +45,25 @@ class CatalogTable(Dataset):
             f"LOCATION {_literal(self._namespace_location)}"
         )
         self.spark.sql(self._definition())
-        self._point_at(self.live_parts())
-        self._registered = True
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        if properties.get(_FOLDER_PROPERTY) != self._fingerprint():
+            raise ValueError(f"{self.name} belongs to another folder; choose a namespace prefix")
+        self._shown = set()
+        self._catch_up()
 
     def publish(self, batch: Batch, **notes: Any) -> None:
-        if not self._registered:
+        if self._shown is None:
             self.register()
         super().publish(batch, **notes)
-        self._point_at(self.parts(batch.id))
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        live = set(self.live_parts())
+        self._point_at(sorted(live - self._shown))
+        self._shown = live
+
+    def _fingerprint(self) -> str:
+        return hashlib.sha256(self.folder.path.encode()).hexdigest()
 
     def _definition(self) -> str:
         columns = ", ".join(
@@ -62,7 +75,8 @@ class CatalogTable(Dataset):
         return (
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {partitioning} "
             f"COMMENT {_literal(self.spec.comment)} "
-            f"LOCATION {_literal(self.folder.path + '/empty')}"
+            f"LOCATION {_literal(self.folder.path + '/empty')} "
+            f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = '{self._fingerprint()}')"
         )
 
     def _point_at(self, parts: list[Part]) -> None:

@@ -113,7 +113,8 @@ class Dataset:
     def read_parts(self, parts: list[Part]) -> DataFrame:
         """The rows in the given subfolders."""
         if not parts:
-            return self.spark.createDataFrame([], frame_schema(self.columns)).limit(0)
+            nulls = (f"NULL AS {name}" for name in self.columns)
+            return self.typed(self.spark.range(0).selectExpr(*nulls)).limit(0)
         reader = self.spark.read.schema(frame_schema(self.columns))
         rows = reader.option("basePath", self.folder.path).parquet(*(part.path for part in parts))
         if self.columns.get(self.partition_by) == "STRING":
@@ -121,6 +122,11 @@ class Dataset:
             rows = rows.fillna({self.partition_by: ""})
         return rows.selectExpr(*self.columns)
 
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """The dataset's columns of ``rows``, in its order and under its types."""
+        types = ((name, frame_type(sql_type)) for name, sql_type in self.columns.items())
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types))
+
     def _published(self) -> set[str]:
         markers = self.folder.glob("_published/*.json")
         return {marker.removeprefix("_published/").removesuffix(".json") for marker in markers}
@@ -152,9 +158,7 @@ class Batch:
     def write(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
         """Write ``rows`` under the dataset's types, and cover ``partitions`` even without rows."""
         dataset = self.dataset
-        typed = rows.selectExpr(
-            *(f"CAST({name} AS {frame_type(kind)}) {name}" for name, kind in dataset.columns.items())
-        )
+        typed = dataset.typed(rows)
         if dataset.partition_by is None:
             path = f"{dataset.folder.path}/batch={self.id}"
             typed.write.parquet(path, compression=dataset.compression)

@@ -1,10 +1,21 @@
-"""Folder listings and marker files on whichever file system a path names (local, HDFS, S3, ...)."""
+"""Folder listings and marker files on whichever file system or object store a path names."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
+class TemporaryFolder(NamedTuple):
+    """A folder that this application made for itself, and the way to remove it early."""
+
+    path: str
+    remove: Callable[[], None]
+
+
 class Folder:
     """A folder seen through Hadoop's file system API. Names are relative to the folder."""
 
@@ -24,17 +35,22 @@ class Folder:
         paths = (status.getPath().toString() for status in found)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def make(self, name: str = "") -> None:
-        """Create a subfolder, or the folder itself, with any missing parents."""
+    def make(self, name: str) -> None:
+        """Create a subfolder with any missing parents."""
         self._fs.mkdirs(self._at(name))
 
-    def make_temporary(self, name: str) -> None:
-        """Create a new subfolder that goes away, with its content, when the application ends."""
-        if self._fs.exists(self._at(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+    def make_temporary(self, prefix: str) -> TemporaryFolder:
+        """Create a subfolder under a new, random name. It lasts until the application ends."""
+        name = prefix + uuid4().hex
         self.make(name)
         self._fs.deleteOnExit(self._at(name))
 
+        def remove() -> None:
+            self._fs.delete(self._at(name), True)
+            self._fs.cancelDeleteOnExit(self._at(name))
+
+        return TemporaryFolder(f"{self.path}/{name}", remove)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._at(name))

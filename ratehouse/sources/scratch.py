@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import re
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from ratehouse.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 10_000
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where all tasks share one JVM and one disk."""
@@ -36,10 +40,19 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that all executors can reach."""
-    root = Folder(spark, _shared_root(spark))
-    name = f"ratehouse-{uuid4().hex}"
-    root.make_temporary(name)
-    return f"{root.path}/{name}"
+    folder = Folder(spark, _shared_root(spark)).make_temporary("ratehouse-")
+    scope = _scope.get()
+    if scope is not None:
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end, for jobs that run for long."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def local_scratch_folder(spark: SparkSession) -> str:

@@ -16,10 +16,14 @@ TABLES: dict[str, schemas.Columns] = {
 }
 
 
+def read_files(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
+    """The Parquet files at ``path`` under a declared schema, which saves inferring one."""
+    return spark.read.schema(schemas.frame_schema(columns)).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema, which saves the job that would infer one."""
-    schema = schemas.frame_schema(TABLES[name])
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    """The input table ``name``."""
+    return read_files(spark, f"{data_dir}/{name}.parquet", TABLES[name])
 
 
 def stream_files(

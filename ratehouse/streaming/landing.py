@@ -1,4 +1,8 @@
-"""Landing CSV lines as they arrive, each exactly once."""
+"""Landing CSV lines as they arrive, each exactly once.
+
+Spark's file sink logs the files of each finished batch, so readers never see a repeated batch. The
+landed folder can in turn be followed by the streaming fact load.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,7 @@ from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import RAW_RATES, REJECTED_LINES, Columns, frame_schema
 from ratehouse.streaming.runner import start
 
+NAME = "landing"
 LANDED = "landed"
 REJECTED = "rejected"
 
@@ -25,18 +30,24 @@ def folder(warehouse: Warehouse, output: str) -> str:
     return f"{warehouse.root}/streams/{output}/{warehouse.source}"
 
 
-def follow(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-    """Land the well-formed lines of a stream as GZIP Parquet and quarantine the others.
+def _append(warehouse: Warehouse, rows: DataFrame, output: str, every: str | None) -> StreamingQuery:
+    writer = rows.writeStream.format("parquet").partitionBy("load_date")
+    writer = writer.options(path=folder(warehouse, output), compression="gzip")
+    return start(warehouse, writer, output, every)
+
+
+def follow_records(
+    warehouse: Warehouse, lines: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Land the well-formed lines of a stream as GZIP Parquet."""
+    return _append(warehouse, csv_records.records(lines, "file_id"), LANDED, every)
+
 
-    Spark's file sink logs the files of each finished batch, so readers never see a repeated one.
-    """
-    outputs = {LANDED: csv_records.records(lines, "file_id"), REJECTED: csv_records.rejects(lines)}
-    queries = []
-    for output, rows in outputs.items():
-        writer = rows.writeStream.format("parquet").partitionBy("load_date")
-        writer = writer.options(path=folder(warehouse, output), compression="gzip")
-        queries.append(start(warehouse, writer, output, every))
-    return queries
+def follow_rejects(
+    warehouse: Warehouse, lines: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Quarantine the malformed lines of a stream."""
+    return _append(warehouse, csv_records.rejects(lines), REJECTED, every)
 
 
 def read(warehouse: Warehouse, output: str) -> DataFrame:

@@ -20,13 +20,13 @@ from ratehouse.streaming import (
     mart_refresh,
     revision_alerts,
 )
+from ratehouse.streaming.jobs import JOBS
 
 
 def stream_land_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land arriving CSV lines and account for every file."""
     with scratch_warehouse(spark) as warehouse:
-        for query in landing.follow(warehouse, stream_table(spark, data_dir, "csv_lines")):
-            query.awaitTermination()
+        JOBS[landing.NAME].run(warehouse, stream_table(spark, data_dir, "csv_lines"))
         return landing.file_accounts(warehouse)
 
 

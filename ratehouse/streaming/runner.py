@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.sources.dataset import AppendOnlyDataset, Batch, Dataset
+from ratehouse.sources.scratch import scratch_scope
 
 BatchHandler = Callable[[Warehouse, DataFrame, int], None]
 
@@ -34,8 +35,12 @@ def for_each_batch(
     warehouse: Warehouse, stream: DataFrame, handle: BatchHandler, name: str, every: str | None
 ) -> StreamingQuery:
     """Start a job that hands each micro-batch, with its number, to ``handle``."""
-    writer = stream.writeStream.foreachBatch(lambda rows, epoch: handle(warehouse, rows, epoch))
-    return start(warehouse, writer, name, every)
+
+    def apply(rows: DataFrame, epoch: int) -> None:
+        with scratch_scope():
+            handle(warehouse, rows, epoch)
+
+    return start(warehouse, stream.writeStream.foreachBatch(apply), name, every)
 
 
 def has_applied(dataset: Dataset, epoch: int) -> bool:

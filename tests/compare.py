@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -12,6 +15,20 @@ from pyspark.sql import DataFrame
 from ratehouse.sources.tables import TABLES
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, with decimals as text so that their places count."""
+    rows = (frame.select(*columns) if columns else frame).collect()
+    plain = [tuple(str(v) if isinstance(v, Decimal) else v for v in row) for row in rows]
+    return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; once ``frame`` was collected, the one that actually ran."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of ``sql`` over the input tables in ``data_dir``."""
     with duckdb.connect() as connection:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.session import build_session
+from ratehouse.sources.dataset import Batch, Dataset
 from tests import made_up
 
 
@@ -32,6 +34,44 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), namespace_prefix=f"t{uuid4().hex[:8]}_")
 
 
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Change settings of the session for the length of one test."""
+    before: dict[str, str | None] = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_at_publish(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
+    """Stop a job once, just before or after it publishes the dataset in a given folder."""
+    publish = Dataset.publish
+
+    def arm(folder: str, after: bool = False, skip: int = 0) -> None:
+        calls = itertools.count()
+
+        def stopping(dataset: Dataset, batch: Batch, **notes: object) -> None:
+            stops = dataset.folder.path.endswith(folder) and next(calls) == skip
+            if after or not stops:
+                publish(dataset, batch, **notes)
+            if stops:
+                raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(Dataset, "publish", stopping)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
