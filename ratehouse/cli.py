@@ -1,6 +1,7 @@
 """Run the warehouse's jobs and queries from a shell or a scheduler.
 
-The exit status is 0 on success, 3 if a load date was refused and 1 on any other failure.
+The exit status is 0 on success, 3 if a load date was refused, 4 if it still waits for its landing,
+and 1 on any other failure.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse import schemas
 from ratehouse.plans import (
+    analyses,
     export,
     fact_load,
     landing,
@@ -24,7 +26,7 @@ from ratehouse.plans import (
     runs,
     summaries,
 )
-from ratehouse.plans.warehouse import DEFAULT_SOURCE, Warehouse
+from ratehouse.plans.warehouse import Warehouse
 from ratehouse.query_list import QUERIES
 from ratehouse.session import build_session, object_store_settings
 from ratehouse.sources.csv_files import read_csv_lines
@@ -33,16 +35,20 @@ from ratehouse.sources.tables import read_files, stream_files
 from ratehouse.streaming import jobs as streams
 
 REFUSED = 3
+WAITING = 4
 
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "root": {"help": "the warehouse's folder, on any file system or object store"},
     "load_date": {"type": date.fromisoformat, "help": "YYYY-MM-DD"},
     "csv": {"help": "file, folder or pattern of the downloaded CSV files"},
     "table": {"help": "Parquet file or folder of fact rows"},
+    "downloads": {"help": "Parquet file or folder of downloaded rows"},
+    "landing_runs": {"help": "Parquet file or folder of the landing attempts"},
+    "analysis": {"choices": list(analyses.ANALYSES)},
     "job": {"choices": list(streams.JOBS)},
     "folder": {"help": "where the Parquet files arrive"},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": ", ".join(QUERIES)},
-    "data_dir": {"help": "folder of the input tables"},
+    "data_dir": {"help": "folder of the input tables, or a warehouse's root"},
     "--codes": {"help": "country codes to keep, joined by tildes; all by default"},
     "--history": {"help": "Parquet file or folder of fact rows to start from"},
     "--lenient": {"action": "store_true", "help": "quarantine bad rows instead of refusing"},
@@ -85,6 +91,12 @@ def _land(warehouse: Warehouse, args: Namespace) -> None:
     landing.land(warehouse, lines, args.load_date, args.codes)
 
 
+def _extract(warehouse: Warehouse, args: Namespace) -> None:
+    """store the requested countries' rows of downloads that are Parquet already"""
+    downloads = read_files(warehouse.spark, args.downloads, schemas.RAW_RATES)
+    landing.extract_codes(warehouse, downloads, args.codes)
+
+
 def _load(warehouse: Warehouse, args: Namespace) -> int:
     """replace one date in the fact table by what was landed for it"""
     if args.lenient:
@@ -93,6 +105,14 @@ def _load(warehouse: Warehouse, args: Namespace) -> int:
     return 0 if fact_load.load_landed(warehouse, args.load_date).accepted else REFUSED
 
 
+def _load_when_landed(warehouse: Warehouse, args: Namespace) -> int:
+    """load one date if its latest landing attempt has succeeded"""
+    attempts = read_files(warehouse.spark, args.landing_runs, schemas.LANDING_RUNS)
+    if str(args.load_date) not in fact_load.landed_dates(attempts):
+        return WAITING
+    return _load(warehouse, args)
+
+
 def _update_mart(warehouse: Warehouse, args: Namespace) -> None:
     """upsert the current rates and their metrics into the mart"""
     mart.update(warehouse, args.run_date)
@@ -118,12 +138,39 @@ def _migrate(warehouse: Warehouse, args: Namespace) -> None:
     migration.migrate(warehouse, _facts(warehouse, args.table))
 
 
-def _export(warehouse: Warehouse, args: Namespace) -> None:
-    """replace one date in a relational database by the fact table's rows"""
+def _database(warehouse: Warehouse) -> Database:
     database = Database.configured(warehouse.spark)
     if database is None:
         raise SystemExit(f"set {URL_SETTING} to the database's JDBC URL")
-    export.copy_load(database, warehouse.fact.read([args.load_date]), args.load_date)
+    return database
+
+
+def _export(warehouse: Warehouse, args: Namespace) -> None:
+    """replace one date in a relational database by the fact table's rows"""
+    export.copy_load(_database(warehouse), warehouse.fact.read([args.load_date]), args.load_date)
+
+
+def _export_summaries(warehouse: Warehouse, _args: Namespace) -> None:
+    """replace the dashboard's summaries in a relational database"""
+    export.copy_summaries(_database(warehouse), warehouse.summaries.values())
+
+
+def _analyze(warehouse: Warehouse, args: Namespace) -> None:
+    """store an analysis of the fact table as tables beside the mart"""
+    analyses.ANALYSES[args.analysis](warehouse, warehouse.fact.read())
+
+
+def _count_entities(warehouse: Warehouse, args: Namespace) -> None:
+    """sketch one date's entities and estimate the distinct ones of all loads so far"""
+    dates = [args.load_date]
+    _deliver(analyses.count_entities(warehouse, warehouse.fact.read(dates), dates), args.output)
+
+
+def _unused(warehouse: Warehouse, _args: Namespace) -> None:
+    """list the folders of replaced or abandoned data, which a retention policy may remove"""
+    for dataset in (warehouse.raw, *warehouse.tables):
+        for folder in dataset.unused_folders():
+            print(folder)
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -137,14 +184,20 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], int | None], tuple[s
     "setup": (_setup, ("--history",)),
     "monthly": (_monthly, ("load_date", "csv", "--codes", "--run-date")),
     "land": (_land, ("load_date", "csv", "--codes")),
+    "extract": (_extract, ("downloads", "--codes")),
     "load": (_load, ("load_date", "--lenient")),
+    "load-when-landed": (_load_when_landed, ("load_date", "landing_runs", "--lenient")),
     "update-mart": (_update_mart, ("--run-date",)),
     "refresh": (_refresh, ("--only",)),
     "withdraw": (_withdraw, ("load_date", "--output")),
     "replay": (_replay, ("table", "--first", "--last")),
     "migrate": (_migrate, ("table",)),
     "export": (_export, ("load_date",)),
+    "export-summaries": (_export_summaries, ()),
+    "analyze": (_analyze, ("analysis",)),
+    "count-entities": (_count_entities, ("load_date", "--output")),
     "stream": (_stream, ("job", "folder", "--every", "--files-per-batch")),
+    "unused": (_unused, ()),
 }
 
 
@@ -152,7 +205,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ratehouse", description=__doc__)
     parser.add_argument("--master", help="Spark master; left to spark-submit by default")
     parser.add_argument("--s3-endpoint", help="URL of a self-hosted store for s3a:// paths")
-    parser.add_argument("--source", default=DEFAULT_SOURCE, help="name of the raw folder")
+    parser.add_argument("--source", default=schemas.DEFAULT_SOURCE, help="name of the raw folder")
     parser.add_argument("--namespace-prefix", default="", help="put before ods and dm")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 

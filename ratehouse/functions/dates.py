@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from collections.abc import Iterable
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def date_list(dates: Iterable[date]) -> Column:
+    """An array literal of ``dates``, oldest first; it may be empty."""
+    return F.lit(sorted(dates)).cast("array<date>")
+
+
 def strict_date(text: Column) -> Column:
     """The date that ``text`` spells as exactly YYYY-MM-DD, else null."""
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))

@@ -90,7 +90,8 @@ def _fit_steps(panel: Panel, factors: int) -> tuple[np.ndarray, float]:
     directions, strengths, _ = np.linalg.svd(steps, full_matrices=False)
     steps = directions * strengths
     # Signs are free. Crises are sharp rises, so each cycle is turned to rise in its largest move.
-    return steps * np.where(steps.max(axis=0, initial=0) >= -steps.min(axis=0, initial=0), 1, -1), noise
+    rises = steps.max(axis=0, initial=0) >= -steps.min(axis=0, initial=0)
+    return steps * np.where(rises, 1, -1), noise
 
 
 def fit(current: DataFrame, factors: int = FACTORS) -> CommonCycles:

@@ -105,7 +105,8 @@ def examples(current: DataFrame, held_out_year: Column) -> DataFrame:
     series, zero = along_years(), F.lit(0.0)
     own_move = F.coalesce(F.col("move") - F.col("world_move"), zero)
     own_level = F.col("level") - F.col("world_level")
-    above_usual = own_level - F.avg(own_level).over(series.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = series.rowsBetween(Window.unboundedPreceding, 0)
+    above_usual = own_level - F.avg(own_level).over(so_far)
     return materialize(
         levels.join(broadcast_if_small(_world_moves(levels)), "year")
         .withColumn("own_move_1", _clip(own_move, -_MAX_OWN_MOVE, _MAX_OWN_MOVE))
@@ -153,9 +154,10 @@ def forecast_rates(current: DataFrame, held_out_year: Column) -> Prediction:
         actual.alias("actual_rate"),
         F.least(F.exp(F.col("level") + score), F.lit(_HIGHEST_RATE)).alias("predicted_rate"),
     )
+    actual_rate = F.col("actual_rate")
     errors = forecasts.agg(
-        F.avg(F.abs(F.col("predicted_rate") - F.col("actual_rate"))).alias("model_error"),
-        F.avg(F.abs(F.col("last_rate") - F.col("actual_rate")).cast("double")).alias("baseline_error"),
+        F.avg(F.abs(F.col("predicted_rate") - actual_rate)).alias("model_error"),
+        F.avg(F.abs(F.col("last_rate").cast("double") - actual_rate)).alias("baseline_error"),
     )
     scores = errors.first().asDict()
     log.info("forecast on the held-out year: %s", scores)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratehouse.operators.highlights import TREND_SPAN, within_span
 from ratehouse.operators.neighbours import nearest_neighbours
 from ratehouse.operators.versions import entity_series
-from ratehouse.sources.scratch import materialize
+from ratehouse.sources.scratch import broadcast_if_small, materialize
 
 PATH_YEARS = TREND_SPAN + 1
 PEERS = 5
@@ -25,7 +25,7 @@ _MILLION = 1_000_000
 
 
 def decade_paths(current: DataFrame, last_year: Column) -> DataFrame:
-    """The ``rates`` of the entities that have one in each of the eleven years up to ``last_year``."""
+    """The ``rates`` of the entities that have one in all eleven years up to ``last_year``."""
     series = entity_series(current.where(within_span(last_year, TREND_SPAN)))
     return series.where(F.size("rates") == PATH_YEARS).select("entity", "rates")
 
@@ -101,14 +101,14 @@ def cluster(paths: DataFrame, count: int = CLUSTERS, seed: int = 0) -> Clusters:
         centres = _settle(points, _starting_centres(points, count, seed), count)
 
     members = _assign(points, centres)
-    means = materialize(_means(members))
+    means = broadcast_if_small(_means(members))
     squares = F.zip_with("path", "mean_path", lambda rate, mean: (rate - mean) ** 2)
 
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
     return Clusters(
-        members.join(F.broadcast(means), "cluster_no").select(
+        members.join(means, "cluster_no").select(
             "entity",
             (total(F.col("path")) / PATH_YEARS).alias("avg_rate"),
             "cluster_no",

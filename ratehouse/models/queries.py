@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.models import common_cycles, next_year, outlook, paths, year_effects
+from ratehouse.models import common_cycles, next_year, outlook, paths
 from ratehouse.operators.versions import by_entity, current_rates, newest_year
+from ratehouse.plans import analyses
+from ratehouse.plans.warehouse import scratch_warehouse
 from ratehouse.sources.tables import read_table
 
 
@@ -25,12 +27,14 @@ def similar_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trajectory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of entities by the level and course of their last decade."""
-    return paths.cluster(paths.decade_paths(*_current_and_year(spark, data_dir))).members
+    with scratch_warehouse(spark) as warehouse:
+        return analyses.clusters(warehouse, read_table(spark, data_dir, "ods_rates"))
 
 
 def entity_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's worldwide level, unmoved by entities that enter or leave the data."""
-    return year_effects.fit(_current(spark, data_dir)).years
+    with scratch_warehouse(spark) as warehouse:
+        return analyses.year_levels(warehouse, read_table(spark, data_dir, "ods_rates"))
 
 
 def category_outlook(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from ratehouse.operators.panel import Panel
 from ratehouse.schemas import RATE
-from ratehouse.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class YearEffects:
-    """Per year its level and fit in ``years``, and each entity's offset in the table ``offsets``."""
+    """Per year its level and fit in ``years``, and each entity's offset in ``offsets``."""
 
     years: DataFrame
     offsets: DataFrame
@@ -29,7 +28,8 @@ def _normal_equations(values: np.ndarray, mask: np.ndarray) -> list[np.ndarray]:
     """A block's share of the equations for the year levels, with the offsets eliminated."""
     weights = mask / mask.sum(axis=1, keepdims=True)
     means = (values * weights).sum(axis=1)
-    return [mask.T @ weights, values.sum(axis=0) - means @ mask, weights.sum(axis=0), means @ weights]
+    centred = values.sum(axis=0) - means @ mask
+    return [mask.T @ weights, centred, weights.sum(axis=0), means @ weights]
 
 
 def _connected(linked: np.ndarray) -> np.ndarray:
@@ -55,17 +55,18 @@ def fit(current: DataFrame) -> YearEffects:
     year, however many entities there are, and no iteration is needed.
     """
     panel = Panel.of(current, F.col(RATE))
-    levels = _levels(panel)
-
-    def offsets_of(values: np.ndarray, mask: np.ndarray) -> np.ndarray:
-        return (values - levels * mask).sum(axis=1, keepdims=True) / mask.sum(axis=1, keepdims=True)
-
-    offsets = materialize(panel.transform(offsets_of, ["offset"]))
+    levels = F.map_from_arrays(
+        F.lit(panel.years.tolist()).cast("array<int>"),
+        F.lit(_levels(panel).tolist()).cast("array<double>"),
+    )
+    excess = F.aggregate(
+        "points", F.lit(0.0), lambda total, point: total + point["value"] - levels[point["year"]]
+    )
+    series = panel.series.withColumn("offset", excess / F.size("points"))
     residual = F.col("value") - F.col("year_level") - F.col("offset")
     years = (
-        panel.series.join(offsets, "entity")
-        .select("offset", F.inline("points"))
-        .join(panel.per_year(year_level=levels), "year")
+        series.select("offset", F.inline("points"))
+        .withColumn("year_level", levels[F.col("year")])
         .groupBy("year")
         .agg(
             F.count("*").alias("entity_count"),
@@ -74,4 +75,4 @@ def fit(current: DataFrame) -> YearEffects:
             F.sqrt(F.avg(residual**2)).alias("local_rms"),
         )
     )
-    return YearEffects(years, offsets)
+    return YearEffects(years, series.select("entity", "offset"))

@@ -26,7 +26,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) ->
     """Each point's ``k`` nearest others as ``name, place, peer, distance``; ties go by name.
 
     ``points`` has a unique ``name``, a ``vector`` of doubles, and ``position``: that vector in any
-    orthonormal basis. Cells are cut along its axes, so they prune best if few axes carry the spread.
+    orthonormal basis. Cells are cut along its axes and prune best if few axes carry the spread.
     """
     if cell_size <= k:
         raise ValueError("a cell must hold more than k points")
@@ -80,7 +80,7 @@ def _cut_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[
     points = materialize(points.withColumn("cell", F.lit("")))
     levels: list[DataFrame] = []
     while True:
-        crowded = materialize(
+        crowded = broadcast_if_small(
             points.select("cell", F.posexplode("position"))
             .groupBy("cell", "pos")
             .agg(F.count("*").alias("size"), F.var_pop("col").alias("spread"))
@@ -95,7 +95,7 @@ def _cut_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[
         # A cut at the very top would part nothing, so it moves to the middle of the range.
         top, middle = F.col("top"), (F.col("bottom") + F.col("top")) / 2
         cuts = F.transform("cuts", lambda cut: F.when(cut < top, cut).otherwise(middle))
-        level = materialize(
+        level = broadcast_if_small(
             points.join(crowded, "cell")
             .groupBy("cell", "axis")
             .agg(quantiles.alias("cuts"), F.min(at).alias("bottom"), F.max(at).alias("top"))
@@ -103,9 +103,8 @@ def _cut_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[
         )
         levels.append(level)
         slab = F.size(F.filter("cuts", lambda cut: cut < at))
-        points = materialize(
-            points.join(level, "cell", "left").withColumn("cell", _child_cell(slab)).drop("axis", "cuts")
-        )
+        moved = points.join(level, "cell", "left").withColumn("cell", _child_cell(slab))
+        points = materialize(moved.drop("axis", "cuts"))
 
 
 def _cells_in_reach(seekers: DataFrame, levels: list[DataFrame]) -> DataFrame:

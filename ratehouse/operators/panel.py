@@ -45,7 +45,8 @@ class Panel:
         """The panel of a non-null ``value``, from one row per entity and year."""
         point = F.struct("year", value.cast("double").alias("value"))
         series = materialize(rows.groupBy("entity").agg(F.collect_list(point).alias("points")))
-        years = series.select(F.explode("points.year")).distinct().orderBy("col").take(MAX_YEARS + 1)
+        distinct = series.select(F.explode("points.year")).distinct()
+        years = distinct.orderBy("col").take(MAX_YEARS + 1)
         if len(years) > MAX_YEARS:
             raise ValueError(f"more than {MAX_YEARS} distinct years: these are no calendar years")
         return cls(series, np.array([row[0] for row in years], dtype=np.int64))

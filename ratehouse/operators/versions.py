@@ -7,11 +7,14 @@ codes and rates have no such bound; they are only ever aggregated or split.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ratehouse.functions.dates import date_list
 from ratehouse.schemas import RATE
 
 
@@ -34,29 +37,44 @@ def current_rates(facts: DataFrame) -> DataFrame:
 
     The load is named in ``source_load_date``.
     """
-    return _latest_rate(facts, "entity", "year")
+    return (
+        rated(facts)
+        .groupBy("entity", "year")
+        .agg(F.max_by(RATE, "load_date").alias(RATE), F.max("load_date").alias("source_load_date"))
+    )
 
 
 def current_rates_and_codes(facts: DataFrame) -> DataFrame:
-    """``current_rates`` with the ``code`` that each was delivered with, partitioned by entity.
-
-    Spark has to sort in order to aggregate text. Grouping by the code first lets it hash the whole
-    history and sort only what is left, little more than one row per key.
-    """
+    """``current_rates`` with the ``code`` that each was delivered with, partitioned by entity."""
+    latest_first = Window.partitionBy("entity", "year").orderBy(F.desc("load_date"))
     return (
-        _latest_rate(by_entity(facts), "entity", "year", "code")
-        .groupBy("entity", "year")
-        .agg(
-            F.max_by("code", "source_load_date").alias("code"),
-            F.max_by(RATE, "source_load_date").alias(RATE),
-            F.max("source_load_date").alias("source_load_date"),
-        )
+        by_entity(rated(facts))
+        .withColumn("age", F.row_number().over(latest_first))
+        .where(F.col("age") == 1)
+        .select("entity", "year", "code", RATE, F.col("load_date").alias("source_load_date"))
     )
 
 
-def _latest_rate(facts: DataFrame, *group: str) -> DataFrame:
-    latest = F.max_by(RATE, "load_date").alias(RATE), F.max("load_date").alias("source_load_date")
-    return rated(facts).groupBy(*group).agg(*latest)
+def current_on_each(facts: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The current rates as the loads up to each of ``dates`` gave them, from a single scan.
+
+    The date is named in ``as_of``. A version is current from its own load up to the one that
+    supersedes it, and ``is_last`` marks the last of its dates.
+    """
+    superseded_on = F.col("superseded_on")
+    while_current = F.filter(
+        date_list(dates),
+        lambda day: (day >= F.col("load_date")) & (superseded_on.isNull() | (day < superseded_on)),
+    )
+    return (
+        by_entity(rated(facts))
+        .withColumn("superseded_on", F.lead("load_date").over(along_loads()))
+        .withColumn("dates", while_current)
+        .withColumn("as_of", F.explode("dates"))
+        .withColumn("is_last", F.col("as_of") == F.array_max("dates"))
+        .withColumnRenamed("load_date", "source_load_date")
+        .drop("superseded_on", "dates")
+    )
 
 
 def newest_year(rows: DataFrame) -> Column:

@@ -14,6 +14,7 @@ from ratehouse.operators.versions import load_dates
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.reports import downloads
 from ratehouse.sources.dataset import Dataset
+from ratehouse.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -72,6 +73,7 @@ def _report_profile(warehouse: Warehouse, load_date: date) -> Row | None:
     return profiles.read([load_date]).first()
 
 
+@scratch_scope()
 def _report_newest_year(warehouse: Warehouse, load_date: date) -> None:
     report = downloads.newest_year_report(warehouse.raw.read([load_date]))
     dated = report.withColumn("load_date", F.lit(load_date))

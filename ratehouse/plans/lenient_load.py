@@ -13,7 +13,7 @@ from ratehouse.functions.rules import first_broken_rule
 from ratehouse.plans.fact_load import typed_rows
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import FACT
-from ratehouse.sources.scratch import materialize
+from ratehouse.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +23,7 @@ _DROPPED = "dropped"
 _KEY = list(FACT.key)
 
 
+@scratch_scope()
 def load_with_quarantine(warehouse: Warehouse, raw: DataFrame) -> list[Row]:
     """Replace the load dates of ``raw``, in the fact table and in the quarantine.
 

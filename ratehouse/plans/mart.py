@@ -22,6 +22,7 @@ from ratehouse.operators.versions import load_dates
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import MART, RATE
 from ratehouse.sources.dataset import Dataset
+from ratehouse.sources.scratch import scratch_scope
 
 _KEPT_ON_UPDATE = ("record_id", "code", "created_at")
 
@@ -72,6 +73,7 @@ def is_up_to_date(warehouse: Warehouse) -> bool:
     return (run.fact_version if run else None) == warehouse.fact.version()
 
 
+@scratch_scope()
 def update(warehouse: Warehouse, run_date: date | None = None) -> None:
     """Bring the mart up to date with the fact table. ``run_date`` defaults to today.
 
@@ -90,6 +92,7 @@ def update(warehouse: Warehouse, run_date: date | None = None) -> None:
     upsert(warehouse.mart, mart_rows(fact.read_parts(parts)), run_date, fact_version=version)
 
 
+@scratch_scope()
 def advance(
     mart: Dataset,
     arrivals: DataFrame,

@@ -12,7 +12,7 @@ from ratehouse.operators.keys import first_by, key_is_incomplete, require_key
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import FACT, RATE, pick
 from ratehouse.sources.dataset import Dataset
-from ratehouse.sources.scratch import materialize
+from ratehouse.sources.scratch import materialize, scratch_scope
 
 
 def keyless_rows(warehouse: Warehouse) -> Dataset:
@@ -40,6 +40,7 @@ def one_row_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def migrate(warehouse: Warehouse, unkeyed: DataFrame) -> DataFrame:
     """Copy ``unkeyed`` into the fact table, replacing its load dates; ``unkeyed`` is only read.
 

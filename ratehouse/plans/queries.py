@@ -15,6 +15,7 @@ from ratehouse.operators import csv_records
 from ratehouse.operators.metrics import METRIC_COLUMNS, mart_rows
 from ratehouse.operators.versions import load_dates, newest_load
 from ratehouse.plans import (
+    analyses,
     export,
     fact_load,
     landing,
@@ -64,8 +65,9 @@ def land_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the CSV lines that cannot be read, with their place and the reason."""
+    lines = read_table(spark, data_dir, "csv_lines")
     with scratch_warehouse(spark) as warehouse:
-        warehouse.rejected_lines.write(csv_records.rejects(read_table(spark, data_dir, "csv_lines")))
+        warehouse.rejected_lines.write(csv_records.rejects(lines))
         return warehouse.rejected_lines.read()
 
 
@@ -105,7 +107,7 @@ def load_ods_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def withdraw_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Withdraw the newest load and show the earlier version that each of its rates falls back to."""
+    """Withdraw the newest load and show the version that each of its rates falls back to."""
     with scratch_warehouse(spark) as warehouse:
         warehouse.fact.write(read_table(spark, data_dir, "ods_rates"))
         newest = max(map(date.fromisoformat, warehouse.fact.partitions()), default=date.max)
@@ -194,6 +196,18 @@ def replay_load_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         return warehouse.mart.read().select(*METRIC_COLUMNS, last_run_date)
 
 
+def rate_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the distinct versions of each rate, with their periods of validity, as a table."""
+    with scratch_warehouse(spark) as warehouse:
+        return analyses.rate_versions(warehouse, read_table(spark, data_dir, "ods_rates"))
+
+
+def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct entities per load and so far, from one stored sketch per load."""
+    with scratch_warehouse(spark) as warehouse:
+        return analyses.count_entities(warehouse, read_table(spark, data_dir, "ods_rates"))
+
+
 def copy_ods_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy every load to a database, then the newest again; control totals of what arrived.
 

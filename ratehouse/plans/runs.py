@@ -17,6 +17,7 @@ from ratehouse.operators.versions import load_dates
 from ratehouse.plans import fact_load, landing, mart, summaries
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.sources.dataset import AppendOnlyDataset
+from ratehouse.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -98,6 +99,7 @@ def replay(
     return pending
 
 
+@scratch_scope()
 def _replay_pass(warehouse: Warehouse, history: DataFrame, dates: list[date]) -> None:
     fact = warehouse.fact
     fact.write(history.where(F.col("load_date").isin(dates)), dates)

@@ -4,7 +4,8 @@ WITH ready AS (
 ), landed AS (
     SELECT * FROM raw_rates SEMI JOIN ready USING (load_date)
 ), stored AS (
-    SELECT load_date::VARCHAR AS load_date, count(*) AS table_rows FROM {{reloaded_facts}} GROUP BY 1
+    SELECT load_date::VARCHAR AS load_date, count(*) AS table_rows
+    FROM {{reloaded_facts}} GROUP BY 1
 )
 SELECT load_date,
        CASE WHEN load_date NOT IN (SELECT load_date FROM ready) THEN 'waiting'

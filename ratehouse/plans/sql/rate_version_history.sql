@@ -5,7 +5,8 @@ WITH marked AS (
     WHERE unemployment_rate IS NOT NULL
     WINDOW loads AS (PARTITION BY entity, year ORDER BY load_date)
 ), numbered AS (
-    SELECT *, (sum(starts::INT) OVER (PARTITION BY entity, year ORDER BY load_date))::INT AS version_no
+    SELECT *,
+           (sum(starts::INT) OVER (PARTITION BY entity, year ORDER BY load_date))::INT AS version_no
     FROM marked
 )
 SELECT entity, year, version_no, code, unemployment_rate, min(load_date) AS valid_from,

@@ -15,8 +15,6 @@ from ratehouse.sources.catalog import CatalogTable
 from ratehouse.sources.dataset import Dataset
 from ratehouse.sources.scratch import materialize, scratch_folder
 
-DEFAULT_SOURCE = "unemployment"
-
 
 class Warehouse:
     """All datasets under one ``root``, a folder on any file system or object store.
@@ -29,7 +27,7 @@ class Warehouse:
         self,
         spark: SparkSession,
         root: str,
-        source: str = DEFAULT_SOURCE,
+        source: str = schemas.DEFAULT_SOURCE,
         namespace_prefix: str = "",
     ) -> None:
         if not f"{namespace_prefix}ods".isidentifier():
@@ -88,6 +86,12 @@ class Warehouse:
         """The datasets that appear in the catalog."""
         return [self.fact, self.mart, *self.summaries.values()]
 
+    def store(self, name: str, comment: str, rows: DataFrame) -> DataFrame:
+        """Replace the result table ``name`` beside the mart, and return its rows as stored."""
+        table = self._table(schemas.TableSpec(schemas.MART.layer, name, comment, dict(rows.dtypes)))
+        table.write(rows)
+        return table.read()
+
     def inventory(self) -> DataFrame:
         """Name, layer, column count and row count of each table, as the catalog has it now."""
 

@@ -54,13 +54,14 @@ def crisis_impact(current: DataFrame, crisis_years: Sequence[int] = CRISIS_YEARS
     """
     year, rate, crisis = F.col("year"), F.col(RATE), F.col("crisis_year")
     episode = Window.partitionBy("entity", "crisis_year")
+    base = F.max(F.when(year == crisis - 1, rate)).over(episode)
     peak = F.max(F.when(year.between(crisis, crisis + YEARS_TO_PEAK), _peak())).over(episode)
     recovered = (F.col("rise") > 0) & (year > F.col("peak_year")) & (rate <= F.col("base_rate"))
     return (
         current.where(year >= min(crisis_years) - 1)
         .withColumn("crisis_year", F.explode(F.lit(sorted(set(crisis_years)))))
         .where(year >= crisis - 1)
-        .withColumns({"base_rate": F.max(F.when(year == crisis - 1, rate)).over(episode), "peak": peak})
+        .withColumns({"base_rate": base, "peak": peak})
         .withColumns({"peak_rate": F.col("peak")[RATE], "peak_year": F.col("peak.year")})
         .withColumn("rise", F.col("peak_rate") - F.col("base_rate"))
         .where(F.col("rise").isNotNull())
@@ -74,7 +75,8 @@ def turning_points(current: DataFrame) -> DataFrame:
     series, rate, reach = along_years(), F.col(RATE), TURN_NEIGHBOURS
     neighbours = [F.lag(rate, step).over(series) for step in range(-reach, reach + 1) if step]
     span = F.lead("year", reach).over(series).cast("bigint") - F.lag("year", reach).over(series)
-    turn = F.when(rate > F.greatest(*neighbours), "peak").when(rate < F.least(*neighbours), "trough")
+    highest, lowest = F.greatest(*neighbours), F.least(*neighbours)
+    turn = F.when(rate > highest, "peak").when(rate < lowest, "trough")
     since_last = F.col("year") - F.lag("year").over(along_years("turn_type"))
     return (
         current.select("entity", "year", F.when(span == 2 * reach, turn).alias("turn_type"), RATE)

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratehouse.functions.arithmetic import exact_mean
+from ratehouse.functions.arithmetic import exact_mean, mean_of
+from ratehouse.functions.dates import date_list
 from ratehouse.functions.rates import BANDS, band, band_index, trend
 from ratehouse.operators import highlights
 from ratehouse.operators.keys import first_by
 from ratehouse.operators.versions import (
+    current_on_each,
     current_rates,
     current_rates_and_codes,
     entity_series,
+    load_dates,
     newest_year,
     with_previous_rate,
 )
-from ratehouse.schemas import CATEGORY, RATE, TOP, TRENDS
+from ratehouse.schemas import CATEGORY, RATE, RATE_TYPE, TOP, TRENDS
 from ratehouse.sources.scratch import broadcast_if_small
 
+LONGEST_FILLED_GAP = 3
+
 
 def _labelled_series(facts: DataFrame, shortlist: DataFrame) -> DataFrame:
     """The current rates, with band and trend, of the entities on a top-k ``shortlist``."""
@@ -38,7 +43,32 @@ def top_of_newest_year(facts: DataFrame) -> DataFrame:
     leaders = highlights.highest_rates(current_rates(facts), year)
     listed = highlights.highest_rates(_labelled_series(facts, leaders), year)
     rank = F.rank().over(Window.partitionBy("year").orderBy(F.desc(RATE)))
-    return listed.withColumn("rank_by_year", rank).select(*TOP.columns).orderBy(F.desc(RATE), "entity")
+    ranked = listed.withColumn("rank_by_year", rank).select(*TOP.columns)
+    return ranked.orderBy(F.desc(RATE), "entity")
+
+
+def top_list_turnover(facts: DataFrame) -> DataFrame:
+    """The entities that each later load brought into, or pushed out of, the newest year's top 50.
+
+    ``place`` is the one that was taken or lost. Each task cuts its rates to 50 per load before they
+    are shuffled.
+    """
+    dates = load_dates(facts)
+    calendar, load_date = date_list(dates), F.col("load_date")
+    next_load = F.get(calendar, F.array_position(calendar, F.col("as_of")).cast("int"))
+    place = F.row_number().over(Window.partitionBy("as_of").orderBy(F.desc(RATE), "entity"))
+    # Every listing enters on its date and leaves on the next. Where both meet, nothing changed.
+    return (
+        current_on_each(facts.where(F.col("year") == newest_year(facts)), dates)
+        .withColumn("place", place)
+        .where(F.col("place") <= highlights.TOP_SIZE)
+        .withColumns({"entered": F.col("as_of"), "left": next_load})
+        .unpivot(["entity", "place"], ["entered", "left"], "change_type", "load_date")
+        .where(load_date > F.get(calendar, 0))
+        .withColumn("events", F.count("*").over(Window.partitionBy("load_date", "entity")))
+        .where(F.col("events") == 1)
+        .select("load_date", "entity", "change_type", "place")
+    )
 
 
 def decade_of_worst_entities(facts: DataFrame) -> DataFrame:
@@ -80,18 +110,38 @@ def headline_figures(facts: DataFrame) -> DataFrame:
 
 
 def chart_series(current: DataFrame) -> DataFrame:
-    """Per entity, an array with one rate for each calendar year of its history, null in the gaps."""
-    first, last = F.array_min("years"), F.array_max("years")
-    rates = F.transform(
-        F.sequence(first, last),
-        lambda year: F.get("rates", (F.array_position("years", year) - 1).cast("int")),
-    )
+    """Per entity, an array with a rate for each calendar year of its history, null in the gaps."""
+
+    def gap_and_rate(rate: Column, at: Column) -> Column:
+        missing = F.coalesce(F.get("years", at) - F.get("years", at - 1) - 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(None).cast(RATE_TYPE), missing), rate)
+
     return entity_series(current).select(
         "entity",
-        first.alias("first_year"),
-        last.alias("last_year"),
+        F.array_min("years").alias("first_year"),
+        F.array_max("years").alias("last_year"),
         F.size("years").alias("known_years"),
-        rates.alias("rates"),
+        F.flatten(F.transform("rates", gap_and_rate)).alias("rates"),
+    )
+
+
+def fill_short_gaps(current: DataFrame, longest: int = LONGEST_FILLED_GAP) -> DataFrame:
+    """The current rates, plus a straight line through each gap of up to ``longest`` years.
+
+    The added rows are marked ``interpolated``. Longer gaps could hide a whole crisis and stay open.
+    """
+    apart, back = F.col("years_apart"), F.col("years_back")
+    missing = F.when(apart <= longest + 1, apart - 1).otherwise(0).cast("int")
+    on_the_line = mean_of(F.col(RATE) * apart - F.col("rate_change") * back, apart)
+    return (
+        with_previous_rate(current)
+        .withColumn("years_back", F.explode(F.sequence(F.lit(0), missing)))
+        .select(
+            "entity",
+            (F.col("year") - back).alias("year"),
+            F.when(back > 0, on_the_line.cast(RATE_TYPE)).otherwise(F.col(RATE)).alias(RATE),
+            (back > 0).alias("interpolated"),
+        )
     )
 
 

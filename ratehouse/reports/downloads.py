@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions import csv_text
-from ratehouse.functions.arithmetic import exact_mean
+from ratehouse.functions.arithmetic import exact_mean, share
+from ratehouse.functions.dates import date_list, strict_date
 from ratehouse.functions.rates import stored_rate
 from ratehouse.functions.rules import broken_rules
 from ratehouse.operators.ranking import with_row_number
-from ratehouse.operators.versions import load_dates, newest_load
+from ratehouse.operators.versions import load_dates
 from ratehouse.schemas import CSV_HEADER, FACT, RATE, Columns
+from ratehouse.sources.scratch import broadcast_if_small
+
+# A download is suspect beyond this share of missing keys, or this mean revision in points.
+MAX_MISSING_SHARE = Decimal("0.1")
+MAX_MEAN_REVISION = Decimal("1")
 
 PROFILE_COLUMNS: Columns = {
     "load_date": "STRING",
@@ -81,7 +91,8 @@ def detect_schema(lines: DataFrame) -> DataFrame:
 
 def profile(raw: DataFrame) -> DataFrame:
     """Per load date: rows, distinct entities, range of years and the mean of the storable rates."""
-    return raw.withColumn(RATE, stored_rate(F.col("rate"))).groupBy("load_date").agg(
+    rows = raw.withColumn(RATE, stored_rate(F.col("rate")))
+    return rows.groupBy("load_date").agg(
         F.count("*").alias("total_rows"),
         F.count_distinct("entity").alias("countries"),
         F.min("year").alias("min_year"),
@@ -92,7 +103,7 @@ def profile(raw: DataFrame) -> DataFrame:
 
 def newest_year_report(raw: DataFrame) -> DataFrame:
     """Every row of the newest download's newest year, numbered from the highest rate down."""
-    newest = raw.agg(F.max(F.struct("load_date", "year"))).first()[0]
+    newest = raw.groupBy("load_date").agg(F.max("year")).orderBy(F.desc("load_date")).first()
     load_date, year = newest or (None, None)
     rows = raw.where((F.col("load_date") == load_date) & (F.col("year") == year)).select(
         "entity", "year", stored_rate(F.col("rate")).cast("decimal(10,2)").alias(RATE)
@@ -142,25 +153,23 @@ def rule_violations(raw: DataFrame) -> DataFrame:
         F.count("year").alias("checked_rows"),
         *(F.count(F.when(broken, F.col("year"))).alias(name) for name, broken in rules.items()),
     )
-    return counts.unpivot(["load_date", "checked_rows"], list(rules), "rule_name", "bad_rows").select(
-        "load_date", "rule_name", "checked_rows", "bad_rows"
-    )
+    per_rule = counts.unpivot(["load_date", "checked_rows"], list(rules), "rule_name", "bad_rows")
+    return per_rule.select("load_date", "rule_name", "checked_rows", "bad_rows")
 
 
-def redelivery_changes(raw: DataFrame, facts: DataFrame) -> DataFrame:
-    """For the dates delivered a second time, the stored keys that a reload would alter.
+def _against_stored(raw: DataFrame, stored: DataFrame, dates: Iterable[date]) -> DataFrame:
+    """The keys that were delivered on ``dates`` or are ``stored``, with old and new code and rate.
 
-    ``change_type`` is added, removed, changed, or ambiguous where the delivery repeats the key.
+    ``copies`` and ``stored`` are null where that side lacks the key. A key that was delivered more
+    than once has no new values.
     """
-    delivered = set(load_dates(raw))
-    shared = [day for day in load_dates(facts) if str(day) in delivered]
 
     def if_single(value: Column) -> Column:
         return F.when(F.count("*") == 1, value)
 
     new = (
         _keyed(raw)
-        .where(F.col("load_date").isin([str(day) for day in shared]))
+        .where(F.col("load_date").isin([str(day) for day in dates]))
         .withColumn("load_date", F.col("load_date").try_cast("date"))
         .groupBy(*_KEY)
         .agg(
@@ -169,14 +178,19 @@ def redelivery_changes(raw: DataFrame, facts: DataFrame) -> DataFrame:
             if_single(stored_rate(F.first("rate"))).alias("new_rate"),
         )
     )
-    old = facts.where(F.col("load_date").isin(shared)).select(
-        "load_date",
-        "entity",
-        F.col("year").cast("bigint"),
-        F.col("code").alias("old_code"),
-        F.col(RATE).alias("old_rate"),
-        F.lit(True).alias("stored"),
+    old = stored.withColumnsRenamed({"code": "old_code", RATE: "old_rate"}).withColumns(
+        {"year": F.col("year").cast("bigint"), "stored": F.lit(True)}
     )
+    return old.join(new, _KEY, "full")
+
+
+def redelivery_changes(raw: DataFrame, facts: DataFrame) -> DataFrame:
+    """For the dates delivered a second time, the stored keys that a reload would alter.
+
+    ``change_type`` is added, removed, changed, or ambiguous where the delivery repeats the key.
+    """
+    delivered = set(load_dates(raw))
+    shared = [day for day in load_dates(facts) if str(day) in delivered]
     same = F.equal_null("old_code", "new_code") & F.equal_null("old_rate", "new_rate")
     change = (
         F.when(F.col("copies") > 1, "ambiguous")
@@ -185,7 +199,49 @@ def redelivery_changes(raw: DataFrame, facts: DataFrame) -> DataFrame:
         .when(~same, "changed")
     )
     return (
-        old.join(new, _KEY, "full")
+        _against_stored(raw, facts.where(F.col("load_date").isin(shared)), shared)
         .select(*_KEY, change.alias("change_type"), "old_code", "new_code", "old_rate", "new_rate")
         .where(F.col("change_type").isNotNull())
     )
+
+
+def drift(raw: DataFrame, facts: DataFrame) -> DataFrame:
+    """How each download differs from the last stored load before its date, if there is one.
+
+    A download that was cut short, or that gives fractions instead of percent, breaks no rule of
+    the fact table. It is ``suspect`` if it lacks too many of the keys or moves the rates too far.
+    """
+    load_date = F.col("load_date")
+    baseline = F.array_max(F.filter(date_list(load_dates(facts)), lambda day: day < load_date))
+    baselines = broadcast_if_small(
+        raw.select("load_date")
+        .distinct()
+        .withColumn("load_date", strict_date(load_date))
+        .withColumn("baseline_date", baseline)
+    ).dropna()
+    pairs = dict(baselines.collect())
+    expected = (
+        facts.where(load_date.isin(set(pairs.values())))
+        .withColumnRenamed("load_date", "baseline_date")
+        .join(baselines, "baseline_date")
+    )
+
+    revision = F.abs(F.col("new_rate") - F.col("old_rate"))
+    missing = F.count_if(F.col("copies").isNull())
+    suspect = (F.col("missing_share") > MAX_MISSING_SHARE) | (
+        F.col("mean_abs_revision") > MAX_MEAN_REVISION
+    )
+    return (
+        _against_stored(raw, expected, pairs)
+        .groupBy("load_date")
+        .agg(
+            F.max("baseline_date").alias("baseline_date"),
+            F.count("stored").alias("expected_keys"),
+            missing.alias("missing_keys"),
+            F.count_if(F.col("stored").isNull()).alias("new_keys"),
+            F.count_if(revision > 0).alias("revised_keys"),
+            share(missing, F.count("stored"), 4).alias("missing_share"),
+            exact_mean(revision).cast("decimal(11,6)").alias("mean_abs_revision"),
+        )
+        .withColumn("suspect", suspect.eqNullSafe(True))
+    )

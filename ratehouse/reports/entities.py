@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.concurrency import side_by_side
+from ratehouse.functions.dates import date_list
 from ratehouse.functions.names import canonical_name
 from ratehouse.operators.components import connected_components
 from ratehouse.operators.keys import first_by
-from ratehouse.operators.versions import load_dates
+from ratehouse.operators.versions import by_entity, current_rates, load_dates
 from ratehouse.schemas import RATE
-from ratehouse.sources.scratch import materialize
+from ratehouse.sources.scratch import broadcast_if_small, materialize
 
 MIN_YEARS_FOR_RENAME = 5
 
 
 def code_audit(facts: DataFrame, countries: DataFrame) -> DataFrame:
-    """The entities whose code is sometimes missing, not in ``countries``, or not always the same."""
+    """The entities whose code is sometimes missing, not in ``countries``, or changing."""
     code = F.col("code")
-    listed = countries.select("code", F.lit(True).alias("listed"))
+    listed = broadcast_if_small(countries.select("code", F.lit(True).alias("listed")))
     return (
         facts.groupBy("entity", "code")
         .count()
@@ -74,7 +76,7 @@ def rename_chains(facts: DataFrame) -> DataFrame:
         return names.join(handovers.withColumnRenamed("handover", side), side, "semi")
 
     joiners = confirmed(spans, "joined")
-    bridges = confirmed(joiners, "left").select(F.col("joined").alias("a"), F.col("left").alias("b"))
+    bridges = confirmed(joiners, "left").select("joined", "left").toDF("a", "b")
     members = materialize(
         joiners.withColumn("node", F.col("joined"))
         .unionByName(confirmed(spans, "left").withColumn("node", F.col("left")))
@@ -89,7 +91,9 @@ def rename_chains(facts: DataFrame) -> DataFrame:
     )
     current = first_by(F.col("entity"), -F.unix_date("last_load_date"), F.col("entity"))
     areas = materialize(
-        members.groupBy("area").agg(current.alias("current_entity"), F.count("*").alias("name_count"))
+        members.groupBy("area").agg(
+            current.alias("current_entity"), F.count("*").alias("name_count")
+        )
     )
     return members.join(areas, "area").select(
         "entity", "current_entity", "first_load_date", "last_load_date", "name_count"
@@ -104,12 +108,13 @@ def _life_spans(facts: DataFrame) -> DataFrame:
     dates = load_dates(facts)
 
     def load_number(name: str) -> Column:
-        return F.array_position(F.lit(dates).cast("array<date>"), F.col(name))
+        return F.array_position(date_list(dates), F.col(name))
 
     def handover(later_load: Column, series: str) -> Column:
         long_enough = F.size(series) >= MIN_YEARS_FOR_RENAME
         digest = F.sha2(F.sort_array(series).cast("string"), 256)
-        return F.when(long_enough & later_load.between(2, len(dates)), F.concat_ws(":", later_load, digest))
+        possible = long_enough & later_load.between(2, len(dates))
+        return F.when(possible, F.concat_ws(":", later_load, digest))
 
     def series_in(name: str) -> Column:
         chosen = (F.col("load_date") == F.col(name)) & F.col(RATE).isNotNull()
@@ -117,7 +122,9 @@ def _life_spans(facts: DataFrame) -> DataFrame:
 
     movers = (
         facts.groupBy("entity")
-        .agg(F.min("load_date").alias("first_load_date"), F.max("load_date").alias("last_load_date"))
+        .agg(
+            F.min("load_date").alias("first_load_date"), F.max("load_date").alias("last_load_date")
+        )
         .where((load_number("first_load_date") > 1) | (load_number("last_load_date") < len(dates)))
     )
     return (
@@ -131,3 +138,48 @@ def _life_spans(facts: DataFrame) -> DataFrame:
             handover(load_number("last_load_date") + 1, "last").alias("left"),
         )
     )
+
+
+def area_names(facts: DataFrame) -> DataFrame:
+    """For each entity that is spelled in several ways or was renamed, one name for its ``area``.
+
+    Of all the names that are connected in either way, it is the one that was delivered last. Ties
+    go to the name with the most rows, then to the first.
+    """
+    variants, renamings = side_by_side(
+        facts.sparkSession,
+        lambda: name_variants(facts).select("entity", "preferred_entity"),
+        lambda: rename_chains(facts).select("entity", "current_entity"),
+    )
+    links = connected_components(variants.union(renamings).toDF("a", "b"))
+    usage = facts.groupBy("entity").agg(
+        F.max("load_date").alias("last"), F.count("*").alias("rows")
+    )
+    members = materialize(
+        links.select("component", F.explode(F.array("node", "component")).alias("entity"))
+        .distinct()
+        .join(usage, "entity")
+    )
+    name = first_by(F.col("entity"), -F.unix_date("last"), -F.col("rows"), F.col("entity"))
+    areas = materialize(members.groupBy("component").agg(name.alias("area")))
+    return members.join(areas, "component").select("entity", "area")
+
+
+def unified(facts: DataFrame) -> DataFrame:
+    """The current rates with each area under a single name, so that none is counted twice.
+
+    Among an area's names the latest load wins, then the first name; ``delivered_as`` tells which.
+    """
+    latest = first_by(
+        F.struct(RATE, "source_load_date", "delivered_as"),
+        -F.unix_date("source_load_date"),
+        F.col("delivered_as"),
+    )
+    return (
+        current_rates(by_entity(facts))
+        .join(area_names(facts), "entity", "left")
+        .withColumnRenamed("entity", "delivered_as")
+        .groupBy(F.coalesce("area", "delivered_as").alias("entity"), "year")
+        .agg(latest.alias("latest"), F.count("*").alias("name_count"))
+        .select("entity", "year", "latest.*", "name_count")
+    )

@@ -11,7 +11,7 @@ from ratehouse.functions.arithmetic import exact_mean, exact_sum, mean_of
 from ratehouse.functions.dates import moment
 from ratehouse.functions.rates import band_index
 from ratehouse.operators.ranking import with_standing
-from ratehouse.operators.versions import along_loads, newest_load, rated
+from ratehouse.operators.versions import along_loads, by_entity, newest_load, rated
 from ratehouse.schemas import FACT, RATE, Columns, pick
 
 ENTITY_STATISTICS_COLUMNS: Columns = {
@@ -24,7 +24,7 @@ ENTITY_STATISTICS_COLUMNS: Columns = {
 
 
 def _load_date_if(condition: Column) -> Column:
-    """The load date where ``condition`` holds; as an ordering, it makes ``max_by`` skip the rest."""
+    """The load date where ``condition`` holds, an ordering that makes ``max_by`` skip the rest."""
     return F.when(condition, F.col("load_date"))
 
 
@@ -141,7 +141,8 @@ def changes_between_loads(facts: DataFrame) -> DataFrame:
     )
     calendar = Window.orderBy("load_date")
     previous = F.lag("load_date").over(calendar)
-    in_both = {kind: F.when(F.col("seen_on") == previous, F.col(kind)).otherwise(0) for kind in kinds}
+    consecutive = F.col("seen_on") == previous
+    in_both = {kind: F.when(consecutive, F.col(kind)).otherwise(0) for kind in kinds}
     matched = sum(in_both.values())
     return per_load.select(
         "load_date",
@@ -172,6 +173,59 @@ def revisions(facts: DataFrame) -> DataFrame:
     )
 
 
+def settling(facts: DataFrame) -> DataFrame:
+    """How much a rate still moves after its first, second, ... delivery, to tell when to trust it.
+
+    Only deliveries that were followed by another count. ``revised_next`` of them were changed by
+    the very next one; ``mean_abs_error`` is their mean distance from the rate as it is now.
+    """
+    loads, rate = along_loads(), F.col(RATE)
+    all_loads = loads.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    revised = F.count_if(rate != F.col("next"))
+    return (
+        by_entity(rated(facts))
+        .select(
+            RATE,
+            F.row_number().over(loads).alias("delivery_no"),
+            F.lead(RATE).over(loads).alias("next"),
+            F.last(RATE).over(all_loads).alias("now"),
+        )
+        .where(F.col("next").isNotNull())
+        .groupBy("delivery_no")
+        .agg(
+            F.count("*").alias("rate_count"),
+            revised.alias("revised_next"),
+            share(revised, F.count("*"), 4).alias("revised_share"),
+            exact_mean(F.abs(F.col("now") - rate)).cast("decimal(11,6)").alias("mean_abs_error"),
+        )
+    )
+
+
+def timeliness(facts: DataFrame, landing_runs: DataFrame) -> DataFrame:
+    """Per load date in either input: its landing attempts, and how long its insertion then took.
+
+    The wait runs from the first successful landing to the last inserted row. A load is
+    ``out_of_order`` if a later one was in the table before it.
+    """
+    outcome = F.col("outcome")
+    landings = landing_runs.groupBy("load_date").agg(
+        F.count("*").alias("attempts"),
+        F.count_if(outcome == "failed").alias("failed_attempts"),
+        F.min(F.when(outcome == "success", F.col("finished_at"))).alias("landed_at"),
+    )
+    loads = facts.groupBy("load_date").agg(
+        F.max("created_at").alias("inserted_at"), F.count("*").alias("stored_rows")
+    )
+    first_since = F.min("inserted_at").over(Window.orderBy(F.desc("load_date")))
+    waited = (F.col("inserted_at") - F.col("landed_at")).cast("interval minute")
+    return (
+        landings.join(loads, "load_date", "full")
+        .fillna(0)
+        .withColumn("minutes_waited", waited.cast("bigint"))
+        .withColumn("out_of_order", (first_since < F.col("inserted_at")).eqNullSafe(True))
+    )
+
+
 def coverage(facts: DataFrame) -> DataFrame:
     """Per load and year: rows delivered, rates known for the first time, and rates carried over."""
     first_known = (

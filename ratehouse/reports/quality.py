@@ -42,7 +42,8 @@ def current_rates_without_key(unkeyed: DataFrame) -> DataFrame:
 
 def mart_overflows(current: DataFrame) -> DataFrame:
     """The values derived from ``current`` that are too large for the mart's two-place columns."""
-    series = materialize(with_previous_rate(current).select("entity", "year", RATE, "previous_rate"))
+    series = with_previous_rate(current).select("entity", "year", RATE, "previous_rate")
+    series = materialize(series)
     means = series.groupBy("year").agg(exact_mean(F.col(RATE)).alias("group_mean"))
     overflowing = {
         name: F.when(value.try_cast(MART.columns[name]).isNull(), value.cast("decimal(10,2)"))
@@ -83,7 +84,7 @@ def gaps(facts: DataFrame) -> DataFrame:
 
 
 def outliers(current: DataFrame) -> DataFrame:
-    """The rates outside 0 to 100, or over ten median absolute deviations from their entity's median."""
+    """The rates outside 0 to 100, or over ten median deviations from their entity's median."""
     rate, median, mad = F.col(RATE), F.col("median_rate"), F.col("mad")
     distances = F.transform("rates", lambda value: F.abs(value - median))
     far = (F.col("size") >= MIN_YEARS_FOR_SPREAD) & (mad > 0) & (

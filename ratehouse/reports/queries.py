@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.operators import highlights
+from ratehouse.operators import highlights, keys
 from ratehouse.operators.versions import (
     by_entity,
     current_rates,
@@ -25,8 +25,7 @@ from ratehouse.reports import (
     sketches,
     trends,
 )
-from ratehouse.sources.dataset import Dataset
-from ratehouse.sources.scratch import materialize, scratch_folder
+from ratehouse.schemas import FACT
 from ratehouse.sources.tables import read_table
 
 AS_OF = datetime(2025, 4, 15)
@@ -91,6 +90,16 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.redelivery_changes(_raw(spark, data_dir), _facts(spark, data_dir))
 
 
+def download_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each download against the stored load before it, to catch one that is cut short or off."""
+    return downloads.drift(_raw(spark, data_dir), _facts(spark, data_dir))
+
+
+def load_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load date's landing attempts, its wait for insertion, and whether it came late."""
+    return history.timeliness(_facts(spark, data_dir), read_table(spark, data_dir, "landing_runs"))
+
+
 def entity_load_stats(
     spark: SparkSession, data_dir: str, load_date: date | None = None
 ) -> DataFrame:
@@ -110,11 +119,6 @@ def rates_as_of(spark: SparkSession, data_dir: str, when: datetime = AS_OF) -> D
     return history.known_at(_facts(spark, data_dir), when)
 
 
-def rate_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the distinct versions of each rate, with their periods of validity, as a table."""
-    return materialize(history.version_history(_facts(spark, data_dir)))
-
-
 def load_to_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each load added, dropped and revised."""
     return history.changes_between_loads(_facts(spark, data_dir))
@@ -125,6 +129,11 @@ def revisions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.revisions(_facts(spark, data_dir))
 
 
+def revisions_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much a rate still moves after its first, second, ... delivery."""
+    return history.settling(_facts(spark, data_dir))
+
+
 def coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each year is in each load."""
     return history.coverage(_facts(spark, data_dir))
@@ -140,6 +149,11 @@ def summary_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.version_conflicts(_facts(spark, data_dir))
 
 
+def unkeyed_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated and incomplete keys of the fact table without constraints."""
+    return keys.key_violations(read_table(spark, data_dir, "ods_unkeyed"), FACT.key)
+
+
 def latest_rates_unkeyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rates of the fact table without constraints."""
     return quality.current_rates_without_key(read_table(spark, data_dir, "ods_unkeyed"))
@@ -175,11 +189,21 @@ def entity_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.rename_chains(_facts(spark, data_dir))
 
 
+def unified_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rates with variant spellings and renamed entities merged under one name."""
+    return entities.unified(_facts(spark, data_dir))
+
+
 def top_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 entities with the highest rates in the newest year."""
     return dashboard.top_of_newest_year(_facts(spark, data_dir))
 
 
+def top_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who entered and who left the newest year's top 50 with each load."""
+    return dashboard.top_list_turnover(_facts(spark, data_dir))
+
+
 def top_entity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last decade of the 15 entities with the highest recent mean rate."""
     return dashboard.decade_of_worst_entities(_facts(spark, data_dir))
@@ -200,6 +224,11 @@ def rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.chart_series(_current_by_entity(spark, data_dir))
 
 
+def filled_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rates with short gaps bridged, for unbroken chart lines."""
+    return dashboard.fill_short_gaps(_current_by_entity(spark, data_dir))
+
+
 def category_counts_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities per band over time, one column for each band."""
     return dashboard.band_counts(_current(spark, data_dir))
@@ -215,6 +244,16 @@ def regional_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.area_trends(_coded(spark, data_dir), _countries(spark, data_dir))
 
 
+def country_decades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's mean rate from decade to decade."""
+    return trends.decades(_coded(spark, data_dir), _countries(spark, data_dir))
+
+
+def spread_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's spread lies between regions, between countries and within them."""
+    return trends.spread_levels(_coded(spark, data_dir), _countries(spark, data_dir))
+
+
 def rank_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's place within its own country, year by year."""
     return trends.standing_in_country(_coded(spark, data_dir))
@@ -266,13 +305,6 @@ def entity_linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.linear_trends(_current_by_entity(spark, data_dir))
 
 
-def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct entities per load and so far, from one stored sketch per load."""
-    store = Dataset(spark, scratch_folder(spark), sketches.SKETCH_COLUMNS, "load_date")
-    sketches.sketch_loads(store, _facts(spark, data_dir))
-    return sketches.entity_estimates(store)
-
-
 def approx_year_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of each year's rates as approximate quantiles."""
     return sketches.year_quantiles(_current(spark, data_dir))

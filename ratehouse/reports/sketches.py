@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +23,10 @@ _ACCURACY = 2_000
 _SEARCH_STEPS = 8
 
 
-def sketch_loads(store: Dataset, facts: DataFrame) -> None:
-    """Store one sketch of the entities for each load in ``facts``; other loads keep theirs."""
-    sketch = F.hll_sketch_agg(F.xxhash64("entity"), _LOG_REGISTERS)
-    store.write(
-        facts.groupBy("load_date").agg(F.count("*").alias("total_rows"), sketch.alias("entities"))
-    )
+def sketch_loads(store: Dataset, facts: DataFrame, dates: Iterable[date] = ()) -> None:
+    """Replace the sketch of the entities for each load in ``facts`` or among ``dates``."""
+    sketch = F.hll_sketch_agg(F.xxhash64("entity"), _LOG_REGISTERS).alias("entities")
+    store.write(facts.groupBy("load_date").agg(F.count("*").alias("total_rows"), sketch), dates)
 
 
 def entity_estimates(store: Dataset) -> DataFrame:
@@ -40,7 +41,8 @@ def entity_estimates(store: Dataset) -> DataFrame:
 
 
 def _quantiles(fractions: list[float]) -> Column:
-    return F.expr(f"percentile_approx({RATE}, array({', '.join(map(str, fractions))}), {_ACCURACY})")
+    listed = ", ".join(map(str, fractions))
+    return F.expr(f"percentile_approx({RATE}, array({listed}), {_ACCURACY})")
 
 
 def year_quantiles(current: DataFrame) -> DataFrame:

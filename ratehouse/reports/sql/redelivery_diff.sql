@@ -1,6 +1,7 @@
 WITH delivered AS (
     SELECT try_cast(load_date AS DATE) AS load_date, entity, year, count(*) AS copies,
-           IF(copies = 1, min(code), NULL) AS new_code, IF(copies = 1, min(usable), NULL) AS new_rate
+           IF(copies = 1, min(code), NULL) AS new_code,
+           IF(copies = 1, min(usable), NULL) AS new_rate
     FROM {{usable_raw_rates}} raw
     WHERE entity IS NOT NULL AND year IS NOT NULL
       AND raw.load_date IN (SELECT load_date::VARCHAR FROM ods_rates)

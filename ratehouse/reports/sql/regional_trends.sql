@@ -8,5 +8,6 @@ WITH placed AS (
 )
 SELECT a.area_level, a.area, a.year, a.size AS entity_count,
        {{a.total | a.size | 4}}::DECIMAL(10,4) AS avg_rate,
-       {{a.total * w.size - w.total * a.size | a.size * w.size | 4}}::DECIMAL(10,4) AS diff_from_world
+       {{a.total * w.size - w.total * a.size | a.size * w.size | 4}}::DECIMAL(10,4)
+           AS diff_from_world
 FROM areas a JOIN areas w ON w.year = a.year AND w.area_level = 'world'

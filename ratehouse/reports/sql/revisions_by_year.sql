@@ -1,6 +1,7 @@
 WITH per_key AS (
     SELECT year,
-           arg_max(unemployment_rate, load_date) - arg_min(unemployment_rate, load_date) AS revision,
+           arg_max(unemployment_rate, load_date) - arg_min(unemployment_rate, load_date)
+               AS revision,
            arg_max(band, load_date) <> arg_min(band, load_date) AS moved
     FROM (SELECT *, {{rate_band}} AS band FROM ods_rates WHERE unemployment_rate IS NOT NULL)
     GROUP BY entity, year

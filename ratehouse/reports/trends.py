@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions import rates
 from ratehouse.functions.arithmetic import exact_mean, exact_sum, mean_of, share
+from ratehouse.operators.keys import first_by
 from ratehouse.operators.ranking import aggregate_with_median, with_standing
 from ratehouse.operators.versions import with_previous_rate, yearly_moves
 from ratehouse.schemas import RATE
-from ratehouse.sources.scratch import materialize
+from ratehouse.sources.scratch import broadcast_if_small, materialize
 
 UNKNOWN = "Unknown"
 MOVERS_PER_YEAR = 10
@@ -24,7 +25,7 @@ def _or_unknown(name: str) -> Column:
 
 
 def world_trend(current: DataFrame) -> DataFrame:
-    """The mean rate per year and its change, overall and among the entities present in both years."""
+    """The mean rate per year and its change, overall and among the entities in both years."""
     matched_change = F.when(F.col("years_apart") == 1, F.col("rate_change"))
     per_year = (
         with_previous_rate(current)
@@ -49,23 +50,32 @@ def world_trend(current: DataFrame) -> DataFrame:
     )
 
 
-def area_trends(current: DataFrame, countries: DataFrame) -> DataFrame:
-    """Per year, the mean rate of each country, each region and the world, and their distance.
+def _country_totals(current: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per ``region``, ``country`` and year: the rates' number, their sum and their squares' sum.
 
-    Rates are summed per code before they meet ``countries``, so a dominant code costs nothing.
+    Rates are summed per code before they meet ``countries``, so a dominant code costs nothing. All
+    missing and unlisted codes count as one unknown country.
     """
     listed = countries.select("code", F.col("code").alias("country"), "world_region")
-    per_area = (
+    sums = {
+        "size": F.count("*"),
+        "total": exact_sum(F.col(RATE)),
+        "squares": F.sum(F.col(RATE).cast("double") ** 2),
+    }
+    return (
         current.groupBy("code", "year")
-        .agg(F.count("*").alias("size"), exact_sum(F.col(RATE)).alias("total"))
-        .join(listed, "code", "left")
-        .withColumns(
-            {
-                "country": _or_unknown("country"),
-                "region": _or_unknown("world_region"),
-                "world": F.lit("World"),
-            }
-        )
+        .agg(*(value.alias(name) for name, value in sums.items()))
+        .join(listed.withColumnRenamed("world_region", "region"), "code", "left")
+        .groupBy(_or_unknown("region"), _or_unknown("country"), "year")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+    )
+
+
+def area_trends(current: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per year, the mean rate of each country, each region and the world, and their distance."""
+    per_area = (
+        _country_totals(current, countries)
+        .withColumn("world", F.lit("World"))
         .unpivot(["year", "size", "total"], ["country", "region", "world"], "area_level", "area")
         .groupBy("area_level", "area", "year")
         .agg(
@@ -85,6 +95,62 @@ def area_trends(current: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def decades(current: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per country and decade: the mean rate, its change from the decade before, and the worst year.
+
+    The worst year has the highest mean; ties go to the earliest.
+    """
+    year, mean = F.col("year").cast("bigint"), F.col("mean")
+    by_decade = Window.partitionBy("code").orderBy("decade")
+    follows = F.lag("decade").over(by_decade) + 10 == F.col("decade")
+    change = F.when(follows, mean - F.lag(mean).over(by_decade))
+    worst = first_by(F.col("year"), -mean_of(F.col("total"), F.col("size")), year)
+    return (
+        _country_totals(current, countries)
+        .groupBy(F.col("country").alias("code"), (year - F.pmod(year, F.lit(10))).alias("decade"))
+        .agg(
+            F.sum("size").alias("rate_count"),
+            mean_of(F.sum("total"), F.sum("size")).alias("mean"),
+            worst.alias("worst_year"),
+        )
+        .select(
+            "code",
+            "decade",
+            "rate_count",
+            mean.cast(_FOUR_PLACES).alias("avg_rate"),
+            change.cast(_FOUR_PLACES).alias("avg_change"),
+            "worst_year",
+        )
+    )
+
+
+def spread_levels(current: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each year's variance of the rates in three parts that add up to it.
+
+    They tell whether entities differ mostly by region, by country within a region, or locally.
+    """
+    explained = F.col("total").cast("double") ** 2 / F.col("size")
+
+    def rolled_up(totals: DataFrame, *group: str) -> DataFrame:
+        sums = totals.drop("region", "country", "year").columns
+        return totals.groupBy(*group).agg(*(F.sum(name).alias(name) for name in sums))
+
+    def between(finer: str, coarser: str) -> Column:
+        return F.greatest(F.col(finer) - F.col(coarser), F.lit(0.0)) / F.col("size")
+
+    per_country = _country_totals(current, countries).withColumn("by_country", explained)
+    per_region = rolled_up(per_country, "region", "year").withColumn("by_region", explained)
+    world = rolled_up(per_region, "year").withColumn("by_world", explained)
+    return world.select(
+        "year",
+        F.col("size").alias("entity_count"),
+        between("squares", "by_world").alias("variance"),
+        between("by_region", "by_world").alias("between_regions"),
+        between("by_country", "by_region").alias("between_countries"),
+        between("squares", "by_country").alias("within_countries"),
+    )
+
+
 def standing_in_country(current: DataFrame) -> DataFrame:
     """Each entity's rank within its code and year, and its distance from their mean."""
     coded = current.where(F.col("code").isNotNull()).select("entity", "year", "code", RATE)
@@ -111,7 +177,7 @@ def volatility(current: DataFrame, countries: DataFrame) -> DataFrame:
             F.stddev_samp(rate).alias("volatility"),
         )
         .where(F.col("years") >= MIN_YEARS_FOR_VOLATILITY)
-        .join(countries, "code", "left")
+        .join(broadcast_if_small(countries), "code", "left")
         .select(_or_unknown("world_region"), _or_unknown("economy"), "level", "volatility")
     )
     return aggregate_with_median(

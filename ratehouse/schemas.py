@@ -12,6 +12,7 @@ CATEGORY = "unemployment_category"
 RATE_TYPE = "DECIMAL(10,6)"
 MAX_ENTITY_LENGTH = 255
 MAX_CODE_LENGTH = 10
+DEFAULT_SOURCE = "unemployment"
 
 # The header fields of the publisher's CSV files, in file order.
 CSV_HEADER = (
@@ -64,13 +65,13 @@ LANDING_RUNS: Columns = {
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table. Parquet cannot enforce ``key``, so the jobs check it before publishing."""
+    """A warehouse table. Parquet cannot enforce ``key``, so jobs check it before publishing."""
 
     layer: str
     name: str
     comment: str
     columns: Columns
-    key: tuple[str, ...]
+    key: tuple[str, ...] = ()
     partition_by: str | None = None
 
 

@@ -27,6 +27,10 @@ from ratehouse.sources.files import Folder
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another job published to the dataset first, so this one's rows may be out of date."""
+
+
 class Part(NamedTuple):
     """The subfolder that one batch wrote for one partition, whose value is given as text."""
 
@@ -77,10 +81,12 @@ class Dataset:
 
     def new_batch(self) -> Batch:
         """Start a write that stays invisible until it is published."""
-        return Batch(self, f"{len(self._published()) + 1:08d}-{uuid4().hex[:8]}")
+        return Batch(self, f"{self._next_number()}-{uuid4().hex[:8]}")
 
     def publish(self, batch: Batch, **notes: Any) -> None:
         """Make all of ``batch`` visible at once, together with ``notes`` for the next run."""
+        if not batch.id.startswith(self._next_number()):
+            raise ConcurrentWrite(f"{self.folder.path} changed while {batch.id} was being written")
         self.folder.write_text(f"_published/{batch.id}.json", json.dumps(notes))
 
     def partitions(self) -> list[str]:
@@ -131,6 +137,9 @@ class Dataset:
         markers = self.folder.glob("_published/*.json")
         return {marker.removeprefix("_published/").removesuffix(".json") for marker in markers}
 
+    def _next_number(self) -> str:
+        return f"{len(self._published()) + 1:08d}"
+
     def _published_parts(self, version: str | None) -> list[Part]:
         counted = {batch for batch in self._published() if version is None or batch <= version}
         return [part for part in self.parts() if part.batch_id in counted]

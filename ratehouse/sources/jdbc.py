@@ -18,6 +18,14 @@ CONNECTIONS_SETTING = "spark.ratehouse.jdbc.connections"
 
 _ROWS_PER_EXCHANGE = "10000"
 
+# Page and log sizes in bytes; Derby's defaults are meant for small transactions.
+_DERBY_BULK_SIZES = {
+    "derby.storage.pageSize": 32 << 10,
+    "derby.storage.logBufferSize": 1 << 20,
+    "derby.storage.logSwitchInterval": 16 << 20,
+    "derby.storage.checkpointInterval": 128 << 20,
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -43,9 +51,12 @@ class Database:
     def embedded(cls, spark: SparkSession) -> Database:
         """A new Derby database inside this process, for local mode. It opens no port."""
         folder = local_scratch_folder(spark)
-        system = getattr(spark._jvm, "java.lang.System")
-        system.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(spark, f"jdbc:derby:{folder}/database;create=true", connections=2)
+        properties = getattr(spark._jvm, "java.lang.System").getProperties()
+        properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+        for name, size in _DERBY_BULK_SIZES.items():
+            properties.putIfAbsent(name, str(size))
+        # Derby's inserts into one table take turns, so more connections would only wait.
+        return cls(spark, f"jdbc:derby:{folder}/database;create=true", connections=1)
 
     @property
     def is_derby(self) -> bool:
@@ -62,10 +73,16 @@ class Database:
         finally:
             connection.close()
 
-    def execute(self, statement: str) -> None:
-        """Run and commit a statement that returns no rows."""
+    def execute(self, *statements: str) -> None:
+        """Run statements that return no rows, in one transaction."""
         with self._connection() as connection:
-            connection.createStatement().execute(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def count(self, table: str, condition: str) -> int:
         """The rows of ``table`` that meet ``condition``, counted by the database."""
@@ -89,7 +106,7 @@ class Database:
         rows.write.jdbc(self.url, table, mode="append", properties={**self.login, **options})
 
     def read(self, table: str, slices: Sequence[str] = ()) -> DataFrame:
-        """A table or subquery, read by one query for each of the disjoint conditions ``slices``."""
+        """A table or subquery, read by one query for each of the disjoint ``slices``."""
         options = {"fetchsize": _ROWS_PER_EXCHANGE, "preferTimestampNTZ": "true"}
         rows = self.spark.read.jdbc(
             self.url, table, predicates=list(slices) or None, properties={**self.login, **options}

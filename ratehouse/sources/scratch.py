@@ -49,7 +49,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made within the block at its end, for jobs that run for long."""
+    """Remove the scratch folders made within a block, or a decorated job, as soon as it ends."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield

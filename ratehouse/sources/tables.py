@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse import schemas
+from ratehouse.sources.dataset import Dataset
 
 TABLES: dict[str, schemas.Columns] = {
     "csv_lines": schemas.CSV_LINES,
@@ -15,6 +16,11 @@ TABLES: dict[str, schemas.Columns] = {
     "landing_runs": schemas.LANDING_RUNS,
 }
 
+_IN_WAREHOUSE = {
+    "raw_rates": f"raw/{schemas.DEFAULT_SOURCE}",
+    "ods_rates": f"{schemas.FACT.layer}/{schemas.FACT.name}",
+}
+
 
 def read_files(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
     """The Parquet files at ``path`` under a declared schema, which saves inferring one."""
@@ -22,7 +28,11 @@ def read_files(spark: SparkSession, path: str, columns: schemas.Columns) -> Data
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``name``."""
+    """The input table ``name``. If ``data_dir`` is a warehouse's root, its own data stands in."""
+    if name in _IN_WAREHOUSE:
+        stored = Dataset(spark, f"{data_dir}/{_IN_WAREHOUSE[name]}", TABLES[name], "load_date")
+        if stored.version() is not None:
+            return stored.read()
     return read_files(spark, f"{data_dir}/{name}.parquet", TABLES[name])
 
 

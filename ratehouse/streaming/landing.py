@@ -30,7 +30,9 @@ def folder(warehouse: Warehouse, output: str) -> str:
     return f"{warehouse.root}/streams/{output}/{warehouse.source}"
 
 
-def _append(warehouse: Warehouse, rows: DataFrame, output: str, every: str | None) -> StreamingQuery:
+def _append(
+    warehouse: Warehouse, rows: DataFrame, output: str, every: str | None
+) -> StreamingQuery:
     writer = rows.writeStream.format("parquet").partitionBy("load_date")
     writer = writer.options(path=folder(warehouse, output), compression="gzip")
     return start(warehouse, writer, output, every)

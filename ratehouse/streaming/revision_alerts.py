@@ -45,7 +45,8 @@ def band_revisions(rates: DataFrame) -> DataFrame:
             F.lag(RATE).over(along_loads()).alias("old_rate"),
             F.col(RATE).alias("new_rate"),
         )
-        .withColumns({"old_category": band(F.col("old_rate")), "new_category": band(F.col("new_rate"))})
+        .withColumn("old_category", band(F.col("old_rate")))
+        .withColumn("new_category", band(F.col("new_rate")))
         .where(F.col("old_category") != F.col("new_category"))
     )
 

@@ -111,7 +111,8 @@ def _odd_facts(chance: random.Random) -> list[tuple]:
             rate = some_rate(level)
             for load in range(1, 6) if chance.random() >= gaps else ():
                 rate = some_rate(level) if chance.random() < 0.2 else rate
-                row = fact(load, entity, year, rate, chance.choices([code, None, "XAB"], [9, 1, 1])[0])
+                [sent_code] = chance.choices([code, None, "XAB"], [9, 1, 1])
+                row = fact(load, entity, year, rate, sent_code)
                 inserted = chance.choice([row[-1], row[-1], datetime(2025, 4, 15), None])
                 if chance.random() < 0.9:
                     rows.append((*row[:-1], inserted))
@@ -175,7 +176,8 @@ def _odd_lines(chance: random.Random) -> list[tuple]:
     broken = [
         *("", " ", ",", '"', HEADER, "﻿" + HEADER, "<html>" + "x," * 5000, 'a,b,1,"2'),
         *("a,b,2019/20,1", "a,b,1234567890,1", "a,b,-1,1", "a,b, 1,1", "a,b,١,1", '"a"b,c,1,1'),
-        *(f"a,b,1,{rate}" for rate in ("n/a", "7,4", "5.1%", "1e3", "NaN", ".5", "5.", "+1", "1\n")),
+        *(f"a,b,1,{rate}" for rate in ("n/a", "7,4", "5.1%", "1e3", "NaN")),
+        *(f"a,b,1,{rate}" for rate in (".5", "5.", "+1", "1\n")),
     ]
     awkward = [",,,", '"","","",""', 'a"b,c"",007,-0', ' "a,b",1,2', "a,b,1," + "9" * 400]
     awkward.append(quoted('"' * 20_000) + ",b,1,2")

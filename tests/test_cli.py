@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from ratehouse import cli
@@ -9,7 +10,7 @@ from ratehouse.plans import export
 from ratehouse.schemas import RATE
 from ratehouse.sources import jdbc
 from tests.compare import rows_of
-from tests.made_up import HEADER
+from tests.made_up import HEADER, arrow_table, fact, frame, month
 
 
 @pytest.fixture
@@ -46,3 +47,40 @@ def test_a_query_is_written_where_asked(spark, small_tables, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["query", "kpi_row", small_tables, "--output", output], spark) == 0
     assert spark.read.parquet(output).count() == 1
+
+
+def test_an_extract_is_loaded_once_its_landing_has_succeeded(warehouse, command, tmp_path):
+    downloads, attempts = tmp_path / "downloads.parquet", tmp_path / "attempts.parquet"
+    rows = [("2025-01-01", "A", "XAA", 2024, 5.0), ("2025-01-01", "B", "XAB", 2024, 6.0)]
+    pq.write_table(arrow_table("raw_rates", rows), downloads)
+    assert command("extract", downloads, "--codes", "XAB") == 0
+
+    for outcome, status in (("running", cli.WAITING), ("success", 0)):
+        attempt = (1, month(1), 1, outcome, None, None)
+        pq.write_table(arrow_table("landing_runs", [attempt]), attempts)
+        assert command("load-when-landed", "2025-01-01", attempts) == status
+    assert rows_of(warehouse.fact.read(), "entity") == [("B",)]
+
+
+def test_analyses_and_queries_run_on_the_warehouse(spark, warehouse, command, tmp_path, capsys):
+    levels = {"A": 4, "B": 6}
+    rows = [fact(1, name, year, rate) for name, rate in levels.items() for year in range(11)]
+    warehouse.fact.write(frame(spark, "ods_rates", rows[:1]))
+    warehouse.fact.write(frame(spark, "ods_rates", rows))
+
+    def table(name, *columns):
+        return rows_of(spark.table(f"{warehouse.mart.namespace}.{name}"), *columns)
+
+    for analysis in ("rate_versions", "year_levels", "clusters"):
+        assert command("analyze", analysis) == 0
+    assert len(table("rate_versions")) == 22
+    assert dict(table("entity_offsets")) == pytest.approx({"A": -1, "B": 1})
+    assert table("cluster_means", "entity_count", "mean_path") == [(1, [4] * 11), (1, [6] * 11)]
+
+    assert command("count-entities", "2025-01-01", "--output", tmp_path / "counts") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "counts"))) == [(month(1), 22, 2, 2)]
+    assert cli.main(["query", "kpi_row", warehouse.root], spark) == 0
+    assert "6.000000" in capsys.readouterr().out
+    assert command("unused") == 0
+    [folder] = capsys.readouterr().out.split()
+    assert "ods/fact/load_date=2025-01-01/batch=00000001-" in folder

@@ -35,7 +35,8 @@ def test_quantiles_are_rates_of_the_year_at_nearly_the_right_rank(current):
     assert len(found) == exact.ngroups
     for row in found:
         rates = exact.get_group(row.year)
-        assert (row.entity_count, row.min_rate, row.max_rate) == (len(rates), min(rates), max(rates))
+        assert row.entity_count == len(rates)
+        assert (row.min_rate, row.max_rate) == (min(rates), max(rates))
         for percent in sketches.PERCENTILES:
             value = row[f"p{percent}"]
             assert (rates == value).any()
@@ -57,7 +58,7 @@ def test_percentile_estimates_are_close_and_keep_the_order(current):
 def test_entity_counts_accumulate_from_sketches_stored_load_by_load(spark, tmp_path):
     store = Dataset(spark, str(tmp_path), sketches.SKETCH_COLUMNS, "load_date")
     for load, first in ((3, 50_000), (2, 0)):
-        names = spark.range(first, first + 200_000).select(F.col("id").cast("string").alias("entity"))
+        names = spark.range(first, first + 200_000).selectExpr("CAST(id AS STRING) AS entity")
         sketches.sketch_loads(store, names.withColumn("load_date", F.lit(month(load))))
     odd = [fact(1, "", 2020, None), fact(1, "A", 2020, 1), fact(1, "A", 2021, 1)]
     sketches.sketch_loads(store, frame(spark, "ods_rates", odd))

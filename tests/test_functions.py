@@ -56,7 +56,8 @@ def test_the_mean_of_a_large_group_is_rounded_only_once(spark):
 
 
 def test_shares_round_half_up_and_are_null_without_a_whole(spark):
-    shares = applied(spark, lambda whole: arithmetic.share(F.lit(1), whole, 3), [16, 3, 1, 0], "int")
+    wholes = [16, 3, 1, 0]
+    shares = applied(spark, lambda whole: arithmetic.share(F.lit(1), whole, 3), wholes, "int")
     assert shares == [Decimal("0.063"), Decimal("0.333"), 1, None]
 
 
@@ -67,7 +68,8 @@ def test_overflow_fails_in_either_sql_mode(spark, settings, ansi):
     def narrow(value):
         return arithmetic.cast_or_fail(value, "decimal(5,2)", "change")
 
-    assert applied(spark, narrow, ["999.994999", None], "decimal(10,6)") == [Decimal("999.99"), None]
+    fitting = applied(spark, narrow, ["999.994999", None], "decimal(10,6)")
+    assert fitting == [Decimal("999.99"), None]
     with pytest.raises(PySparkException, match="change overflows"):
         applied(spark, narrow, ["999.995"], "decimal(10,6)")
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from ratehouse.plans import export, fact_load, landing, lenient_load, migration
+from ratehouse.operators.metrics import mart_rows
+from ratehouse.plans import export, fact_load, landing, lenient_load, migration, summaries
 from ratehouse.schemas import RATE
 from ratehouse.sources import jdbc
+from ratehouse.sources.scratch import materialize
 from tests.compare import rows_of
 from tests.made_up import csv_file, fact, frame, month
 
@@ -158,6 +161,42 @@ def test_a_copy_survives_a_task_that_commits_twice(spark, monkeypatch):
     assert rows_of(export.read_back(database)) == rows_of(facts)
 
 
+def test_several_connections_copy_and_read_back_every_row(spark, odd_tables):
+    database = replace(jdbc.Database.embedded(spark), connections=3)
+    facts = spark.read.parquet(f"{odd_tables}/ods_rates.parquet").where("load_date = '2025-02-01'")
+    export.copy_load(database, facts, month(2))
+    assert rows_of(export.read_back(database)) == rows_of(facts)
+
+
+def test_summaries_reach_the_database_together_or_not_at_all(spark, warehouse, monkeypatch):
+    database = jdbc.Database.embedded(spark)
+    tables = list(warehouse.summaries.values())
+
+    def publish_and_copy(*rows):
+        summaries.publish(warehouse, materialize(mart_rows(frame(spark, "ods_rates", rows))))
+        export.copy_summaries(database, tables)
+
+    def copied():
+        return [
+            rows_of(database.read(export.table_name(table.spec)), *table.columns)
+            for table in tables
+        ]
+
+    publish_and_copy(fact(1, "A", 2020, 1, None), fact(1, "A ", 2020, 9))
+    expected = [rows_of(table.read()) for table in tables]
+    assert copied() == expected
+
+    execute = jdbc.Database.execute
+
+    def failing_last(self, *statements):
+        execute(self, *statements, *(["no statement"] if len(statements) > 1 else []))
+
+    monkeypatch.setattr(jdbc.Database, "execute", failing_last)
+    with pytest.raises(Exception, match="Syntax error"):
+        publish_and_copy(fact(1, "B", 2021, 2))
+    assert copied() == expected
+
+
 def test_a_copy_that_loses_rows_fails(spark, monkeypatch):
     monkeypatch.setattr(jdbc.Database, "append", lambda *_: None)
     facts = frame(spark, "ods_rates", [fact(1, "A", 2020, 1)])

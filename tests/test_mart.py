@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from ratehouse.operators.metrics import METRIC_COLUMNS, mart_rows
 from ratehouse.plans import fact_load, mart, runs, summaries
 from ratehouse.plans.warehouse import scratch_warehouse
 from ratehouse.schemas import RATE
+from ratehouse.sources.files import Folder
 from ratehouse.sources.tables import read_table
 from tests.compare import assert_matches_sql, rows_of
 from tests.made_up import csv_file, fact, frame, month
@@ -31,7 +34,11 @@ def top(warehouse):
 
 
 def assert_summaries_match(warehouse, tables):
-    queries = {"top": "top_latest_year", "trends": "top_entity_trends", "category": "category_by_year"}
+    queries = {
+        "top": "top_latest_year",
+        "trends": "top_entity_trends",
+        "category": "category_by_year",
+    }
     for name, query in queries.items():
         assert_matches_sql(warehouse.summaries[name].read(), equivalent_sql(query), tables)
 
@@ -53,7 +60,8 @@ def test_an_update_keeps_id_code_and_creation_time(warehouse):
 
 def test_a_monthly_update_touches_neither_old_loads_nor_settled_versions(warehouse, monkeypatch):
     for load in (1, 2):
-        load_and_update(warehouse, load, fact(load, "A", 2020, load), fact(load, f"{load}", 2020, 4))
+        rows = fact(load, "A", 2020, load), fact(load, f"{load}", 2020, 4)
+        load_and_update(warehouse, load, *rows)
     settled = warehouse.mart.read([month(1)]).inputFiles()
     inputs = []
     monkeypatch.setattr(mart, "mart_rows", lambda rows: inputs.append(rows) or mart_rows(rows))
@@ -66,6 +74,18 @@ def test_a_monthly_update_touches_neither_old_loads_nor_settled_versions(warehou
     assert rows_of(mart.current_rows(warehouse.mart), *METRIC_COLUMNS) == rows_of(from_scratch)
 
 
+def test_an_update_frees_its_scratch_tables(warehouse, monkeypatch):
+    made, make = [], Folder.make_temporary
+
+    def recording(parent, prefix):
+        made.append(make(parent, prefix))
+        return made[-1]
+
+    monkeypatch.setattr(Folder, "make_temporary", recording)
+    load_and_update(warehouse, 1, fact(1, "A", 2020, 1))
+    assert made and not any(Path(folder.path.removeprefix("file:")).exists() for folder in made)
+
+
 def test_a_withdrawn_load_can_come_back_without_doubling(spark, warehouse):
     for load in (1, 2):
         load_and_update(warehouse, load, fact(load, "A", 2020, load))
@@ -117,7 +137,8 @@ def test_setup_declares_lengths_defaults_and_comment_and_keeps_data(spark, wareh
     runs.set_up(warehouse)
     assert {row.row_count for row in warehouse.inventory().collect()} == {0}
     definition = spark.sql(f"SHOW CREATE TABLE {warehouse.mart.name}").first()[0]
-    for part in ("entity VARCHAR(255)", "updated_at TIMESTAMP_NTZ DEFAULT", "COMMENT 'Unemployment"):
+    parts = ("entity VARCHAR(255)", "updated_at TIMESTAMP_NTZ DEFAULT", "COMMENT 'Unemployment")
+    for part in parts:
         assert part in definition
 
     runs.set_up(warehouse, facts(spark, fact(1, "A", 2020, 1)))

@@ -21,6 +21,10 @@ def current_and_year(facts):
     return current_rates(facts), newest_year(facts)
 
 
+def one_entity(spark, series):
+    return frame(spark, "ods_rates", [fact(1, "A", year, rate) for year, rate in enumerate(series)])
+
+
 def flat_paths(spark, levels):
     rows = [fact(1, f"E{at}", year, rate) for at, rate in enumerate(levels) for year in range(11)]
     return paths.decade_paths(*current_and_year(frame(spark, "ods_rates", rows)))
@@ -126,7 +130,7 @@ def test_the_held_out_rates_change_no_prediction(spark, odd_tables, predict):
 @pytest.mark.parametrize("predict", PREDICTORS)
 @pytest.mark.parametrize("series", [[5, 6], [5, 5, 5, 5], [1, 2, 3], [-4, 9999, 0, 500, 1]])
 def test_short_flat_and_wild_histories_get_a_prediction(spark, predict, series):
-    facts = frame(spark, "ods_rates", [fact(1, "A", year, rate) for year, rate in enumerate(series)])
+    facts = one_entity(spark, series)
     [row] = predict(*current_and_year(facts)).rows.collect()
     assert row.last_rate == series[-2]
     assert 0 <= row[-1] <= (100 if predict is next_year.forecast_rates else 1)
@@ -134,7 +138,7 @@ def test_short_flat_and_wild_histories_get_a_prediction(spark, predict, series):
 
 def test_a_slipped_decimal_point_is_not_carried_forward(spark):
     series = [5, "5.1", 5, "5.1", 50, 5]
-    facts = frame(spark, "ods_rates", [fact(1, "A", year, rate) for year, rate in enumerate(series)])
+    facts = one_entity(spark, series)
     [row] = next_year.forecast_rates(*current_and_year(facts)).rows.collect()
     assert row.predicted_rate == pytest.approx(5, abs=0.5)
 
@@ -162,7 +166,7 @@ def test_planted_cycles_predict_the_moves_hidden_in_the_gaps(spark):
 
 @pytest.mark.parametrize("series", [[5], [5, 5, 5], [5, 6]])
 def test_cycles_of_next_to_no_data_are_finite(spark, series):
-    facts = frame(spark, "ods_rates", [fact(1, "A", year, rate) for year, rate in enumerate(series)])
+    facts = one_entity(spark, series)
     model = common_cycles.fit(current_rates(facts))
     for table in (model.cycles, model.loadings.drop("entity")):
         assert np.isfinite(table.toPandas().to_numpy(float)).all()

@@ -26,10 +26,11 @@ def skewed_rates(spark):
     """A third of all rows have the same year and rate; one year has a single row."""
     hot = F.col("id") % 3 == 0
     spread = (F.pmod(F.xxhash64("id"), F.lit(20_000)) - 5_000) / 1_000
+    year = F.when(F.col("id") == 1, 1990).otherwise(F.col("id") % 5 + 2020)
     return materialize(
         spark.range(30_000, numPartitions=8).select(
             "id",
-            F.when(hot, 2024).when(F.col("id") == 1, 1990).otherwise(F.col("id") % 5 + 2020).alias("year"),
+            F.when(hot, 2024).otherwise(year).alias("year"),
             F.when(hot, 5).otherwise(spread).cast("decimal(10,6)").alias(RATE),
         )
     )
@@ -75,9 +76,8 @@ def test_medians_are_exact_for_odd_even_and_single_groups(spark, settings):
     chance = random.Random(3)
     groups = {size: [chance.random() for _ in range(size)] for size in (1, 2, 501, 1000)}
     rows = [{"size": size, "value": value} for size, values in groups.items() for value in values]
-    found = ranking.aggregate_with_median(
-        spark.createDataFrame(pa.Table.from_pylist(rows)), ["size"], "value", F.count("*").alias("n")
-    )
+    table = spark.createDataFrame(pa.Table.from_pylist(rows))
+    found = ranking.aggregate_with_median(table, ["size"], "value", F.count("*").alias("n"))
     assert rows_of(found) == [(size, size, statistics.median(groups[size])) for size in groups]
 
 
@@ -97,7 +97,8 @@ def test_mart_metrics_worked_out_by_hand(spark):
         + ("10.00", "-5.00", 2, "0.000", month(2)),
         ("A", "XAA", 2000, "5.000000", "Low", *first, "5.00", "0.00", 1, "0.000", month(1)),
         ("B", "XAA", 2003, "5.001000", "Low", *first, "10.00", "-5.00", 2, "0.000", month(1)),
-        ("C", "XAA", 2003, "20.000000", "Very High", *first, "10.00", "10.00", 1, "1.000", month(1)),
+        ("C", "XAA", 2003, "20.000000", "Very High", *first)
+        + ("10.00", "10.00", 1, "1.000", month(1)),
     ]
 
 

@@ -12,7 +12,7 @@ from ratehouse.plans.warehouse import Warehouse, scratch_warehouse
 from ratehouse.session import object_store_settings
 from ratehouse.sources import scratch
 from ratehouse.sources.csv_files import read_csv_lines
-from ratehouse.sources.dataset import AppendOnlyDataset, Dataset
+from ratehouse.sources.dataset import AppendOnlyDataset, ConcurrentWrite, Dataset
 from tests.compare import plan_of, rows_of
 from tests.made_up import fact, frame, month
 
@@ -49,6 +49,16 @@ def test_a_batch_that_was_never_published_stays_invisible(spark, tmp_path):
     assert rows_of(dataset.read()) == [("a", 1), ("a", 3)]
 
 
+def test_of_two_writers_only_the_first_to_finish_publishes(spark, tmp_path):
+    dataset = Dataset(spark, str(tmp_path), COLUMNS, "part")
+    slow = dataset.new_batch()
+    slow.write(sample(spark, ("a", 1)))
+    dataset.write(sample(spark, ("a", 2)))
+    with pytest.raises(ConcurrentWrite):
+        dataset.publish(slow)
+    assert rows_of(dataset.read()) == [("a", 2)]
+
+
 def test_any_text_can_name_a_partition(spark, tmp_path):
     texts = ["", " a", "a/b", "a=b", "%41", "*", "{1}", "007", "batch=1", "a+b"]
     dataset = Dataset(spark, str(tmp_path / "with blank"), COLUMNS, "part")
