@@ -6,12 +6,19 @@ which goes wrong from some 20,000 rows on. The means here keep 22 places, enough
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def number_list(numbers: Iterable[float]) -> Column:
+    """An array literal. ``lit`` would call the JVM once for each of its many elements."""
+    literals = (f"{number!r}D" if isinstance(number, float) else str(number) for number in numbers)
+    return F.expr(f"array({', '.join(literals)})")
+
+
 def exact_sum(value: Column) -> Column:
     """Aggregate: the sum of rates, or of their differences, with room for sixteen digits."""
     return F.sum(value.cast("decimal(12,6)"))
@@ -28,6 +35,16 @@ def exact_mean(value: Column) -> Column:
     return mean_of(exact_sum(value), F.count(value))
 
 
+def compact_mean(total: Column, count: Column) -> Column:
+    """``mean_of`` in eight bytes, for a mean that is joined to every row of its group.
+
+    A mean between two six-place values is put midway between them. Rounded to fewer places, alone
+    or subtracted from a rate, it gives what the unrounded mean gives.
+    """
+    mean, places = mean_of(total, count), F.lit(6)
+    return ((F.floor(mean, places) + F.ceil(mean, places)) / 2).cast("decimal(11,7)")
+
+
 def share(part: Column, whole: Column, places: int) -> Column:
     """The ratio of two counts as ``decimal(5, places)``, in integer arithmetic; null for 0 / 0."""
     doubled = F.when(whole > 0, whole.cast("bigint") * 2)

@@ -6,100 +6,133 @@ the same answers while spreading each group over the cluster.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratehouse.functions.arithmetic import exact_sum, mean_of, share
+from ratehouse.functions.arithmetic import compact_mean, exact_sum, number_list, share
 from ratehouse.schemas import RATE
 from ratehouse.sources.scratch import broadcast_if_small, materialize
 
-# A slice a tenth of a point wide holds at most 100,000 distinct six-place rates, and the range of
-# decimal(10,6) has 200,000 such slices. The type bounds both windows, whatever the data.
-_SLICES_PER_POINT = 10
+_RANGES_PER_TASK = 2
+_MAX_RANGES = 20_000
+_PROBES_PER_RANGE = 50
+_PART = ("_range", "_salt")
 
 
 def _sum_before(column: str, window: WindowSpec) -> Column:
     return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
 
 
-def rate_standings(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Where each distinct rate stands in its group. Rates and group columns must not be null.
+def _rate_quantiles(rows: DataFrame) -> list[float]:
+    """Evenly spaced quantiles of the rates. They only balance the tasks, so rough ones will do."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(tasks * _RANGES_PER_TASK, _MAX_RANGES)
+    fraction = min(ranges * _PROBES_PER_RANGE / max(rows.count(), 1), 1.0)
+    steps = number_list(step / ranges for step in range(1, ranges))
+    probes = rows.select(F.col(RATE).cast("double")).sample(fraction=fraction, seed=1)
+    return probes.agg(F.percentile_approx(RATE, steps, 4 * ranges)).first()[0] or []
 
-    Returns the group, the rate, ``group_size``, the unrounded ``group_mean``, ``rank`` (1 plus the
-    rows with a higher rate) and ``percentile`` (the share of the other rows with a lower rate).
 
-    Equal rates are counted before any shuffle. The rows below a rate are then those below it in
-    its own slice of the rate axis plus all rows of the lower slices.
+def _in_parts(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add ``_range`` and ``_salt``, which cut the rows into parts of about half a task's share.
+
+    Ranges ascend with the rate. A rate so common that it spans several quantiles gets a range to
+    itself, and as its rows need no order among them, they are salted by their other columns.
     """
-    rate_slice = F.floor(F.col(RATE).cast("double") * _SLICES_PER_POINT).alias("slice")
+    salts_from = {-math.inf: 1}
+    for rate, quantiles in Counter(_rate_quantiles(rows) or [0.0]).items():
+        salts_from[rate] = quantiles
+        if quantiles > 1:
+            salts_from[math.nextafter(rate, math.inf)] = 1
+    ranges = Bucketizer(splits=[*salts_from, math.inf], inputCol=RATE, outputCol="_range")
+    position, salt = F.col("_range").cast("int"), F.lit(0)
+    if max(salts_from.values()) > 1:
+        salts = F.get(number_list(salts_from.values()), position)
+        salt = F.pmod(F.xxhash64(*rows.drop(*group).columns), salts)
+    return ranges.transform(rows).withColumns({"_range": position, "_salt": salt})
+
+
+def _part_totals(placed: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per part: its ``_size``, the rows in ranges ``_below`` and ``_above``, and its group's mean."""
     whole_group = Window.partitionBy(*group)
-    size = F.sum("size").over(whole_group)
-    slices = (
-        rows.groupBy(*group, rate_slice)
-        .agg(F.count("*").alias("size"), exact_sum(F.col(RATE)).alias("total"))
+    group_size = F.sum("_size").over(whole_group)
+    # The frame of an ordered window takes in all peers, here the other salts of the same range.
+    up_to_here = F.sum("_size").over(whole_group.orderBy("_range"))
+    in_range = F.sum("_size").over(whole_group.orderBy("_range").rangeBetween(0, 0))
+    return (
+        placed.groupBy(*group, *_PART)
+        .agg(F.count("*").alias("_size"), exact_sum(F.col(RATE)).alias("total"))
         .select(
             *group,
-            "slice",
-            _sum_before("size", whole_group.orderBy("slice")).alias("in_lower_slices"),
-            size.alias("group_size"),
-            mean_of(F.sum("total").over(whole_group), size).alias("group_mean"),
+            *_PART,
+            "_size",
+            (up_to_here - in_range).alias("_below"),
+            (group_size - up_to_here).alias("_above"),
+            group_size.alias("group_size"),
+            compact_mean(F.sum("total").over(whole_group), group_size).alias("group_mean"),
         )
     )
-    within_slice = Window.partitionBy(*group, "slice").orderBy(RATE)
-    lower = F.col("in_lower_slices") + F.col("lower_in_slice")
+
+
+def with_standing(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add where each rate stands in its group. Rates and group columns must not be null.
+
+    The new columns are ``group_size``, ``group_mean``, ``rank`` (1 plus the rows with a higher
+    rate) and ``percentile`` (the share of the other rows with a lower rate).
+
+    The rows are shuffled once and ranked within their part of the group; a table of the parts'
+    sizes adds the other ranges. The input is read several times, so it should be a stored table.
+    """
+    placed, part = _in_parts(rows, group), [*group, *_PART]
+    ascending = Window.partitionBy(*part).orderBy(RATE)
+    ties = {"_first": F.rank().over(ascending), "_last": F.count("*").over(ascending)}
+    lower, others = F.expr("_below + _first - 1"), F.expr("greatest(group_size - 1, 1)")
     return (
-        rows.groupBy(*group, RATE)
-        .agg(F.count("*").alias("ties"), rate_slice)
-        .withColumn("lower_in_slice", _sum_before("ties", within_slice))
-        .join(slices, [*group, "slice"])
+        placed.withColumns(ties)
+        .join(_part_totals(placed, group), part)
         .select(
-            *group,
-            RATE,
+            *rows.columns,
             "group_size",
             "group_mean",
-            (F.col("group_size") - lower - F.col("ties") + 1).alias("rank"),
-            share(lower, F.greatest(F.col("group_size") - 1, F.lit(1)), 3).alias("percentile"),
+            F.expr("_above + _size - _last + 1").alias("rank"),
+            share(lower, others, 3).alias("percentile"),
         )
     )
 
 
-def with_standing(
-    rows: DataFrame, group: Sequence[str], among: DataFrame | None = None
+def with_row_number(
+    rows: DataFrame, order: Sequence[Column | str], name: str, group: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the columns of ``rate_standings`` to ``rows``, ranked ``among`` a superset or themselves.
-
-    The input is read three times, so it should be a stored table. Both sides enter the merge join
-    straight from a shuffle, which lets adaptive execution split the rows of a very common rate.
-    """
-    standings = rate_standings(rows if among is None else among, group)
-    return rows.join(standings.hint("merge"), [*group, RATE])
-
+    """Number the rows 1, 2, ... in the given order, without gathering them in one task.
 
-def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows 1, 2, ... in the given order, without gathering them in one task.
+    The numbers start again with each value of the ``group`` columns, which must not be null.
 
-    A range sort numbers the rows of each partition, and a table with one row per partition shifts
-    these numbers. Equal rows are told apart by the input split they came from, so that a large
-    group of copies spans several ranges.
+    A range sort numbers the rows of each partition, and a table with one row per partition and
+    group shifts these numbers. Equal rows are told apart by the input split they came from, so
+    that a large group of copies spans several ranges.
     """
     placed = materialize(
         rows.withColumn("_split", F.spark_partition_id())
-        .orderBy(*order, "_split")
+        .orderBy(*group, *order, "_split")
         .select(
             *rows.columns,
             F.spark_partition_id().alias("_range"),
             F.monotonically_increasing_id().alias("_position"),
         )
     )
-    shift = _sum_before("size", Window.orderBy("_range")) - F.col("first") + 1
+    part = [*group, "_range"]
+    shift = _sum_before("size", Window.partitionBy(*group).orderBy("_range")) - F.col("first") + 1
     shifts = (
-        placed.groupBy("_range")
+        placed.groupBy(*part)
         .agg(F.count("*").alias("size"), F.min("_position").alias("first"))
-        .select("_range", shift.alias("_shift"))
+        .select(*part, shift.alias("_shift"))
     )
-    return placed.join(broadcast_if_small(shifts), "_range").select(
+    return placed.join(broadcast_if_small(shifts), part).select(
         (F.col("_position") + F.col("_shift")).alias(name), *rows.columns
     )
 

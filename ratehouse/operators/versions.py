@@ -35,17 +35,17 @@ def by_entity(facts: DataFrame) -> DataFrame:
 def current_rates(facts: DataFrame) -> DataFrame:
     """Per entity and year, the rate of the latest load that gave one: older rates beat newer nulls.
 
-    The load is named in ``source_load_date``.
+    The load is named in ``source_load_date``. The result is partitioned by entity.
     """
     return (
-        rated(facts)
+        by_entity(rated(facts))
         .groupBy("entity", "year")
         .agg(F.max_by(RATE, "load_date").alias(RATE), F.max("load_date").alias("source_load_date"))
     )
 
 
 def current_rates_and_codes(facts: DataFrame) -> DataFrame:
-    """``current_rates`` with the ``code`` that each was delivered with, partitioned by entity."""
+    """``current_rates`` with the ``code`` that each was delivered with."""
     latest_first = Window.partitionBy("entity", "year").orderBy(F.desc("load_date"))
     return (
         by_entity(rated(facts))

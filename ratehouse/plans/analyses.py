@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ratehouse.models import paths, year_effects
-from ratehouse.operators.versions import by_entity, current_rates, newest_year
+from ratehouse.operators.versions import current_rates, newest_year
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.reports import history, sketches
 
@@ -21,14 +21,14 @@ def rate_versions(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
 
 def year_levels(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Store and return the worldwide ``year_levels``, and store the local ``entity_offsets``."""
-    model = year_effects.fit(current_rates(by_entity(facts)))
+    model = year_effects.fit(current_rates(facts))
     warehouse.store("entity_offsets", "Each entity's distance from the year levels.", model.offsets)
     return warehouse.store("year_levels", "Each year's level, apart from local ones.", model.years)
 
 
 def clusters(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Store and return the ``cluster_members``, and store the ``cluster_means``."""
-    model = paths.cluster(paths.decade_paths(current_rates(by_entity(facts)), newest_year(facts)))
+    model = paths.cluster(paths.decade_paths(current_rates(facts), newest_year(facts)))
     warehouse.store("cluster_means", "Size and mean path of each cluster.", model.means)
     return warehouse.store("cluster_members", "Entities by their last decade.", model.members)
 

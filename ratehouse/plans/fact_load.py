@@ -7,16 +7,17 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import moment, utc_now
 from ratehouse.functions.rates import stored_rate
 from ratehouse.functions.rules import broken_rules
+from ratehouse.operators.keys import key_is_incomplete, key_violations
 from ratehouse.operators.versions import current_rates, rated
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.reports import history
-from ratehouse.schemas import RATE
+from ratehouse.schemas import FACT, RATE
 from ratehouse.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
@@ -55,42 +56,55 @@ class Verdict:
 
 
 def judge(raw: DataFrame) -> list[Verdict]:
-    """Check each load date in ``raw`` against the fact table's rules and key, in one scan.
+    """Check each load date in ``raw`` against the fact table's rules and key.
 
     Rows without a year are dropped by a load and so break nothing, but a date that is no date is
-    refused in any case. Rows are counted per key before they are shuffled, so a key with very many
-    copies costs no more than any other.
+    refused in any case. Sound dates are scanned once; those that repeat a key are scanned again, to
+    say in how many rows.
     """
-    has_year = F.col("year").isNotNull()
     rules = broken_rules()
-    # The other rules look at key columns only, so they are decided once per key.
-    row_rules = ("code_length", "rate_range")
-    per_key = raw.groupBy("load_date", "entity", "year").agg(
-        F.count("*").alias("copies"), *(F.count_if(rules[name]).alias(name) for name in row_rules)
-    )
-    key_rules = {name: broken for name, broken in rules.items() if name not in row_rules}
-    invalid_date = key_rules.pop("date_invalid")
-    key_rules[DUPLICATE_KEY] = (F.col("copies") > 1) & F.col("entity").isNotNull()
-    copies = F.col("copies")
-    bad_rows = {
-        "date_invalid": F.when(invalid_date, F.sum(copies)),
-        **{name: F.sum(F.when(has_year & broken, copies)) for name, broken in key_rules.items()},
-        **{name: F.sum(F.when(has_year, F.col(name))) for name in row_rules},
+    tallies = sorted(_tally(raw, rules).collect(), key=lambda row: row.load_date)
+    repeated = _rows_with_repeated_key(raw, [row.load_date for row in tallies if row.repeats])
+    verdicts = []
+    for row in tallies:
+        counts = {**{name: row[name] for name in rules}, DUPLICATE_KEY: repeated.get(row.load_date)}
+        faults = {name: count for name, count in counts.items() if count}
+        verdicts.append(Verdict(row.load_date, row.source_rows, row.rows_with_year, faults))
+    return verdicts
+
+
+def _tally(raw: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Per load date: its rows, those that break each rule, and whether it ``repeats`` a key.
+
+    Each task folds an entity's years into a bitmap, so about one row per entity is shuffled instead
+    of one per key. A key is repeated where there are more rows than bits.
+    """
+    has_year = F.col("year").isNotNull()
+    counts = {
+        "source_rows": F.count("*"),
+        "rows_with_year": F.count("year"),
+        **{name: F.count_if(has_year & broken) for name, broken in rules.items()},
     }
-    per_date = per_key.groupBy("load_date").agg(
-        F.sum(copies).alias("source_rows"),
-        F.sum(F.when(has_year, copies).otherwise(0)).alias("rows_with_year"),
-        *(count.alias(name) for name, count in bad_rows.items()),
-    )
-    return [
-        Verdict(
-            row.load_date,
-            row.source_rows,
-            row.rows_with_year,
-            {name: row[name] for name in bad_rows if row[name]},
+    del counts["date_invalid"]
+    distinct_years = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(year & 63))")))
+    repeats = F.col("entity").isNotNull() & (F.count("year") > distinct_years)
+    return (
+        raw.groupBy("load_date", "entity", F.shiftright("year", 6))
+        .agg(repeats.alias("repeats"), *(count.alias(name) for name, count in counts.items()))
+        .groupBy("load_date")
+        .agg(
+            F.bool_or("repeats").alias("repeats"),
+            F.when(rules["date_invalid"], F.sum("source_rows")).alias("date_invalid"),
+            *(F.sum(name).alias(name) for name in counts),
         )
-        for row in sorted(per_date.collect(), key=lambda row: row.load_date)
-    ]
+    )
+
+
+def _rows_with_repeated_key(raw: DataFrame, dates: list[str]) -> dict[str, int]:
+    if not dates:
+        return {}
+    keyed = raw.where(F.col("load_date").isin(dates) & ~key_is_incomplete(FACT.key))
+    return dict(key_violations(keyed, FACT.key).groupBy("load_date").sum("row_count").collect())
 
 
 def typed_rows(raw: DataFrame, created_at: Column | None = None) -> DataFrame:

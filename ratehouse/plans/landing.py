@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
@@ -51,30 +52,32 @@ def land(warehouse: Warehouse, lines: DataFrame, load_date: date, codes: str | N
     Malformed lines go to the quarantine. Whatever was landed for the date before is replaced in a
     single step, so a retry leaves no partial or doubled date.
     """
-    lines = lines.where(F.col("load_date") == load_date)
-    rows = keep_codes(csv_records.records(lines), codes)
+    return land_dates(warehouse, lines, [load_date], codes)
+
+
+@scratch_scope()
+def land_dates(
+    warehouse: Warehouse, lines: DataFrame, dates: Sequence[date], codes: str | None = None
+) -> int:
+    """``land`` for any number of dates in one pass, as a backlog needs it."""
+    lines = lines.where(F.col("load_date").isin(list(dates)))
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.raw.write(rows, [load_date]),
-        lambda: warehouse.rejected_lines.write(csv_records.rejects(lines), [load_date]),
-    )
-    profile, _ = side_by_side(
-        warehouse.spark,
-        lambda: _report_profile(warehouse, load_date),
-        lambda: _report_newest_year(warehouse, load_date),
+        lambda: warehouse.raw.write(keep_codes(csv_records.records(lines), codes), dates),
+        lambda: warehouse.rejected_lines.write(csv_records.rejects(lines), dates),
     )
-    log.info("landed %s: %s", load_date, profile.asDict() if profile else "no rows")
-    return profile.total_rows if profile else 0
+    landed, profiles = warehouse.raw.read(dates), landing_profiles(warehouse)
 
+    def report_profiles() -> list[Row]:
+        profiles.write(downloads.profile(landed), dates)
+        return profiles.read(dates).collect()
 
-def _report_profile(warehouse: Warehouse, load_date: date) -> Row | None:
-    profiles = landing_profiles(warehouse)
-    profiles.write(downloads.profile(warehouse.raw.read([load_date])), [load_date])
-    return profiles.read([load_date]).first()
-
-
-@scratch_scope()
-def _report_newest_year(warehouse: Warehouse, load_date: date) -> None:
-    report = downloads.newest_year_report(warehouse.raw.read([load_date]))
-    dated = report.withColumn("load_date", F.lit(load_date))
-    newest_year_reports(warehouse).write(dated, [load_date])
+    found, _ = side_by_side(
+        warehouse.spark,
+        report_profiles,
+        lambda: newest_year_reports(warehouse).write(downloads.newest_year_reports(landed), dates),
+    )
+    by_date = {profile.load_date: profile.asDict() for profile in found}
+    for day in dates:
+        log.info("landed %s: %s", day, by_date.get(str(day), "no rows"))
+    return sum(profile.total_rows for profile in found)

@@ -7,13 +7,14 @@ import logging
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from ratehouse.concurrency import side_by_side
 from ratehouse.functions.dates import strict_date
 from ratehouse.functions.rates import stored_rate
 from ratehouse.functions.rules import first_broken_rule
 from ratehouse.plans.fact_load import typed_rows
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import FACT
-from ratehouse.sources.scratch import materialize, scratch_scope
+from ratehouse.sources.scratch import broadcast_if_small, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +44,14 @@ def load_with_quarantine(warehouse: Warehouse, raw: DataFrame) -> list[Row]:
     conflicts = groups.where(F.col("fate") == CONFLICT).select(*_KEY, F.col("fate").alias("reason"))
     sound = checked.where(F.col("reason").isNull()).drop("reason")
     broken = checked.where(F.col("reason") != _DROPPED)
-    warehouse.rejected_rows.write(broken.unionByName(sound.join(conflicts, _KEY)), texts)
-    warehouse.fact.write(typed_rows(groups.where(F.col("fate") == _LOADED)), dates)
+    rejected = broken.unionByName(sound.join(broadcast_if_small(conflicts), _KEY))
+    loaded = warehouse.fact.new_batch()
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.rejected_rows.write(rejected, texts),
+        lambda: loaded.write(typed_rows(groups.where(F.col("fate") == _LOADED)), dates),
+    )
+    warehouse.fact.publish(loaded)
     for row in counts:
         log.info("lenient load: %s", row.asDict())
     return counts

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratehouse.concurrency import side_by_side
 from ratehouse.operators import csv_records
 from ratehouse.operators.metrics import METRIC_COLUMNS, mart_rows
-from ratehouse.operators.versions import load_dates, newest_load
+from ratehouse.operators.versions import load_dates
 from ratehouse.plans import (
     analyses,
     export,
@@ -41,7 +41,7 @@ def _stored_facts(warehouse: Warehouse) -> DataFrame:
 
 
 def _split_off_newest_load(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    newest = newest_load(facts)
+    newest = max(load_dates(facts), default=date.max)
     return facts.where(F.col("load_date") < newest), facts.where(F.col("load_date") == newest)
 
 
@@ -56,8 +56,7 @@ def land_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every load date's CSV lines; one row per well-formed line."""
     lines = read_table(spark, data_dir, "csv_lines")
     with scratch_warehouse(spark) as warehouse:
-        for load_date in load_dates(lines):
-            landing.land(warehouse, lines, load_date)
+        landing.land_dates(warehouse, lines, load_dates(lines))
         return warehouse.raw.read().withColumns(
             {"load_date": F.col("load_date").cast("date"), "year": F.col("year").cast("int")}
         )

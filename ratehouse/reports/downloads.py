@@ -101,15 +101,25 @@ def profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def newest_year_reports(raw: DataFrame) -> DataFrame:
+    """Per download, every row of its newest year, numbered from the highest rate down."""
+    newest = broadcast_if_small(raw.groupBy("load_date").agg(F.max("year").alias("year")))
+    return _numbered_by_rate(raw.join(newest, ["load_date", "year"], "semi"))
+
+
 def newest_year_report(raw: DataFrame) -> DataFrame:
-    """Every row of the newest download's newest year, numbered from the highest rate down."""
+    """That one of ``newest_year_reports`` which belongs to the newest download."""
     newest = raw.groupBy("load_date").agg(F.max("year")).orderBy(F.desc("load_date")).first()
     load_date, year = newest or (None, None)
-    rows = raw.where((F.col("load_date") == load_date) & (F.col("year") == year)).select(
-        "entity", "year", stored_rate(F.col("rate")).cast("decimal(10,2)").alias(RATE)
-    )
+    rows = raw.where((F.col("load_date") == load_date) & (F.col("year") == year))
+    return _numbered_by_rate(rows).drop("load_date")
+
+
+def _numbered_by_rate(raw: DataFrame) -> DataFrame:
+    rate = stored_rate(F.col("rate")).cast("decimal(10,2)").alias(RATE)
+    rows = raw.select("load_date", "entity", "year", rate)
     order = [F.desc_nulls_last(RATE), F.asc_nulls_last("entity")]
-    return with_row_number(rows, order, "report_line")
+    return with_row_number(rows, order, "report_line", ["load_date"])
 
 
 def reconcile(raw: DataFrame, facts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from ratehouse.functions.dates import date_list
 from ratehouse.functions.names import canonical_name
 from ratehouse.operators.components import connected_components
 from ratehouse.operators.keys import first_by
-from ratehouse.operators.versions import by_entity, current_rates, load_dates
+from ratehouse.operators.versions import current_rates, load_dates
 from ratehouse.schemas import RATE
 from ratehouse.sources.scratch import broadcast_if_small, materialize
 
@@ -176,7 +176,7 @@ def unified(facts: DataFrame) -> DataFrame:
         F.col("delivered_as"),
     )
     return (
-        current_rates(by_entity(facts))
+        current_rates(facts)
         .join(area_names(facts), "entity", "left")
         .withColumnRenamed("entity", "delivered_as")
         .groupBy(F.coalesce("area", "delivered_as").alias("entity"), "year")

@@ -23,11 +23,6 @@ ENTITY_STATISTICS_COLUMNS: Columns = {
 }
 
 
-def _load_date_if(condition: Column) -> Column:
-    """The load date where ``condition`` holds, an ordering that makes ``max_by`` skip the rest."""
-    return F.when(condition, F.col("load_date"))
-
-
 def entity_statistics(facts: DataFrame) -> DataFrame:
     """Per load and entity: the years delivered, their range and the mean rate."""
     return facts.groupBy("load_date", "entity").agg(
@@ -39,32 +34,29 @@ def entity_statistics(facts: DataFrame) -> DataFrame:
 
 
 def freshness(facts: DataFrame) -> DataFrame:
-    """The current rates, and whether the newest load confirms, nulls or lacks each of them."""
-    rated_load = _load_date_if(F.col(RATE).isNotNull())
-    newest = newest_load(facts)
-    state = (
-        F.when(F.col("last_delivered") < newest, "absent")
-        .when(F.col("source_load_date") < F.col("last_delivered"), "nulled")
-        .otherwise("fresh")
-    )
+    """The current rates, and whether the newest load confirms, nulls or lacks each of them.
+
+    Only the newest load's nulls matter, so the current rate is one of a key's two latest rows.
+    """
+    is_newest, has_rate = F.col("load_date") == newest_load(facts), F.col(RATE).isNotNull()
+    latest_first = Window.partitionBy("entity", "year").orderBy(F.desc("load_date"))
+    so_far = latest_first.rowsBetween(Window.unboundedPreceding, 0)
+    state = F.when(is_newest, "fresh").when(F.col("age") == 2, "nulled").otherwise("absent")
     return (
-        facts.groupBy("entity", "year")
-        .agg(
-            F.max_by("code", rated_load).alias("code"),
-            F.max_by(RATE, rated_load).alias(RATE),
-            F.max(rated_load).alias("source_load_date"),
-            F.max("load_date").alias("last_delivered"),
-        )
-        .where(F.col("source_load_date").isNotNull())
-        .select("entity", "code", "year", RATE, "source_load_date", state.alias("freshness"))
+        by_entity(facts.where(has_rate | is_newest))
+        .withColumns({"age": F.row_number().over(so_far), "rates": F.count(RATE).over(so_far)})
+        .where((F.col("age") <= 2) & (F.col("rates") == 1) & has_rate)
+        .withColumns({"source_load_date": F.col("load_date"), "freshness": state})
+        .select("entity", "code", "year", RATE, "source_load_date", "freshness")
     )
 
 
 def known_at(facts: DataFrame, when: datetime) -> DataFrame:
     """The rates that were current at ``when``, by insertion time, next to today's."""
-    known_load = _load_date_if(F.col("created_at") <= moment(when))
+    # A null ordering makes max_by skip the rows that were not known yet.
+    known_load = F.when(F.col("created_at") <= moment(when), F.col("load_date"))
     return (
-        rated(facts)
+        by_entity(rated(facts))
         .groupBy("entity", "year")
         .agg(
             F.max_by(RATE, known_load).alias("rate_then"),
@@ -85,7 +77,7 @@ def version_history(facts: DataFrame) -> DataFrame:
     loads = along_loads()
     value = F.struct("code", RATE)
     first_loads = (
-        rated(facts)
+        by_entity(rated(facts))
         .withColumns(
             {
                 "position": F.row_number().over(loads),
@@ -122,7 +114,8 @@ def changes_between_loads(facts: DataFrame) -> DataFrame:
         "unchanged": rate.eqNullSafe(before),
     }
     per_pair = (
-        facts.select(
+        by_entity(facts)
+        .select(
             "load_date",
             RATE,
             F.lag(RATE).over(along_loads()).alias("before"),
@@ -158,7 +151,7 @@ def revisions(facts: DataFrame) -> DataFrame:
     first, last = F.col("first"), F.col("last")
     revision = last - first
     return (
-        rated(facts)
+        by_entity(rated(facts))
         .groupBy("entity", "year")
         .agg(F.min_by(RATE, "load_date").alias("first"), F.max_by(RATE, "load_date").alias("last"))
         .groupBy("year")
@@ -229,7 +222,7 @@ def timeliness(facts: DataFrame, landing_runs: DataFrame) -> DataFrame:
 def coverage(facts: DataFrame) -> DataFrame:
     """Per load and year: rows delivered, rates known for the first time, and rates carried over."""
     first_known = (
-        rated(facts)
+        by_entity(rated(facts))
         .groupBy("entity", "year")
         .agg(F.min("load_date").alias("load_date"))
         .groupBy("load_date", "year")
@@ -262,7 +255,7 @@ def ranks_per_load(facts: DataFrame) -> DataFrame:
 def version_conflicts(facts: DataFrame) -> DataFrame:
     """Per year, how the mart's kept versions would distort a summary that read all of them."""
     per_key = (
-        rated(facts)
+        by_entity(rated(facts))
         .groupBy("entity", "year")
         .agg(
             F.count("*").alias("versions"),

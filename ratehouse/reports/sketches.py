@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratehouse.functions.arithmetic import number_list
 from ratehouse.schemas import RATE, Columns
 from ratehouse.sources.dataset import Dataset
 from ratehouse.sources.scratch import broadcast_if_small, materialize
@@ -41,8 +42,7 @@ def entity_estimates(store: Dataset) -> DataFrame:
 
 
 def _quantiles(fractions: list[float]) -> Column:
-    listed = ", ".join(map(str, fractions))
-    return F.expr(f"percentile_approx({RATE}, array({listed}), {_ACCURACY})")
+    return F.percentile_approx(RATE, number_list(fractions), _ACCURACY)
 
 
 def year_quantiles(current: DataFrame) -> DataFrame:

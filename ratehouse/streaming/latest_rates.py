@@ -33,10 +33,12 @@ def apply_batch(warehouse: Warehouse, facts: DataFrame, epoch: int) -> None:
         {"source_load_date": F.col("load_date"), "version_count": F.lit(1)}
     )
     years = [row.year for row in arrivals.select("year").distinct().collect()]
+    # One shuffle by ranges serves the merge, splits a large year and leaves few files per year.
     merged = (
         rates.read(years)
         .unionByName(arrivals.select(*rates.columns))
-        .groupBy("entity", "year")
+        .repartitionByRange("year", "entity")
+        .groupBy("year", "entity")
         .agg(
             F.max_by("code", "source_load_date").alias("code"),
             F.max_by(RATE, "source_load_date").alias(RATE),
@@ -44,8 +46,7 @@ def apply_batch(warehouse: Warehouse, facts: DataFrame, epoch: int) -> None:
             F.sum("version_count").alias("version_count"),
         )
     )
-    # Rebalancing splits a large year over many tasks and spares each task a file for every year.
-    rates.write(merged.hint("rebalance", "year"), epoch=epoch)
+    rates.write(merged, epoch=epoch)
 
 
 def follow(warehouse: Warehouse, facts: DataFrame, every: str | None = None) -> StreamingQuery:

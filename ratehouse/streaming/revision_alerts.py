@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratehouse.functions.rates import band
-from ratehouse.operators.versions import along_loads, rated
+from ratehouse.operators.versions import along_loads, by_entity, rated
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import FACT, RATE, RATE_TYPE, pick
 from ratehouse.sources.dataset import AppendOnlyDataset, Dataset
@@ -39,7 +39,8 @@ def _received_rates(warehouse: Warehouse) -> AppendOnlyDataset:
 def band_revisions(rates: DataFrame) -> DataFrame:
     """The alerts that follow from the whole history of some keys."""
     return (
-        rates.select(
+        by_entity(rates)
+        .select(
             *_KEY,
             F.lag("load_date").over(along_loads()).alias("previous_load_date"),
             F.lag(RATE).over(along_loads()).alias("old_rate"),
@@ -63,7 +64,9 @@ def apply_batch(warehouse: Warehouse, facts: DataFrame, epoch: int) -> None:
         return
     dates = [day for day in received.partitions() if day >= earliest]
     keys = arrived.read().select("entity", "year")
-    renewed = band_revisions(received.read().join(keys, keys.columns, "semi"))
+    before = [part for part in received.live_parts() if part.batch_id != arrived.id]
+    known = received.read_parts(before).join(keys, keys.columns, "semi")
+    renewed = band_revisions(known.unionByName(arrived.read()))
     others = alerts.read(dates).join(keys, keys.columns, "anti")
     alerts.write(others.unionByName(renewed.where(F.col("load_date") >= earliest)), dates)
 

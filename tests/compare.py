@@ -58,7 +58,11 @@ def _same(left: object, right: object) -> bool:
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, ordered: bool = False) -> None:
     """Fail unless ``frame`` has the columns, types and rows that ``sql`` gives."""
-    actual, expected = frame.toArrow(), run_sql(sql, data_dir)
+    assert_same_table(frame.toArrow(), run_sql(sql, data_dir), ordered)
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table, ordered: bool = False) -> None:
+    """Fail unless both have the same columns, types and rows."""
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)

@@ -26,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
             "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
         ),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", settings)

@@ -55,6 +55,21 @@ def test_the_mean_of_a_large_group_is_rounded_only_once(spark):
     assert tuple(means.first()) == (Decimal("5.00"), Decimal("5.01"))
 
 
+@pytest.mark.parametrize(
+    "total, mean, from_six, from_four",
+    [
+        ("500500", "5.01", "1.00", "-1.01"),
+        ("500499.999999", "5.00", "1.00", "-1.00"),
+        ("500500.000001", "5.01", "0.99", "-1.01"),
+        ("-500499.999999", "-5.00", "11.00", "9.00"),
+    ],
+)
+def test_a_compact_mean_rounds_like_the_exact_one(spark, total, mean, from_six, from_four):
+    compact = arithmetic.compact_mean(F.lit(Decimal(total)), F.lit(100_000))
+    rounded = (value.cast("decimal(5,2)") for value in (compact, 6 - compact, 4 - compact))
+    assert [*map(str, spark.range(1).select(*rounded).first())] == [mean, from_six, from_four]
+
+
 def test_shares_round_half_up_and_are_null_without_a_whole(spark):
     wholes = [16, 3, 1, 0]
     shares = applied(spark, lambda whole: arithmetic.share(F.lit(1), whole, 3), wholes, "int")

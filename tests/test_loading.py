@@ -43,6 +43,18 @@ def test_landing_stores_gzip_parquet_quarantines_and_reports(spark, warehouse):
     assert rows_of(report, "report_line", "entity", RATE) == [(1, "B, C", "7.13"), (2, "A", "2.00")]
 
 
+def test_a_backlog_is_landed_and_reported_date_by_date(spark, warehouse):
+    lines = csv_file(1, "A,,2020,1", "B,,2020,2") + csv_file(2, "A,,2020,3", "A,,2021,", file_id=2)
+    dates = [month(1), month(2), month(3)]
+    assert landing.land_dates(warehouse, frame(spark, "csv_lines", lines), dates) == 4
+    reports = landing.newest_year_reports(warehouse).read()
+    assert rows_of(reports) == [
+        ("2025-01-01", 1, "B", 2020, "2.00"),
+        ("2025-01-01", 2, "A", 2020, "1.00"),
+        ("2025-02-01", 1, "A", 2021, None),
+    ]
+
+
 def test_landing_again_replaces_only_that_date(spark, warehouse, stop_at_publish):
     first = frame(spark, "csv_lines", csv_file(1, "A,XAA,1,1", "?") + csv_file(2, "B,XAA,1,1"))
     second = frame(spark, "csv_lines", csv_file(1, "C,XAB,1,1", "D,xab,1,1"))
@@ -85,6 +97,15 @@ def test_a_load_replaces_sound_dates_and_explains_refused_ones(spark, warehouse)
     assert stored(warehouse) == expected
 
 
+def test_only_truly_repeated_keys_get_a_date_refused(spark):
+    years = [-(2**31), -65, -64, -1, 0, 63, 64, 127, 1960, 2024, 2**31 - 1]
+    sound = [(1, entity, None, year, 1.0) for entity in ("A", "A ") for year in [*years, None, None]]
+    repeats = [(2, "A", None, year, 1.0) for year in (-1, -1, -1, 63, 2024, 2024)]
+    nameless = [(3, None, None, 2024, 1.0)] * 2
+    verdicts = fact_load.judge(raw(spark, *sound, *repeats, *nameless).repartition(3))
+    assert [verdict.faults for verdict in verdicts] == [{}, {"duplicate_key": 5}, {"entity_null": 2}]
+
+
 def test_a_date_that_was_never_landed_keeps_its_rows(spark, warehouse):
     warehouse.fact.write(frame(spark, "ods_rates", [fact(1, "Old", 2020, 1)]))
     assert not fact_load.load_landed(warehouse, month(1)).accepted

@@ -63,6 +63,27 @@ def test_the_rows_of_a_hot_rate_are_split_among_tasks(skewed_rates, settings):
     assert tasks.value_counts().max() < len(tasks) / 4
 
 
+def test_a_hot_rate_is_split_without_adaptive_execution(skewed_rates, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ranked = ranking.with_standing(skewed_rates, ["year"])
+    tasks = ranked.select("*", F.spark_partition_id().alias("task")).toPandas()["task"]
+    assert tasks.value_counts().max() < len(tasks) / 4
+
+
+@pytest.mark.parametrize("quantiles", [[], [5.0] * 9, [-2.0, -2.0, 5.0, 5.000001, 5.000001, 99.0]])
+def test_standings_do_not_depend_on_where_the_ranges_are_cut(skewed_rates, monkeypatch, quantiles):
+    expected = rows_of(ranking.with_standing(skewed_rates, ["year"]))
+    monkeypatch.setattr(ranking, "_rate_quantiles", lambda _: quantiles)
+    assert rows_of(ranking.with_standing(skewed_rates, ["year"])) == expected
+
+
+def test_row_numbers_start_again_in_each_group(skewed_rates, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    plain = F.row_number().over(Window.partitionBy("year").orderBy(RATE, "id"))
+    numbered = ranking.with_row_number(skewed_rates, [RATE, "id"], "line", ["year"])
+    assert rows_of(numbered, "id", "line") == rows_of(skewed_rates.select("id", plain))
+
+
 def test_row_numbers_follow_the_order_across_partitions(skewed_rates, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = ranking.with_row_number(skewed_rates.select(RATE), [F.desc(RATE)], "line")
