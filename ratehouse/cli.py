@@ -1,7 +1,7 @@
 """Run the warehouse's jobs and queries from a shell or a scheduler.
 
 The exit status is 0 on success, 3 if a load date was refused, 4 if it still waits for its landing,
-and 1 on any other failure.
+5 if an audit found faults, and 1 on any other failure.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse import schemas
+from ratehouse.operators.csv_repair import with_repairs
 from ratehouse.plans import (
     analyses,
+    audit,
     export,
     fact_load,
     landing,
@@ -32,10 +34,12 @@ from ratehouse.session import build_session, object_store_settings
 from ratehouse.sources.csv_files import read_csv_lines
 from ratehouse.sources.jdbc import URL_SETTING, Database
 from ratehouse.sources.tables import read_files, stream_files
+from ratehouse.streaming import inbox
 from ratehouse.streaming import jobs as streams
 
 REFUSED = 3
 WAITING = 4
+FAULTY = 5
 
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "root": {"help": "the warehouse's folder, on any file system or object store"},
@@ -47,11 +51,13 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "analysis": {"choices": list(analyses.ANALYSES)},
     "job": {"choices": list(streams.JOBS)},
     "folder": {"help": "where the Parquet files arrive"},
-    "name": {"choices": list(QUERIES), "metavar": "name", "help": ", ".join(QUERIES)},
+    "inbox": {"help": "folder in which each load's CSV files arrive under YYYY-MM-DD/"},
+    "name": {"choices": list(QUERIES), "metavar": "name", "help": "see the command list"},
     "data_dir": {"help": "folder of the input tables, or a warehouse's root"},
     "--codes": {"help": "country codes to keep, joined by tildes; all by default"},
     "--history": {"help": "Parquet file or folder of fact rows to start from"},
     "--lenient": {"action": "store_true", "help": "quarantine bad rows instead of refusing"},
+    "--repair": {"action": "store_true", "help": "mend malformed lines whose meaning is clear"},
     "--run-date": {"type": date.fromisoformat, "help": "today by default"},
     "--only": {"nargs": "+", "choices": list(summaries.DEFINITIONS)},
     "--first": {"type": date.fromisoformat, "default": date.min},
@@ -66,6 +72,11 @@ def _facts(warehouse: Warehouse, path: str) -> DataFrame:
     return read_files(warehouse.spark, path, schemas.FACT.columns)
 
 
+def _lines(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    lines = read_csv_lines(warehouse.spark, args.csv, args.load_date)
+    return with_repairs(lines) if args.repair else lines
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -80,15 +91,14 @@ def _setup(warehouse: Warehouse, args: Namespace) -> None:
 
 def _monthly(warehouse: Warehouse, args: Namespace) -> int:
     """land and load one date, update the mart and refresh the summaries"""
-    lines = read_csv_lines(warehouse.spark, args.csv, args.load_date)
+    lines = _lines(warehouse, args)
     verdict = runs.monthly_load(warehouse, lines, args.load_date, args.codes, args.run_date)
     return 0 if verdict.accepted else REFUSED
 
 
 def _land(warehouse: Warehouse, args: Namespace) -> None:
     """store one date's CSV files as raw Parquet"""
-    lines = read_csv_lines(warehouse.spark, args.csv, args.load_date)
-    landing.land(warehouse, lines, args.load_date, args.codes)
+    landing.land(warehouse, _lines(warehouse, args), args.load_date, args.codes)
 
 
 def _extract(warehouse: Warehouse, args: Namespace) -> None:
@@ -166,6 +176,20 @@ def _count_entities(warehouse: Warehouse, args: Namespace) -> None:
     _deliver(analyses.count_entities(warehouse, warehouse.fact.read(dates), dates), args.output)
 
 
+def _audit(warehouse: Warehouse, _args: Namespace) -> int:
+    """check keys and text lengths, and that mart and summaries are up to date"""
+    checks = audit.findings(warehouse).collect()
+    for table, check, faults in checks:
+        print(f"{table:10} {check:12} {faults or 'ok'}")
+    return FAULTY if any(check.faults for check in checks) else 0
+
+
+def _journal(warehouse: Warehouse, args: Namespace) -> None:
+    """list the attempts to load a date, latest first, with the reasons for each refusal"""
+    entries = fact_load.journal(warehouse).read()
+    _deliver(entries.orderBy("judged_at", "load_date", ascending=False), args.output)
+
+
 def _unused(warehouse: Warehouse, _args: Namespace) -> None:
     """list the folders of replaced or abandoned data, which a retention policy may remove"""
     for dataset in (warehouse.raw, *warehouse.tables):
@@ -180,10 +204,15 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     job.run(warehouse, arrivals, args.every)
 
 
+def _watch(warehouse: Warehouse, args: Namespace) -> None:
+    """run the monthly load for each date whose CSV files arrive in a folder"""
+    inbox.follow(warehouse, args.inbox, args.codes, args.every).awaitTermination()
+
+
 _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], int | None], tuple[str, ...]]] = {
     "setup": (_setup, ("--history",)),
-    "monthly": (_monthly, ("load_date", "csv", "--codes", "--run-date")),
-    "land": (_land, ("load_date", "csv", "--codes")),
+    "monthly": (_monthly, ("load_date", "csv", "--codes", "--repair", "--run-date")),
+    "land": (_land, ("load_date", "csv", "--codes", "--repair")),
     "extract": (_extract, ("downloads", "--codes")),
     "load": (_load, ("load_date", "--lenient")),
     "load-when-landed": (_load_when_landed, ("load_date", "landing_runs", "--lenient")),
@@ -197,6 +226,9 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], int | None], tuple[s
     "analyze": (_analyze, ("analysis",)),
     "count-entities": (_count_entities, ("load_date", "--output")),
     "stream": (_stream, ("job", "folder", "--every", "--files-per-batch")),
+    "watch": (_watch, ("inbox", "--codes", "--every")),
+    "audit": (_audit, ()),
+    "journal": (_journal, ("--output",)),
     "unused": (_unused, ()),
 }
 
@@ -217,12 +249,17 @@ def _parser() -> ArgumentParser:
     for name, (handler, arguments) in _COMMANDS.items():
         add(name, handler.__doc__, "root", *arguments)
     add("query", "run a ready-made query over a folder of tables", "name", "data_dir", "--output")
+    add("list", "name the ready-made queries and say what each does")
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in ``spark`` or a session of its own, and return the exit status."""
     args = _parser().parse_args(argv)
+    if args.command == "list":
+        for name, query in QUERIES.items():
+            print(f"{name:30} {query.__doc__.splitlines()[0]}")
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ratehouse").setLevel(logging.INFO)
     if spark is None:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 INTEGER = r"-?[0-9]{1,18}+"
 NUMBER = r"-?[0-9]++(?:\.[0-9]++)?+"
+FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 _YEAR = r"[0-9]{1,9}+"
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
 def _optional_field(pattern: str) -> str:
@@ -32,30 +32,35 @@ def _has_fields(line: Column, *fields: str) -> Column:
 
 def is_soundly_quoted(line: Column) -> Column:
     """Whether every field that starts with a double quote ends at its closing one."""
-    return ~line.contains('"') | matches(line, f"{_FIELD}(?:,{_FIELD})*+")
+    return ~line.contains('"') | matches(line, f"{FIELD}(?:,{FIELD})*+")
 
 
 def is_record(line: Column) -> Column:
     """Whether a line holds exactly an entity, a code, a year and a rate, each possibly empty."""
-    return _has_fields(line, _FIELD, _FIELD, _optional_field(_YEAR), _optional_field(NUMBER))
+    return _has_fields(line, FIELD, FIELD, _optional_field(_YEAR), _optional_field(NUMBER))
 
 
 def rejection_reason(line: Column) -> Column:
     """The first thing wrong with a line that is no record: empty, structure, year or rate."""
     return (
         F.when(line == "", "empty")
-        .when(~_has_fields(line, _FIELD, _FIELD, _FIELD, _FIELD), "structure")
-        .when(~_has_fields(line, _FIELD, _FIELD, _optional_field(_YEAR), _FIELD), "year")
+        .when(~_has_fields(line, FIELD, FIELD, FIELD, FIELD), "structure")
+        .when(~_has_fields(line, FIELD, FIELD, _optional_field(_YEAR), FIELD), "year")
         .otherwise("rate")
     )
 
 
 def split_fields(line: Column) -> Column:
     """The fields of a soundly quoted line, still with their quotes."""
-    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),"))
     return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
+def field_count(line: Column) -> Column:
+    """The number of a line's fields; null if its quoting is broken."""
+    return F.when(is_soundly_quoted(line), F.size(split_fields(line)))
+
+
 def unquote(field: Column) -> Column:
     """A field's text: without enclosing quotes and with doubled inner quotes made single."""
     inner = field.substr(F.lit(2), F.length(field) - 2)

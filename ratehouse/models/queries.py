@@ -6,18 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.models import common_cycles, next_year, outlook, paths
-from ratehouse.operators.versions import current_rates, newest_year
+from ratehouse.operators.versions import newest_year
 from ratehouse.plans import analyses
+from ratehouse.plans.mart import read_current_rates
 from ratehouse.plans.warehouse import scratch_warehouse
 from ratehouse.sources.tables import read_table
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_rates(read_table(spark, data_dir, "ods_rates"))
-
-
 def _current_and_year(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
-    return _current(spark, data_dir), newest_year(read_table(spark, data_dir, "ods_rates"))
+    last_year = newest_year(read_table(spark, data_dir, "ods_rates"))
+    return read_current_rates(spark, data_dir), last_year
 
 
 def similar_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +56,7 @@ def common_cycle_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     Where ``part`` is "cycle", ``value`` is the factor's level in ``year``; where it is "loading",
     ``value`` is how strongly ``entity`` follows the factor.
     """
-    model = common_cycles.fit(_current(spark, data_dir))
+    model = common_cycles.fit(read_current_rates(spark, data_dir))
     cycles = model.cycles.withColumnRenamed("level", "value").withColumn("part", F.lit("cycle"))
     loadings = model.loadings.withColumnRenamed("loading", "value")
     both = cycles.unionByName(loadings.withColumn("part", F.lit("loading")), True)

@@ -1,0 +1,77 @@
+"""Mending the malformed CSV lines whose meaning is beyond doubt."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ratehouse.functions.csv_text import (
+    FIELD,
+    NUMBER,
+    field_count,
+    is_record,
+    without_byte_order_mark,
+)
+from ratehouse.operators.csv_records import data_lines, records, rejects
+from ratehouse.schemas import CSV_HEADER, CSV_LINES
+from ratehouse.sources.scratch import broadcast_if_small, materialize
+
+_UP_TO_YEAR = f"{FIELD},{FIELD},"
+_UP_TO_RATE = f"{_UP_TO_YEAR}{FIELD},"
+
+# Each fault's pattern for a whole line and its replacement, in the order in which they are tried.
+_REPAIRS = {
+    "extra_columns": (f"({_UP_TO_RATE}{FIELD})(?:,{FIELD})++", "$1"),
+    "decimal_comma": (rf'({_UP_TO_RATE})("?+)(-?[0-9]++),([0-9]++)\2', "$1$3.$4"),
+    "percent_sign": (f"({_UP_TO_RATE}(?:{NUMBER})?+)%", "$1"),
+    "missing_marker": (f"({_UP_TO_RATE})[nN]/[aA]", "$1"),
+    "year_span": (f"({_UP_TO_YEAR}[0-9]{{4}})/[0-9]{{2}}(,{FIELD})", "$1$2"),
+}
+
+
+def _attempts(lines: DataFrame) -> DataFrame:
+    """The malformed lines with their ``mended`` text and the ``repairs`` that led to it.
+
+    A fifth field is an extra column if the file's header has one too, and else perhaps the rest of
+    a rate that was written with a comma.
+    """
+    text, declared = F.col("mended"), F.col("declared_fields")
+    headers = lines.where(F.col("line_no") == 1).select(
+        "file_id", field_count(without_byte_order_mark(F.col("line_text"))).alias("declared_fields")
+    )
+    is_wide = (declared > len(CSV_HEADER)).eqNullSafe(True)
+    conditions: dict[str, Column] = {
+        "extra_columns": is_wide & (field_count(text) == declared),
+        "decimal_comma": (declared == len(CSV_HEADER)) | (field_count(text) == len(CSV_HEADER)),
+    }
+    attempts = (
+        rejects(lines)
+        .join(broadcast_if_small(headers), "file_id", "left")
+        .withColumns({"mended": F.col("line_text"), "repairs": F.array().cast("array<string>")})
+    )
+    for name, (pattern, replacement) in _REPAIRS.items():
+        whole_line = rf"\A{pattern}\z"
+        applies = text.rlike(whole_line) & conditions.get(name, F.lit(True))
+        replaced = F.regexp_replace(text, whole_line, replacement)
+        noted = F.array_append("repairs", name)
+        attempts = attempts.withColumns(
+            {
+                "mended": F.when(applies, replaced).otherwise(text),
+                "repairs": F.when(applies, noted).otherwise(F.col("repairs")),
+            }
+        )
+    return materialize(attempts.select(*CSV_LINES, "mended", "repairs"))
+
+
+def repaired_records(lines: DataFrame) -> DataFrame:
+    """The rows that can be saved from malformed lines, with their place and their ``repairs``."""
+    mended = _attempts(lines).withColumn("line_text", F.col("mended"))
+    return records(mended, "file_id", "line_no", "repairs")
+
+
+def with_repairs(lines: DataFrame) -> DataFrame:
+    """The data lines, ready to be landed, with the mendable ones mended and the rest unchanged."""
+    sound = data_lines(lines).where(is_record(F.col("line_text")))
+    best = F.when(is_record(F.col("mended")), F.col("mended")).otherwise(F.col("line_text"))
+    others = _attempts(lines).withColumn("line_text", best)
+    return sound.select(*CSV_LINES).union(others.select(*CSV_LINES))

@@ -82,8 +82,8 @@ def _part_totals(placed: DataFrame, group: Sequence[str]) -> DataFrame:
 def with_standing(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add where each rate stands in its group. Rates and group columns must not be null.
 
-    The new columns are ``group_size``, ``group_mean``, ``rank`` (1 plus the rows with a higher
-    rate) and ``percentile`` (the share of the other rows with a lower rate).
+    The new columns are ``group_size``, ``group_mean``, ``rank`` (1 plus the higher rates),
+    ``lower_rates`` and ``percentile`` (their share of all the other rates).
 
     The rows are shuffled once and ranked within their part of the group; a table of the parts'
     sizes adds the other ranges. The input is read several times, so it should be a stored table.
@@ -100,6 +100,7 @@ def with_standing(rows: DataFrame, group: Sequence[str]) -> DataFrame:
             "group_size",
             "group_mean",
             F.expr("_above + _size - _last + 1").alias("rank"),
+            lower.alias("lower_rates"),
             share(lower, others, 3).alias("percentile"),
         )
     )

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ratehouse.models import paths, year_effects
+from ratehouse.models import common_cycles, next_year, paths, year_effects
 from ratehouse.operators.versions import current_rates, newest_year
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.reports import history, sketches
@@ -33,8 +33,36 @@ def clusters(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     return warehouse.store("cluster_members", "Entities by their last decade.", model.members)
 
 
+def cycles(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Store and return the ``common_cycles``, and store each entity's ``cycle_loadings``."""
+    model = common_cycles.fit(current_rates(facts))
+    warehouse.store("cycle_loadings", "How strongly entities follow each cycle.", model.loadings)
+    return warehouse.store("common_cycles", "The cycles that many entities share.", model.cycles)
+
+
+def peers(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Store and return the ``peers`` whose last decade ran most like each entity's."""
+    found = paths.peers(paths.decade_paths(current_rates(facts), newest_year(facts)))
+    return warehouse.store("peers", "Each entity's nearest others over the last decade.", found)
+
+
+def forecasts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Store and return the ``forecasts`` for the year after the newest, from all years so far."""
+    forecast = next_year.forecast_rates(current_rates(facts), newest_year(facts) + 1)
+    rows = forecast.rows.drop("actual_rate")
+    return warehouse.store("forecasts", "Each entity's expected rate in the coming year.", rows)
+
+
+def risks(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Store and return the ``risks`` of a rise in the year after the newest."""
+    risk = next_year.worsening_risk(current_rates(facts), newest_year(facts) + 1)
+    rows = risk.rows.drop("worsened")
+    return warehouse.store("risks", "Each entity's risk of a rise in the coming year.", rows)
+
+
 ANALYSES: dict[str, Callable[[Warehouse, DataFrame], DataFrame]] = {
-    analysis.__name__: analysis for analysis in (rate_versions, year_levels, clusters)
+    analysis.__name__: analysis
+    for analysis in (rate_versions, year_levels, clusters, cycles, peers, forecasts, risks)
 }
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.concurrency import side_by_side
 from ratehouse.functions.dates import moment, utc_now
 from ratehouse.functions.rates import stored_rate
 from ratehouse.functions.rules import broken_rules
@@ -17,13 +19,23 @@ from ratehouse.operators.keys import key_is_incomplete, key_violations
 from ratehouse.operators.versions import current_rates, rated
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.reports import history
-from ratehouse.schemas import FACT, RATE
-from ratehouse.sources.dataset import Dataset
+from ratehouse.schemas import FACT, RATE, Columns
+from ratehouse.sources.dataset import AppendOnlyDataset, Dataset
 
 log = logging.getLogger(__name__)
 
 DUPLICATE_KEY = "duplicate_key"
 
+JOURNAL_COLUMNS: Columns = {
+    "load_date": "STRING",
+    "status": "STRING",
+    "source_rows": "BIGINT",
+    "null_year_rows": "BIGINT",
+    "inserted_rows": "BIGINT",
+    "reasons": "STRING",
+    "judged_at": "TIMESTAMP_NTZ",
+}
+
 
 @dataclass(frozen=True)
 class Verdict:
@@ -45,14 +57,14 @@ class Verdict:
     def inserted_rows(self) -> int:
         return self.rows_with_year if self.accepted else 0
 
-    def report(self) -> None:
-        """Log what became of the date."""
-        if self.accepted:
-            log.info(
-                "loaded %s: %d of %d rows", self.load_date, self.inserted_rows, self.source_rows
-            )
-        else:
-            log.warning("refused %s: %s", self.load_date, self.faults)
+    @property
+    def reasons(self) -> str:
+        """The faults as one line of text."""
+        return ", ".join(f"{name}: {rows}" for name, rows in self.faults.items())
+
+
+class SourceChanged(RuntimeError):
+    """The landed rows changed between their validation and their insertion."""
 
 
 def judge(raw: DataFrame) -> list[Verdict]:
@@ -126,30 +138,67 @@ def entity_reports(warehouse: Warehouse) -> Dataset:
     return warehouse.dataset("reports/entities", history.ENTITY_STATISTICS_COLUMNS)
 
 
+def journal(warehouse: Warehouse) -> Dataset:
+    """One row for every attempt to load a date: its row counts, and why it was refused."""
+    return AppendOnlyDataset(warehouse.spark, f"{warehouse.root}/reports/loads", JOURNAL_COLUMNS)
+
+
+def report(warehouse: Warehouse, verdicts: Sequence[Verdict]) -> None:
+    """Log what became of each date and add it to the journal."""
+    judged_at, entries = utc_now().isoformat(), []
+    for verdict in verdicts:
+        entry = {
+            "load_date": verdict.load_date,
+            "status": "loaded" if verdict.accepted else "refused",
+            "source_rows": verdict.source_rows,
+            "null_year_rows": verdict.source_rows - verdict.rows_with_year,
+            "inserted_rows": verdict.inserted_rows,
+            "reasons": verdict.reasons,
+        }
+        log.log(logging.INFO if verdict.accepted else logging.WARNING, "%s", entry)
+        entries.append({**entry, "judged_at": judged_at})
+    if entries:
+        rows = warehouse.spark.createDataFrame(pa.Table.from_pylist(entries))
+        journal(warehouse).write(rows)
+
+
 def load(warehouse: Warehouse, raw: DataFrame) -> list[Verdict]:
     """Replace each sound load date of ``raw`` in the fact table and refuse the others.
 
     A refused date keeps its old rows. A sound one is replaced even if none of its rows has a year.
     """
     verdicts = judge(raw)
-    accepted = [verdict.load_date for verdict in verdicts if verdict.accepted]
+    accepted = [verdict for verdict in verdicts if verdict.accepted]
     if accepted:
-        warehouse.fact.write(typed_rows(raw.where(F.col("load_date").isin(accepted))), accepted)
-        statistics = history.entity_statistics(warehouse.fact.read(accepted))
-        entity_reports(warehouse).write(statistics, accepted)
-    for verdict in verdicts:
-        verdict.report()
+        _insert(warehouse, raw, accepted)
+    report(warehouse, verdicts)
     return verdicts
 
 
+def _insert(warehouse: Warehouse, raw: DataFrame, accepted: Sequence[Verdict]) -> None:
+    dates = [verdict.load_date for verdict in accepted]
+    facts, statistics = warehouse.fact.new_batch(), entity_reports(warehouse).new_batch()
+    facts.write(typed_rows(raw.where(F.col("load_date").isin(dates))), dates)
+    stored = facts.read()
+    inserted, _ = side_by_side(
+        warehouse.spark,
+        stored.count,
+        lambda: statistics.write(history.entity_statistics(stored), dates),
+    )
+    validated = sum(verdict.inserted_rows for verdict in accepted)
+    if inserted != validated:
+        raise SourceChanged(f"{dates}: validated {validated} rows, but wrote {inserted}")
+    for batch in (facts, statistics):
+        batch.dataset.publish(batch)
+
+
 def load_landed(warehouse: Warehouse, load_date: date) -> Verdict:
     """Load one date from its raw folder. A date with nothing landed is refused."""
     verdicts = load(warehouse, warehouse.raw.read([load_date]))
-    if verdicts:
-        return verdicts[0]
-    verdict = Verdict(str(load_date), 0, 0, {"nothing_landed": 0})
-    verdict.report()
-    return verdict
+    if not verdicts:
+        verdicts = [Verdict(str(load_date), 0, 0, {"nothing_landed": 0})]
+        report(warehouse, verdicts)
+    return verdicts[0]
 
 
 def landed_dates(landing_runs: DataFrame) -> list[str]:

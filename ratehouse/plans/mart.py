@@ -11,18 +11,19 @@ from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.concurrency import side_by_side
 from ratehouse.functions.dates import moment, utc_now
 from ratehouse.operators import keys
 from ratehouse.operators.metrics import mart_rows
-from ratehouse.operators.versions import load_dates
+from ratehouse.operators.versions import current_rates, load_dates
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import MART, RATE
 from ratehouse.sources.dataset import Dataset
 from ratehouse.sources.scratch import scratch_scope
+from ratehouse.sources.tables import read_table
 
 _KEPT_ON_UPDATE = ("record_id", "code", "created_at")
 
@@ -73,6 +74,17 @@ def is_up_to_date(warehouse: Warehouse) -> bool:
     return (run.fact_version if run else None) == warehouse.fact.version()
 
 
+def read_current_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rates of a folder of tables, or of the warehouse whose root it is.
+
+    A mart that is up to date has them ready, which spares scanning and shuffling every past load.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.mart.version() is not None and is_up_to_date(warehouse):
+        return current_rows(warehouse.mart).select("entity", "year", RATE, "source_load_date")
+    return current_rates(read_table(spark, data_dir, "ods_rates"))
+
+
 @scratch_scope()
 def update(warehouse: Warehouse, run_date: date | None = None) -> None:
     """Bring the mart up to date with the fact table. ``run_date`` defaults to today.

@@ -87,6 +87,13 @@ def load_ods(spark: SparkSession, data_dir: str) -> DataFrame:
         return _stored_facts(warehouse)
 
 
+def load_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the downloads into an empty fact table; each date's counts and reasons for refusal."""
+    with scratch_warehouse(spark) as warehouse:
+        fact_load.load(warehouse, read_table(spark, data_dir, "raw_rates"))
+        return fact_load.journal(warehouse).read().drop("judged_at")
+
+
 def load_ods_when_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the downloads whose landing succeeded, and give each date's state."""
     with scratch_warehouse(spark) as warehouse:
@@ -140,8 +147,7 @@ def upsert_mart_after_redelivery(spark: SparkSession, data_dir: str) -> DataFram
     history = read_table(spark, data_dir, "ods_rates")
     raw = read_table(spark, data_dir, "raw_rates")
     with scratch_warehouse(spark) as warehouse:
-        warehouse.fact.write(history)
-        mart.update(warehouse)
+        runs.take_over(warehouse, history)
         newest = warehouse.fact.partitions()[-1:]
         fact_load.load(warehouse, raw.where(F.col("load_date").isin(newest)))
         mart.update(warehouse)
@@ -180,8 +186,7 @@ def monthly_load_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monthly load for each downloaded date; the mart's current rows at the end."""
     lines = read_table(spark, data_dir, "csv_lines")
     with scratch_warehouse(spark) as warehouse:
-        warehouse.fact.write(read_table(spark, data_dir, "ods_rates"))
-        mart.update(warehouse)
+        runs.take_over(warehouse, read_table(spark, data_dir, "ods_rates"))
         for load_date in load_dates(lines):
             runs.monthly_load(warehouse, lines, load_date)
         return mart.current_rows(warehouse.mart).select(*METRIC_COLUMNS)

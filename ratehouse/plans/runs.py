@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.concurrency import side_by_side
 from ratehouse.functions.dates import moment, utc_now
-from ratehouse.operators.metrics import mart_rows_after_runs
+from ratehouse.operators.metrics import mart_rows, mart_rows_after_runs
 from ratehouse.operators.versions import load_dates
 from ratehouse.plans import fact_load, landing, mart, summaries
 from ratehouse.plans.warehouse import Warehouse
@@ -34,13 +35,23 @@ def set_up(warehouse: Warehouse, history: DataFrame | None = None) -> None:
     if warehouse.fact.version() is None:
         if history is None:
             return
-        warehouse.fact.write(history)
+        take_over(warehouse, history)
     if warehouse.mart.version() is None:
         mart.update(warehouse)
     missing = [name for name, table in warehouse.summaries.items() if table.version() is None]
     summaries.refresh(warehouse, missing)
 
 
+@scratch_scope()
+def take_over(warehouse: Warehouse, history: DataFrame) -> None:
+    """Fill a warehouse's empty fact table, and its mart, from an existing, keyed fact table."""
+    fact = warehouse.fact
+    if fact.version() is not None:
+        raise ValueError(f"{fact.name} is not empty")
+    _, rows = side_by_side(fact.spark, lambda: fact.write(history), lambda: mart_rows(history))
+    mart.upsert(warehouse.mart, rows, fact_version=fact.version())
+
+
 def monthly_load(
     warehouse: Warehouse,
     lines: DataFrame,
@@ -101,12 +112,12 @@ def replay(
 
 @scratch_scope()
 def _replay_pass(warehouse: Warehouse, history: DataFrame, dates: list[date]) -> None:
-    fact = warehouse.fact
-    fact.write(history.where(F.col("load_date").isin(dates)), dates)
-    sees_all_loads = fact.partitions()[-1] == str(dates[-1])
-    mart.upsert(
-        warehouse.mart,
-        mart_rows_after_runs(fact.read(), dates),
-        run_date=dates[-1],
-        fact_version=fact.version() if sees_all_loads else None,
+    fact, is_replayed = warehouse.fact, F.col("load_date").isin(dates)
+    loads = fact.typed(history.where(is_replayed))
+    so_far = fact.read().where(~is_replayed).union(loads)
+    _, rows = side_by_side(
+        fact.spark, lambda: fact.write(loads, dates), lambda: mart_rows_after_runs(so_far, dates)
     )
+    sees_all_loads = fact.partitions()[-1] == str(dates[-1])
+    version = fact.version() if sees_all_loads else None
+    mart.upsert(warehouse.mart, rows, run_date=dates[-1], fact_version=version)

@@ -1,8 +1,8 @@
-"""Entities that are not what they seem: doubtful codes, variant spellings and renamings."""
+"""Entities that are not what they seem: doubtful codes, absences, spellings and renamings."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.concurrency import side_by_side
@@ -36,6 +36,30 @@ def code_audit(facts: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def absences(facts: DataFrame) -> DataFrame:
+    """Each run of loads that left out an entity which an earlier load had delivered.
+
+    Meanwhile the mart goes on ranking the entity's old rates. ``back_on`` is null if the entity has
+    not returned.
+    """
+    dates = load_dates(facts)
+
+    def load_number(name: str) -> Column:
+        return F.array_position(date_list(dates), F.col(name))
+
+    missed = F.coalesce(load_number("back_on") - 1, F.lit(len(dates))) - load_number("last_seen_on")
+    return (
+        facts.groupBy("entity", F.col("load_date").alias("last_seen_on"))
+        .agg(F.count(RATE).alias("rates_left"))
+        .withColumn(
+            "back_on",
+            F.lead("last_seen_on").over(Window.partitionBy("entity").orderBy("last_seen_on")),
+        )
+        .select("entity", "last_seen_on", "back_on", missed.alias("missed_loads"), "rates_left")
+        .where(F.col("missed_loads") > 0)
+    )
+
+
 def name_variants(facts: DataFrame) -> DataFrame:
     """The names that differ only in case, blanks or Unicode form, with the most used spelling."""
     spellings = materialize(

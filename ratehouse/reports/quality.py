@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from ratehouse.functions.arithmetic import exact_mean, sorted_median
 from ratehouse.operators.keys import first_by
 from ratehouse.operators.metrics import two_place_metrics
-from ratehouse.operators.versions import along_years, by_entity, entity_series, with_previous_rate
+from ratehouse.operators.versions import (
+    along_loads,
+    along_years,
+    by_entity,
+    entity_series,
+    rated,
+    with_previous_rate,
+)
 from ratehouse.schemas import MART, RATE
 from ratehouse.sources.scratch import broadcast_if_small, materialize
 
 MIN_YEARS_FOR_SPREAD = 5
 MAX_DEVIATIONS = 10
+# No true revision moves a rate by this factor and back again.
+GLITCH_FACTOR = 4
 
 
 def current_rates_without_key(unkeyed: DataFrame) -> DataFrame:
@@ -101,3 +110,27 @@ def outliers(current: DataFrame) -> DataFrame:
         .select("entity", "year", RATE, "median_rate", "mad", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def glitches(facts: DataFrame) -> DataFrame:
+    """The rates that one load got wrong by a large factor and the next one put right.
+
+    They never show among the current rates, but the mart published each until ``corrected_on``.
+    """
+    loads = along_loads()
+    rate, before, after = F.col(RATE), F.col("rate_before"), F.col("rate_after")
+    lower, higher = F.least(before, after), F.greatest(before, after)
+    return (
+        by_entity(rated(facts))
+        .select(
+            "load_date",
+            "entity",
+            "year",
+            RATE,
+            F.lag(RATE).over(loads).alias("rate_before"),
+            F.lead(RATE).over(loads).alias("rate_after"),
+            F.lead("load_date").over(loads).alias("corrected_on"),
+        )
+        .where((before > 0) & (after > 0))
+        .where((rate >= higher * GLITCH_FACTOR) | (rate * GLITCH_FACTOR <= lower))
+    )

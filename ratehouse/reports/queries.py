@@ -7,13 +7,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.operators import highlights, keys
-from ratehouse.operators.versions import (
-    current_rates,
-    current_rates_and_codes,
-    newest_load,
-    newest_year,
-)
+from ratehouse.operators import csv_repair, highlights, keys
+from ratehouse.operators.versions import current_rates_and_codes, newest_load, newest_year
+from ratehouse.plans.mart import read_current_rates
 from ratehouse.reports import (
     cycles,
     dashboard,
@@ -38,10 +34,6 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ods_rates")
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_rates(_facts(spark, data_dir))
-
-
 def _coded(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rates_and_codes(_facts(spark, data_dir))
 
@@ -55,6 +47,11 @@ def detect_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.detect_schema(read_table(spark, data_dir, "csv_lines"))
 
 
+def repaired_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that can be saved from malformed CSV lines, with the repairs that each needs."""
+    return csv_repair.repaired_records(read_table(spark, data_dir, "csv_lines"))
+
+
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, entities, years and mean rate of each landed download."""
     return downloads.profile(_raw(spark, data_dir))
@@ -166,7 +163,17 @@ def year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implausible current rates, such as slipped decimal points."""
-    return quality.outliers(_current(spark, data_dir))
+    return quality.outliers(read_current_rates(spark, data_dir))
+
+
+def one_load_glitches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates that a single load got wrong by a large factor before the next one put them right."""
+    return quality.glitches(_facts(spark, data_dir))
+
+
+def entity_absences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities that dropped out of the loads, for a while or for good."""
+    return entities.absences(_facts(spark, data_dir))
 
 
 def entity_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +213,7 @@ def top_entity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities and their mean, lowest and highest rate per band and year."""
-    return highlights.band_statistics(_current(spark, data_dir))
+    return highlights.band_statistics(read_current_rates(spark, data_dir))
 
 
 def kpi_row(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,22 +223,22 @@ def kpi_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's whole history as one array, ready for a line chart."""
-    return dashboard.chart_series(_current(spark, data_dir))
+    return dashboard.chart_series(read_current_rates(spark, data_dir))
 
 
 def filled_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rates with short gaps bridged, for unbroken chart lines."""
-    return dashboard.fill_short_gaps(_current(spark, data_dir))
+    return dashboard.fill_short_gaps(read_current_rates(spark, data_dir))
 
 
 def category_counts_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities per band over time, one column for each band."""
-    return dashboard.band_counts(_current(spark, data_dir))
+    return dashboard.band_counts(read_current_rates(spark, data_dir))
 
 
 def global_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worldwide mean rate per year and its change."""
-    return trends.world_trend(_current(spark, data_dir))
+    return trends.world_trend(read_current_rates(spark, data_dir))
 
 
 def regional_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,6 +261,11 @@ def rank_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.standing_in_country(_coded(spark, data_dir))
 
 
+def rank_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each year's ranking repeats the one before, overall and in its worst tenth."""
+    return trends.ranking_stability(read_current_rates(spark, data_dir))
+
+
 def volatility_by_economy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level and steadiness of the rates by region and type of economy."""
     return trends.volatility(_coded(spark, data_dir), _countries(spark, data_dir))
@@ -261,50 +273,50 @@ def volatility_by_economy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_breadth_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many entities improved, worsened or stayed stable in each year."""
-    return trends.breadth(_current(spark, data_dir))
+    return trends.breadth(read_current_rates(spark, data_dir))
 
 
 def biggest_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's ten sharpest rises and ten sharpest falls."""
-    return trends.sharpest_moves(_current(spark, data_dir))
+    return trends.sharpest_moves(read_current_rates(spark, data_dir))
 
 
 def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between the bands from one year to the next."""
-    return trends.band_transitions(_current(spark, data_dir))
+    return trends.band_transitions(read_current_rates(spark, data_dir))
 
 
 def high_rate_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods that entities spent in the two highest bands."""
-    facts = _facts(spark, data_dir)
-    return cycles.high_spells(current_rates(facts), newest_year(facts))
+    last_year = newest_year(_facts(spark, data_dir))
+    return cycles.high_spells(read_current_rates(spark, data_dir), last_year)
 
 
 def crisis_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hard 2008 and 2020 hit each entity, and when it recovered."""
-    return cycles.crisis_impact(_current(spark, data_dir))
+    return cycles.crisis_impact(read_current_rates(spark, data_dir))
 
 
 def cycle_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peaks and troughs of each entity's cycle."""
-    return cycles.turning_points(_current(spark, data_dir))
+    return cycles.turning_points(read_current_rates(spark, data_dir))
 
 
 def global_cycle_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each entity follows the worldwide cycle."""
-    return cycles.world_sensitivity(_current(spark, data_dir))
+    return cycles.world_sensitivity(read_current_rates(spark, data_dir))
 
 
 def entity_linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's long-run direction and its swings around it."""
-    return cycles.linear_trends(_current(spark, data_dir))
+    return cycles.linear_trends(read_current_rates(spark, data_dir))
 
 
 def approx_year_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of each year's rates as approximate quantiles."""
-    return sketches.year_quantiles(_current(spark, data_dir))
+    return sketches.year_quantiles(read_current_rates(spark, data_dir))
 
 
 def approx_percentile_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's approximate percentile within its year."""
-    return sketches.percentile_estimates(_current(spark, data_dir))
+    return sketches.percentile_estimates(read_current_rates(spark, data_dir))

@@ -162,6 +162,40 @@ def standing_in_country(current: DataFrame) -> DataFrame:
     )
 
 
+def ranking_stability(current: DataFrame) -> DataFrame:
+    """How far each year's ranking repeats the one before, among the entities that are in both.
+
+    ``rank_correlation`` is Spearman's, with equal rates sharing their middle rank. The worst tenth
+    are the entities that fewer than a tenth of all exceed.
+    """
+    moves = yearly_moves(current).withColumnsRenamed({"previous_rate": "before", RATE: "now"})
+    sides = materialize(moves.unpivot(["entity", "year"], ["before", "now"], "side", RATE))
+    higher_rates = F.col("rank") - 1
+    measures = {
+        "place": F.col("lower_rates") - higher_rates,
+        "worst": higher_rates * 10 < F.col("group_size"),
+    }
+    both_sides = (
+        F.max(F.when(F.col("side") == side, value)).alias(f"{name}_{side}")
+        for name, value in measures.items()
+        for side in ("before", "now")
+    )
+    spreads = F.stddev_pop("place_before") * F.stddev_pop("place_now")
+    correlation = F.try_divide(F.covar_pop("place_before", "place_now"), spreads)
+    return (
+        with_standing(sides, ["year", "side"])
+        .groupBy("entity", "year")
+        .agg(*both_sides)
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("entity_count"),
+            correlation.alias("rank_correlation"),
+            F.count_if("worst_before").alias("in_worst_tenth"),
+            F.count_if(F.col("worst_before") & F.col("worst_now")).alias("still_in_worst_tenth"),
+        )
+    )
+
+
 def volatility(current: DataFrame, countries: DataFrame) -> DataFrame:
     """Mean level, and mean and exact median volatility, per region and type of economy.
 

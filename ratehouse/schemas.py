@@ -80,6 +80,15 @@ def frame_type(sql_type: str) -> str:
     return "STRING" if sql_type.startswith("VARCHAR") else sql_type
 
 
+def text_limits(columns: Columns) -> dict[str, int]:
+    """The columns whose text has a greatest length, with that length."""
+    return {
+        name: int(sql_type.removeprefix("VARCHAR").strip("()"))
+        for name, sql_type in columns.items()
+        if sql_type.startswith("VARCHAR")
+    }
+
+
 def frame_schema(columns: Columns) -> str:
     """``columns`` as a schema string for a DataFrame reader."""
     return ", ".join(f"{name} {frame_type(sql_type)}" for name, sql_type in columns.items())

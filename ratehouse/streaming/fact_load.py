@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratehouse.functions.dates import moment, utc_now
-from ratehouse.plans.fact_load import judge, typed_rows
+from ratehouse.plans.fact_load import judge, report, typed_rows
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import RAW_RATES
 from ratehouse.sources.dataset import AppendOnlyDataset
@@ -37,8 +37,7 @@ def apply_batch(warehouse: Warehouse, raw: DataFrame, epoch: int) -> None:
     if accepted or stored:
         rows = so_far.where(F.col("load_date").isin(accepted))
         warehouse.fact.write(typed_rows(rows, F.col("received_at")), stored)
-    for verdict in verdicts:
-        verdict.report()
+    report(warehouse, verdicts)
 
 
 def follow(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -7,6 +7,7 @@ import pytest
 
 from ratehouse import cli
 from ratehouse.plans import export
+from ratehouse.query_list import QUERIES
 from ratehouse.schemas import RATE
 from ratehouse.sources import jdbc
 from tests.compare import rows_of
@@ -84,3 +85,61 @@ def test_analyses_and_queries_run_on_the_warehouse(spark, warehouse, command, tm
     assert command("unused") == 0
     [folder] = capsys.readouterr().out.split()
     assert "ods/fact/load_date=2025-01-01/batch=00000001-" in folder
+
+
+def test_arriving_files_are_loaded_and_an_audit_notices_a_stale_mart(
+    warehouse, command, tmp_path, capsys
+):
+    def arrive(name: str, *lines: str) -> list[tuple]:
+        file = tmp_path / "inbox" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("\n".join([HEADER, *lines]))
+        assert command("watch", tmp_path / "inbox") == 0
+        return rows_of(warehouse.summaries["top"].read(), "entity")
+
+    assert arrive("2025-01-01/a.csv", "A,XAA,2024,5") == [("A",)]
+    assert arrive("2025-01-01/b.csv", "B,XAA,2024,6") == [("A",), ("B",)]
+    version = warehouse.fact.version()
+    assert arrive("drafts/c.csv", "C,XAA,2024,7") == [("A",), ("B",)]
+    assert warehouse.fact.version() == version
+    assert command("journal") == 0
+    assert capsys.readouterr().out.count("loaded") == 2
+
+    assert command("audit") == 0
+    assert command("withdraw", "2025-01-01") == 0
+    capsys.readouterr()
+    assert command("audit") == cli.FAULTY
+    faults = [line.split() for line in capsys.readouterr().out.splitlines() if " ok" not in line]
+    assert faults == [["mart", "up_to_date", "2"]]
+
+
+def test_lines_are_mended_only_on_request(warehouse, command, tmp_path):
+    # The faults in this download are made up for the test.
+    download = tmp_path / "download.csv"
+    download.write_text(f"{HEADER}\nA,XAA,2024,5\nB,XAA,2024,7,4\nC,XAA,soon,5%\n")
+    for options, landed, rejected in (((), [5], [3, 4]), (("--repair",), [5, 7.4], [4])):
+        assert command("land", "2025-01-01", download, *options) == 0
+        assert [rate for (rate,) in rows_of(warehouse.raw.read(), "rate")] == landed
+        assert [at for (at,) in rows_of(warehouse.rejected_lines.read(), "line_no")] == rejected
+    assert rows_of(warehouse.rejected_lines.read(), "line_text") == [("C,XAA,soon,5%",)]
+
+
+def test_models_look_beyond_the_newest_year(spark, warehouse, command):
+    levels = {"A": 4, "B": 6}
+    rows = [fact(1, name, year, rate) for name, rate in levels.items() for year in range(11)]
+    warehouse.fact.write(frame(spark, "ods_rates", [*rows, fact(1, "New", 10, 9)]))
+
+    def stored(analysis, table, *columns):
+        assert command("analyze", analysis) == 0
+        return rows_of(spark.table(f"{warehouse.mart.namespace}.{table}"), *columns)
+
+    forecasts = stored("forecasts", "forecasts", "entity", "predicted_rate")
+    assert dict(forecasts) == pytest.approx({**levels, "New": 9})
+    assert dict(stored("risks", "risks", "entity", "risk")) == {"A": 0, "B": 0, "New": 0}
+    assert stored("peers", "peers", "entity", "peer") == [("A", "B"), ("B", "A")]
+    assert set(stored("cycles", "cycle_loadings", "entity")) == {("A",), ("B",)}
+
+
+def test_the_queries_are_listed_without_starting_spark(capsys):
+    assert cli.main(["list"]) == 0
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -97,6 +97,15 @@ def test_a_load_replaces_sound_dates_and_explains_refused_ones(spark, warehouse)
     assert stored(warehouse) == expected
 
 
+def test_rows_that_change_after_their_validation_are_not_published(spark, warehouse, monkeypatch):
+    row = (1, "A", None, 2020, 1.0)
+    verdicts = fact_load.judge(raw(spark, row))
+    monkeypatch.setattr(fact_load, "judge", lambda _: verdicts)
+    with pytest.raises(fact_load.SourceChanged):
+        fact_load.load(warehouse, raw(spark, row, row))
+    assert stored(warehouse) == []
+
+
 def test_only_truly_repeated_keys_get_a_date_refused(spark):
     years = [-(2**31), -65, -64, -1, 0, 63, 64, 127, 1960, 2024, 2**31 - 1]
     sound = [(1, entity, None, year, 1.0) for entity in ("A", "A ") for year in [*years, None, None]]

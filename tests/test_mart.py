@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratehouse.equivalent_sql import equivalent_sql
 from ratehouse.operators.keys import KeyViolation
 from ratehouse.operators.metrics import METRIC_COLUMNS, mart_rows
-from ratehouse.plans import fact_load, mart, runs, summaries
+from ratehouse.plans import audit, fact_load, mart, runs, summaries
 from ratehouse.plans.warehouse import scratch_warehouse
 from ratehouse.schemas import RATE
 from ratehouse.sources.files import Folder
@@ -118,6 +118,28 @@ def test_failed_and_stopped_upserts_leave_the_mart_as_it_was(spark, warehouse, s
     assert rows_of(spark.table(warehouse.mart.name), RATE) == [("1.000000",), ("2.000000",)]
 
 
+def test_reports_take_their_rates_from_the_mart_while_it_is_up_to_date(spark, warehouse):
+    def layers_and_rates():
+        rates = mart.read_current_rates(spark, warehouse.root)
+        layers = {Path(file).parents[3].name for file in rates.inputFiles()}
+        return layers, rows_of(rates, RATE)
+
+    load_and_update(warehouse, 1, fact(1, "A", 2020, 1))
+    assert layers_and_rates() == ({"dm"}, [("1.000000",)])
+    warehouse.fact.write(facts(spark, fact(2, "A", 2020, 2)))
+    assert layers_and_rates() == ({"ods"}, [("2.000000",)])
+
+
+def test_an_audit_finds_what_was_written_past_the_checks(spark, warehouse):
+    twice = [fact(1, "A", 2020, 1)] * 2
+    warehouse.fact.write(facts(spark, *twice, fact(1, "B", 2020, None, code="X" * 11)))
+    assert rows_of(audit.findings(warehouse).where("faults > 0")) == [
+        ("fact", "key", 1),
+        ("fact", "text_length", 1),
+        ("mart", "up_to_date", 1),
+    ]
+
+
 def test_summaries_change_only_when_named_and_sound(warehouse):
     load_and_update(warehouse, 1, fact(1, "A", 2020, 1))
     summaries.refresh(warehouse)

@@ -6,11 +6,12 @@ from datetime import datetime
 
 import pytest
 
+from ratehouse.operators.csv_repair import repaired_records
 from ratehouse.operators.versions import current_rates, current_rates_and_codes
-from ratehouse.reports import dashboard, downloads, entities, history, trends
+from ratehouse.reports import dashboard, downloads, entities, history, quality, trends
 from ratehouse.schemas import RATE
 from tests.compare import rows_of
-from tests.made_up import fact, frame, month
+from tests.made_up import HEADER, csv_file, fact, frame, month
 
 
 def facts(spark, rows):
@@ -89,3 +90,54 @@ def test_a_misspelt_and_later_renamed_area_is_counted_once(spark):
         ("New Town", 2000, "0.000000", month(3), "New Town", 2),
         ("Other", 1999, "3.000000", month(1), "Other", 1),
     ]
+
+
+def test_lines_are_mended_only_where_their_meaning_is_clear(spark):
+    # The faults in these lines are made up for the test.
+    usual = ["A,,2019/20,7,4", '"B, C",,2020,"-0,5"', "D,,2020,5.1%", "E,,2020,N/A", "F,,2020,1"]
+    hopeless = ["G,,2020,7,4,1", "H,,2020,1.5,2", "I,,20/21,5%", '"J,,2020,1', HEADER]
+    noted = ["K,,2020,7,4", "L,,2020,5%,checked", "M,,2020,7,4,checked"]
+    lines = [
+        *csv_file(1, *usual, *hopeless),
+        *csv_file(1, *noted, file_id=2, header=HEADER + ",Note"),
+        *csv_file(1, "N,,2020,7,4", file_id=3)[1:],
+    ]
+    saved = repaired_records(frame(spark, "csv_lines", lines))
+    assert rows_of(saved, "entity", "year", "rate", "repairs") == [
+        ("A", 2019, 7.4, ["decimal_comma", "year_span"]),
+        ("B, C", 2020, -0.5, ["decimal_comma"]),
+        ("D", 2020, 5.1, ["percent_sign"]),
+        ("E", 2020, None, ["missing_marker"]),
+        ("K", 2020, 7.0, ["extra_columns"]),
+        ("L", 2020, 5.0, ["extra_columns", "percent_sign"]),
+    ]
+
+
+def test_a_glitch_needs_a_sound_rate_on_either_side(spark):
+    deliveries = {"A": [5, 50, None, 5], "B": [5, 50, 50, 5], "C": [50, 5, 1, 5], "D": [0, 1, 0]}
+    rows = [
+        fact(load, entity, 2020, rate)
+        for entity, rates in deliveries.items()
+        for load, rate in enumerate(rates, 1)
+    ]
+    found = rows_of(quality.glitches(facts(spark, rows)), "entity", "load_date", "corrected_on")
+    assert found == [("A", month(2), month(4)), ("C", month(3), month(4))]
+
+
+def test_absences_count_the_loads_that_took_place(spark):
+    loads = {"Steady": [1, 2, 4, 5, 6], "Late": [5, 6], "Fickle": [1, 5]}
+    rows = [fact(load, entity, 2020, 1) for entity in loads for load in loads[entity]]
+    assert rows_of(entities.absences(facts(spark, rows))) == [
+        ("Fickle", month(1), month(5), 2, 1),
+        ("Fickle", month(5), None, 1, 1),
+    ]
+
+
+def test_rankings_that_repeat_reverse_and_collapse(spark):
+    years = {2020: [1, 2, 3], 2021: [2, 5, 90], 2022: [3, 2, 1], 2023: [4, 4, 4]}
+    rows = [fact(1, f"E{at}", year, rate) for year in years for at, rate in enumerate(years[year])]
+    assert rows_of(trends.ranking_stability(current_rates(facts(spark, rows)))) == [
+        (2021, 3, pytest.approx(1), 1, 1),
+        (2022, 3, pytest.approx(-1), 1, 0),
+        (2023, 3, None, 1, 1),
+    ]
