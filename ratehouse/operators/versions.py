@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import date_list
+from ratehouse.functions.packing import load_date_of, packed_version, rate_of
+from ratehouse.operators.yearly import aggregate_per_year
 from ratehouse.schemas import RATE
 
 
@@ -23,33 +25,51 @@ def rated(facts: DataFrame) -> DataFrame:
     return facts.where(F.col(RATE).isNotNull())
 
 
-def by_entity(facts: DataFrame) -> DataFrame:
-    """Partition by entity, so that one shuffle serves all later steps per entity or per key.
+def by_entity(rows: DataFrame) -> DataFrame:
+    """Partition by entity, so that one shuffle serves all later windows per entity or per key.
 
-    A file of the fact table holds a single load and thus no key twice, so aggregating per key
-    ahead of this shuffle would combine nothing.
+    Fact files written this way keep an entity's years together, which speeds up their readers.
     """
-    return facts.repartition("entity")
+    return rows.repartition("entity")
 
 
-def current_rates(facts: DataFrame) -> DataFrame:
+def with_version(facts: DataFrame) -> DataFrame:
+    """Add ``version``, the packed load date and rate, for ``aggregate_per_year``."""
+    return facts.withColumn("version", packed_version())
+
+
+def _latest_rates(facts: DataFrame, *group: str, years: range | None = None) -> DataFrame:
+    latest = aggregate_per_year(with_version(facts), *group, years=years, latest="max(version)")
+    unpacked = {RATE: rate_of("latest"), "load_date": load_date_of("latest")}
+    return latest.withColumns(unpacked).drop("latest")
+
+
+def current_rates(facts: DataFrame, years: range | None = None) -> DataFrame:
     """Per entity and year, the rate of the latest load that gave one: older rates beat newer nulls.
 
-    The load is named in ``source_load_date``. The result is partitioned by entity.
+    The load is named in ``source_load_date``. The result covers ``years``, by default all, and is
+    partitioned by entity.
     """
-    return (
-        by_entity(rated(facts))
-        .groupBy("entity", "year")
-        .agg(F.max_by(RATE, "load_date").alias(RATE), F.max("load_date").alias("source_load_date"))
-    )
+    return _latest_rates(facts, years=years).withColumnRenamed("load_date", "source_load_date")
 
 
-def current_rates_and_codes(facts: DataFrame) -> DataFrame:
-    """``current_rates`` with the ``code`` that each was delivered with."""
+def current_rates_and_codes(facts: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """``current_rates`` with the ``code`` that each was delivered with.
+
+    ``known`` may hold this result for the loads before, so that ``facts`` need only the new ones.
+    With a row or two per key there is then nothing to combine ahead of the shuffle.
+    """
+    if known is None:
+        return latest_per_key(_latest_rates(facts, "code"))
+    earlier = known.selectExpr("entity", "year", "code", RATE, "source_load_date AS load_date")
+    return latest_per_key(by_entity(earlier.union(rated(facts).select(*earlier.columns))))
+
+
+def latest_per_key(rates: DataFrame) -> DataFrame:
+    """Of each entity and year the row with the latest load date, as ``source_load_date``."""
     latest_first = Window.partitionBy("entity", "year").orderBy(F.desc("load_date"))
     return (
-        by_entity(rated(facts))
-        .withColumn("age", F.row_number().over(latest_first))
+        rates.withColumn("age", F.row_number().over(latest_first))
         .where(F.col("age") == 1)
         .select("entity", "year", "code", RATE, F.col("load_date").alias("source_load_date"))
     )
@@ -82,6 +102,12 @@ def newest_year(rows: DataFrame) -> Column:
     return rated(rows).agg(F.max("year")).scalar()
 
 
+def recent_years(rows: DataFrame, span: int = 0) -> range:
+    """The greatest year with a rate and the ``span`` years before it; none without any rate."""
+    newest = rated(rows).agg(F.max("year")).first()[0]
+    return range(0) if newest is None else range(newest - span, newest + 1)
+
+
 def newest_load(rows: DataFrame) -> Column:
     """Scalar subquery: the greatest load date."""
     return rows.agg(F.max("load_date")).scalar()

@@ -11,6 +11,7 @@ from ratehouse.concurrency import side_by_side
 from ratehouse.functions.dates import strict_date
 from ratehouse.functions.rates import stored_rate
 from ratehouse.functions.rules import first_broken_rule
+from ratehouse.operators.versions import by_entity
 from ratehouse.plans.fact_load import typed_rows
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import FACT
@@ -45,13 +46,14 @@ def load_with_quarantine(warehouse: Warehouse, raw: DataFrame) -> list[Row]:
     sound = checked.where(F.col("reason").isNull()).drop("reason")
     broken = checked.where(F.col("reason") != _DROPPED)
     rejected = broken.unionByName(sound.join(broadcast_if_small(conflicts), _KEY))
-    loaded = warehouse.fact.new_batch()
+    loaded = by_entity(typed_rows(groups.where(F.col("fate") == _LOADED)))
+    batch = warehouse.fact.new_batch()
     side_by_side(
         warehouse.spark,
         lambda: warehouse.rejected_rows.write(rejected, texts),
-        lambda: loaded.write(typed_rows(groups.where(F.col("fate") == _LOADED)), dates),
+        lambda: batch.write(loaded, dates),
     )
-    warehouse.fact.publish(loaded)
+    warehouse.fact.publish(batch)
     for row in counts:
         log.info("lenient load: %s", row.asDict())
     return counts

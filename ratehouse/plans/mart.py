@@ -115,12 +115,10 @@ def advance(
 
     Every current row gets new metrics, since one arrival moves its year's mean and ranks.
     """
-    known = current_rows(mart).select(
-        "entity", "code", "year", RATE, F.col("source_load_date").alias("load_date")
-    )
+    known = current_rows(mart) if mart.version() else None
     rows, within = side_by_side(
         mart.spark,
-        lambda: mart_rows(known.unionByName(arrivals.select(*known.columns))),
+        lambda: mart_rows(arrivals, known),
         lambda: _partitions_in_play(mart, arrivals),
     )
     upsert(mart, rows, run_date, within=within, fact_version=fact_version)

@@ -7,8 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.concurrency import side_by_side
 from ratehouse.functions.dates import moment
 from ratehouse.operators.keys import first_by, key_is_incomplete, require_key
+from ratehouse.operators.versions import by_entity
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import FACT, RATE, pick
 from ratehouse.sources.dataset import Dataset
@@ -49,12 +51,14 @@ def migrate(warehouse: Warehouse, unkeyed: DataFrame) -> DataFrame:
     incomplete = key_is_incomplete(FACT.key)
     resolved = materialize(one_row_per_key(unkeyed.where(~incomplete)))
     batch = warehouse.fact.new_batch()
-    batch.write(resolved)
-    require_key(batch.read(), FACT.key, FACT.name)
-
+    batch.write(by_entity(resolved))
     dates, merged = batch.partitions(), merged_keys(warehouse)
-    keyless_rows(warehouse).write(unkeyed.where(incomplete))
-    merged.write(resolved.where(F.col("source_rows") > 1), dates)
+    require_key(batch.read(), FACT.key, FACT.name)
+    side_by_side(
+        warehouse.spark,
+        lambda: keyless_rows(warehouse).write(unkeyed.where(incomplete)),
+        lambda: merged.write(resolved.where(F.col("source_rows") > 1), dates),
+    )
     warehouse.fact.publish(batch)
     return (
         warehouse.fact.read(dates)

@@ -11,12 +11,15 @@ from ratehouse.functions.rates import BANDS, band, band_index, trend
 from ratehouse.operators import highlights
 from ratehouse.operators.keys import first_by
 from ratehouse.operators.versions import (
+    by_entity,
     current_on_each,
     current_rates,
-    current_rates_and_codes,
     entity_series,
+    latest_per_key,
     load_dates,
     newest_year,
+    rated,
+    recent_years,
     with_previous_rate,
 )
 from ratehouse.schemas import CATEGORY, RATE, RATE_TYPE, TOP, TRENDS
@@ -28,7 +31,7 @@ LONGEST_FILLED_GAP = 3
 def _labelled_series(facts: DataFrame, shortlist: DataFrame) -> DataFrame:
     """The current rates, with band and trend, of the entities on a top-k ``shortlist``."""
     own = facts.join(F.broadcast(shortlist.select("entity")), "entity", "semi")
-    return with_previous_rate(current_rates_and_codes(own)).withColumns(
+    return with_previous_rate(latest_per_key(by_entity(rated(own)))).withColumns(
         {CATEGORY: band(F.col(RATE)), "trend_direction": trend(F.col("rate_change"))}
     )
 
@@ -39,8 +42,9 @@ def top_of_newest_year(facts: DataFrame) -> DataFrame:
     Only that year is shuffled. Whoever outranks a listed entity is listed too, so the ranks follow
     from the list alone.
     """
-    year = newest_year(facts)
-    leaders = highlights.highest_rates(current_rates(facts), year)
+    newest = recent_years(facts)
+    year = F.lit(newest.start)
+    leaders = highlights.highest_rates(current_rates(facts, newest), year)
     listed = highlights.highest_rates(_labelled_series(facts, leaders), year)
     rank = F.rank().over(Window.partitionBy("year").orderBy(F.desc(RATE)))
     ranked = listed.withColumn("rank_by_year", rank).select(*TOP.columns)
@@ -76,14 +80,14 @@ def decade_of_worst_entities(facts: DataFrame) -> DataFrame:
 
     Ranking these few rates needs no sort: each year's rates are counted against at most 15 of them.
     """
-    last_year = newest_year(facts)
-    in_decade = highlights.within_span(last_year, highlights.TREND_SPAN)
-    current = current_rates(facts)
-    worst = highlights.worst_entities(current, last_year)
+    decade = recent_years(facts, highlights.TREND_SPAN)
+    recent = decade[-highlights.RECENT_SPAN - 1 :]
+    worst = highlights.worst_entities(current_rates(facts, recent), F.lit(decade.stop - 1))
+    in_decade = F.col("year") >= decade.start
     shown = [name for name in TRENDS.columns if name != "rank_by_year"]
     lines = broadcast_if_small(_labelled_series(facts, worst).where(in_decade).select(*shown))
     return (
-        current.where(in_decade)
+        current_rates(facts, decade)
         .select("year", F.col(RATE).alias("other_rate"))
         .join(lines, "year")
         .where(F.col("other_rate") >= F.col(RATE))
@@ -96,9 +100,9 @@ def decade_of_worst_entities(facts: DataFrame) -> DataFrame:
 
 def headline_figures(facts: DataFrame) -> DataFrame:
     """One row for the newest year: mean rate, number of entities, and the worst entity."""
+    newest = recent_years(facts)
     return (
-        current_rates(facts)
-        .where(F.col("year") == newest_year(facts))
+        current_rates(facts.where(F.col("year") == newest.start), newest)
         .groupBy("year")
         .agg(
             exact_mean(F.col(RATE)).cast("decimal(10,2)").alias("avg_rate"),

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.arithmetic import exact_mean, exact_sum, mean_of, share
 from ratehouse.functions.dates import moment
+from ratehouse.functions.packing import load_date_of, rate_of
 from ratehouse.functions.rates import band_index
 from ratehouse.operators.ranking import with_standing
-from ratehouse.operators.versions import along_loads, by_entity, newest_load, rated
+from ratehouse.operators.versions import along_loads, by_entity, newest_load, rated, with_version
+from ratehouse.operators.yearly import aggregate_per_year
 from ratehouse.schemas import FACT, RATE, Columns, pick
 
 ENTITY_STATISTICS_COLUMNS: Columns = {
@@ -34,38 +36,37 @@ def entity_statistics(facts: DataFrame) -> DataFrame:
 
 
 def freshness(facts: DataFrame) -> DataFrame:
-    """The current rates, and whether the newest load confirms, nulls or lacks each of them.
-
-    Only the newest load's nulls matter, so the current rate is one of a key's two latest rows.
-    """
-    is_newest, has_rate = F.col("load_date") == newest_load(facts), F.col(RATE).isNotNull()
-    latest_first = Window.partitionBy("entity", "year").orderBy(F.desc("load_date"))
-    so_far = latest_first.rowsBetween(Window.unboundedPreceding, 0)
-    state = F.when(is_newest, "fresh").when(F.col("age") == 2, "nulled").otherwise("absent")
+    """The current rates, and whether the newest load confirms, nulls or lacks each of them."""
+    key = Window.partitionBy("entity", "year")
+    delivered, source = F.max("delivered").over(key), load_date_of("latest")
+    state = (
+        F.when(delivered < newest_load(facts), "absent")
+        .when(source < delivered, "nulled")
+        .otherwise("fresh")
+    )
+    per_code = aggregate_per_year(
+        with_version(facts), "code", delivered="max(load_date)", latest="max(version)"
+    )
     return (
-        by_entity(facts.where(has_rate | is_newest))
-        .withColumns({"age": F.row_number().over(so_far), "rates": F.count(RATE).over(so_far)})
-        .where((F.col("age") <= 2) & (F.col("rates") == 1) & has_rate)
-        .withColumns({"source_load_date": F.col("load_date"), "freshness": state})
+        per_code.withColumns({"freshness": state, "current": F.max("latest").over(key)})
+        .where(F.col("latest") == F.col("current"))
+        .withColumns({RATE: rate_of("latest"), "source_load_date": source})
         .select("entity", "code", "year", RATE, "source_load_date", "freshness")
     )
 
 
 def known_at(facts: DataFrame, when: datetime) -> DataFrame:
     """The rates that were current at ``when``, by insertion time, next to today's."""
-    # A null ordering makes max_by skip the rows that were not known yet.
-    known_load = F.when(F.col("created_at") <= moment(when), F.col("load_date"))
-    return (
-        by_entity(rated(facts))
-        .groupBy("entity", "year")
-        .agg(
-            F.max_by(RATE, known_load).alias("rate_then"),
-            F.max(known_load).alias("load_date_then"),
-            F.max_by(RATE, "load_date").alias("rate_now"),
-            F.max("load_date").alias("load_date_now"),
-        )
-        .where(F.col("load_date_then").isNotNull())
-        .withColumn("revision", F.col("rate_now") - F.col("rate_then"))
+    known = F.when(F.col("created_at") <= moment(when), F.col("version"))
+    versions = with_version(facts).withColumn("known", known)
+    return aggregate_per_year(versions, past="max(known)", latest="max(version)").select(
+        "entity",
+        "year",
+        rate_of("past").alias("rate_then"),
+        load_date_of("past").alias("load_date_then"),
+        rate_of("latest").alias("rate_now"),
+        load_date_of("latest").alias("load_date_now"),
+        (rate_of("latest") - rate_of("past")).alias("revision"),
     )
 
 
@@ -148,12 +149,10 @@ def changes_between_loads(facts: DataFrame) -> DataFrame:
 
 def revisions(facts: DataFrame) -> DataFrame:
     """Per year, how far the first published rates were revised and how many changed their band."""
-    first, last = F.col("first"), F.col("last")
+    first, last = rate_of("earliest"), rate_of("latest")
     revision = last - first
     return (
-        by_entity(rated(facts))
-        .groupBy("entity", "year")
-        .agg(F.min_by(RATE, "load_date").alias("first"), F.max_by(RATE, "load_date").alias("last"))
+        aggregate_per_year(with_version(facts), earliest="min(version)", latest="max(version)")
         .groupBy("year")
         .agg(
             F.count("*").alias("entity_count"),
@@ -222,9 +221,7 @@ def timeliness(facts: DataFrame, landing_runs: DataFrame) -> DataFrame:
 def coverage(facts: DataFrame) -> DataFrame:
     """Per load and year: rows delivered, rates known for the first time, and rates carried over."""
     first_known = (
-        by_entity(rated(facts))
-        .groupBy("entity", "year")
-        .agg(F.min("load_date").alias("load_date"))
+        aggregate_per_year(rated(facts), load_date="min(load_date)")
         .groupBy("load_date", "year")
         .agg(F.count("*").alias("first_known"))
     )
@@ -254,20 +251,19 @@ def ranks_per_load(facts: DataFrame) -> DataFrame:
 
 def version_conflicts(facts: DataFrame) -> DataFrame:
     """Per year, how the mart's kept versions would distort a summary that read all of them."""
-    per_key = (
-        by_entity(rated(facts))
-        .groupBy("entity", "year")
-        .agg(
-            F.count("*").alias("versions"),
-            exact_sum(F.col(RATE)).alias("total"),
-            F.max_by(RATE, "load_date").alias("current"),
-        )
+    all_versions = facts.groupBy("year").agg(
+        exact_mean(F.col(RATE)).cast("decimal(10,4)").alias("avg_all_versions")
     )
-    return per_key.groupBy("year").agg(
-        F.sum("versions").alias("mart_rows"),
-        F.count("*").alias("entity_count"),
-        F.count_if(F.col("versions") > 1).alias("conflicting_entities"),
-        F.max("versions").alias("max_versions"),
-        mean_of(F.sum("total"), F.sum("versions")).cast("decimal(10,4)").alias("avg_all_versions"),
-        exact_mean(F.col("current")).cast("decimal(10,4)").alias("avg_current"),
+    per_key = aggregate_per_year(with_version(facts), latest="max(version)", kept="count(version)")
+    counts = {
+        "mart_rows": F.sum("kept"),
+        "entity_count": F.count("*"),
+        "conflicting_entities": F.count_if(F.col("kept") > 1),
+        "max_versions": F.max("kept"),
+    }
+    per_year = per_key.groupBy("year").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        exact_mean(rate_of("latest")).cast("decimal(10,4)").alias("avg_current"),
     )
+    both = per_year.join(all_versions, "year")
+    return both.select("year", *counts, "avg_all_versions", "avg_current")

@@ -16,6 +16,7 @@ from ratehouse.operators.versions import (
     rated,
     with_previous_rate,
 )
+from ratehouse.operators.yearly import aggregate_per_year
 from ratehouse.schemas import MART, RATE
 from ratehouse.sources.scratch import broadcast_if_small, materialize
 
@@ -74,11 +75,9 @@ def gaps(facts: DataFrame) -> DataFrame:
     series = along_years()
     year, previous = F.col("year"), F.col("previous_year")
     return (
-        by_entity(facts)
-        .groupBy("entity", "year")
-        .agg(F.count(RATE).alias("rates"))
+        aggregate_per_year(facts, known=f"max({RATE} IS NOT NULL)")
         .withColumn("position", F.row_number().over(series))
-        .where(F.col("rates") > 0)
+        .where("known")
         .withColumn("previous_year", F.lag("year").over(series))
         .withColumn("null_years", F.col("position") - F.lag("position").over(series) - 1)
         .where(year > previous + 1)

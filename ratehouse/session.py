@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the following step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A shuffled row often holds a whole series, so even a small partition is worth its own task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The jobs repeat the same steps for each date or batch: compile their code only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

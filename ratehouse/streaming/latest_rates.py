@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratehouse.operators.versions import rated
+from ratehouse.functions.packing import load_date_of, rate_of
+from ratehouse.operators.versions import rated, with_version
+from ratehouse.operators.yearly import aggregate_per_year
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import MART, RATE, pick
 from ratehouse.sources.dataset import Dataset
@@ -29,10 +31,16 @@ def apply_batch(warehouse: Warehouse, facts: DataFrame, epoch: int) -> None:
     rates = table(warehouse)
     if has_applied(rates, epoch):
         return
-    arrivals = rated(facts).withColumns(
-        {"source_load_date": F.col("load_date"), "version_count": F.lit(1)}
-    )
-    years = [row.year for row in arrivals.select("year").distinct().collect()]
+    years = [row.year for row in rated(facts).select("year").distinct().collect()]
+    if not years:
+        return
+    arrivals = aggregate_per_year(
+        with_version(facts),
+        "code",
+        years=range(min(years), max(years) + 1),
+        latest="max(version)",
+        version_count="count(version)",
+    ).withColumns({RATE: rate_of("latest"), "source_load_date": load_date_of("latest")})
     # One shuffle by ranges serves the merge, splits a large year and leaves few files per year.
     merged = (
         rates.read(years)

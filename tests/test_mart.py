@@ -64,11 +64,11 @@ def test_a_monthly_update_touches_neither_old_loads_nor_settled_versions(warehou
         load_and_update(warehouse, load, *rows)
     settled = warehouse.mart.read([month(1)]).inputFiles()
     inputs = []
-    monkeypatch.setattr(mart, "mart_rows", lambda rows: inputs.append(rows) or mart_rows(rows))
+    monkeypatch.setattr(mart, "mart_rows", lambda *rows: inputs.extend(rows) or mart_rows(*rows))
     load_and_update(warehouse, 3, fact(3, "A", 2020, 7))
 
     assert warehouse.mart.read([month(1)]).inputFiles() == settled
-    fact_files = [file for file in inputs[0].inputFiles() if "/ods/" in file]
+    fact_files = [file for rows in inputs for file in rows.inputFiles() if "/ods/" in file]
     assert fact_files and all("2025-03-01" in file for file in fact_files)
     from_scratch = mart_rows(warehouse.fact.read())
     assert rows_of(mart.current_rows(warehouse.mart), *METRIC_COLUMNS) == rows_of(from_scratch)

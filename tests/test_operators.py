@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 import statistics
-from datetime import date
+from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ratehouse.operators import keys, neighbours, ranking
+from ratehouse.operators import keys, neighbours, ranking, yearly
 from ratehouse.operators.components import connected_components
 from ratehouse.operators.metrics import mart_rows
+from ratehouse.operators.versions import current_rates
 from ratehouse.schemas import RATE
 from ratehouse.sources.scratch import materialize
 from tests.compare import rows_of
@@ -102,6 +104,49 @@ def test_medians_are_exact_for_odd_even_and_single_groups(spark, settings):
     assert rows_of(found) == [(size, size, statistics.median(groups[size])) for size in groups]
 
 
+@pytest.mark.parametrize(
+    "years",
+    [
+        [2024],
+        range(2000, 2000 + yearly.YEARS_PER_ROW),
+        range(2000, 2001 + yearly.YEARS_PER_ROW),
+        [-(2**31), -49, -1, 0, 2024, 2**31 - 2, 2**31 - 1],
+    ],
+)
+@pytest.mark.parametrize("group", [(), ("code",)])
+def test_aggregating_with_years_as_columns_equals_plain_grouping(spark, years, group):
+    chance = random.Random(9)
+    rows = [
+        fact(load, entity, year, chance.choice([1, -2, None]), chance.choice(["XAA", None]))
+        for load in (1, 2, 3)
+        for entity in ("", "A", "A ")
+        for year in years
+        if entity == "A" or chance.random() < 0.5
+    ]
+    facts = frame(spark, "ods_rates", rows)
+    calls = {"top": f"max({RATE})", "loads": "count(*)"}
+    plain = facts.groupBy("entity", *group, "year").agg(
+        *(F.expr(call).alias(name) for name, call in calls.items())
+    )
+    folded = yearly.aggregate_per_year(facts, *group, **calls)
+    assert folded.dtypes == plain.dtypes
+    assert rows_of(folded) == rows_of(plain.dropna(subset="top"))
+
+
+def test_extreme_dates_and_rates_come_back_as_the_current_ones(spark):
+    chance = random.Random(2)
+    millionths = [10**10 - 1, 1 - 10**10, 0, 1, -1, *chance.sample(range(1 - 10**10, 10**10), 500)]
+    days = [date(1, 1, 2), date(1969, 12, 31), date(1970, 1, 1), date.max]
+    latest = [(f"E{n} {day}", 2024, Decimal(n).scaleb(-6), day) for n in millionths for day in days]
+    rows = [
+        (day - timedelta(age), entity, None, year, Decimal(9999) if age else rate, None)
+        for entity, year, rate, day in latest
+        for age in (0, 1)
+    ]
+    found = current_rates(frame(spark, "ods_rates", rows))
+    assert sorted(map(tuple, found.collect())) == sorted(latest)
+
+
 def test_mart_metrics_worked_out_by_hand(spark):
     facts = [
         fact(1, "A", 2000, "5"),

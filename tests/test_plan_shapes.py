@@ -45,3 +45,15 @@ def test_yearly_top_lists_are_cut_before_their_shuffle(plan):
 def test_only_the_newest_year_is_read_for_the_headline(plan, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(year", plan("kpi_row"))
+
+
+@pytest.mark.parametrize("name", ["category_by_year", "global_trend", "rates_as_of", "year_gaps"])
+def test_the_history_is_folded_to_one_row_per_entity_before_its_shuffle(plan, name):
+    shuffle_of_folded = r"Exchange hashpartitioning\(entity.*\n.*HashAggregate\(keys=\[entity#\d+\]"
+    assert re.search(shuffle_of_folded, plan(name))
+
+
+@pytest.mark.parametrize("name", ["rank_by_load", "rank_in_country"])
+def test_ranks_are_computed_in_parts_of_their_group(plan, name):
+    windows = re.findall(r"Window .* AS _last.*", plan(name))
+    assert windows and all("_range" in window for window in windows)
