@@ -15,18 +15,16 @@ _BOUND = 10**10
 _RATE_BITS = 35
 
 
-def packed_version() -> Column:
-    """A fact row's load date and rate; null if it has no rate."""
+def packed() -> Column:
+    """A fact row's load date and rate in one value; null if it has no rate."""
     millionths = f"bigint(rint(double({RATE}) * 1e6))"
     return F.expr(f"bigint(unix_date(load_date)) * {2**_RATE_BITS} + {millionths} + {_BOUND}")
 
 
-def rate_of(version: str) -> Column:
-    """The rate in the named column of packed versions."""
-    millionths = f"CAST(({version} & {2**_RATE_BITS - 1}) - {_BOUND} AS DECIMAL(10,0))"
-    return F.expr(f"CAST({millionths} * 0.000001 AS {RATE_TYPE})")
-
-
-def load_date_of(version: str) -> Column:
-    """The load date in the named column of packed versions."""
-    return F.expr(f"date_from_unix_date(int(shiftright({version}, {_RATE_BITS})))")
+def unpacked(name: str) -> dict[str, Column]:
+    """The rate and the load date, under their usual names, from a column of ``packed`` values."""
+    millionths = f"CAST(({name} & {2**_RATE_BITS - 1}) - {_BOUND} AS DECIMAL(10,0))"
+    return {
+        RATE: F.expr(f"CAST({millionths} * 0.000001 AS {RATE_TYPE})"),
+        "load_date": F.expr(f"date_from_unix_date(int(shiftright({name}, {_RATE_BITS})))"),
+    }

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.arithmetic import compact_mean, exact_sum, number_list, share
 from ratehouse.schemas import RATE
+from ratehouse.session import shuffle_tasks
 from ratehouse.sources.scratch import broadcast_if_small, materialize
 
 _RANGES_PER_TASK = 2
@@ -30,8 +31,7 @@ def _sum_before(column: str, window: WindowSpec) -> Column:
 
 def _rate_quantiles(rows: DataFrame) -> list[float]:
     """Evenly spaced quantiles of the rates. They only balance the tasks, so rough ones will do."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(tasks * _RANGES_PER_TASK, _MAX_RANGES)
+    ranges = min(shuffle_tasks(rows.sparkSession) * _RANGES_PER_TASK, _MAX_RANGES)
     fraction = min(ranges * _PROBES_PER_RANGE / max(rows.count(), 1), 1.0)
     steps = number_list(step / ranges for step in range(1, ranges))
     probes = rows.select(F.col(RATE).cast("double")).sample(fraction=fraction, seed=1)

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import date_list
-from ratehouse.functions.packing import load_date_of, packed_version, rate_of
-from ratehouse.operators.yearly import aggregate_per_year
+from ratehouse.functions.packing import packed, unpacked
+from ratehouse.operators.yearly import max_per_year
 from ratehouse.schemas import RATE
 
 
@@ -33,15 +33,10 @@ def by_entity(rows: DataFrame) -> DataFrame:
     return rows.repartition("entity")
 
 
-def with_version(facts: DataFrame) -> DataFrame:
-    """Add ``version``, the packed load date and rate, for ``aggregate_per_year``."""
-    return facts.withColumn("version", packed_version())
-
-
-def _latest_rates(facts: DataFrame, *group: str, years: range | None = None) -> DataFrame:
-    latest = aggregate_per_year(with_version(facts), *group, years=years, latest="max(version)")
-    unpacked = {RATE: rate_of("latest"), "load_date": load_date_of("latest")}
-    return latest.withColumns(unpacked).drop("latest")
+def latest_per_group(facts: DataFrame, *group: str, years: range | None = None) -> DataFrame:
+    """Per entity, ``group`` and year: the rate and load date of the latest row that has a rate."""
+    latest = max_per_year(facts.withColumn("version", packed()), "version", *group, years=years)
+    return latest.withColumns(unpacked("version")).drop("version")
 
 
 def current_rates(facts: DataFrame, years: range | None = None) -> DataFrame:
@@ -50,7 +45,7 @@ def current_rates(facts: DataFrame, years: range | None = None) -> DataFrame:
     The load is named in ``source_load_date``. The result covers ``years``, by default all, and is
     partitioned by entity.
     """
-    return _latest_rates(facts, years=years).withColumnRenamed("load_date", "source_load_date")
+    return latest_per_group(facts, years=years).withColumnRenamed("load_date", "source_load_date")
 
 
 def current_rates_and_codes(facts: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -60,7 +55,7 @@ def current_rates_and_codes(facts: DataFrame, known: DataFrame | None = None) ->
     With a row or two per key there is then nothing to combine ahead of the shuffle.
     """
     if known is None:
-        return latest_per_key(_latest_rates(facts, "code"))
+        return latest_per_key(latest_per_group(facts, "code"))
     earlier = known.selectExpr("entity", "year", "code", RATE, "source_load_date AS load_date")
     return latest_per_key(by_entity(earlier.union(rated(facts).select(*earlier.columns))))
 
@@ -81,19 +76,18 @@ def current_on_each(facts: DataFrame, dates: Sequence[date]) -> DataFrame:
     The date is named in ``as_of``. A version is current from its own load up to the one that
     supersedes it, and ``is_last`` marks the last of its dates.
     """
-    superseded_on = F.col("superseded_on")
-    while_current = F.filter(
-        date_list(dates),
-        lambda day: (day >= F.col("load_date")) & (superseded_on.isNull() | (day < superseded_on)),
-    )
+    calendar, first = date_list(dates), F.col("first_date")
+    among_dates = F.sort_array(F.array_append(calendar, F.col("load_date")))
+    superseded = F.lead(first, 1, len(dates) + 1).over(along_loads())
     return (
         by_entity(rated(facts))
-        .withColumn("superseded_on", F.lead("load_date").over(along_loads()))
-        .withColumn("dates", while_current)
-        .withColumn("as_of", F.explode("dates"))
-        .withColumn("is_last", F.col("as_of") == F.array_max("dates"))
-        .withColumnRenamed("load_date", "source_load_date")
-        .drop("superseded_on", "dates")
+        .withColumn("first_date", F.array_position(among_dates, F.col("load_date")).cast("int"))
+        .withColumn("date_count", superseded - first)
+        .select("*", F.posexplode_outer(F.slice(calendar, first, F.col("date_count"))))
+        .where(F.col("date_count") > 0)
+        .withColumn("is_last", F.col("pos") + 1 == F.col("date_count"))
+        .withColumnsRenamed({"load_date": "source_load_date", "col": "as_of"})
+        .drop("first_date", "date_count", "pos")
     )
 
 

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Much wider rows make Spark's generated code slower than the shuffle that they save.
 YEARS_PER_ROW = 48
-# Spark stops generating code for rows of more than 100 fields.
-_MAX_COLUMNS = 96
 
 
 def year_range(rows: DataFrame) -> range:
@@ -21,37 +20,33 @@ def year_range(rows: DataFrame) -> range:
     return range(0) if first is None else range(first, last + 1)
 
 
-def aggregate_per_year(
-    rows: DataFrame, *group: str, years: range | None = None, **aggregates: str
-) -> DataFrame:
-    """``rows.groupBy("entity", *group, "year").agg(...)``, partitioned by entity.
+def max_per_year(rows: DataFrame, value: str, *group: str, years: range | None = None) -> DataFrame:
+    """Per entity, ``group`` and year, the greatest ``value``; partitioned by entity.
 
-    Each aggregate is one SQL call with a fixed-width result, such as ``max(version)``. Keys where
-    the first of them is null are left out. Giving ``years`` keeps just those and saves a scan.
+    ``value`` names a fixed-width column, and keys that have only nulls in it are left out. Giving
+    ``years`` keeps just those and saves the scan that finds them.
     """
     if years is None:
         years = year_range(rows)
     else:
         rows = rows.where(F.col("year").between(years.start, years.stop - 1))
-    width = max(min(len(years), YEARS_PER_ROW, _MAX_COLUMNS // len(aggregates)), 1)
-    slot = f"int((bigint(year) - {years.start}) % {width})"
-    placed = rows.selectExpr("*", f"{slot} AS _slot", f"year - {slot} AS _start")
-    # Only where the years do not fit into one row does each stretch of them need its own.
-    stretch = ["_start"] if len(years) > width else []
-
-    def across(call: str) -> str:
-        return ", ".join(f"{call} FILTER (WHERE _slot = {at})" for at in range(width))
-
-    wide = placed.groupBy("entity", *group, *stretch).agg(
-        *(F.expr(f"array({across(call)}) AS {name}") for name, call in aggregates.items())
+    width = max(min(len(years), YEARS_PER_ROW), 1)
+    first_year, keys = str(years.start), list(group)
+    if len(years) > width:
+        # The years do not fit into one row, so each stretch of them gets its own.
+        start = f"year - (bigint(year) - {years.start}) % {width}"
+        rows, first_year = rows.withColumn("_first_year", F.expr(start)), "_first_year"
+        keys.append(first_year)
+
+    columns = ", ".join(f"max({value}) FILTER (WHERE _slot = {slot})" for slot in range(width))
+    wide = (
+        rows.withColumn("_slot", F.expr(f"year - {first_year}"))
+        .groupBy("entity", *keys)
+        .agg(F.expr(f"array({columns})").alias("_values"))
     )
-    if group or stretch:
-        wide = wide.repartition("entity")
-    leading, *others = aggregates
-    year = f"int({'_start' if stretch else years.start} + pos) AS year"
-    values = (f"col AS {leading}", *(f"{name}[pos] AS {name}" for name in others))
     return (
-        wide.selectExpr("*", f"posexplode_outer({leading})")
+        (wide.repartition("entity") if keys else wide)
+        .select("entity", *keys, F.posexplode_outer("_values"))
         .where("col IS NOT NULL")
-        .selectExpr("entity", *group, year, *values)
+        .selectExpr("entity", *group, f"int({first_year} + pos) AS year", f"col AS {value}")
     )

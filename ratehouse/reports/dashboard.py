@@ -23,7 +23,7 @@ from ratehouse.operators.versions import (
     with_previous_rate,
 )
 from ratehouse.schemas import CATEGORY, RATE, RATE_TYPE, TOP, TRENDS
-from ratehouse.sources.scratch import broadcast_if_small
+from ratehouse.sources.scratch import broadcast_if_small, materialize
 
 LONGEST_FILLED_GAP = 3
 
@@ -81,14 +81,13 @@ def decade_of_worst_entities(facts: DataFrame) -> DataFrame:
     Ranking these few rates needs no sort: each year's rates are counted against at most 15 of them.
     """
     decade = recent_years(facts, highlights.TREND_SPAN)
-    recent = decade[-highlights.RECENT_SPAN - 1 :]
-    worst = highlights.worst_entities(current_rates(facts, recent), F.lit(decade.stop - 1))
+    current = materialize(current_rates(facts, decade).select("entity", "year", RATE))
+    worst = highlights.worst_entities(current, F.lit(decade.stop - 1))
     in_decade = F.col("year") >= decade.start
     shown = [name for name in TRENDS.columns if name != "rank_by_year"]
     lines = broadcast_if_small(_labelled_series(facts, worst).where(in_decade).select(*shown))
     return (
-        current_rates(facts, decade)
-        .select("year", F.col(RATE).alias("other_rate"))
+        current.select("year", F.col(RATE).alias("other_rate"))
         .join(lines, "year")
         .where(F.col("other_rate") >= F.col(RATE))
         .groupBy(*shown)

@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.arithmetic import exact_mean, exact_sum, mean_of, share
 from ratehouse.functions.dates import moment
-from ratehouse.functions.packing import load_date_of, rate_of
 from ratehouse.functions.rates import band_index
 from ratehouse.operators.ranking import with_standing
-from ratehouse.operators.versions import along_loads, by_entity, newest_load, rated, with_version
-from ratehouse.operators.yearly import aggregate_per_year
+from ratehouse.operators.versions import (
+    along_loads,
+    by_entity,
+    latest_per_group,
+    newest_load,
+    rated,
+)
+from ratehouse.operators.yearly import max_per_year
 from ratehouse.schemas import FACT, RATE, Columns, pick
 
 ENTITY_STATISTICS_COLUMNS: Columns = {
@@ -37,36 +42,38 @@ def entity_statistics(facts: DataFrame) -> DataFrame:
 
 def freshness(facts: DataFrame) -> DataFrame:
     """The current rates, and whether the newest load confirms, nulls or lacks each of them."""
-    key = Window.partitionBy("entity", "year")
-    delivered, source = F.max("delivered").over(key), load_date_of("latest")
+    key, load_date = Window.partitionBy("entity", "year"), F.col("load_date")
+    delivered = F.max(load_date).over(key)
+    source = F.max(F.when(F.col("has_rate"), load_date)).over(key)
     state = (
         F.when(delivered < newest_load(facts), "absent")
         .when(source < delivered, "nulled")
         .otherwise("fresh")
     )
-    per_code = aggregate_per_year(
-        with_version(facts), "code", delivered="max(load_date)", latest="max(version)"
-    )
+    # The rows without a rate go along under a stand-in, as a group of their own.
+    marked = facts.withColumn("has_rate", F.col(RATE).isNotNull()).fillna({RATE: 0})
     return (
-        per_code.withColumns({"freshness": state, "current": F.max("latest").over(key)})
-        .where(F.col("latest") == F.col("current"))
-        .withColumns({RATE: rate_of("latest"), "source_load_date": source})
+        latest_per_group(marked, "code", "has_rate")
+        .withColumns({"source_load_date": source, "freshness": state})
+        .where(load_date == F.col("source_load_date"))
         .select("entity", "code", "year", RATE, "source_load_date", "freshness")
     )
 
 
 def known_at(facts: DataFrame, when: datetime) -> DataFrame:
     """The rates that were current at ``when``, by insertion time, next to today's."""
-    known = F.when(F.col("created_at") <= moment(when), F.col("version"))
-    versions = with_version(facts).withColumn("known", known)
-    return aggregate_per_year(versions, past="max(known)", latest="max(version)").select(
-        "entity",
-        "year",
-        rate_of("past").alias("rate_then"),
-        load_date_of("past").alias("load_date_then"),
-        rate_of("latest").alias("rate_now"),
-        load_date_of("latest").alias("load_date_now"),
-        (rate_of("latest") - rate_of("past")).alias("revision"),
+    known = F.col("known")
+    return (
+        latest_per_group(facts.withColumn("known", F.col("created_at") <= moment(when)), "known")
+        .groupBy("entity", "year")
+        .agg(
+            F.max(F.when(known, F.col(RATE))).alias("rate_then"),
+            F.max(F.when(known, F.col("load_date"))).alias("load_date_then"),
+            F.max_by(RATE, "load_date").alias("rate_now"),
+            F.max("load_date").alias("load_date_now"),
+        )
+        .where(F.col("load_date_then").isNotNull())
+        .withColumn("revision", F.col("rate_now") - F.col("rate_then"))
     )
 
 
@@ -149,10 +156,12 @@ def changes_between_loads(facts: DataFrame) -> DataFrame:
 
 def revisions(facts: DataFrame) -> DataFrame:
     """Per year, how far the first published rates were revised and how many changed their band."""
-    first, last = rate_of("earliest"), rate_of("latest")
+    first, last = F.col("first"), F.col("last")
     revision = last - first
     return (
-        aggregate_per_year(with_version(facts), earliest="min(version)", latest="max(version)")
+        rated(facts)
+        .groupBy("entity", "year")
+        .agg(F.min_by(RATE, "load_date").alias("first"), F.max_by(RATE, "load_date").alias("last"))
         .groupBy("year")
         .agg(
             F.count("*").alias("entity_count"),
@@ -221,8 +230,8 @@ def timeliness(facts: DataFrame, landing_runs: DataFrame) -> DataFrame:
 def coverage(facts: DataFrame) -> DataFrame:
     """Per load and year: rows delivered, rates known for the first time, and rates carried over."""
     first_known = (
-        aggregate_per_year(rated(facts), load_date="min(load_date)")
-        .groupBy("load_date", "year")
+        max_per_year(rated(facts).withColumn("earliness", -F.unix_date("load_date")), "earliness")
+        .groupBy(F.date_from_unix_date(-F.col("earliness")).alias("load_date"), "year")
         .agg(F.count("*").alias("first_known"))
     )
     delivered = facts.groupBy("load_date", "year").agg(
@@ -251,19 +260,20 @@ def ranks_per_load(facts: DataFrame) -> DataFrame:
 
 def version_conflicts(facts: DataFrame) -> DataFrame:
     """Per year, how the mart's kept versions would distort a summary that read all of them."""
-    all_versions = facts.groupBy("year").agg(
-        exact_mean(F.col(RATE)).cast("decimal(10,4)").alias("avg_all_versions")
+    per_key = (
+        rated(facts)
+        .groupBy("entity", "year")
+        .agg(
+            F.count("*").alias("versions"),
+            exact_sum(F.col(RATE)).alias("total"),
+            F.max_by(RATE, "load_date").alias("current"),
+        )
     )
-    per_key = aggregate_per_year(with_version(facts), latest="max(version)", kept="count(version)")
-    counts = {
-        "mart_rows": F.sum("kept"),
-        "entity_count": F.count("*"),
-        "conflicting_entities": F.count_if(F.col("kept") > 1),
-        "max_versions": F.max("kept"),
-    }
-    per_year = per_key.groupBy("year").agg(
-        *(count.alias(name) for name, count in counts.items()),
-        exact_mean(rate_of("latest")).cast("decimal(10,4)").alias("avg_current"),
+    return per_key.groupBy("year").agg(
+        F.sum("versions").alias("mart_rows"),
+        F.count("*").alias("entity_count"),
+        F.count_if(F.col("versions") > 1).alias("conflicting_entities"),
+        F.max("versions").alias("max_versions"),
+        mean_of(F.sum("total"), F.sum("versions")).cast("decimal(10,4)").alias("avg_all_versions"),
+        exact_mean(F.col("current")).cast("decimal(10,4)").alias("avg_current"),
     )
-    both = per_year.join(all_versions, "year")
-    return both.select("year", *counts, "avg_all_versions", "avg_current")

@@ -16,7 +16,7 @@ from ratehouse.operators.versions import (
     rated,
     with_previous_rate,
 )
-from ratehouse.operators.yearly import aggregate_per_year
+from ratehouse.operators.yearly import max_per_year
 from ratehouse.schemas import MART, RATE
 from ratehouse.sources.scratch import broadcast_if_small, materialize
 
@@ -75,9 +75,9 @@ def gaps(facts: DataFrame) -> DataFrame:
     series = along_years()
     year, previous = F.col("year"), F.col("previous_year")
     return (
-        aggregate_per_year(facts, known=f"max({RATE} IS NOT NULL)")
+        max_per_year(facts.withColumn("known", F.col(RATE).isNotNull().cast("int")), "known")
         .withColumn("position", F.row_number().over(series))
-        .where("known")
+        .where(F.col("known") == 1)
         .withColumn("previous_year", F.lag("year").over(series))
         .withColumn("null_years", F.col("position") - F.lag("position").over(series) - 1)
         .where(year > previous + 1)

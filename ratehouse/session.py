@@ -32,6 +32,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def object_store_settings(endpoint: str) -> dict[str, str]:
     """Settings that send ``s3a://`` paths to a self-hosted, S3-compatible store.
 

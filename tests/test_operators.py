@@ -124,13 +124,10 @@ def test_aggregating_with_years_as_columns_equals_plain_grouping(spark, years, g
         if entity == "A" or chance.random() < 0.5
     ]
     facts = frame(spark, "ods_rates", rows)
-    calls = {"top": f"max({RATE})", "loads": "count(*)"}
-    plain = facts.groupBy("entity", *group, "year").agg(
-        *(F.expr(call).alias(name) for name, call in calls.items())
-    )
-    folded = yearly.aggregate_per_year(facts, *group, **calls)
+    plain = facts.groupBy("entity", *group, "year").agg(F.max(RATE).alias(RATE))
+    folded = yearly.max_per_year(facts, RATE, *group)
     assert folded.dtypes == plain.dtypes
-    assert rows_of(folded) == rows_of(plain.dropna(subset="top"))
+    assert rows_of(folded) == rows_of(plain.dropna(subset=RATE))
 
 
 def test_extreme_dates_and_rates_come_back_as_the_current_ones(spark):
