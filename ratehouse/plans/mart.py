@@ -21,6 +21,7 @@ from ratehouse.operators.metrics import mart_rows
 from ratehouse.operators.versions import current_rates, load_dates
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import MART, RATE
+from ratehouse.sources.catalog import CatalogTable
 from ratehouse.sources.dataset import Dataset
 from ratehouse.sources.scratch import scratch_scope
 from ratehouse.sources.tables import read_table
@@ -56,6 +57,16 @@ def current_rows(mart: Dataset) -> DataFrame:
     return mart.read([run.run_date]).where(F.col("updated_at") == stamp)
 
 
+def create_current_view(mart: CatalogTable) -> None:
+    """Offer ``current_rows`` to SQL users, as the view ``mart_current`` beside the table."""
+    latest = "max(struct(updated_at, dm_refresh_date))"
+    mart.spark.sql(
+        f"CREATE VIEW IF NOT EXISTS {mart.name}_current AS SELECT * FROM {mart.name} "
+        f"WHERE dm_refresh_date = (SELECT {latest}.dm_refresh_date FROM {mart.name}) "
+        f"AND updated_at = (SELECT {latest}.updated_at FROM {mart.name})"
+    )
+
+
 def with_merge_action(mart: Dataset) -> DataFrame:
     """All stored rows, with whether the last upsert inserted, updated or left them untouched."""
     run = last_run(mart)

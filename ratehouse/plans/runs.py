@@ -32,6 +32,7 @@ def set_up(warehouse: Warehouse, history: DataFrame | None = None) -> None:
     """
     for table in warehouse.tables:
         table.register()
+    mart.create_current_view(warehouse.mart)
     if warehouse.fact.version() is None:
         if history is None:
             return

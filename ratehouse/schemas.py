@@ -120,7 +120,7 @@ MART = TableSpec(
     name="mart",
     comment=(
         "Unemployment rates with band, change, trend, deviation, rank and percentile. "
-        "Superseded versions are kept; the rows with the latest updated_at are current."
+        "Superseded versions are kept; the view mart_current leaves them out."
     ),
     columns={
         "record_id": "BIGINT",

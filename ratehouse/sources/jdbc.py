@@ -18,9 +18,10 @@ CONNECTIONS_SETTING = "spark.ratehouse.jdbc.connections"
 
 _ROWS_PER_EXCHANGE = "10000"
 
-# Page and log sizes in bytes; Derby's defaults are meant for small transactions.
+# Sizes in bytes, and of the cache in pages; Derby's defaults are meant for small transactions.
 _DERBY_BULK_SIZES = {
     "derby.storage.pageSize": 32 << 10,
+    "derby.storage.pageCacheSize": 4_000,
     "derby.storage.logBufferSize": 1 << 20,
     "derby.storage.logSwitchInterval": 16 << 20,
     "derby.storage.checkpointInterval": 128 << 20,
@@ -55,8 +56,8 @@ class Database:
         properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
         for name, size in _DERBY_BULK_SIZES.items():
             properties.putIfAbsent(name, str(size))
-        # Derby's inserts into one table take turns, so more connections would only wait.
-        return cls(spark, f"jdbc:derby:{folder}/database;create=true", connections=1)
+        # Derby's inserts into one table largely take turns, so more connections would only wait.
+        return cls(spark, f"jdbc:derby:{folder}/database;create=true", connections=4)
 
     @property
     def is_derby(self) -> bool:

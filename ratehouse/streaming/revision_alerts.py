@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratehouse.concurrency import side_by_side
 from ratehouse.functions.rates import band
-from ratehouse.operators.versions import along_loads, by_entity, rated
+from ratehouse.operators.versions import along_loads, by_entity, latest_per_group, rated
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import FACT, RATE, RATE_TYPE, pick
-from ratehouse.sources.dataset import AppendOnlyDataset, Dataset
-from ratehouse.streaming.runner import for_each_batch, receive
+from ratehouse.sources.dataset import AppendOnlyDataset, Batch, Dataset
+from ratehouse.streaming.runner import for_each_batch, has_applied, receive
 
 NAME = "revision_alerts"
 
 _KEY = pick(FACT.columns, "entity", "year", "load_date")
+_RATE_COLUMNS = {**_KEY, RATE: RATE_TYPE}
 
 
 def table(warehouse: Warehouse) -> Dataset:
@@ -33,11 +35,15 @@ def table(warehouse: Warehouse) -> Dataset:
 
 def _received_rates(warehouse: Warehouse) -> AppendOnlyDataset:
     path = f"{warehouse.root}/streams/{NAME}/received"
-    return AppendOnlyDataset(warehouse.spark, path, {**_KEY, RATE: RATE_TYPE}, "load_date")
+    return AppendOnlyDataset(warehouse.spark, path, _RATE_COLUMNS, "load_date")
+
+
+def _latest_rates(warehouse: Warehouse) -> Dataset:
+    return warehouse.dataset(f"streams/{NAME}/latest", _RATE_COLUMNS, partition_by=None)
 
 
 def band_revisions(rates: DataFrame) -> DataFrame:
-    """The alerts that follow from the whole history of some keys."""
+    """The alerts between the successive deliveries in ``rates``."""
     return (
         by_entity(rates)
         .select(
@@ -53,22 +59,41 @@ def band_revisions(rates: DataFrame) -> DataFrame:
 
 
 def apply_batch(warehouse: Warehouse, facts: DataFrame, epoch: int) -> None:
-    """Derive the alerts of the batch's keys anew, which corrects those that a late load upsets.
+    """Raise a batch's alerts, and correct those that it upsets if it comes late."""
+    latest = _latest_rates(warehouse)
+    if has_applied(latest, epoch):
+        return
+    arrived = receive(_received_rates(warehouse), rated(facts), epoch)
+    if not arrived.partitions():
+        return
+    contenders = latest.read().unionByName(latest_per_group(arrived.read()))
+    winners = contenders.groupBy("entity", "year").agg(
+        F.max("load_date").alias("load_date"), F.max_by(RATE, "load_date").alias(RATE)
+    )
+    renewed = latest.new_batch()
+    side_by_side(
+        warehouse.spark, lambda: _update_alerts(warehouse, arrived), lambda: renewed.write(winners)
+    )
+    latest.publish(renewed, epoch=epoch)
 
-    A load cannot change the alerts of earlier ones, so their partitions stay as they are.
+
+def _update_alerts(warehouse: Warehouse, arrived: Batch) -> None:
+    """Rewrite the alerts from the batch's earliest load on; it cannot change those before.
+
+    Rows that come in the order of their loads only need each key's latest rate so far. The history
+    is read just for a late load, and the alerts of its keys are then derived anew.
     """
-    received, alerts = _received_rates(warehouse), table(warehouse)
-    arrived = receive(received, rated(facts), epoch)
-    earliest = min(arrived.partitions(), default=None)
-    if earliest is None:
-        return
-    dates = [day for day in received.partitions() if day >= earliest]
-    keys = arrived.read().select("entity", "year")
+    received, alerts, rows = arrived.dataset, table(warehouse), arrived.read()
+    earliest = min(arrived.partitions())
     before = [part for part in received.live_parts() if part.batch_id != arrived.id]
-    known = received.read_parts(before).join(keys, keys.columns, "semi")
-    renewed = band_revisions(known.unionByName(arrived.read()))
-    others = alerts.read(dates).join(keys, keys.columns, "anti")
-    alerts.write(others.unionByName(renewed.where(F.col("load_date") >= earliest)), dates)
+    if any(part.partition > earliest for part in before):
+        known = received.read_parts(before).join(rows, ["entity", "year"], "semi")
+        superseded_by = ["entity", "year"]
+    else:
+        known, superseded_by = _latest_rates(warehouse).read(), list(_KEY)
+    dates = [day for day in received.partitions() if day >= earliest]
+    raised = band_revisions(known.unionByName(rows)).where(F.col("load_date") >= earliest)
+    alerts.write(alerts.read(dates).join(rows, superseded_by, "anti").unionByName(raised), dates)
 
 
 def follow(warehouse: Warehouse, facts: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -206,6 +206,9 @@ def test_a_stopped_replay_resumes_and_equals_one_upsert_per_date(
     columns = (*METRIC_COLUMNS, "dm_refresh_date")
     assert rows_of(warehouse.mart.read(), *columns) == rows_of(stepwise.mart.read(), *columns)
     assert_summaries_match(warehouse, odd_tables)
+    runs.set_up(warehouse)
+    view = spark.table(f"{warehouse.mart.name}_current").select(*METRIC_COLUMNS)
+    assert_matches_sql(view, equivalent_sql("build_mart"), odd_tables)
 
 
 def test_replaying_an_early_range_leaves_later_loads_current(spark, warehouse):

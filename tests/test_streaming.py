@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from ratehouse.equivalent_sql import equivalent_sql
 from ratehouse.operators.metrics import METRIC_COLUMNS
 from ratehouse.plans.mart import current_rows
+from ratehouse.sources.dataset import AppendOnlyDataset
 from ratehouse.sources.tables import stream_files
 from ratehouse.streaming import landing, latest_rates, load_profile, revision_alerts
 from ratehouse.streaming.jobs import JOBS
@@ -131,6 +132,32 @@ def test_a_late_load_takes_over_an_alert(warehouse, inbox):
     assert arrive(fact(2, "A", 2020, 6)) == [(month(1), month(2))]
 
 
+@pytest.mark.parametrize("stopped_dataset", ["revision_alerts/alerts", "revision_alerts/latest"])
+def test_timely_loads_raise_their_alerts_without_the_history(
+    warehouse, odd_tables, inbox, stop_at_publish, monkeypatch, stopped_dataset
+):
+    read_parts = AppendOnlyDataset.read_parts
+
+    def read_newest_batch_only(dataset, parts):
+        assert {part.batch_id for part in parts} == {dataset.version()}
+        return read_parts(dataset, parts)
+
+    monkeypatch.setattr(AppendOnlyDataset, "read_parts", read_newest_batch_only)
+    facts = pq.read_table(f"{odd_tables}/ods_rates.parquet").sort_by("load_date")
+    third = len(facts) // 3
+    deliver(inbox, facts[:third])
+    run("revision_alerts", warehouse, inbox)
+    deliver(inbox, facts[third:-third])
+    stop_at_publish(stopped_dataset, after=True)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        run("revision_alerts", warehouse, inbox)
+    deliver(inbox, facts[-third:])
+    run("revision_alerts", warehouse, inbox)
+
+    alerts = revision_alerts.table(warehouse).read()
+    assert_matches_sql(alerts, equivalent_sql("stream_revision_alerts"), odd_tables)
+
+
 def test_a_table_can_be_a_folder_of_files(spark, odd_tables, tmp_path):
     facts = spark.read.parquet(f"{odd_tables}/ods_rates.parquet")
     facts.repartition(3).write.parquet(str(tmp_path / "ods_rates.parquet"))
