@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.operators.lookup import look_up
 from ratehouse.sources.scratch import materialize
 
 
@@ -21,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))))
     return links.withColumnRenamed("other", "component")
 
 
@@ -32,14 +33,13 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    # Adaptive execution only splits a hub's links if this side is shuffled afresh for the join.
-    return links.groupBy("node").agg(F.min("other").alias("least")).hint("rebalance")
+    return links.groupBy("node").agg(F.min("other").alias("least"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end down to that node's least neighbour."""
     lower_ends = _least_neighbours(links).withColumnRenamed("node", "other")
-    return links.join(lower_ends, "other", "left").select(
+    return look_up(links, lower_ends, "other", how="left").select(
         "node", F.coalesce("least", "other").alias("other")
     )
 
@@ -48,7 +48,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the least of them."""
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
     return (
-        links.join(_least_neighbours(links), "node")
+        look_up(links, _least_neighbours(links), "node")
         .select(moved.alias("node"), F.col("least").alias("other"))
         .distinct()
     )

@@ -13,8 +13,9 @@ from ratehouse.functions.csv_text import (
     without_byte_order_mark,
 )
 from ratehouse.operators.csv_records import data_lines, records, rejects
+from ratehouse.operators.lookup import look_up
 from ratehouse.schemas import CSV_HEADER, CSV_LINES
-from ratehouse.sources.scratch import broadcast_if_small, materialize
+from ratehouse.sources.scratch import materialize
 
 _UP_TO_YEAR = f"{FIELD},{FIELD},"
 _UP_TO_RATE = f"{_UP_TO_YEAR}{FIELD},"
@@ -44,10 +45,8 @@ def _attempts(lines: DataFrame) -> DataFrame:
         "extra_columns": is_wide & (field_count(text) == declared),
         "decimal_comma": (declared == len(CSV_HEADER)) | (field_count(text) == len(CSV_HEADER)),
     }
-    attempts = (
-        rejects(lines)
-        .join(broadcast_if_small(headers), "file_id", "left")
-        .withColumns({"mended": F.col("line_text"), "repairs": F.array().cast("array<string>")})
+    attempts = look_up(rejects(lines), headers, "file_id", how="left").withColumns(
+        {"mended": F.col("line_text"), "repairs": F.array().cast("array<string>")}
     )
     for name, (pattern, replacement) in _REPAIRS.items():
         whole_line = rf"\A{pattern}\z"

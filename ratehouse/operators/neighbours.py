@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratehouse.operators.lookup import look_up
 from ratehouse.sources.scratch import broadcast_if_small, materialize
 
 CELL_SIZE = 4_096
@@ -46,7 +47,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) ->
         found = found.union(_visit(_cells_in_reach(seekers_with_reach, levels), residents, k + 1))
 
     closest = F.row_number().over(Window.partitionBy("name").orderBy("distance", "peer"))
-    shortlists = (
+    shortlists = materialize(
         found.withColumn("closest", closest)
         .where(F.col("closest") <= k + 1)
         .groupBy("name")
@@ -56,7 +57,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) ->
     )
     others = F.filter("shortlist", lambda entry: entry["peer"] != F.col("name"))
     return (
-        points.join(shortlists, "vector")
+        look_up(points.drop("position"), shortlists, "vector")
         .select("name", F.posexplode(F.slice(others, 1, k)))
         .select("name", (F.col("pos") + 1).alias("place"), "col.peer", "col.distance")
     )

@@ -58,7 +58,7 @@ def _in_parts(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _part_totals(placed: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per part: its ``_size``, the rows in ranges ``_below`` and ``_above``, and its group's mean."""
+    """Per part: its ``_size``, the rows in ranges ``_below`` and ``_above``, and the group mean."""
     whole_group = Window.partitionBy(*group)
     group_size = F.sum("_size").over(whole_group)
     # The frame of an ordered window takes in all peers, here the other salts of the same range.

@@ -11,11 +11,12 @@ from ratehouse.concurrency import side_by_side
 from ratehouse.functions.dates import strict_date
 from ratehouse.functions.rates import stored_rate
 from ratehouse.functions.rules import first_broken_rule
+from ratehouse.operators.lookup import look_up
 from ratehouse.operators.versions import by_entity
 from ratehouse.plans.fact_load import typed_rows
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import FACT
-from ratehouse.sources.scratch import broadcast_if_small, materialize, scratch_scope
+from ratehouse.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -42,10 +43,10 @@ def load_with_quarantine(warehouse: Warehouse, raw: DataFrame) -> list[Row]:
     texts = [row.load_date for row in counts]
     dates = [row.load_date for row in counts if row.is_date]
 
-    conflicts = groups.where(F.col("fate") == CONFLICT).select(*_KEY, F.col("fate").alias("reason"))
-    sound = checked.where(F.col("reason").isNull()).drop("reason")
+    conflicts = groups.where(F.col("fate") == CONFLICT).select(*_KEY, "copies")
+    torn = look_up(checked.where(F.col("reason").isNull()), conflicts, *_KEY, counted_in="copies")
     broken = checked.where(F.col("reason") != _DROPPED)
-    rejected = broken.unionByName(sound.join(broadcast_if_small(conflicts), _KEY))
+    rejected = broken.unionByName(torn.withColumn("reason", F.lit(CONFLICT)).drop("copies"))
     loaded = by_entity(typed_rows(groups.where(F.col("fate") == _LOADED)))
     batch = warehouse.fact.new_batch()
     side_by_side(

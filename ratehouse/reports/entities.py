@@ -10,6 +10,7 @@ from ratehouse.functions.dates import date_list
 from ratehouse.functions.names import canonical_name
 from ratehouse.operators.components import connected_components
 from ratehouse.operators.keys import first_by
+from ratehouse.operators.lookup import look_up
 from ratehouse.operators.versions import current_rates, load_dates
 from ratehouse.schemas import RATE
 from ratehouse.sources.scratch import broadcast_if_small, materialize
@@ -68,13 +69,12 @@ def name_variants(facts: DataFrame) -> DataFrame:
         .withColumn("name", canonical_name(F.col("entity")))
     )
     preferred = first_by(F.col("entity"), -F.col("row_count"), F.col("entity"))
-    # As a table of its own this side is broadcast if small, and lets a hot name be split if not.
-    groups = materialize(
+    groups = (
         spellings.groupBy("name")
         .agg(preferred.alias("preferred_entity"), F.count("*").cast("int").alias("variant_count"))
         .where(F.col("variant_count") > 1)
     )
-    return spellings.join(groups, "name").select(
+    return look_up(spellings, groups, "name", counted_in="variant_count").select(
         "entity", "preferred_entity", "row_count", "variant_count"
     )
 
@@ -87,39 +87,28 @@ def rename_chains(facts: DataFrame) -> DataFrame:
     names share costs a million links. A name that joined in one handover and left in another
     connects the two.
     """
-    spans = materialize(_life_spans(facts))
-    ends = spans.unpivot([], ["joined", "left"], "side", "handover").dropna()
-    handovers = materialize(
+    name = ["entity", "first_load_date", "last_load_date"]
+    ends = materialize(_life_spans(facts)).unpivot(name, ["joined", "left"], "side", "handover")
+    ends = ends.where(F.col("handover").isNotNull())
+    joining = F.count_if(F.col("side") == "joined")
+    handovers = (
         ends.groupBy("handover")
-        .agg(F.count_distinct("side").alias("sides"))
-        .where(F.col("sides") == 2)
-        .select("handover")
+        .agg(joining.alias("joining"), F.count("*").alias("names"))
+        .where("0 < joining AND joining < names")
     )
-
-    def confirmed(names: DataFrame, side: str) -> DataFrame:
-        return names.join(handovers.withColumnRenamed("handover", side), side, "semi")
-
-    joiners = confirmed(spans, "joined")
-    bridges = confirmed(joiners, "left").select("joined", "left").toDF("a", "b")
-    members = materialize(
-        joiners.withColumn("node", F.col("joined"))
-        .unionByName(confirmed(spans, "left").withColumn("node", F.col("left")))
-        .join(connected_components(bridges), "node", "left")
-        .select(
-            "entity",
-            "first_load_date",
-            "last_load_date",
-            F.coalesce("component", "node").alias("area"),
-        )
-        .distinct()
+    linked = materialize(
+        look_up(ends, handovers, "handover", counted_in="names")
+        .groupBy(*name)
+        .agg(F.min("handover").alias("node"), F.max("handover").alias("other"))
     )
+    chains = connected_components(linked.select("node", "other").toDF("a", "b"))
+    area = F.coalesce("component", "node").alias("area")
+    members = materialize(look_up(linked, chains, "node", how="left").select(*name, area))
     current = first_by(F.col("entity"), -F.unix_date("last_load_date"), F.col("entity"))
-    areas = materialize(
-        members.groupBy("area").agg(
-            current.alias("current_entity"), F.count("*").alias("name_count")
-        )
+    areas = members.groupBy("area").agg(
+        current.alias("current_entity"), F.count("*").alias("name_count")
     )
-    return members.join(areas, "area").select(
+    return look_up(members, areas, "area", counted_in="name_count").select(
         "entity", "current_entity", "first_load_date", "last_load_date", "name_count"
     )
 
@@ -185,8 +174,8 @@ def area_names(facts: DataFrame) -> DataFrame:
         .join(usage, "entity")
     )
     name = first_by(F.col("entity"), -F.unix_date("last"), -F.col("rows"), F.col("entity"))
-    areas = materialize(members.groupBy("component").agg(name.alias("area")))
-    return members.join(areas, "component").select("entity", "area")
+    areas = members.groupBy("component").agg(name.alias("area"))
+    return look_up(members, areas, "component").select("entity", "area")
 
 
 def unified(facts: DataFrame) -> DataFrame:

@@ -75,13 +75,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def try_broadcast(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """``frame``, computed and marked for broadcasting, or None if it has more than ``max_rows``."""
+    head = frame.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return None
+    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a join side that should be tiny, and broadcast it if it proves to be.
 
     Left to itself, Spark shuffles the large side before it learns how small an aggregate is.
     Beyond ``max_rows`` the side becomes a scratch table and the join an ordinary one.
     """
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(frame)
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    small = try_broadcast(frame, max_rows)
+    return materialize(frame) if small is None else small

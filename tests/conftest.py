@@ -10,8 +10,10 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import SparkSession
 
+from ratehouse.operators import lookup
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.session import build_session
+from ratehouse.sources import scratch
 from ratehouse.sources.dataset import Batch, Dataset
 from tests import made_up
 
@@ -58,6 +60,15 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def nothing_is_small(monkeypatch: pytest.MonkeyPatch, settings) -> None:
+    """Send a few rows down the paths that large tables take: no checked broadcast, many salts."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for module in (scratch, lookup):
+        monkeypatch.setattr(module, "try_broadcast", lambda *_: None)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 1)
+
+
 @pytest.fixture
 def stop_at_publish(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     """Stop a job once, just before or after it publishes the dataset in a given folder."""

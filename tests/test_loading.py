@@ -108,11 +108,11 @@ def test_rows_that_change_after_their_validation_are_not_published(spark, wareho
 
 def test_only_truly_repeated_keys_get_a_date_refused(spark):
     years = [-(2**31), -65, -64, -1, 0, 63, 64, 127, 1960, 2024, 2**31 - 1]
-    sound = [(1, entity, None, year, 1.0) for entity in ("A", "A ") for year in [*years, None, None]]
+    sound = [(1, name, None, year, 1.0) for name in ("A", "A ") for year in [*years, None, None]]
     repeats = [(2, "A", None, year, 1.0) for year in (-1, -1, -1, 63, 2024, 2024)]
     nameless = [(3, None, None, 2024, 1.0)] * 2
     verdicts = fact_load.judge(raw(spark, *sound, *repeats, *nameless).repartition(3))
-    assert [verdict.faults for verdict in verdicts] == [{}, {"duplicate_key": 5}, {"entity_null": 2}]
+    assert [one.faults for one in verdicts] == [{}, {"duplicate_key": 5}, {"entity_null": 2}]
 
 
 def test_a_date_that_was_never_landed_keeps_its_rows(spark, warehouse):

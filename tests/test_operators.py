@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ratehouse.operators import keys, neighbours, ranking, yearly
+from ratehouse.operators import keys, lookup, neighbours, ranking, yearly
 from ratehouse.operators.components import connected_components
 from ratehouse.operators.metrics import mart_rows
 from ratehouse.operators.versions import current_rates
@@ -188,6 +188,20 @@ def test_repeated_and_null_keys_are_violations(spark, rows):
         keys.require_key(table, ["entity", "year"], "sample")
 
 
+@pytest.mark.parametrize("how, counted_in", [("inner", "size"), ("left", None)])
+def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(
+    spark, settings, nothing_is_small, how, counted_in
+):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") > 9, F.col("id") % 500)
+    rows = spark.range(6_000, numPartitions=16).select(key.alias("key"))
+    table = rows.where("key % 7 != 1").groupBy("key").agg(F.count("*").alias("size"))
+    found = lookup.look_up(rows, table, "key", how=how, counted_in=counted_in)
+    assert rows_of(found) == rows_of(rows.join(table, "key", how))
+    placed = found.select("key", F.spark_partition_id().alias("task")).toPandas()
+    assert placed[placed["key"] == 0]["task"].nunique() >= 3
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = random.Random(5).sample(range(400), 400)
     chain, star, ring = nodes[:100], nodes[100:390], nodes[390:]
