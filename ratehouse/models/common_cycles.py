@@ -3,7 +3,8 @@
 An entity's yearly move, in logarithms, is described as its loadings times the moves of the cycles.
 Fitting moves and summing them up afterwards (Bai and Ng, 2004) keeps slow local drifts from passing
 for common cycles. The fit is probabilistic PCA by EM (Tipping and Bishop, 1999): it skips the gaps
-instead of filling them, and shrinks the loadings of short series towards zero.
+instead of filling them, and shrinks the loadings of short series towards zero. The number of cycles
+is the smallest that predicts held-out moves about as well as any.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from ratehouse.schemas import RATE
 
 log = logging.getLogger(__name__)
 
-FACTORS = 4
+MAX_FACTORS = 10
+# Further cycles are not worth having unless they explain this share of the held-out moves.
+MIN_GAIN = 0.015
 MAX_PASSES = 30
 TOLERANCE = 0.005
 
@@ -71,14 +74,48 @@ def _loadings_and_fit(
     return np.column_stack([loadings, explained / np.maximum(total, _MIN_NOISE)])
 
 
-def _fit_steps(panel: Panel, factors: int) -> tuple[np.ndarray, float]:
-    """The cycles' moves per year, orthogonal and strongest first, and the variance left over."""
-    products, pairs = panel.sum(lambda values, mask: [values.T @ values, mask.T @ mask])
+def _moments(values: np.ndarray, mask: np.ndarray) -> list[np.ndarray]:
+    """For each two years, the sum of the products of a block's moves and their number."""
+    known = values * mask
+    return [known.T @ known, mask.T @ mask]
+
+
+def _first_guess(products: np.ndarray, pairs: np.ndarray, factors: int) -> tuple[np.ndarray, float]:
+    """Steps and noise from the principal components of the years' pairwise covariances."""
     strengths, directions = np.linalg.eigh(products / np.maximum(pairs, 1))
     steps = (directions * np.sqrt(np.abs(strengths)))[:, ::-1][:, :factors]
+    variance = np.trace(products) / max(np.trace(pairs), 1)
+    left_over = variance - np.square(steps).sum() / max(len(steps), 1)
+    return steps, max(left_over, variance / 10, _MIN_NOISE)
+
+
+def _shown(values: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """``mask`` less a tenth of the moves, picked by a far decimal so that every pass agrees."""
+    return mask * (np.floor(np.abs(values) * 1e9) % 10 != 1)
+
+
+def _choose_factors(panel: Panel) -> int:
+    """How many cycles to fit, judged in two passes by how well they predict held-out moves."""
+    moments = panel.sum(lambda values, mask: _moments(values, _shown(values, mask)))
+    guesses = [_first_guess(*moments, factors) for factors in range(MAX_FACTORS + 1)]
+
+    def squared_errors(values: np.ndarray, mask: np.ndarray) -> list[np.ndarray]:
+        shown = _shown(values, mask)
+        fits = (_posterior(*guess, values * shown, shown)[0] @ guess[0].T for guess in guesses)
+        return [np.array([np.square((values - fit) * (mask - shown)).sum() for fit in fits])]
+
+    [errors] = panel.sum(squared_errors)
+    explained = (errors[0] - errors) / max(errors[0], _MIN_NOISE)
+    factors = max(int(np.argmax(explained >= explained.max() - MIN_GAIN)), 1)
+    log.info("%d cycles explain %.3f of the held-out moves", factors, explained[factors])
+    return factors
+
+
+def _fit_steps(panel: Panel, factors: int) -> tuple[np.ndarray, float]:
+    """The cycles' moves per year, orthogonal and strongest first, and the variance left over."""
+    products, pairs = panel.sum(_moments)
+    steps, noise = _first_guess(products, pairs, factors)
     squares, moves = np.trace(products), max(np.trace(pairs), 1)
-    noise = max(squares / moves - np.square(steps).sum() / max(len(steps), 1), squares / moves / 10)
-    noise = max(noise, _MIN_NOISE)
     for _ in range(MAX_PASSES):
         second, cross = panel.sum(partial(_expectations, steps, noise))
         steps = np.linalg.solve(second, cross[:, :, None])[:, :, 0]
@@ -94,11 +131,14 @@ def _fit_steps(panel: Panel, factors: int) -> tuple[np.ndarray, float]:
     return steps * np.where(rises, 1, -1), noise
 
 
-def fit(current: DataFrame, factors: int = FACTORS) -> CommonCycles:
-    """Fit ``factors`` cycles to all entities that have rates in two consecutive years."""
+def fit(current: DataFrame, factors: int | None = None) -> CommonCycles:
+    """Fit cycles to all entities that have rates in two consecutive years.
+
+    Without a number of ``factors``, there are as many as the data supports.
+    """
     move = log_rate(F.col(RATE)) - log_rate(F.col("previous_rate"))
     panel = Panel.of(yearly_moves(current).where(F.abs(move) < GROSS_ERROR), move)
-    steps, noise = _fit_steps(panel, factors)
+    steps, noise = _fit_steps(panel, factors or _choose_factors(panel))
     names = [f"factor_{number}" for number in range(steps.shape[1])]
     strengths = np.square(steps).sum(axis=0)
     shares = (strengths / (strengths.sum() + noise * len(steps))).tolist()

@@ -11,13 +11,7 @@ from ratehouse.functions.arithmetic import exact_mean, exact_sum, mean_of, share
 from ratehouse.functions.dates import moment
 from ratehouse.functions.rates import band_index
 from ratehouse.operators.ranking import with_standing
-from ratehouse.operators.versions import (
-    along_loads,
-    by_entity,
-    latest_per_group,
-    newest_load,
-    rated,
-)
+from ratehouse.operators.versions import along_loads, latest_per_group, newest_load, rated
 from ratehouse.operators.yearly import max_per_year
 from ratehouse.schemas import FACT, RATE, Columns, pick
 
@@ -85,7 +79,7 @@ def version_history(facts: DataFrame) -> DataFrame:
     loads = along_loads()
     value = F.struct("code", RATE)
     first_loads = (
-        by_entity(rated(facts))
+        rated(facts)
         .withColumns(
             {
                 "position": F.row_number().over(loads),
@@ -122,8 +116,7 @@ def changes_between_loads(facts: DataFrame) -> DataFrame:
         "unchanged": rate.eqNullSafe(before),
     }
     per_pair = (
-        by_entity(facts)
-        .select(
+        facts.select(
             "load_date",
             RATE,
             F.lag(RATE).over(along_loads()).alias("before"),
@@ -184,7 +177,7 @@ def settling(facts: DataFrame) -> DataFrame:
     all_loads = loads.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     revised = F.count_if(rate != F.col("next"))
     return (
-        by_entity(rated(facts))
+        rated(facts)
         .select(
             RATE,
             F.row_number().over(loads).alias("delivery_no"),

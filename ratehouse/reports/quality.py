@@ -11,7 +11,6 @@ from ratehouse.operators.metrics import two_place_metrics
 from ratehouse.operators.versions import (
     along_loads,
     along_years,
-    by_entity,
     entity_series,
     rated,
     with_previous_rate,
@@ -120,7 +119,7 @@ def glitches(facts: DataFrame) -> DataFrame:
     rate, before, after = F.col(RATE), F.col("rate_before"), F.col("rate_after")
     lower, higher = F.least(before, after), F.greatest(before, after)
     return (
-        by_entity(rated(facts))
+        rated(facts)
         .select(
             "load_date",
             "entity",

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from ratehouse.sources.scratch import broadcast_if_small, materialize
 
+# Some 25 TB of text at the default split size.
+_MAX_BROADCAST_SPLITS = 200_000
+
 
 def read_csv_lines(spark: SparkSession, path: str, load_date: date) -> DataFrame:
     """One row per line of the files at ``path``: ``file_id, load_date, line_no, line_text``.
@@ -36,7 +39,7 @@ def read_csv_lines(spark: SparkSession, path: str, load_date: date) -> DataFrame
             (lines_before - F.col("first") + 1).alias("shift"),
         )
     )
-    return lines.join(broadcast_if_small(splits), ["file", "split"]).select(
+    return lines.join(broadcast_if_small(splits, _MAX_BROADCAST_SPLITS), ["file", "split"]).select(
         "file_id",
         F.lit(load_date).alias("load_date"),
         (F.col("position") + F.col("shift")).alias("line_no"),

@@ -30,6 +30,7 @@ def table(warehouse: Warehouse) -> Dataset:
 
 
 def _merged(load_date: Column, versions: Column) -> list[Column]:
+    """Aggregates: the latest rate, its load date, and the number of versions behind it."""
     return [
         F.max_by(RATE, load_date).alias(RATE),
         F.max(load_date).alias("source_load_date"),

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratehouse.concurrency import side_by_side
 from ratehouse.functions.rates import band
-from ratehouse.operators.versions import along_loads, by_entity, latest_per_group, rated
+from ratehouse.operators.versions import along_loads, latest_per_group, rated
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import FACT, RATE, RATE_TYPE, pick
 from ratehouse.sources.dataset import AppendOnlyDataset, Batch, Dataset
@@ -45,8 +45,7 @@ def _latest_rates(warehouse: Warehouse) -> Dataset:
 def band_revisions(rates: DataFrame) -> DataFrame:
     """The alerts between the successive deliveries in ``rates``."""
     return (
-        by_entity(rates)
-        .select(
+        rates.select(
             *_KEY,
             F.lag("load_date").over(along_loads()).alias("previous_load_date"),
             F.lag(RATE).over(along_loads()).alias("old_rate"),

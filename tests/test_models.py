@@ -143,7 +143,8 @@ def test_a_slipped_decimal_point_is_not_carried_forward(spark):
     assert row.predicted_rate == pytest.approx(5, abs=0.5)
 
 
-def test_planted_cycles_predict_the_moves_hidden_in_the_gaps(spark):
+@pytest.mark.parametrize("factors", [2, None])
+def test_planted_cycles_predict_the_moves_hidden_in_the_gaps(spark, factors):
     chance = np.random.default_rng(11)
     steps = chance.normal(size=(2, 24)) * [[0.08], [0.04]]
     loadings = np.column_stack([chance.uniform(0.5, 1.5, 300), chance.choice([-1, 1], 300)])
@@ -153,8 +154,9 @@ def test_planted_cycles_predict_the_moves_hidden_in_the_gaps(spark):
     shown = chance.random(rates.shape) > 0.2
     rows = [fact(1, f"{e:03}", int(y), f"{rates[e, y]:.6f}") for e, y in zip(*np.nonzero(shown))]
 
-    model = common_cycles.fit(current_rates(frame(spark, "ods_rates", rows)), factors=2)
+    model = common_cycles.fit(current_rates(frame(spark, "ods_rates", rows)), factors)
     cycles = model.cycles.toPandas()
+    assert set(cycles["factor_no"]) == {1, 2}
     levels = cycles.pivot(index="factor_no", columns="year", values="level")
     weights = model.loadings.toPandas().pivot(index="entity", columns="factor_no", values="loading")
     predicted = weights.to_numpy() @ np.diff(levels, prepend=0)
