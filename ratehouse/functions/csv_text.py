@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 INTEGER = r"-?[0-9]{1,18}+"
 NUMBER = r"-?[0-9]++(?:\.[0-9]++)?+"
-FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+FIELD = r'(?:[^",][^,]*+|"(?:[^"]++|"")*+")?+'
 
 _YEAR = r"[0-9]{1,9}+"
 
 
 def _optional_field(pattern: str) -> str:
-    return f'(?:"(?:{pattern})?+"|(?:{pattern})?+)'
+    return f'(?:{pattern}|"(?:{pattern})?+")?+'
 
 
 def matches(text: Column, pattern: str) -> Column:

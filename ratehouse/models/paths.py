@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.operators.highlights import TREND_SPAN, within_span
 from ratehouse.operators.neighbours import nearest_neighbours
-from ratehouse.operators.versions import entity_series
+from ratehouse.operators.versions import current_rates, entity_series, recent_years
 from ratehouse.sources.scratch import broadcast_if_small, materialize
 
 PATH_YEARS = TREND_SPAN + 1
@@ -30,6 +30,12 @@ def decade_paths(current: DataFrame, last_year: Column) -> DataFrame:
     return series.where(F.size("rates") == PATH_YEARS).select("entity", "rates")
 
 
+def paths_from_history(facts: DataFrame) -> DataFrame:
+    """The ``decade_paths`` up to the newest year of a load history, reading no earlier year."""
+    decade = recent_years(facts, TREND_SPAN)
+    return decade_paths(current_rates(facts, decade), F.lit(decade.stop - 1))
+
+
 def _cosine_transform(vector: str) -> Column:
     """``vector`` as level, tilt and ever faster waves: a rotation, so distances stay the same.
 

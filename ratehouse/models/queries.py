@@ -20,7 +20,7 @@ def _current_and_year(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Co
 
 def similar_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each entity, the five peers whose last decade ran most like its own."""
-    return paths.peers(paths.decade_paths(*_current_and_year(spark, data_dir)))
+    return paths.peers(paths.paths_from_history(read_table(spark, data_dir, "ods_rates")))
 
 
 def trajectory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,19 @@ years turned into columns, every task folds an entity's rows into one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Much wider rows make Spark's generated code slower than the shuffle that they save.
 YEARS_PER_ROW = 48
 
 
+def in_years(years: range) -> Column:
+    """Whether a row's year is one of ``years``, in a form that reaches the Parquet scan."""
+    year = F.col("year")
+    return year == years.start if len(years) == 1 else year.between(years.start, years.stop - 1)
+
+
 def year_range(rows: DataFrame) -> range:
     """The years from the first to the last in ``rows``."""
     first, last = rows.selectExpr("min(year)", "max(year)").first()
@@ -29,7 +35,7 @@ def max_per_year(rows: DataFrame, value: str, *group: str, years: range | None =
     if years is None:
         years = year_range(rows)
     else:
-        rows = rows.where(F.col("year").between(years.start, years.stop - 1))
+        rows = rows.where(in_years(years))
     width = max(min(len(years), YEARS_PER_ROW), 1)
     first_year, keys = str(years.start), list(group)
     if len(years) > width:
@@ -44,9 +50,11 @@ def max_per_year(rows: DataFrame, value: str, *group: str, years: range | None =
         .groupBy("entity", *keys)
         .agg(F.expr(f"array({columns})").alias("_values"))
     )
+    # A later filter may look at the year of an empty slot, which can lie beyond the last integer.
+    year = f"try_cast({first_year} + pos AS INT) AS year"
     return (
         (wide.repartition("entity") if keys else wide)
         .select("entity", *keys, F.posexplode_outer("_values"))
         .where("col IS NOT NULL")
-        .selectExpr("entity", *group, f"int({first_year} + pos) AS year", f"col AS {value}")
+        .selectExpr("entity", *group, year, f"col AS {value}")
     )

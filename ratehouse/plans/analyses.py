@@ -28,7 +28,7 @@ def year_levels(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
 
 def clusters(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Store and return the ``cluster_members``, and store the ``cluster_means``."""
-    model = paths.cluster(paths.decade_paths(current_rates(facts), newest_year(facts)))
+    model = paths.cluster(paths.paths_from_history(facts))
     warehouse.store("cluster_means", "Size and mean path of each cluster.", model.means)
     return warehouse.store("cluster_members", "Entities by their last decade.", model.members)
 
@@ -42,7 +42,7 @@ def cycles(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
 
 def peers(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Store and return the ``peers`` whose last decade ran most like each entity's."""
-    found = paths.peers(paths.decade_paths(current_rates(facts), newest_year(facts)))
+    found = paths.peers(paths.paths_from_history(facts))
     return warehouse.store("peers", "Each entity's nearest others over the last decade.", found)
 
 

@@ -19,6 +19,7 @@ from ratehouse.functions.dates import moment, utc_now
 from ratehouse.operators import keys
 from ratehouse.operators.metrics import mart_rows
 from ratehouse.operators.versions import current_rates, load_dates
+from ratehouse.operators.yearly import in_years
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import MART, RATE
 from ratehouse.sources.catalog import CatalogTable
@@ -85,15 +86,16 @@ def is_up_to_date(warehouse: Warehouse) -> bool:
     return (run.fact_version if run else None) == warehouse.fact.version()
 
 
-def read_current_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current rates of a folder of tables, or of the warehouse whose root it is.
+def read_current_rates(spark: SparkSession, data_dir: str, years: range | None = None) -> DataFrame:
+    """The current rates of a folder of tables or a warehouse's root, in ``years`` or in all.
 
     A mart that is up to date has them ready, which spares scanning and shuffling every past load.
     """
     warehouse = Warehouse(spark, data_dir)
-    if warehouse.mart.version() is not None and is_up_to_date(warehouse):
-        return current_rows(warehouse.mart).select("entity", "year", RATE, "source_load_date")
-    return current_rates(read_table(spark, data_dir, "ods_rates"))
+    if warehouse.mart.version() is None or not is_up_to_date(warehouse):
+        return current_rates(read_table(spark, data_dir, "ods_rates"), years)
+    rates = current_rows(warehouse.mart).select("entity", "year", RATE, "source_load_date")
+    return rates if years is None else rates.where(in_years(years))
 
 
 @scratch_scope()

@@ -22,6 +22,7 @@ from ratehouse.operators.versions import (
     recent_years,
     with_previous_rate,
 )
+from ratehouse.operators.yearly import in_years
 from ratehouse.schemas import CATEGORY, RATE, RATE_TYPE, TOP, TRENDS
 from ratehouse.sources.scratch import broadcast_if_small, materialize
 
@@ -83,7 +84,7 @@ def decade_of_worst_entities(facts: DataFrame) -> DataFrame:
     decade = recent_years(facts, highlights.TREND_SPAN)
     current = materialize(current_rates(facts, decade).select("entity", "year", RATE))
     worst = highlights.worst_entities(current, F.lit(decade.stop - 1))
-    in_decade = F.col("year") >= decade.start
+    in_decade = in_years(decade)
     shown = [name for name in TRENDS.columns if name != "rank_by_year"]
     lines = broadcast_if_small(_labelled_series(facts, worst).where(in_decade).select(*shown))
     return (
@@ -99,9 +100,8 @@ def decade_of_worst_entities(facts: DataFrame) -> DataFrame:
 
 def headline_figures(facts: DataFrame) -> DataFrame:
     """One row for the newest year: mean rate, number of entities, and the worst entity."""
-    newest = recent_years(facts)
     return (
-        current_rates(facts.where(F.col("year") == newest.start), newest)
+        current_rates(facts, recent_years(facts))
         .groupBy("year")
         .agg(
             exact_mean(F.col(RATE)).cast("decimal(10,2)").alias("avg_rate"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.operators import csv_repair, highlights, keys
 from ratehouse.operators.versions import current_rates_and_codes, newest_load, newest_year
+from ratehouse.operators.yearly import year_range
 from ratehouse.plans.mart import read_current_rates
 from ratehouse.reports import (
     cycles,
@@ -294,7 +295,8 @@ def high_rate_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crisis_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hard 2008 and 2020 hit each entity, and when it recovered."""
-    return cycles.crisis_impact(read_current_rates(spark, data_dir))
+    years = range(min(cycles.CRISIS_YEARS) - 1, year_range(_facts(spark, data_dir)).stop)
+    return cycles.crisis_impact(read_current_rates(spark, data_dir, years))
 
 
 def cycle_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:

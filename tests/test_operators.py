@@ -128,6 +128,7 @@ def test_aggregating_with_years_as_columns_equals_plain_grouping(spark, years, g
     folded = yearly.max_per_year(facts, RATE, *group)
     assert folded.dtypes == plain.dtypes
     assert rows_of(folded) == rows_of(plain.dropna(subset=RATE))
+    assert rows_of(folded.where("year > 0")) == rows_of(plain.dropna(subset=RATE).where("year > 0"))
 
 
 def test_extreme_dates_and_rates_come_back_as_the_current_ones(spark):

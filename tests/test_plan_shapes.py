@@ -47,13 +47,27 @@ def test_only_the_newest_year_is_read_for_the_headline(plan, settings):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(year", plan("kpi_row"))
 
 
-@pytest.mark.parametrize("name", ["category_by_year", "global_trend", "rates_as_of", "year_gaps"])
-def test_the_history_is_folded_to_one_row_per_entity_before_its_shuffle(plan, name):
-    shuffle_of_folded = r"Exchange hashpartitioning\(entity.*\n.*HashAggregate\(keys=\[entity#\d+\]"
-    assert re.search(shuffle_of_folded, plan(name))
+@pytest.mark.parametrize(
+    "name, keys",
+    [
+        ("category_by_year", "entity"),
+        ("global_trend", "entity"),
+        ("year_gaps", "entity"),
+        ("rates_as_of", "entity, known"),
+        ("regional_trends", "entity, code"),
+    ],
+)
+def test_the_years_are_folded_into_one_row_before_their_shuffle(plan, name, keys):
+    shuffle_of_folded = rf"Exchange hashpartitioning\(entity.*\n.*HashAggregate\(keys=\[{keys}\]"
+    assert re.search(shuffle_of_folded, re.sub(r"#\d+", "", plan(name)))
 
 
 @pytest.mark.parametrize("name", ["rank_by_load", "rank_in_country"])
 def test_ranks_are_computed_in_parts_of_their_group(plan, name):
     windows = re.findall(r"Window .* AS _last.*", plan(name))
     assert windows and all("_range" in window for window in windows)
+
+
+def test_the_years_before_the_first_crisis_are_not_read(plan, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    assert "GreaterThanOrEqual(year,2007)" in plan("crisis_recovery")
