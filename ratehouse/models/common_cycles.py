@@ -1,10 +1,11 @@
 """The few cycles that many entities share, and how strongly each entity follows them.
 
-An entity's yearly move, in logarithms, is described as its loadings times the moves of the cycles.
-Fitting moves and summing them up afterwards (Bai and Ng, 2004) keeps slow local drifts from passing
-for common cycles. The fit is probabilistic PCA by EM (Tipping and Bishop, 1999): it skips the gaps
-instead of filling them, and shrinks the loadings of short series towards zero. The number of cycles
-is the smallest that predicts held-out moves about as well as any.
+An entity's move from one known rate to the next, in logarithms, is described as its loadings times
+the moves of the cycles over the same span of years. Fitting moves and summing them up afterwards
+(Bai and Ng, 2004) keeps slow local drifts from passing for common cycles. The fit is probabilistic
+PCA by EM (Tipping and Bishop, 1999), which shrinks the loadings of short series towards zero. Every
+move counts, but less the longer its gap and the more it looks like a slipped decimal point. The
+number of cycles is the smallest that predicts held-out moves about as well as any.
 """
 
 from __future__ import annotations
@@ -12,25 +13,28 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.models.next_year import GROSS_ERROR, log_rate
-from ratehouse.operators.panel import Panel
-from ratehouse.operators.versions import yearly_moves
+from ratehouse.operators.panel import Block, Panel, conjugate_gradients
+from ratehouse.operators.versions import with_previous_rate
 from ratehouse.schemas import RATE
 
 log = logging.getLogger(__name__)
 
-MAX_FACTORS = 10
+# The search starts with this many cycles, and doubles them for as long as all are worth having.
+FIRST_TRY = 6
 # Further cycles are not worth having unless they explain this share of the held-out moves.
 MIN_GAIN = 0.015
-MAX_PASSES = 30
-TOLERANCE = 0.005
+TOLERANCE = 0.002
 
 _MIN_NOISE = 1e-10
+_SPAN_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -38,119 +42,194 @@ class CommonCycles:
     """The fitted cycles, strongest first, and each entity's loading on each.
 
     ``cycles`` has ``factor_no, year, level, explained_share``: a loading of 1 multiplies the rate
-    by exp(level), and the share is the cycle's part in the variance of all moves. ``loadings`` has
-    ``factor_no, entity, loading, explained_share``, the share of that entity's moves which all the
-    cycles together explain.
+    of the first year by exp(level), and the share is the cycle's part in the variance of all moves.
+    ``loadings`` has ``factor_no, entity, loading, explained_share, moves_used``, with the share of
+    that entity's moves which all the cycles together explain. An entity with a single rate has no
+    move, and so the loadings that are expected before any data: zeros.
     """
 
     cycles: DataFrame
     loadings: DataFrame
 
 
-def _posterior(
-    steps: np.ndarray, noise: float, values: np.ndarray, mask: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and covariance of each entity's loadings, given the cycles' ``steps`` per year."""
-    outer = steps[:, :, None] * steps[:, None, :]
-    inverse = np.linalg.inv(np.tensordot(mask, outer, 1) + noise * np.eye(steps.shape[1]))
-    return np.einsum("eab,eb->ea", inverse, values @ steps), noise * inverse
+class _Spans:
+    """The spans of years that occur, each a run of steps between neighbouring ``years``."""
 
+    def __init__(self, keys: np.ndarray) -> None:
+        ends = keys >> _SPAN_BITS
+        starts = ends - (keys & (1 << _SPAN_BITS) - 1)
+        self.years = np.union1d(starts, ends)
+        self._starts, self._ends = np.searchsorted(self.years, [starts, ends])
 
-def _expectations(
-    steps: np.ndarray, noise: float, values: np.ndarray, mask: np.ndarray
-) -> list[np.ndarray]:
-    """A block's share of each year's regression of the moves on the loadings."""
-    loadings, covariance = _posterior(steps, noise, values, mask)
-    second = covariance + loadings[:, :, None] * loadings[:, None, :]
-    return [np.tensordot(mask.T, second, 1), values.T @ loadings]
+    def over_steps(self, per_step: np.ndarray) -> np.ndarray:
+        """For each span, the sum over its steps."""
+        levels = np.insert(per_step.cumsum(axis=0), 0, 0, axis=0)
+        return levels[self._ends] - levels[self._starts]
 
+    def over_spans(self, per_span: np.ndarray) -> np.ndarray:
+        """For each step, the sum over the spans that include it."""
+        changes = np.zeros((len(self.years), *per_span.shape[1:]))
+        np.add.at(changes, self._starts, per_span)
+        np.subtract.at(changes, self._ends, per_span)
+        return changes.cumsum(axis=0)[:-1]
 
-def _loadings_and_fit(
-    steps: np.ndarray, noise: float, values: np.ndarray, mask: np.ndarray
-) -> np.ndarray:
-    loadings, _ = _posterior(steps, noise, values, mask)
-    total = np.square(values).sum(axis=1)
-    explained = total - np.square(values - loadings @ steps.T * mask).sum(axis=1)
-    return np.column_stack([loadings, explained / np.maximum(total, _MIN_NOISE)])
 
+class _Model(NamedTuple):
+    """The cycles' moves per step, and the variance that they leave in a move of one year."""
 
-def _moments(values: np.ndarray, mask: np.ndarray) -> list[np.ndarray]:
-    """For each two years, the sum of the products of a block's moves and their number."""
-    known = values * mask
-    return [known.T @ known, mask.T @ mask]
+    steps: np.ndarray
+    noise: float
 
 
-def _first_guess(products: np.ndarray, pairs: np.ndarray, factors: int) -> tuple[np.ndarray, float]:
-    """Steps and noise from the principal components of the years' pairwise covariances."""
-    strengths, directions = np.linalg.eigh(products / np.maximum(pairs, 1))
-    steps = (directions * np.sqrt(np.abs(strengths)))[:, ::-1][:, :factors]
-    variance = np.trace(products) / max(np.trace(pairs), 1)
-    left_over = variance - np.square(steps).sum() / max(len(steps), 1)
-    return steps, max(left_over, variance / 10, _MIN_NOISE)
+def fit(current: DataFrame, factors: int | None = None) -> CommonCycles:
+    """Fit cycles to all entities. Without ``factors``, there are as many as the data supports."""
+    panel = Panel.of(_moves(current))
+    spans = _Spans(panel.keys)
+    start = _random_start(spans, factors) if factors else _choose_factors(panel, spans)
+    steps, noise = _converge(panel, spans, start, holding_out=False)
+    names = [f"factor_{number}" for number in range(steps.shape[1])]
+    strengths = np.square(steps).sum(axis=0)
+    shares = strengths / (strengths.sum() + noise * max(len(steps), 1))
 
+    def by_factor(wide: DataFrame, key: str, value: str, *more: Column) -> DataFrame:
+        long = wide.select("*", F.posexplode(F.array(*names)))
+        return long.select((F.col("pos") + 1).alias("factor_no"), key, long.col.alias(value), *more)
 
-def _shown(values: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    """``mask`` less a tenth of the moves, picked by a far decimal so that every pass agrees."""
-    return mask * (np.floor(np.abs(values) * 1e9) % 10 != 1)
+    years = pa.array(spans.years[1:], pa.int32())
+    levels = pa.table({"year": years, **dict(zip(names, steps.cumsum(axis=0).T))})
+    cycle_share = F.get(F.lit(shares.tolist()), "pos").alias("explained_share")
+    describe = partial(_loadings_and_fit, spans.over_steps(steps), noise)
+    loadings = panel.transform(describe, [*names, "explained_share", "moves_used"])
+    return CommonCycles(
+        by_factor(current.sparkSession.createDataFrame(levels), "year", "level", cycle_share),
+        by_factor(
+            loadings, "entity", "loading", F.col("explained_share"), F.col("moves_used").cast("int")
+        ),
+    )
 
 
-def _choose_factors(panel: Panel) -> int:
-    """How many cycles to fit, judged in two passes by how well they predict held-out moves."""
-    moments = panel.sum(lambda values, mask: _moments(values, _shown(values, mask)))
-    guesses = [_first_guess(*moments, factors) for factors in range(MAX_FACTORS + 1)]
+def _moves(current: DataFrame) -> DataFrame:
+    """Each entity's moves as ``entries``, keyed by their last year and their length."""
+    move, years = log_rate(F.col(RATE)) - log_rate(F.col("previous_rate")), F.col("years_apart")
+    implausibility = (move**2 / years / (GROSS_ERROR / 3) ** 2) ** 2
+    entry = F.struct(
+        (F.shiftleft(F.col("year").cast("bigint"), _SPAN_BITS) + years).alias("key"),
+        move.alias("value"),
+        (1 / years / (1 + implausibility)).alias("weight"),
+    )
+    entries = F.collect_list(F.when(years.isNotNull(), entry))
+    return with_previous_rate(current).groupBy("entity").agg(entries.alias("entries"))
 
-    def squared_errors(values: np.ndarray, mask: np.ndarray) -> list[np.ndarray]:
-        shown = _shown(values, mask)
-        fits = (_posterior(*guess, values * shown, shown)[0] @ guess[0].T for guess in guesses)
-        return [np.array([np.square((values - fit) * (mask - shown)).sum() for fit in fits])]
 
-    [errors] = panel.sum(squared_errors)
-    explained = (errors[0] - errors) / max(errors[0], _MIN_NOISE)
-    factors = max(int(np.argmax(explained >= explained.max() - MIN_GAIN)), 1)
-    log.info("%d cycles explain %.3f of the held-out moves", factors, explained[factors])
-    return factors
+def _shown(block: Block) -> Block:
+    """``block`` less a tenth of the moves, picked by a far decimal so that every pass agrees."""
+    return block._replace(weights=block.weights * (np.floor(np.abs(block.values) * 1e9) % 10 != 1))
 
 
-def _fit_steps(panel: Panel, factors: int) -> tuple[np.ndarray, float]:
-    """The cycles' moves per year, orthogonal and strongest first, and the variance left over."""
-    products, pairs = panel.sum(_moments)
-    steps, noise = _first_guess(products, pairs, factors)
-    squares, moves = np.trace(products), max(np.trace(pairs), 1)
-    for _ in range(MAX_PASSES):
-        second, cross = panel.sum(partial(_expectations, steps, noise))
-        steps = np.linalg.solve(second, cross[:, :, None])[:, :, 0]
-        before, noise = noise, max((squares - (steps * cross).sum()) / moves, _MIN_NOISE)
-        if abs(before - noise) <= TOLERANCE * before:
-            break
-    else:
-        log.warning("the cycles were still improving after %d passes", MAX_PASSES)
-    directions, strengths, _ = np.linalg.svd(steps, full_matrices=False)
-    steps = directions * strengths
-    # Signs are free. Crises are sharp rises, so each cycle is turned to rise in its largest move.
-    rises = steps.max(axis=0, initial=0) >= -steps.min(axis=0, initial=0)
-    return steps * np.where(rises, 1, -1), noise
+def _normal_equations(cycle_moves: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Both sides of each entity's regression of its moves on those of the cycles."""
+    theirs = cycle_moves[block.columns]
+    weighted = theirs * block.weights[:, None]
+    products = block.row_sums(weighted[:, :, None] * theirs[:, None, :])
+    return products, block.row_sums(weighted * block.values[:, None])
 
 
-def fit(current: DataFrame, factors: int | None = None) -> CommonCycles:
-    """Fit cycles to all entities that have rates in two consecutive years.
+def _posterior(products: np.ndarray, cross: np.ndarray, noise: float) -> tuple[np.ndarray, ...]:
+    """Mean and covariance of each entity's loadings."""
+    inverse = np.linalg.inv(products + noise * np.eye(cross.shape[1]))
+    return np.einsum("eab,eb->ea", inverse, cross), noise * inverse
 
-    Without a number of ``factors``, there are as many as the data supports.
-    """
-    move = log_rate(F.col(RATE)) - log_rate(F.col("previous_rate"))
-    panel = Panel.of(yearly_moves(current).where(F.abs(move) < GROSS_ERROR), move)
-    steps, noise = _fit_steps(panel, factors or _choose_factors(panel))
-    names = [f"factor_{number}" for number in range(steps.shape[1])]
-    strengths = np.square(steps).sum(axis=0)
-    shares = (strengths / (strengths.sum() + noise * len(steps))).tolist()
 
-    def by_factor(wide: DataFrame, key: str, value: str, share: Column) -> DataFrame:
-        long = wide.select("*", F.posexplode(F.array(*names).cast("array<double>")))
-        number = (F.col("pos") + 1).alias("factor_no")
-        return long.select(number, key, F.col("col").alias(value), share.alias("explained_share"))
+def _errors(cycle_moves: np.ndarray, loadings: np.ndarray, block: Block) -> np.ndarray:
+    return block.values - (loadings[block.rows] * cycle_moves[block.columns]).sum(axis=1)
 
-    levels = panel.per_year(**dict(zip(names, steps.cumsum(axis=0).T)))
-    loadings = panel.transform(partial(_loadings_and_fit, steps, noise), [*names, "share"])
-    return CommonCycles(
-        by_factor(levels, "year", "level", F.get(F.lit(shares).cast("array<double>"), "pos")),
-        by_factor(loadings, "entity", "loading", F.col("share")),
-    )
+
+def _expectations(
+    cycle_moves: np.ndarray, noise: float, holding_out: bool, block: Block
+) -> list[np.ndarray]:
+    """A block's share of each span's regression of the moves on the loadings."""
+    block = _shown(block) if holding_out else block
+    loadings, covariance = _posterior(*_normal_equations(cycle_moves, block), noise)
+    second = covariance + loadings[:, :, None] * loadings[:, None, :]
+    weights, values = block.weights, block.values
+    return [
+        block.column_sums(second[block.rows] * weights[:, None, None]),
+        block.column_sums(loadings[block.rows] * (weights * values)[:, None]),
+        second.sum(axis=0),
+        np.array([weights @ values**2, np.count_nonzero(weights), len(second)]),
+    ]
+
+
+def _loadings_and_fit(cycle_moves: np.ndarray, noise: float, block: Block) -> np.ndarray:
+    loadings, _ = _posterior(*_normal_equations(cycle_moves, block), noise)
+    total = block.row_sums(block.weights * block.values**2)
+    left = block.row_sums(block.weights * _errors(cycle_moves, loadings, block) ** 2)
+    moves = block.row_sums(np.ones(len(block.rows)))
+    return np.column_stack([loadings, (total - left) / np.maximum(total, _MIN_NOISE), moves])
+
+
+def _random_start(spans: _Spans, factors: int) -> _Model:
+    return _Model(np.random.default_rng(0).normal(0, 0.05, (len(spans.years[1:]), factors)), 1e-3)
+
+
+def _choose_factors(panel: Panel, spans: _Spans) -> _Model:
+    """A fit with as many cycles as are worth having, judged by the moves that it never saw."""
+    tried = FIRST_TRY
+    while True:
+        steps, noise = _converge(panel, spans, _random_start(spans, tried), holding_out=True)
+        [errors] = panel.sum(partial(_held_out_errors, spans.over_steps(steps), noise))
+        explained = (errors[0] - errors) / max(errors[0], _MIN_NOISE)
+        factors = max(int(np.argmax(explained >= explained.max() - MIN_GAIN)), 1)
+        if factors < tried:
+            log.info("%d cycles explain %.3f of the held-out moves", factors, explained[factors])
+            return _Model(steps[:, :factors], noise)
+        tried *= 2
+
+
+def _held_out_errors(cycle_moves: np.ndarray, noise: float, block: Block) -> list[np.ndarray]:
+    """The squared error on the hidden moves with none, one, two, ... of the cycles."""
+    shown = _shown(block)
+    hidden = block.weights - shown.weights
+    products, cross = _normal_equations(cycle_moves, shown)
+
+    def error(count: int) -> float:
+        loadings, _ = _posterior(products[:, :count, :count], cross[:, :count], noise)
+        return hidden @ _errors(cycle_moves[:, :count], loadings, block) ** 2
+
+    return [np.array([error(count) for count in range(cycle_moves.shape[1] + 1)])]
+
+
+def _converge(panel: Panel, spans: _Spans, model: _Model, holding_out: bool) -> _Model:
+    """Improve ``model`` until its noise settles. The cycles end up orthogonal, strongest first."""
+    while True:
+        statistics = partial(_expectations, spans.over_steps(model.steps), model.noise, holding_out)
+        before, model = model, _maximise(spans, model.steps, *panel.sum(statistics))
+        if abs(before.noise - model.noise) <= TOLERANCE * before.noise:
+            break
+    steps = model.steps @ np.linalg.eigh(model.steps.T @ model.steps)[1][:, ::-1]
+    # Signs are free. Crises are sharp rises, so each cycle is turned to rise in its largest move.
+    rises = steps.max(axis=0, initial=0) >= -steps.min(axis=0, initial=0)
+    return _Model(steps * np.where(rises, 1, -1), model.noise)
+
+
+def _maximise(
+    spans: _Spans,
+    steps: np.ndarray,
+    second: np.ndarray,
+    cross: np.ndarray,
+    spread: np.ndarray,
+    totals: np.ndarray,
+) -> _Model:
+    """The steps and noise that best explain the ``_expectations``."""
+    squares, moves, entities = totals
+    ridge = 1e-9 * max(moves, 1) * np.eye(steps.shape[1])
+
+    def times(trial: np.ndarray) -> np.ndarray:
+        per_span = np.einsum("sab,sb->sa", second, spans.over_steps(trial))
+        return spans.over_spans(per_span) + trial @ ridge
+
+    inverse, target = np.linalg.inv(spans.over_spans(second) + ridge), spans.over_spans(cross)
+    steps = conjugate_gradients(times, target, steps, partial(np.einsum, "sab,sb->sa", inverse))
+    noise = max((squares - np.vdot(steps, target)) / max(moves, 1), _MIN_NOISE)
+    # Moving the loadings' spread into the steps saves most of the passes (Liu et al., 1998).
+    return _Model(steps @ np.linalg.cholesky(spread / entities) if entities else steps, noise)

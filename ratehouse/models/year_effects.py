@@ -7,13 +7,20 @@ two-way least-squares fit do not.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratehouse.operators.panel import Panel
+from ratehouse.operators.lookup import look_up
+from ratehouse.operators.panel import Block, Panel, conjugate_gradients
 from ratehouse.schemas import RATE
+from ratehouse.sources.scratch import materialize
+
+# Up to this size the distinct sets of years are held in memory; beyond it each step is a Spark job.
+PATTERN_ENTRIES_IN_MEMORY = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -24,55 +31,74 @@ class YearEffects:
     offsets: DataFrame
 
 
-def _normal_equations(values: np.ndarray, mask: np.ndarray) -> list[np.ndarray]:
-    """A block's share of the equations for the year levels, with the offsets eliminated."""
-    weights = mask / mask.sum(axis=1, keepdims=True)
-    means = (values * weights).sum(axis=1)
-    centred = values.sum(axis=0) - means @ mask
-    return [mask.T @ weights, centred, weights.sum(axis=0), means @ weights]
-
-
-def _connected(linked: np.ndarray) -> np.ndarray:
-    """Which years are joined by any chain of entities, given which are joined by a single one."""
-    for _ in range(len(linked).bit_length()):
-        linked = linked.astype(float) @ linked > 0
-    return linked
-
-
-def _levels(panel: Panel) -> np.ndarray:
-    overlap, centred, entities, entity_means = panel.sum(_normal_equations)
-    # The equations leave one shift open per connected group of years. Adding that the group's
-    # offsets sum to zero makes them regular.
-    together = _connected(overlap > 0)
-    laplacian = np.diag(overlap.sum(axis=1)) - overlap
-    return np.linalg.solve(laplacian + together * entities, centred + together @ entity_means)
-
-
 def fit(current: DataFrame) -> YearEffects:
-    """Fit all levels and offsets exactly, the offsets averaging 0 among connected entities.
+    """Fit all levels and offsets, the offsets averaging 0 among connected entities.
 
-    Given the levels, an offset is just a mean. So one pass reduces the problem to one equation per
-    year, however many entities there are, and no iteration is needed.
+    Given the levels, an offset is just a mean. That leaves one equation per year, which conjugate
+    gradients solve to convergence, for any number of years.
     """
-    panel = Panel.of(current, F.col(RATE))
-    levels = F.map_from_arrays(
-        F.lit(panel.years.tolist()).cast("array<int>"),
-        F.lit(_levels(panel).tolist()).cast("array<double>"),
-    )
-    excess = F.aggregate(
-        "points", F.lit(0.0), lambda total, point: total + point["value"] - levels[point["year"]]
+    own, rate = Window.partitionBy("entity"), F.col(RATE).cast("double")
+    rates = materialize(
+        current.select(
+            "entity",
+            "year",
+            rate.alias("rate"),
+            F.avg(rate).over(own).alias("own_mean"),
+            (1 / F.count("*").over(own)).alias("share"),
+        )
     )
-    series = panel.series.withColumn("offset", excess / F.size("points"))
-    residual = F.col("value") - F.col("year_level") - F.col("offset")
+    levelled = look_up(rates, _levels(rates), "year", counted_in="entity_count")
+    offset = F.avg(F.col("rate") - F.col("year_level"))
+    residual = F.col("rate") - F.col("year_level") - F.col("offset")
     years = (
-        series.select("offset", F.inline("points"))
-        .withColumn("year_level", levels[F.col("year")])
-        .groupBy("year")
+        levelled.withColumn("offset", offset.over(own))
+        .groupBy("year", "entity_count")
         .agg(
-            F.count("*").alias("entity_count"),
-            F.avg("value").alias("avg_rate"),
+            F.avg("rate").alias("avg_rate"),
             F.first("year_level").alias("year_level"),
             F.sqrt(F.avg(residual**2)).alias("local_rms"),
         )
     )
-    return YearEffects(years, series.select("entity", "offset"))
+    return YearEffects(years, levelled.groupBy("entity").agg(offset.alias("offset")))
+
+
+def _levels(rates: DataFrame) -> DataFrame:
+    per_year = rates.groupBy("year").agg(
+        F.count("*").alias("entity_count"),
+        F.sum(F.col("rate") - F.col("own_mean")).alias("excess"),
+        F.sum("share").alias("entities"),
+        F.sum(F.col("share") * F.col("own_mean")).alias("means"),
+    )
+    sums = per_year.toArrow().sort_by("year")
+    excess, entities, means = (sums[name].to_numpy() for name in ("excess", "entities", "means"))
+    patterns = _year_patterns(rates)
+    in_memory = patterns.as_one_block(PATTERN_ENTRIES_IN_MEMORY)
+
+    def times(levels: np.ndarray) -> np.ndarray:
+        part = partial(_excess_of_levels, levels)
+        return (patterns.sum(part) if in_memory is None else part(in_memory))[0]
+
+    # At this start the offsets sum to zero in every connected group, and with this preconditioner
+    # no step changes any such sum. So the groups never have to be found.
+    rates_per_entity = sums["entity_count"].to_numpy().sum() / max(entities.sum(), 1)
+    weights = entities * rates_per_entity
+    levels = conjugate_gradients(times, excess, means / entities, lambda error: error / weights)
+    table = sums.select(["year", "entity_count"]).append_column("year_level", pa.array(levels))
+    return rates.sparkSession.createDataFrame(table)
+
+
+def _year_patterns(rates: DataFrame) -> Panel:
+    """Each distinct set of years, weighted by the number of entities that have exactly those."""
+    weight = F.col("count").cast("double").alias("weight")
+    entries = F.transform(
+        "years", lambda year: F.struct(year.alias("key"), F.lit(1.0).alias("value"), weight)
+    )
+    sets = rates.groupBy("entity").agg(F.sort_array(F.collect_list("year")).alias("years"))
+    return Panel.of(sets.groupBy("years").count().select(entries.alias("entries")))
+
+
+def _excess_of_levels(levels: np.ndarray, block: Block) -> list[np.ndarray]:
+    """Per year, by how much its level exceeds the mean levels of its entities, in sum."""
+    own = levels[block.columns]
+    means = block.row_sums(own) / block.row_sums(block.values)
+    return [block.column_sums(block.weights * (own - means[block.rows]))]

@@ -1,89 +1,140 @@
-"""Entity series as blocks of a matrix with one column per year, for linear algebra inside tasks.
+"""Entity series as the sparse rows of a matrix, for linear algebra inside tasks.
 
-There are few years and very many entities. Models therefore keep their per-year parameters in
-small arrays and let Spark sum each entity's contribution to them.
+Models keep a few parameters per column, such as a year, and let Spark sum each entity's
+contribution to them. Only the entries that occur take up memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.sources.scratch import materialize
 
-MAX_YEARS = 2_000
+ENTRIES_PER_BLOCK = 8_192
+_SOLVER_TOLERANCE = 1e-11
 
-# Both take a block's values (0 where missing) and its mask (1 where known, else 0).
-BlockStatistics = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
-BlockTransform = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+class Block(NamedTuple):
+    """The entries of some rows, in the order of their ``rows``, in a matrix of this ``shape``."""
 
-def _as_matrices(batch: pa.RecordBatch, years: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    points = batch["points"].flatten()
-    rows = np.repeat(np.arange(batch.num_rows), batch["points"].value_lengths().to_numpy())
-    columns = np.searchsorted(years, points.field("year").to_numpy())
-    values, mask = np.zeros((2, batch.num_rows, len(years)))
-    values[rows, columns] = points.field("value").to_numpy()
-    mask[rows, columns] = 1
-    return values, mask
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    weights: np.ndarray
+    shape: tuple[int, int]
+
+    def row_sums(self, per_entry: np.ndarray) -> np.ndarray:
+        """For each row, the sum of one number or array per entry."""
+        return _grouped_sums(per_entry, self.rows, self.shape[0])
+
+    def column_sums(self, per_entry: np.ndarray) -> np.ndarray:
+        """For each column, the sum of one number or array per entry."""
+        order = np.argsort(self.columns, kind="stable")
+        return _grouped_sums(per_entry[order], self.columns[order], self.shape[1])
 
 
 @dataclass(frozen=True)
 class Panel:
-    """One stored row per entity with its known ``points``, and the ``years`` that occur in any."""
+    """Stored ``series`` with their ``entries`` (key, value, weight), and the sorted ``keys``."""
 
     series: DataFrame
-    years: np.ndarray
+    keys: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, value: Column) -> Panel:
-        """The panel of a non-null ``value``, from one row per entity and year."""
-        point = F.struct("year", value.cast("double").alias("value"))
-        series = materialize(rows.groupBy("entity").agg(F.collect_list(point).alias("points")))
-        distinct = series.select(F.explode("points.year")).distinct()
-        years = distinct.orderBy("col").take(MAX_YEARS + 1)
-        if len(years) > MAX_YEARS:
-            raise ValueError(f"more than {MAX_YEARS} distinct years: these are no calendar years")
-        return cls(series, np.array([row[0] for row in years], dtype=np.int64))
-
-    def sum(self, statistics: BlockStatistics) -> list[np.ndarray]:
-        """The totals over all entities of the arrays that ``statistics`` gives for a block."""
-        years = self.years
+    def of(cls, series: DataFrame) -> Panel:
+        """The panel whose columns are the keys that occur in ``series``."""
+        series = materialize(series)
+        keys = series.select(F.explode("entries.key")).distinct().toArrow()[0]
+        return cls(series, np.sort(keys.to_numpy()).astype(np.int64))
+
+    def sum(self, statistics: Callable[[Block], Sequence[np.ndarray]]) -> list[np.ndarray]:
+        """The totals over all rows of the arrays that ``statistics`` gives for a block."""
+        keys = self.keys
 
         def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = None
-            for batch in batches:
-                flat = np.concatenate(statistics(*_as_matrices(batch, years)), axis=None)
-                total = flat if total is None else total + flat
-            if total is not None:
-                yield pa.record_batch({"cell": np.arange(len(total)), "part": total})
-
-        layout = statistics(*np.zeros((2, 0, len(years))))
+            blocks = (_block(part["entries"], keys) for part in _in_blocks(batches))
+            total = sum((np.concatenate(statistics(b), axis=None) for b in blocks), np.zeros(1))
+            cells = np.flatnonzero(total)
+            yield pa.record_batch({"cell": cells, "part": total[cells]})
+
+        nothing = np.zeros(0, np.intp)
+        layout = statistics(Block(nothing, nothing, np.zeros(0), np.zeros(0), (0, len(keys))))
         ends = np.cumsum([part.size for part in layout])
-        parts = self.series.select("points").mapInArrow(per_task, "cell bigint, part double")
+        parts = self.series.select("entries").mapInArrow(per_task, "cell bigint, part double")
         cells = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
         flat = np.zeros(ends[-1])
         flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
         return [total.reshape(part.shape) for total, part in zip(np.split(flat, ends), layout)]
 
-    def transform(self, function: BlockTransform, names: Sequence[str]) -> DataFrame:
+    def as_one_block(self, max_entries: int) -> Block | None:
+        """The whole panel in memory, or None if it has more than ``max_entries``."""
+        if (self.series.agg(F.sum(F.size("entries"))).first()[0] or 0) > max_entries:
+            return None
+        return _block(self.series.toArrow()["entries"].combine_chunks(), self.keys)
+
+    def transform(self, function: Callable[[Block], np.ndarray], names: Sequence[str]) -> DataFrame:
         """``entity`` with the columns ``names``, which ``function`` computes for a block."""
-        years = self.years
+        keys = self.keys
 
         def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                columns = function(*_as_matrices(batch, years)).T
-                yield pa.record_batch({"entity": batch["entity"], **dict(zip(names, columns))})
+            for part in _in_blocks(batches):
+                columns = function(_block(part["entries"], keys)).T
+                yield pa.record_batch({"entity": part["entity"], **dict(zip(names, columns))})
 
         schema = ", ".join(["entity string", *(f"{name} double" for name in names)])
         return self.series.mapInArrow(per_task, schema)
 
-    def per_year(self, **columns: np.ndarray) -> DataFrame:
-        """A table of per-year parameters; having at most ``MAX_YEARS`` rows, it is broadcast."""
-        table = pa.table({"year": pa.array(self.years, pa.int32()), **columns})
-        return F.broadcast(self.series.sparkSession.createDataFrame(table))
+
+def conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    start: np.ndarray,
+    precondition: Callable[[np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """Solve ``times(x) = target`` for a positive semi-definite map that is never built as a matrix.
+
+    The preconditioner should keep the scale of ``x``, since it also measures the error left.
+    """
+    solution, residual = start.copy(), target - times(start)
+    direction = step = precondition(residual)
+    energy = np.vdot(residual, step)
+    while np.linalg.norm(step) > _SOLVER_TOLERANCE * (np.linalg.norm(solution) + 1):
+        image = times(direction)
+        curvature = np.vdot(direction, image)
+        if curvature <= _SOLVER_TOLERANCE * energy:
+            break
+        solution += energy / curvature * direction
+        residual = residual - energy / curvature * image
+        step = precondition(residual)
+        before, energy = energy, np.vdot(residual, step)
+        direction = step + energy / before * direction
+    return solution
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = batch["entries"].value_lengths().to_numpy()
+        blocks = (np.cumsum(sizes) - sizes) // ENTRIES_PER_BLOCK
+        firsts = np.flatnonzero(np.diff(blocks, prepend=-1))
+        yield from (batch[low:high] for low, high in pairwise([*firsts, batch.num_rows]))
+
+
+def _block(entries: pa.Array, keys: np.ndarray) -> Block:
+    key, values, weights = (field.to_numpy() for field in entries.flatten().flatten())
+    rows = np.repeat(np.arange(len(entries)), entries.value_lengths().to_numpy())
+    return Block(rows, np.searchsorted(keys, key), values, weights, (len(entries), len(keys)))
+
+
+def _grouped_sums(values: np.ndarray, sorted_groups: np.ndarray, count: int) -> np.ndarray:
+    sums = np.zeros((count, *values.shape[1:]))
+    firsts = np.flatnonzero(np.diff(sorted_groups, prepend=-1))
+    sums[sorted_groups[firsts]] = np.add.reduceat(values, firsts)
+    return sums

@@ -56,6 +56,25 @@ def test_offsets_average_zero_in_each_connected_group(spark):
     assert levels == pytest.approx({1: 7, 2: 8, 3: 9, 9: 6})
 
 
+def test_thousands_of_years_in_a_chain_match_a_direct_solve(spark):
+    rates = np.random.default_rng(3).integers(0, 20, (2_400, 3))
+    rows = [fact(1, f"E{e}", e + step, rates[e, step]) for e in range(2_400) for step in range(3)]
+    model = year_effects.fit(current_rates(frame(spark, "ods_rates", rows)))
+    levels = np.array([level for _, level in rows_of(model.years, "year", "year_level")])
+
+    matrix, target = np.zeros((2_402, 2_402)), np.zeros(2_402)
+    for first, own in enumerate(rates):
+        matrix[first : first + 3, first : first + 3] += np.eye(3) - 1 / 3
+        target[first : first + 3] += own - own.mean()
+    matrix[0], target[0] = np.convolve(np.ones(2_400), np.ones(3)), rates.sum()
+    assert levels == pytest.approx(np.linalg.solve(matrix, target), abs=1e-4)
+
+
+def test_year_effects_agree_when_nothing_fits_in_memory(spark, monkeypatch, nothing_is_small):
+    monkeypatch.setattr(year_effects, "PATTERN_ENTRIES_IN_MEMORY", 0)
+    test_offsets_average_zero_in_each_connected_group(spark)
+
+
 @pytest.mark.parametrize("tables", ["medium_tables", "odd_tables"])
 def test_clusters_are_tight_and_members_nearest_to_their_own_mean(spark, request, tables):
     facts = read_table(spark, request.getfixturevalue(tables), "ods_rates")
@@ -166,6 +185,39 @@ def test_planted_cycles_predict_the_moves_hidden_in_the_gaps(spark, factors):
     assert cycles.groupby("factor_no")["explained_share"].first().is_monotonic_decreasing
 
 
+def planted_cycles(spark, cycles, years, shown):
+    chance = np.random.default_rng(5)
+    steps = np.linalg.qr(chance.normal(size=(years, cycles)))[0] * 0.1
+    moves = chance.normal(size=(len(shown), cycles)) @ steps.T
+    rates = 8 * np.exp((moves + chance.normal(size=moves.shape) * 0.003).cumsum(axis=1))
+    rows = [fact(1, f"E{e}", int(y), f"{rates[e, y]:.6f}") for e, y in zip(*np.nonzero(shown))]
+    return steps, current_rates(frame(spark, "ods_rates", [*rows, fact(1, "Lone", 3, 5)]))
+
+
+def test_as_many_cycles_are_found_as_were_planted(spark):
+    _, current = planted_cycles(spark, 13, 60, np.ones((400, 60)))
+    assert common_cycles.fit(current).cycles.agg(F.max("factor_no")).first()[0] == 13
+
+
+def test_cycles_are_learned_from_gaps_alone_and_every_entity_gets_a_row(spark):
+    years = np.random.default_rng(2).integers(2, 4, (300, 8)).cumsum(axis=1) - 2
+    shown = (years[:, :, None] == np.arange(16)).any(axis=1)
+    steps, current = planted_cycles(spark, 1, 16, shown)
+    model = common_cycles.fit(current, factors=1)
+    levels = [level for _, level in rows_of(model.cycles, "year", "level")]
+    assert abs(np.corrcoef(np.diff(levels, prepend=0), steps[1:, 0])[0, 1]) > 0.99
+    loadings = {row.entity: row for row in model.loadings.collect()}
+    assert [loadings[f"E{e}"].moves_used for e in range(300)] == (shown.sum(axis=1) - 1).tolist()
+    assert (loadings["Lone"].loading, loadings["Lone"].moves_used) == (0, 0)
+
+
+def test_cycles_can_span_thousands_of_years(spark):
+    rows = [fact(1, f"E{e}", y, 5 + (e + 1) * (y % 3)) for e in range(3) for y in range(2_100)]
+    model = common_cycles.fit(current_rates(frame(spark, "ods_rates", rows)), factors=1)
+    assert model.cycles.count() == 2_099
+    assert all(row.explained_share > 0.95 for row in model.loadings.collect())
+
+
 @pytest.mark.parametrize("series", [[5], [5, 5, 5], [5, 6]])
 def test_cycles_of_next_to_no_data_are_finite(spark, series):
     facts = one_entity(spark, series)
