@@ -17,6 +17,7 @@ from ratehouse.sources.scratch import broadcast_if_small, materialize
 
 PATH_YEARS = TREND_SPAN + 1
 PEERS = 5
+PEER_RECALL = 0.94
 CLUSTERS = 5
 # Clusters are final once at most this share of the entities is nearer to another cluster's mean.
 MAX_MISPLACED = 0.005
@@ -51,14 +52,18 @@ def _cosine_transform(vector: str) -> Column:
     return F.array(*(F.expr(axis(wave)) for wave in range(PATH_YEARS)))
 
 
-def peers(paths: DataFrame, count: int = PEERS) -> DataFrame:
-    """For each entity, exactly the ``count`` others with the nearest paths; ties go by name."""
+def peers(paths: DataFrame, count: int = PEERS, recall: float = PEER_RECALL) -> DataFrame:
+    """For each entity, ``count`` others with near paths and their true distances; ties go by name.
+
+    About the share ``recall`` of them are among its ``count`` nearest; 1 makes the search exact.
+    """
     # In millionths the rates are whole numbers, so equal distances come out exactly equal.
     points = paths.select(
         F.col("entity").alias("name"),
         F.transform("rates", lambda rate: (rate * _MILLION).cast("double")).alias("vector"),
     )
-    found = nearest_neighbours(points.withColumn("position", _cosine_transform("vector")), count)
+    points = points.withColumn("position", _cosine_transform("vector"))
+    found = nearest_neighbours(points, count, recall=recall)
     return found.withColumnRenamed("name", "entity").withColumn(
         "distance", F.col("distance") / _MILLION
     )

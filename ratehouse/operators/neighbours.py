@@ -1,7 +1,9 @@
-"""Exact nearest neighbours by Euclidean distance, without comparing all pairs.
+"""Nearest neighbours by Euclidean distance, without comparing all pairs.
 
 Space is cut into cells of bounded size. A search in its own cell tells each point how far away its
 neighbours can be at most, and the point then visits only the other cells within that reach.
+Most of those only graze it and hold no neighbour. Where some misses are allowed, an exact search
+for a sample shows how much of the reach is worth covering.
 """
 
 from __future__ import annotations
@@ -12,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.operators.lookup import look_up
-from ratehouse.sources.scratch import broadcast_if_small, materialize
+from ratehouse.sources.scratch import MAX_BROADCAST_ROWS, broadcast_if_small, materialize
 
 CELL_SIZE = 4_096
+SAMPLE_SIZE = 2_000
 
 _SLABS = 4
 _QUERIES_PER_BLOCK = 512
@@ -23,11 +26,14 @@ _QUERIES_PER_TASK = 65_536
 _SLACK = 1e-9
 
 
-def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, k: int, cell_size: int = CELL_SIZE, recall: float = 1.0
+) -> DataFrame:
     """Each point's ``k`` nearest others as ``name, place, peer, distance``; ties go by name.
 
     ``points`` has a unique ``name``, a ``vector`` of doubles, and ``position``: that vector in any
     orthonormal basis. Cells are cut along its axes and prune best if few axes carry the spread.
+    With a ``recall`` below 1, about that share of the peers are among the true nearest.
     """
     if cell_size <= k:
         raise ValueError("a cell must hold more than k points")
@@ -44,7 +50,12 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) ->
         found = materialize(found)
         reach = F.when(F.count("*") > k, F.max("distance")).otherwise(np.inf)
         seekers_with_reach = seekers.join(found.groupBy("name").agg(reach.alias("reach")), "name")
-        found = found.union(_visit(_cells_in_reach(seekers_with_reach, levels), residents, k + 1))
+        horizon = 1.0
+        if recall < 1:
+            seekers_with_reach = materialize(seekers_with_reach)
+            horizon = _horizon(seekers_with_reach, found, residents, levels, k, recall)
+        visitors = _cells_in_reach(seekers_with_reach, levels, horizon)
+        found = found.union(_visit(visitors, residents, k + 1))
 
     closest = F.row_number().over(Window.partitionBy("name").orderBy("distance", "peer"))
     shortlists = materialize(
@@ -63,6 +74,29 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) ->
     )
 
 
+def _horizon(
+    seekers: DataFrame,
+    found_at_home: DataFrame,
+    residents: DataFrame,
+    levels: list[DataFrame],
+    k: int,
+    recall: float,
+) -> float:
+    """The share of their reach within which a sample finds the cells of enough true neighbours."""
+    sample = materialize(seekers.orderBy(F.xxhash64("name")).limit(SAMPLE_SIZE))
+    visits = _cells_in_reach(sample, levels, 1.0)
+    at_home = found_at_home.join(F.broadcast(sample.select("name")), "name", "semi")
+    place = F.row_number().over(Window.partitionBy("name").orderBy("distance", "peer"))
+    true = (
+        at_home.union(_visit(visits, residents, k + 1))
+        .withColumn("place", place)
+        .where(F.col("place").between(2, k + 1))
+    )
+    homes = residents.select(F.col("name").alias("peer"), "cell").join(F.broadcast(true), "peer")
+    needed = F.coalesce(F.try_divide("cell_distance", "reach"), F.lit(0.0))
+    return homes.join(visits, ["name", "cell"], "left").agg(F.percentile(needed, recall)).first()[0]
+
+
 def _coordinate() -> Column:
     return F.get("position", F.col("axis"))
 
@@ -76,7 +110,8 @@ def _child_cell(slab: Column) -> Column:
 def _cut_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
     """Give each point a ``cell``, and return the cuts that were made, one table per level.
 
-    Every cell that is too large is cut into slabs of about equal size along its widest axis.
+    Every cell that is too large is cut into slabs of about equal size along its widest axis. While
+    the cuts are few enough to broadcast, the points descend them anew instead of being rewritten.
     """
     points = materialize(points.withColumn("cell", F.lit("")))
     levels: list[DataFrame] = []
@@ -90,7 +125,7 @@ def _cut_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[
             .agg(F.max_by("pos", "spread").alias("axis"))
         )
         if crowded.isEmpty():
-            return points, levels
+            return materialize(points) if levels else points, levels
         at = _coordinate()
         quantiles = F.percentile_approx(at, [slab / _SLABS for slab in range(1, _SLABS)], 100)
         # A cut at the very top would part nothing, so it moves to the middle of the range.
@@ -105,11 +140,13 @@ def _cut_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[
         levels.append(level)
         slab = F.size(F.filter("cuts", lambda cut: cut < at))
         moved = points.join(level, "cell", "left").withColumn("cell", _child_cell(slab))
-        points = materialize(moved.drop("axis", "cuts"))
+        points = moved.drop("axis", "cuts")
+        if level.count() > MAX_BROADCAST_ROWS:
+            points = materialize(points)
 
 
-def _cells_in_reach(seekers: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """One row for each seeker and foreign cell that comes within its ``reach``.
+def _cells_in_reach(seekers: DataFrame, levels: list[DataFrame], horizon: float) -> DataFrame:
+    """One stored row for each seeker and foreign cell within ``horizon`` times its ``reach``.
 
     Seekers descend the levels of cuts. ``gaps`` holds, per axis, how far they are from the cell.
     """
@@ -133,15 +170,15 @@ def _cells_in_reach(seekers: DataFrame, levels: list[DataFrame]) -> DataFrame:
             .withColumn("slab", F.explode_outer(F.sequence(F.lit(0), F.array_size("cuts"))))
             .withColumn("gap", gap)
             .withColumns({"gaps": gaps, "cell": _child_cell(slab)})
-            .where(distance <= F.col("reach") * (1 + _SLACK) + F.col("slack"))
+            .where(distance <= F.col("reach") * (horizon + _SLACK) + F.col("slack"))
             .select(*routed.columns)
         )
-    return routed.where(F.col("cell") != F.col("home")).select("cell", "name", "vector", "reach")
+    foreign = routed.where(F.col("cell") != F.col("home")).withColumn("cell_distance", distance)
+    return materialize(foreign.select("cell", "name", "vector", "reach", "cell_distance"))
 
 
 def _visit(visitors: DataFrame, residents: DataFrame, count: int) -> DataFrame:
     """Search the visited cells, sharing out the visitors of a popular cell among several tasks."""
-    visitors = materialize(visitors)
     shares = F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("shares")
     demand = broadcast_if_small(visitors.groupBy("cell").agg(shares))
     every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))

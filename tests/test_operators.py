@@ -240,3 +240,19 @@ def test_neighbours_equal_a_comparison_of_all_pairs(spark, monkeypatch, kind):
         expected += [(name, at, peer, distance) for at, (distance, peer) in enumerate(nearest, 1)]
     found = neighbours.nearest_neighbours(spark.createDataFrame(points), 5, cell_size=20)
     assert rows_of(found) == sorted(expected)
+
+
+@pytest.mark.parametrize("count", [500, 4_000])
+def test_allowing_a_few_misses_spares_most_visits(spark, monkeypatch, count):
+    monkeypatch.setattr(neighbours, "SAMPLE_SIZE", 250)
+    visits, visit = [], neighbours._visit
+    monkeypatch.setattr(neighbours, "_visit", lambda *a: visits.append(a[0].count()) or visit(*a))
+    vectors = np.random.default_rng(count).normal(size=(count, 8)) / np.arange(1, 9)
+    names = [str(number) for number in range(count)]
+    points = pa.table({"name": names, "vector": vectors.tolist(), "position": vectors.tolist()})
+    found = neighbours.nearest_neighbours(spark.createDataFrame(points), 5, 100, 0.94).collect()
+    fifth = [np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors]
+    assert len(found) == 5 * count
+    assert np.mean([row.distance <= fifth[int(row.name)] + 1e-12 for row in found]) >= 0.9
+    by_exact_sample, by_everyone = visits
+    assert by_everyone / count < by_exact_sample / 250 / 2
