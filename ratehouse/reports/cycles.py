@@ -94,14 +94,18 @@ def world_sensitivity(current: DataFrame) -> DataFrame:
     rates = materialize(current.select("entity", "year", RATE))
     means = rates.groupBy("year").agg(exact_mean(F.col(RATE)).cast("double").alias("world"))
     own, world = F.col(RATE).cast("double"), F.col("world")
-    covariance, world_variance = F.covar_pop(own, world), F.var_pop(world)
+    # Merging partial variances leaves rounding errors, so only the extremes prove a standstill.
+    moved = F.min(RATE) < F.max(RATE)
+    covariance = F.when(moved, F.covar_pop(own, world)).otherwise(0.0)
+    own_variance = F.when(moved, F.var_pop(own))
+    world_variance = F.when(F.min(world) < F.max(world), F.var_pop(world))
     return (
         rates.join(broadcast_if_small(means), "year")
         .groupBy("entity")
         .agg(
             F.count("*").cast("int").alias("years_count"),
             F.try_divide(covariance, world_variance).alias("sensitivity"),
-            F.try_divide(covariance, F.sqrt(world_variance * F.var_pop(own))).alias("correlation"),
+            F.try_divide(covariance, F.sqrt(world_variance * own_variance)).alias("correlation"),
         )
         .where(F.col("years_count") >= MIN_YEARS_FOR_SENSITIVITY)
     )
