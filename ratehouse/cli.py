@@ -1,7 +1,7 @@
 """Run the warehouse's jobs and queries from a shell or a scheduler.
 
-The exit status is 0 on success, 3 if a load date was refused, 4 if it still waits for its landing,
-5 if an audit found faults, and 1 on any other failure.
+The exit status is 0 on success, 3 if a load date, file or history was refused, 4 if a date still
+waits for its landing or release, 5 if an audit found faults, and 1 on any other failure.
 """
 
 from __future__ import annotations
@@ -10,17 +10,21 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse import schemas
-from ratehouse.operators.csv_repair import with_repairs
 from ratehouse.plans import (
     analyses,
+    archive,
     audit,
+    deliveries,
     export,
     fact_load,
+    header_landing,
+    history_import,
     landing,
     lenient_load,
     mart,
@@ -34,7 +38,7 @@ from ratehouse.session import build_session, object_store_settings
 from ratehouse.sources.csv_files import read_csv_lines
 from ratehouse.sources.jdbc import URL_SETTING, Database
 from ratehouse.sources.tables import read_files, stream_files
-from ratehouse.streaming import inbox
+from ratehouse.streaming import finished_landings, inbox
 from ratehouse.streaming import jobs as streams
 
 REFUSED = 3
@@ -44,6 +48,7 @@ FAULTY = 5
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "root": {"help": "the warehouse's folder, on any file system or object store"},
     "load_date": {"type": date.fromisoformat, "help": "YYYY-MM-DD"},
+    "delivery_no": {"type": int, "help": "which of the date's deliveries this is"},
     "csv": {"help": "file, folder or pattern of the downloaded CSV files"},
     "table": {"help": "Parquet file or folder of fact rows"},
     "downloads": {"help": "Parquet file or folder of downloaded rows"},
@@ -57,7 +62,12 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--codes": {"help": "country codes to keep, joined by tildes; all by default"},
     "--history": {"help": "Parquet file or folder of fact rows to start from"},
     "--lenient": {"action": "store_true", "help": "quarantine bad rows instead of refusing"},
-    "--repair": {"action": "store_true", "help": "mend malformed lines whose meaning is clear"},
+    "--countries": {"help": "Parquet file or folder of the countries, for regional reports"},
+    "--by-header": {"action": "store_true", "help": "find the columns by name, not by position"},
+    "--repair": {"action": "store_true", "help": "also mend the rates whose meaning is clear"},
+    "--max-missing": {"type": Decimal, "default": deliveries.MAX_MISSING_SHARE, "metavar": "SHARE"},
+    "--keep": {"type": int, "default": archive.WHOLE_LOADS, "help": "loads that stay whole"},
+    "--to": {"help": "the archive's folder; inside the warehouse by default"},
     "--run-date": {"type": date.fromisoformat, "help": "today by default"},
     "--only": {"nargs": "+", "choices": list(summaries.DEFINITIONS)},
     "--first": {"type": date.fromisoformat, "default": date.min},
@@ -73,8 +83,7 @@ def _facts(warehouse: Warehouse, path: str) -> DataFrame:
 
 
 def _lines(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    lines = read_csv_lines(warehouse.spark, args.csv, args.load_date)
-    return with_repairs(lines) if args.repair else lines
+    return read_csv_lines(warehouse.spark, args.csv, args.load_date)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -84,21 +93,35 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(50, truncate=False)
 
 
-def _setup(warehouse: Warehouse, args: Namespace) -> None:
+def _setup(warehouse: Warehouse, args: Namespace) -> int:
     """create the namespaces and tables, or restore them in the catalog"""
-    runs.set_up(warehouse, _facts(warehouse, args.history) if args.history else None)
+    if args.countries:
+        countries = read_files(warehouse.spark, args.countries, schemas.COUNTRIES)
+        warehouse.store("countries", "Each country's region and type of economy.", countries)
+    if not args.history:
+        runs.set_up(warehouse)
+        return 0
+    outcome = history_import.import_history(warehouse, warehouse.spark.read.parquet(args.history))
+    return 0 if outcome.status == history_import.PUBLISHED else REFUSED
 
 
 def _monthly(warehouse: Warehouse, args: Namespace) -> int:
     """land and load one date, update the mart and refresh the summaries"""
     lines = _lines(warehouse, args)
-    verdict = runs.monthly_load(warehouse, lines, args.load_date, args.codes, args.run_date)
+    verdict = runs.monthly_load(
+        warehouse, lines, args.load_date, args.codes, args.run_date, args.by_header, args.repair
+    )
     return 0 if verdict.accepted else REFUSED
 
 
-def _land(warehouse: Warehouse, args: Namespace) -> None:
+def _land(warehouse: Warehouse, args: Namespace) -> int:
     """store one date's CSV files as raw Parquet"""
-    landing.land(warehouse, _lines(warehouse, args), args.load_date, args.codes)
+    lines, day = _lines(warehouse, args), args.load_date
+    if args.by_header or args.repair:
+        whole = header_landing.land_by_header(warehouse, lines, [day], args.codes, args.repair)
+        return 0 if whole else REFUSED
+    landing.land(warehouse, lines, day, args.codes)
+    return 0
 
 
 def _extract(warehouse: Warehouse, args: Namespace) -> None:
@@ -123,6 +146,23 @@ def _load_when_landed(warehouse: Warehouse, args: Namespace) -> int:
     return _load(warehouse, args)
 
 
+def _offer(warehouse: Warehouse, args: Namespace) -> int:
+    """load one delivery unless it is cut short compared with what is stored"""
+    rows = read_files(warehouse.spark, args.downloads, schemas.RAW_RATES)
+    status = deliveries.offer(warehouse, rows, args.load_date, args.delivery_no, args.max_missing)
+    return {deliveries.REFUSED: REFUSED, deliveries.HELD: WAITING}.get(status, 0)
+
+
+def _release(warehouse: Warehouse, args: Namespace) -> None:
+    """load a delivery that was held back"""
+    deliveries.release(warehouse, args.load_date, args.delivery_no)
+
+
+def _archive(warehouse: Warehouse, args: Namespace) -> None:
+    """move the superseded rows of old loads out of the fact table"""
+    archive.archive_superseded(warehouse, args.keep, args.to)
+
+
 def _update_mart(warehouse: Warehouse, args: Namespace) -> None:
     """upsert the current rates and their metrics into the mart"""
     mart.update(warehouse, args.run_date)
@@ -165,6 +205,11 @@ def _export_summaries(warehouse: Warehouse, _args: Namespace) -> None:
     export.copy_summaries(_database(warehouse), warehouse.summaries.values())
 
 
+def _export_dashboard(warehouse: Warehouse, _args: Namespace) -> None:
+    """upsert the mart's last update into a relational database, then replace its summaries"""
+    export.publish_dashboard(_database(warehouse), warehouse)
+
+
 def _analyze(warehouse: Warehouse, args: Namespace) -> None:
     """store an analysis of the fact table as tables beside the mart"""
     analyses.ANALYSES[args.analysis](warehouse, warehouse.fact.read())
@@ -192,9 +237,8 @@ def _journal(warehouse: Warehouse, args: Namespace) -> None:
 
 def _unused(warehouse: Warehouse, _args: Namespace) -> None:
     """list the folders of replaced or abandoned data, which a retention policy may remove"""
-    for dataset in (warehouse.raw, *warehouse.tables):
-        for folder in dataset.unused_folders():
-            print(folder)
+    for folder in warehouse.unused_folders():
+        print(folder)
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -204,18 +248,26 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     job.run(warehouse, arrivals, args.every)
 
 
+def _follow(warehouse: Warehouse, args: Namespace) -> None:
+    """load each landing of the raw folder as soon as it has finished"""
+    finished_landings.follow(warehouse, args.every).awaitTermination()
+
+
 def _watch(warehouse: Warehouse, args: Namespace) -> None:
     """run the monthly load for each date whose CSV files arrive in a folder"""
     inbox.follow(warehouse, args.inbox, args.codes, args.every).awaitTermination()
 
 
 _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], int | None], tuple[str, ...]]] = {
-    "setup": (_setup, ("--history",)),
-    "monthly": (_monthly, ("load_date", "csv", "--codes", "--repair", "--run-date")),
-    "land": (_land, ("load_date", "csv", "--codes", "--repair")),
+    "setup": (_setup, ("--history", "--countries")),
+    "monthly": (_monthly, ("load_date", "csv", "--codes", "--by-header", "--repair", "--run-date")),
+    "land": (_land, ("load_date", "csv", "--codes", "--by-header", "--repair")),
     "extract": (_extract, ("downloads", "--codes")),
     "load": (_load, ("load_date", "--lenient")),
     "load-when-landed": (_load_when_landed, ("load_date", "landing_runs", "--lenient")),
+    "offer": (_offer, ("load_date", "delivery_no", "downloads", "--max-missing")),
+    "release": (_release, ("load_date", "delivery_no")),
+    "archive": (_archive, ("--keep", "--to")),
     "update-mart": (_update_mart, ("--run-date",)),
     "refresh": (_refresh, ("--only",)),
     "withdraw": (_withdraw, ("load_date", "--output")),
@@ -223,9 +275,11 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], int | None], tuple[s
     "migrate": (_migrate, ("table",)),
     "export": (_export, ("load_date",)),
     "export-summaries": (_export_summaries, ()),
+    "export-dashboard": (_export_dashboard, ()),
     "analyze": (_analyze, ("analysis",)),
     "count-entities": (_count_entities, ("load_date", "--output")),
     "stream": (_stream, ("job", "folder", "--every", "--files-per-batch")),
+    "follow": (_follow, ("--every",)),
     "watch": (_watch, ("inbox", "--codes", "--every")),
     "audit": (_audit, ()),
     "journal": (_journal, ("--output",)),

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 INTEGER = r"-?[0-9]{1,18}+"
 NUMBER = r"-?[0-9]++(?:\.[0-9]++)?+"
 FIELD = r'(?:[^",][^,]*+|"(?:[^"]++|"")*+")?+'
+YEAR = r"[0-9]{1,9}+"
 
-_YEAR = r"[0-9]{1,9}+"
 
-
-def _optional_field(pattern: str) -> str:
+def optional_field(pattern: str) -> str:
+    """The pattern of a field that is empty or matches ``pattern``, in quotes or not."""
     return f'(?:{pattern}|"(?:{pattern})?+")?+'
 
 
@@ -37,7 +37,7 @@ def is_soundly_quoted(line: Column) -> Column:
 
 def is_record(line: Column) -> Column:
     """Whether a line holds exactly an entity, a code, a year and a rate, each possibly empty."""
-    return _has_fields(line, FIELD, FIELD, _optional_field(_YEAR), _optional_field(NUMBER))
+    return _has_fields(line, FIELD, FIELD, optional_field(YEAR), optional_field(NUMBER))
 
 
 def rejection_reason(line: Column) -> Column:
@@ -45,7 +45,7 @@ def rejection_reason(line: Column) -> Column:
     return (
         F.when(line == "", "empty")
         .when(~_has_fields(line, FIELD, FIELD, FIELD, FIELD), "structure")
-        .when(~_has_fields(line, FIELD, FIELD, _optional_field(_YEAR), FIELD), "year")
+        .when(~_has_fields(line, FIELD, FIELD, optional_field(YEAR), FIELD), "year")
         .otherwise("rate")
     )
 

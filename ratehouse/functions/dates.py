@@ -8,6 +8,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NO_DATE = "invalid"
+
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -23,6 +25,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def moment_text(value: datetime) -> str:
+    """A moment without a zone as Spark prints it, and so as it names a partition."""
+    return f"{value:%Y-%m-%d %H:%M:%S.%f}".rstrip("0").removesuffix(".")
+
+
 def date_list(dates: Iterable[date]) -> Column:
     """An array literal of ``dates``, oldest first; it may be empty."""
     return F.lit(sorted(dates)).cast("array<date>")
@@ -31,3 +38,8 @@ def date_list(dates: Iterable[date]) -> Column:
 def strict_date(text: Column) -> Column:
     """The date that ``text`` spells as exactly YYYY-MM-DD, else null."""
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+
+
+def date_label(text: Column) -> Column:
+    """``text`` if it is a date, else ``NO_DATE``: the calendar bounds the number of labels."""
+    return F.when(strict_date(text).isNotNull(), text).otherwise(NO_DATE)

@@ -42,22 +42,30 @@ def category_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's rate in the newest year as forecast from the years before."""
-    return next_year.forecast_rates(*_current_and_year(spark, data_dir)).rows
+    forecast = next_year.forecast_rates(*_current_and_year(spark, data_dir))
+    with scratch_warehouse(spark) as warehouse:
+        analyses.store_scores(warehouse, "forecast", forecast)
+    return forecast.rows
 
 
 def predict_worsening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's risk of a rise in the newest year as seen from the years before."""
-    return next_year.worsening_risk(*_current_and_year(spark, data_dir)).rows
+    risk = next_year.worsening_risk(*_current_and_year(spark, data_dir))
+    with scratch_warehouse(spark) as warehouse:
+        analyses.store_scores(warehouse, "risk", risk)
+    return risk.rows
 
 
 def common_cycle_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The common cycles and the entities' loadings in one table.
 
     Where ``part`` is "cycle", ``value`` is the factor's level in ``year``; where it is "loading",
-    ``value`` is how strongly ``entity`` follows the factor.
+    ``value`` is how strongly ``entity`` follows the factor, as its ``moves_used`` show.
     """
     model = common_cycles.fit(read_current_rates(spark, data_dir))
     cycles = model.cycles.withColumnRenamed("level", "value").withColumn("part", F.lit("cycle"))
     loadings = model.loadings.withColumnRenamed("loading", "value")
     both = cycles.unionByName(loadings.withColumn("part", F.lit("loading")), True)
-    return both.select("part", "factor_no", "year", "entity", "value", "explained_share")
+    return both.select(
+        "part", "factor_no", "year", "entity", "value", "explained_share", "moves_used"
+    )

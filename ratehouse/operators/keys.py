@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-class KeyViolation(ValueError):
-    """Rows that were about to be published have a repeated or incomplete key."""
+class ConstraintViolation(ValueError):
+    """Rows that were about to be published break a constraint of their table."""
+
+
+class KeyViolation(ConstraintViolation):
+    """The broken constraint is the key, which is repeated or incomplete."""
 
 
 def key_is_incomplete(key: Sequence[str]) -> Column:
@@ -30,6 +34,30 @@ def require_key(rows: DataFrame, key: Sequence[str], table: str) -> None:
         raise KeyViolation(f"{table}: key is repeated or null, e.g. {examples[0].asDict()}")
 
 
+def distinct_years() -> Column:
+    """Aggregate: the number of different years, in a group that shares ``year >> 6``."""
+    return F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(year & 63))")))
+
+
+def require_constraints(
+    rows: DataFrame, key: Sequence[str], text_limits: Mapping[str, int], table: str
+) -> None:
+    """Raise ``ConstraintViolation`` unless ``key``, which has the year, and all limits hold.
+
+    Sound rows are scanned once. Each task folds their years into bitmaps, so that about one row
+    per entity is shuffled instead of one per key.
+    """
+    conditions = [f"length({name}) > {limit}" for name, limit in text_limits.items()]
+    too_long = F.expr(" OR ".join(conditions or ["false"]))
+    at_fault = F.bool_or(too_long | key_is_incomplete(key)) | (F.count("*") > distinct_years())
+    series = rows.groupBy(*(name for name in key if name != "year"), F.shiftright("year", 6))
+    if series.agg(at_fault.alias("at_fault")).where("at_fault").isEmpty():
+        return
+    require_key(rows, key, table)
+    example = rows.where(too_long).select(*dict.fromkeys([*key, *text_limits])).first()
+    raise ConstraintViolation(f"{table}: a text exceeds {text_limits}, e.g. {example.asDict()}")
+
+
 def first_by(value: Column, *order: Column) -> Column:
     """Aggregate: ``value`` of the row that comes first in ascending ``order``, nulls last.
 

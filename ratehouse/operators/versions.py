@@ -74,7 +74,7 @@ def current_on_each(facts: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The current rates as the loads up to each of ``dates`` gave them, from a single scan.
 
     The date is named in ``as_of``. A version is current from its own load up to the one that
-    supersedes it, and ``is_last`` marks the last of its dates.
+    supersedes it.
     """
     calendar, first = date_list(dates), F.col("first_date")
     among_dates = F.sort_array(F.array_append(calendar, F.col("load_date")))
@@ -83,11 +83,10 @@ def current_on_each(facts: DataFrame, dates: Sequence[date]) -> DataFrame:
         by_entity(rated(facts))
         .withColumn("first_date", F.array_position(among_dates, F.col("load_date")).cast("int"))
         .withColumn("date_count", superseded - first)
-        .select("*", F.posexplode_outer(F.slice(calendar, first, F.col("date_count"))))
+        .select("*", F.explode_outer(F.slice(calendar, first, F.col("date_count"))))
         .where(F.col("date_count") > 0)
-        .withColumn("is_last", F.col("pos") + 1 == F.col("date_count"))
         .withColumnsRenamed({"load_date": "source_load_date", "col": "as_of"})
-        .drop("first_date", "date_count", "pos")
+        .drop("first_date", "date_count")
     )
 
 

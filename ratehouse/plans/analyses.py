@@ -6,11 +6,13 @@ from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratehouse.models import common_cycles, next_year, paths, year_effects
 from ratehouse.operators.versions import current_rates, newest_year
 from ratehouse.plans.warehouse import Warehouse
-from ratehouse.reports import history, sketches
+from ratehouse.reports import entities, history, sketches
+from ratehouse.sources.scratch import materialize
 
 
 def rate_versions(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
@@ -46,23 +48,39 @@ def peers(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     return warehouse.store("peers", "Each entity's nearest others over the last decade.", found)
 
 
+def store_scores(warehouse: Warehouse, model: str, trial: next_year.Prediction) -> None:
+    """Store how a model did on its held-out year, as the one row of ``<model>_scores``."""
+    scores = (F.lit(value).cast("double").alias(name) for name, value in trial.scores.items())
+    rows = warehouse.spark.range(1, numPartitions=1).select(*scores)
+    warehouse.store(f"{model}_scores", "The model's quality with the newest year held out.", rows)
+
+
 def forecasts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    """Store and return the ``forecasts`` for the year after the newest, from all years so far."""
-    forecast = next_year.forecast_rates(current_rates(facts), newest_year(facts) + 1)
-    rows = forecast.rows.drop("actual_rate")
+    """Store and return the ``forecasts`` for the coming year, and store ``forecast_scores``."""
+    current, newest = materialize(current_rates(facts)), newest_year(facts)
+    store_scores(warehouse, "forecast", next_year.forecast_rates(current, newest))
+    rows = next_year.forecast_rates(current, newest + 1).rows.drop("actual_rate")
     return warehouse.store("forecasts", "Each entity's expected rate in the coming year.", rows)
 
 
 def risks(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    """Store and return the ``risks`` of a rise in the year after the newest."""
-    risk = next_year.worsening_risk(current_rates(facts), newest_year(facts) + 1)
-    rows = risk.rows.drop("worsened")
+    """Store and return the ``risks`` of a rise in the coming year, and store ``risk_scores``."""
+    current, newest = materialize(current_rates(facts)), newest_year(facts)
+    store_scores(warehouse, "risk", next_year.worsening_risk(current, newest))
+    rows = next_year.worsening_risk(current, newest + 1).rows.drop("worsened")
     return warehouse.store("risks", "Each entity's risk of a rise in the coming year.", rows)
 
 
+def areas(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Store and return the ``area_ranks``, and store every name's area in ``entity_areas``."""
+    names = warehouse.store("entity_areas", "The area of each name.", entities.area_names(facts))
+    ranks = entities.ranked_areas(facts, names)
+    return warehouse.store("area_ranks", "Each area ranked once per year, under one name.", ranks)
+
+
 ANALYSES: dict[str, Callable[[Warehouse, DataFrame], DataFrame]] = {
     analysis.__name__: analysis
-    for analysis in (rate_versions, year_levels, clusters, cycles, peers, forecasts, risks)
+    for analysis in (rate_versions, year_levels, clusters, cycles, peers, forecasts, risks, areas)
 }
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 import pyarrow as pa
@@ -12,15 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.concurrency import side_by_side
-from ratehouse.functions.dates import moment, utc_now
+from ratehouse.functions.dates import NO_DATE, date_label, moment, utc_now
 from ratehouse.functions.rates import stored_rate
 from ratehouse.functions.rules import broken_rules
-from ratehouse.operators.keys import key_is_incomplete, key_violations
+from ratehouse.operators.keys import distinct_years, key_is_incomplete, key_violations
 from ratehouse.operators.versions import current_rates, rated
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.reports import history
 from ratehouse.schemas import FACT, RATE, Columns
-from ratehouse.sources.dataset import AppendOnlyDataset, Dataset
+from ratehouse.sources.dataset import AppendOnlyDataset, Dataset, Part
 
 log = logging.getLogger(__name__)
 
@@ -70,14 +70,16 @@ class SourceChanged(RuntimeError):
 def judge(raw: DataFrame) -> list[Verdict]:
     """Check each load date in ``raw`` against the fact table's rules and key.
 
-    Rows without a year are dropped by a load and so break nothing, but a date that is no date is
-    refused in any case. Sound dates are scanned once; those that repeat a key are scanned again, to
-    say in how many rows.
+    Rows without a year are dropped by a load and so break nothing. Texts that are no date are
+    refused in any case, and share one verdict under ``NO_DATE``. Sound dates are scanned once;
+    those that repeat a key are scanned again, to say in how many rows.
     """
-    rules = broken_rules()
-    tallies = sorted(_tally(raw, rules).collect(), key=lambda row: row.load_date)
-    repeated = _rows_with_repeated_key(raw, [row.load_date for row in tallies if row.repeats])
-    verdicts = []
+    tallies = sorted(_tally(raw, date_label(F.col("load_date"))).collect())
+    repeated = {}
+    if repeating := [row.load_date for row in tallies if row.repeats]:
+        suspects = raw.where(F.col("load_date").isin(repeating))
+        repeated = dict(_rows_with_repeated_key(suspects).collect())
+    verdicts, rules = [], list(broken_rules())
     for row in tallies:
         counts = {**{name: row[name] for name in rules}, DUPLICATE_KEY: repeated.get(row.load_date)}
         faults = {name: count for name, count in counts.items() if count}
@@ -85,38 +87,35 @@ def judge(raw: DataFrame) -> list[Verdict]:
     return verdicts
 
 
-def _tally(raw: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    """Per load date: its rows, those that break each rule, and whether it ``repeats`` a key.
+def _tally(raw: DataFrame, label: Column) -> DataFrame:
+    """Per ``label`` of the load date: rows, those that break each rule, and if a key ``repeats``.
 
     Each task folds an entity's years into a bitmap, so about one row per entity is shuffled instead
     of one per key. A key is repeated where there are more rows than bits.
     """
-    has_year = F.col("year").isNotNull()
+    has_year, rules = F.col("year").isNotNull(), broken_rules()
+    is_no_date = rules.pop("date_invalid")
     counts = {
         "source_rows": F.count("*"),
         "rows_with_year": F.count("year"),
         **{name: F.count_if(has_year & broken) for name, broken in rules.items()},
     }
-    del counts["date_invalid"]
-    distinct_years = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(year & 63))")))
-    repeats = F.col("entity").isNotNull() & (F.count("year") > distinct_years)
+    repeats = F.col("entity").isNotNull() & (F.count("year") > distinct_years())
     return (
         raw.groupBy("load_date", "entity", F.shiftright("year", 6))
         .agg(repeats.alias("repeats"), *(count.alias(name) for name, count in counts.items()))
-        .groupBy("load_date")
+        .groupBy(label.alias("load_date"))
         .agg(
             F.bool_or("repeats").alias("repeats"),
-            F.when(rules["date_invalid"], F.sum("source_rows")).alias("date_invalid"),
+            F.sum(F.when(is_no_date, F.col("source_rows"))).alias("date_invalid"),
             *(F.sum(name).alias(name) for name in counts),
         )
     )
 
 
-def _rows_with_repeated_key(raw: DataFrame, dates: list[str]) -> dict[str, int]:
-    if not dates:
-        return {}
-    keyed = raw.where(F.col("load_date").isin(dates) & ~key_is_incomplete(FACT.key))
-    return dict(key_violations(keyed, FACT.key).groupBy("load_date").sum("row_count").collect())
+def _rows_with_repeated_key(raw: DataFrame) -> DataFrame:
+    repeated = key_violations(raw.where(~key_is_incomplete(FACT.key)), FACT.key)
+    return repeated.groupBy("load_date").agg(F.sum("row_count").alias(DUPLICATE_KEY))
 
 
 def typed_rows(raw: DataFrame, created_at: Column | None = None) -> DataFrame:
@@ -143,11 +142,10 @@ def journal(warehouse: Warehouse) -> Dataset:
     return AppendOnlyDataset(warehouse.spark, f"{warehouse.root}/reports/loads", JOURNAL_COLUMNS)
 
 
-def report(warehouse: Warehouse, verdicts: Sequence[Verdict]) -> None:
-    """Log what became of each date and add it to the journal."""
-    judged_at, entries = utc_now().isoformat(), []
-    for verdict in verdicts:
-        entry = {
+def report(warehouse: Warehouse, verdicts: Sequence[Verdict], raw: DataFrame) -> None:
+    """Log what became of each date of ``raw`` and add it to the journal."""
+    entries = [
+        {
             "load_date": verdict.load_date,
             "status": "loaded" if verdict.accepted else "refused",
             "source_rows": verdict.source_rows,
@@ -155,11 +153,37 @@ def report(warehouse: Warehouse, verdicts: Sequence[Verdict]) -> None:
             "inserted_rows": verdict.inserted_rows,
             "reasons": verdict.reasons,
         }
+        for verdict in verdicts
+    ]
+    if not entries:
+        return
+    for verdict, entry in zip(verdicts, entries):
         log.log(logging.INFO if verdict.accepted else logging.WARNING, "%s", entry)
-        entries.append({**entry, "judged_at": judged_at})
-    if entries:
-        rows = warehouse.spark.createDataFrame(pa.Table.from_pylist(entries))
-        journal(warehouse).write(rows)
+    rows = warehouse.spark.createDataFrame(pa.Table.from_pylist(entries))
+    if any(verdict.load_date == NO_DATE for verdict in verdicts):
+        rows = rows.where(F.col("load_date") != NO_DATE).unionByName(_entries_without_date(raw))
+    journal(warehouse).write(rows.withColumn("judged_at", moment(utc_now())))
+
+
+def _entries_without_date(raw: DataFrame) -> DataFrame:
+    """A journal entry for each text that is no date. There may be as many as there are rows."""
+    undated = raw.where(date_label(F.col("load_date")) == NO_DATE)
+    faults = (
+        F.when(F.col(name) > 0, F.format_string(f"{name}: %d", name))
+        for name in (*broken_rules(), DUPLICATE_KEY)
+    )
+    return (
+        _tally(undated, F.col("load_date"))
+        .join(_rows_with_repeated_key(undated), "load_date", "left")
+        .select(
+            "load_date",
+            F.lit("refused").alias("status"),
+            "source_rows",
+            (F.col("source_rows") - F.col("rows_with_year")).alias("null_year_rows"),
+            F.lit(0).alias("inserted_rows"),
+            F.concat_ws(", ", *faults).alias("reasons"),
+        )
+    )
 
 
 def load(warehouse: Warehouse, raw: DataFrame) -> list[Verdict]:
@@ -168,11 +192,16 @@ def load(warehouse: Warehouse, raw: DataFrame) -> list[Verdict]:
     A refused date keeps its old rows. A sound one is replaced even if none of its rows has a year.
     """
     verdicts = judge(raw)
+    carry_out(warehouse, raw, verdicts)
+    return verdicts
+
+
+def carry_out(warehouse: Warehouse, raw: DataFrame, verdicts: Sequence[Verdict]) -> None:
+    """The part of ``load`` that follows the verdicts."""
     accepted = [verdict for verdict in verdicts if verdict.accepted]
     if accepted:
         _insert(warehouse, raw, accepted)
-    report(warehouse, verdicts)
-    return verdicts
+    report(warehouse, verdicts, raw)
 
 
 def _insert(warehouse: Warehouse, raw: DataFrame, accepted: Sequence[Verdict]) -> None:
@@ -188,16 +217,33 @@ def _insert(warehouse: Warehouse, raw: DataFrame, accepted: Sequence[Verdict]) -
     validated = sum(verdict.inserted_rows for verdict in accepted)
     if inserted != validated:
         raise SourceChanged(f"{dates}: validated {validated} rows, but wrote {inserted}")
+    facts.is_sound = True
     for batch in (facts, statistics):
         batch.dataset.publish(batch)
 
 
+def load_landing(warehouse: Warehouse, parts: list[Part]) -> list[Verdict]:
+    """``load`` parts of the raw folder. A date whose landing refused a file is refused as well."""
+    raw, refusals = warehouse.raw.read_parts(parts), {}
+    for batch_id in {part.batch_id for part in parts}:
+        refusals |= warehouse.raw.notes(batch_id).get("refused_files", {})
+    verdicts = [
+        replace(verdict, faults={**verdict.faults, "refused_files": refusals[verdict.load_date]})
+        if verdict.load_date in refusals
+        else verdict
+        for verdict in judge(raw)
+    ]
+    carry_out(warehouse, raw, verdicts)
+    return verdicts
+
+
 def load_landed(warehouse: Warehouse, load_date: date) -> Verdict:
     """Load one date from its raw folder. A date with nothing landed is refused."""
-    verdicts = load(warehouse, warehouse.raw.read([load_date]))
+    parts = [part for part in warehouse.raw.live_parts() if part.partition == str(load_date)]
+    verdicts = load_landing(warehouse, parts)
     if not verdicts:
         verdicts = [Verdict(str(load_date), 0, 0, {"nothing_landed": 0})]
-        report(warehouse, verdicts)
+        report(warehouse, verdicts, warehouse.raw.read_parts(parts))
     return verdicts[0]
 
 

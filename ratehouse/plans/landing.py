@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratehouse.concurrency import side_by_side
+from ratehouse.functions.dates import date_label
 from ratehouse.operators import csv_records
 from ratehouse.operators.versions import load_dates
 from ratehouse.plans.warehouse import Warehouse
@@ -32,7 +33,8 @@ def keep_codes(rows: DataFrame, codes: str | None) -> DataFrame:
 
 def extract_codes(warehouse: Warehouse, raw: DataFrame, codes: str | None) -> None:
     """Store the requested countries' rows of ``raw``, unchanged, replacing each of its dates."""
-    warehouse.raw.write(keep_codes(raw, codes), load_dates(raw))
+    labels = raw.select(date_label(F.col("load_date")).alias("load_date"))
+    warehouse.raw.write(keep_codes(raw, codes), load_dates(labels))
 
 
 def landing_profiles(warehouse: Warehouse) -> Dataset:
@@ -66,7 +68,12 @@ def land_dates(
         lambda: warehouse.raw.write(keep_codes(csv_records.records(lines), codes), dates),
         lambda: warehouse.rejected_lines.write(csv_records.rejects(lines), dates),
     )
-    landed, profiles = warehouse.raw.read(dates), landing_profiles(warehouse)
+    return report_landed(warehouse, warehouse.raw.read(dates), dates)
+
+
+def report_landed(warehouse: Warehouse, landed: DataFrame, dates: Sequence[date]) -> int:
+    """Replace the reports of ``dates`` by those on the ``landed`` rows, and count these."""
+    profiles = landing_profiles(warehouse)
 
     def report_profiles() -> list[Row]:
         profiles.write(downloads.profile(landed), dates)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratehouse.concurrency import side_by_side
-from ratehouse.functions.dates import strict_date
+from ratehouse.functions.dates import NO_DATE, date_label
 from ratehouse.functions.rates import stored_rate
 from ratehouse.functions.rules import first_broken_rule
 from ratehouse.operators.lookup import look_up
@@ -33,7 +33,7 @@ def load_with_quarantine(warehouse: Warehouse, raw: DataFrame) -> list[Row]:
     Rows without a year are dropped and rows that break a rule are quarantined. Copies of a key are
     loaded once if they agree in code and stored rate; otherwise all of them are quarantined.
     Returns per date the ``loaded``, ``merged``, ``dropped`` and ``quarantined`` rows, which add up
-    to the input.
+    to the input. All texts that are no date are counted, and replaced, as one.
     """
     checked = raw.withColumn(
         "reason", F.when(F.col("year").isNull(), _DROPPED).otherwise(first_broken_rule())
@@ -41,7 +41,7 @@ def load_with_quarantine(warehouse: Warehouse, raw: DataFrame) -> list[Row]:
     groups = materialize(_groups_of_copies(checked))
     counts = _counts(groups)
     texts = [row.load_date for row in counts]
-    dates = [row.load_date for row in counts if row.is_date]
+    dates = [text for text in texts if text != NO_DATE]
 
     conflicts = groups.where(F.col("fate") == CONFLICT).select(*_KEY, "copies")
     torn = look_up(checked.where(F.col("reason").isNull()), conflicts, *_KEY, counted_in="copies")
@@ -83,8 +83,7 @@ def _counts(groups: DataFrame) -> list[Row]:
     def total(condition: Column, rows: Column) -> Column:
         return F.sum(F.when(condition, rows).otherwise(0))
 
-    per_date = groups.groupBy("load_date").agg(
-        strict_date(F.col("load_date")).isNotNull().alias("is_date"),
+    per_date = groups.groupBy(date_label(F.col("load_date")).alias("load_date")).agg(
         F.count_if(fate == _LOADED).alias("loaded"),
         total(fate == _LOADED, copies - 1).alias("merged"),
         total(fate == _DROPPED, copies).alias("dropped"),

@@ -1,8 +1,9 @@
 """Stage 3: the current rates and their metrics are upserted into the mart.
 
 The mart's key includes the source load date and nothing is deleted, so superseded versions pile up.
-The table is partitioned by the date of the run that last produced a row. Superseded versions thus
-come to rest in old partitions, which a monthly update neither joins nor rewrites.
+The table is partitioned by the moment of the run that last produced a row. The newest partition
+thus holds exactly the current rows, and superseded versions come to rest in older ones, which an
+update neither joins nor rewrites unless one of their versions becomes current again.
 """
 
 from __future__ import annotations
@@ -15,32 +16,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.concurrency import side_by_side
-from ratehouse.functions.dates import moment, utc_now
+from ratehouse.functions.dates import moment, moment_text, utc_now
 from ratehouse.operators import keys
 from ratehouse.operators.metrics import mart_rows
-from ratehouse.operators.versions import current_rates, load_dates
+from ratehouse.operators.versions import current_rates, load_dates, rated
 from ratehouse.operators.yearly import in_years
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import MART, RATE
 from ratehouse.sources.catalog import CatalogTable
-from ratehouse.sources.dataset import Dataset
-from ratehouse.sources.scratch import scratch_scope
+from ratehouse.sources.dataset import Batch, Dataset
+from ratehouse.sources.scratch import broadcast_if_small, materialize, scratch_scope
 from ratehouse.sources.tables import read_table
 
-_KEPT_ON_UPDATE = ("record_id", "code", "created_at")
+KEPT_ON_UPDATE = ("record_id", "code", "created_at")
 
 
 @dataclass(frozen=True)
 class Run:
     """What an upsert notes down for the next one.
 
-    ``fact_version`` is set if the run's rows are those of that version of the fact table.
+    ``fact_version`` is set if the run's rows are those of that version of the fact table, from the
+    loads ``up_to`` a date.
     """
 
-    run_date: str
     updated_at: str
     last_record_id: int
-    fact_version: str | None
+    fact_version: str | None = None
+    up_to: str = str(date.max)
+
+
+@dataclass(frozen=True)
+class Draft:
+    """An upsert that is written and checked, but not yet published."""
+
+    batch: Batch
+    run: Run
+
+    def current_rows(self) -> DataFrame:
+        """The rows that will be current."""
+        return self.batch.read().where(f"updated_at = TIMESTAMP_NTZ '{self.run.updated_at}'")
+
+    def publish(self) -> None:
+        """Make the upsert visible, to SQL users too."""
+        self.batch.dataset.publish(self.batch, **asdict(self.run))
+        create_current_view(self.batch.dataset)
 
 
 def last_run(mart: Dataset) -> Run | None:
@@ -52,19 +71,16 @@ def last_run(mart: Dataset) -> Run | None:
 def current_rows(mart: Dataset) -> DataFrame:
     """The rows that the last upsert produced: one per entity and year, read from one partition."""
     run = last_run(mart)
-    if run is None:
-        return mart.read()
-    stamp = moment(datetime.fromisoformat(run.updated_at))
-    return mart.read([run.run_date]).where(F.col("updated_at") == stamp)
+    return mart.read([run.updated_at] if run else [])
 
 
 def create_current_view(mart: CatalogTable) -> None:
     """Offer ``current_rows`` to SQL users, as the view ``mart_current`` beside the table."""
-    latest = "max(struct(updated_at, dm_refresh_date))"
+    run = last_run(mart)
+    is_current = f"updated_at = TIMESTAMP_NTZ '{run.updated_at}'" if run else "false"
     mart.spark.sql(
-        f"CREATE VIEW IF NOT EXISTS {mart.name}_current AS SELECT * FROM {mart.name} "
-        f"WHERE dm_refresh_date = (SELECT {latest}.dm_refresh_date FROM {mart.name}) "
-        f"AND updated_at = (SELECT {latest}.updated_at FROM {mart.name})"
+        f"CREATE OR REPLACE VIEW {mart.name}_current AS "
+        f"SELECT * FROM {mart.name} WHERE {is_current}"
     )
 
 
@@ -83,7 +99,17 @@ def with_merge_action(mart: Dataset) -> DataFrame:
 def is_up_to_date(warehouse: Warehouse) -> bool:
     """Whether the mart's current rows are those of the fact table as it is now."""
     run = last_run(warehouse.mart)
-    return (run.fact_version if run else None) == warehouse.fact.version()
+    if run is None or run.fact_version is None:
+        return warehouse.fact.version() is None
+    return not _changed_dates(warehouse.fact, run, date.max)
+
+
+def read_if_current(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The mart's current rows if ``data_dir`` is a warehouse's root whose mart is up to date."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.mart.version() is None or not is_up_to_date(warehouse):
+        return None
+    return current_rows(warehouse.mart)
 
 
 def read_current_rates(spark: SparkSession, data_dir: str, years: range | None = None) -> DataFrame:
@@ -91,108 +117,134 @@ def read_current_rates(spark: SparkSession, data_dir: str, years: range | None =
 
     A mart that is up to date has them ready, which spares scanning and shuffling every past load.
     """
-    warehouse = Warehouse(spark, data_dir)
-    if warehouse.mart.version() is None or not is_up_to_date(warehouse):
+    ready = read_if_current(spark, data_dir)
+    if ready is None:
         return current_rates(read_table(spark, data_dir, "ods_rates"), years)
-    rates = current_rows(warehouse.mart).select("entity", "year", RATE, "source_load_date")
+    rates = ready.select("entity", "year", RATE, "source_load_date")
     return rates if years is None else rates.where(in_years(years))
 
 
 @scratch_scope()
-def update(warehouse: Warehouse, run_date: date | None = None) -> None:
-    """Bring the mart up to date with the fact table. ``run_date`` defaults to today.
+def update(warehouse: Warehouse, run_date: date | None = None, up_to: date = date.max) -> None:
+    """Bring the mart up to date with the fact table's loads ``up_to`` a date, by default all.
 
-    If load dates were only added since the last update, just those are read. After a redelivery or
-    a withdrawal older rates may be current again, so then the whole history is.
+    Only the dates that were added, redelivered or withdrawn since the last update are read whole.
+    The others are searched just for keys that lost their rate. ``run_date`` defaults to today.
     """
-    fact, run = warehouse.fact, last_run(warehouse.mart)
+    fact, mart, run = warehouse.fact, warehouse.mart, last_run(warehouse.mart)
     version = fact.version()
-    parts = fact.live_parts(version)
-    if run is not None and run.fact_version is not None:
-        absorbed = set(fact.live_parts(run.fact_version))
-        if absorbed <= set(parts):
-            arrivals = fact.read_parts([part for part in parts if part not in absorbed])
-            advance(warehouse.mart, arrivals, run_date, fact_version=version)
-            return
-    upsert(warehouse.mart, mart_rows(fact.read_parts(parts)), run_date, fact_version=version)
+    parts = [part for part in fact.live_parts(version) if part.partition <= str(up_to)]
+    source = {"fact_version": version, "up_to": str(up_to)}
+    if run is None or run.fact_version is None:
+        upsert(mart, mart_rows(fact.read_parts(parts)), run_date, **source)
+        return
+
+    changed = _changed_dates(fact, run, up_to)
+    arrivals = fact.read_parts([part for part in parts if part.partition in changed])
+    is_outdated = F.col("source_load_date").isin([date.fromisoformat(day) for day in changed])
+    outdated = current_rows(mart).where(is_outdated).select(*MART.key)
+    if not outdated.isEmpty():
+        delivered = rated(arrivals).withColumnRenamed("load_date", "source_load_date")
+        lost = broadcast_if_small(outdated.join(delivered, list(MART.key), "anti"))
+        if not lost.isEmpty():
+            others = fact.read_parts([part for part in parts if part.partition not in changed])
+            fallbacks = materialize(rated(others).join(lost, ["entity", "year"], "semi"))
+            arrivals = arrivals.unionByName(fallbacks)
+    _fold(mart, arrivals, current_rows(mart).where(~is_outdated), run_date, **source)
 
 
 @scratch_scope()
-def advance(
-    mart: Dataset,
-    arrivals: DataFrame,
-    run_date: date | None = None,
-    fact_version: str | None = None,
-) -> None:
+def advance(mart: CatalogTable, arrivals: DataFrame, run_date: date | None = None) -> None:
     """Fold newly arrived fact rows into the mart, whose current rows stand in for all earlier ones.
 
     Every current row gets new metrics, since one arrival moves its year's mean and ranks.
     """
-    known = current_rows(mart) if mart.version() else None
-    rows, within = side_by_side(
-        mart.spark,
-        lambda: mart_rows(arrivals, known),
-        lambda: _partitions_in_play(mart, arrivals),
-    )
-    upsert(mart, rows, run_date, within=within, fact_version=fact_version)
-
-
-def _partitions_in_play(mart: Dataset, arrivals: DataFrame) -> list[object]:
-    """The partitions with current rows, or with rows from a load date among ``arrivals``."""
-    run = last_run(mart)
-    if run is None:
-        return []
-    # New loads have new dates, so Parquet's statistics skip nearly all of the mart here.
-    same_loads = mart.read().where(F.col("source_load_date").isin(load_dates(arrivals)))
-    return [run.run_date, *load_dates(same_loads, "dm_refresh_date")]
+    _fold(mart, arrivals, current_rows(mart) if mart.version() else None, run_date)
 
 
 def upsert(
-    mart: Dataset,
-    rows: DataFrame,
-    run_date: date | None = None,
-    within: Iterable[object] | None = None,
-    fact_version: str | None = None,
+    mart: CatalogTable, rows: DataFrame, run_date: date | None = None, **source: str | None
 ) -> None:
     """Upsert ``rows`` by entity, year and source load date, all or nothing.
 
     An existing row takes the new rate and metrics but keeps its record id, code and creation time.
-    Rows are dated ``run_date`` unless they bring their own ``dm_refresh_date``. A caller that knows
-    which partitions can hold the rows' keys may name them in ``within``.
+    ``source`` holds those fields of ``Run`` that say where the rows come from.
     """
-    previous = last_run(mart)
-    now = utc_now()
-    run_date = run_date or now.date()
-    last_id = 0
+    draft_upsert(mart, rows, run_date, **source).publish()
+
+
+def draft_upsert(
+    mart: CatalogTable,
+    rows: DataFrame,
+    run_date: date | None = None,
+    suspects: Iterable[str] | None = None,
+    **source: str | None,
+) -> Draft:
+    """Prepare an ``upsert``. A caller may name the settled partitions that can hold its keys."""
+    previous, now = last_run(mart), utc_now()
+    last_id, touched = 0, []
     if previous is not None:
         # The stamp tells runs apart, so it has to advance even if the clock did not.
         now = max(now, datetime.fromisoformat(previous.updated_at) + timedelta(microseconds=1))
-        last_id = previous.last_record_id
+        last_id, touched = previous.last_record_id, [previous.updated_at]
+        suspects = _settled(mart) if suspects is None else list(suspects)
+        if suspects:
+            touched += _partitions_of(mart.read(suspects).join(rows, list(MART.key), "semi"))
 
-    if "dm_refresh_date" not in rows.columns:
-        rows = rows.withColumn("dm_refresh_date", F.lit(run_date))
     rows = rows.withColumns(
         {
             "record_id": F.lit(None).cast("bigint"),
+            "dm_refresh_date": F.lit(run_date or now.date()),
             "created_at": moment(now),
             "updated_at": moment(now),
         }
     )
-    touched = set(mart.partitions())
-    if within is not None:
-        touched &= {str(value) for value in (run_date, *within)}
     if touched:
-        rows = keys.upsert(mart.read(touched), rows, MART.key, keep=_KEPT_ON_UPDATE)
+        rows = keys.upsert(mart.read(touched), rows, MART.key, keep=KEPT_ON_UPDATE)
 
     # Ids are drawn in the writing task itself, so a retried task cannot collide with another.
     fresh_id = F.monotonically_increasing_id() + (last_id + 1)
     batch = mart.new_batch()
     batch.write(rows.withColumn("record_id", F.coalesce("record_id", fresh_id)), touched)
-    written = batch.read()
     _, highest = side_by_side(
-        mart.spark,
-        lambda: keys.require_key(written, MART.key, MART.name),
-        written.agg(F.max("record_id")).first,
+        mart.spark, lambda: mart.check(batch), batch.read().agg(F.max("record_id")).first
     )
-    last_id = max(last_id, highest[0] or 0)
-    mart.publish(batch, **asdict(Run(str(run_date), now.isoformat(), last_id, fact_version)))
+    return Draft(batch, Run(moment_text(now), max(last_id, highest[0] or 0), **source))
+
+
+def _changed_dates(fact: Dataset, run: Run, up_to: date) -> set[str]:
+    """The load dates whose rows, as far as they count, are not those that ``run`` saw."""
+    return {
+        part.partition
+        for part in fact.live_parts()
+        if part.batch_id > run.fact_version
+        or (part.partition <= run.up_to) != (part.partition <= str(up_to))
+    }
+
+
+def _fold(
+    mart: CatalogTable,
+    arrivals: DataFrame,
+    known: DataFrame | None,
+    run_date: date | None,
+    **source: str | None,
+) -> None:
+    def sharing_a_load() -> list[str]:
+        # New loads have new dates, so Parquet's statistics skip nearly all of the mart here.
+        if not (settled := _settled(mart)):
+            return []
+        same_load = F.col("source_load_date").isin(load_dates(arrivals))
+        return _partitions_of(mart.read(settled).where(same_load))
+
+    rows, suspects = side_by_side(mart.spark, lambda: mart_rows(arrivals, known), sharing_a_load)
+    draft_upsert(mart, rows, run_date, suspects, **source).publish()
+
+
+def _settled(mart: Dataset) -> list[str]:
+    """The partitions of the superseded versions."""
+    run = last_run(mart)
+    return [stamp for stamp in mart.partitions() if stamp != run.updated_at]
+
+
+def _partitions_of(rows: DataFrame) -> list[str]:
+    return [moment_text(stamp) for stamp in load_dates(rows, "updated_at")]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.concurrency import side_by_side
 from ratehouse.functions.dates import moment
-from ratehouse.operators.keys import first_by, key_is_incomplete, require_key
+from ratehouse.operators.keys import first_by, key_is_incomplete
 from ratehouse.operators.versions import by_entity
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import FACT, RATE, pick
@@ -46,14 +46,13 @@ def one_row_per_key(rows: DataFrame) -> DataFrame:
 def migrate(warehouse: Warehouse, unkeyed: DataFrame) -> DataFrame:
     """Copy ``unkeyed`` into the fact table, replacing its load dates; ``unkeyed`` is only read.
 
-    Returns the migrated dates as stored, with each key's number of ``source_rows``.
+    Returns the migrated dates as stored, with each key's number of ``source_rows``. A text that
+    is too long for the fact table raises ``ConstraintViolation`` before anything is published.
     """
     incomplete = key_is_incomplete(FACT.key)
     resolved = materialize(one_row_per_key(unkeyed.where(~incomplete)))
-    batch = warehouse.fact.new_batch()
-    batch.write(by_entity(resolved))
+    batch = warehouse.fact.draft(by_entity(resolved))
     dates, merged = batch.partitions(), merged_keys(warehouse)
-    require_key(batch.read(), FACT.key, FACT.name)
     side_by_side(
         warehouse.spark,
         lambda: keyless_rows(warehouse).write(unkeyed.where(incomplete)),

@@ -6,18 +6,23 @@ Each runs in a scratch warehouse of its own and returns what the job stored ther
 from __future__ import annotations
 
 from datetime import date
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.concurrency import side_by_side
-from ratehouse.operators import csv_records
+from ratehouse.operators import csv_records, highlights
 from ratehouse.operators.metrics import METRIC_COLUMNS, mart_rows
-from ratehouse.operators.versions import load_dates
+from ratehouse.operators.versions import current_rates_and_codes, load_dates
 from ratehouse.plans import (
     analyses,
+    archive,
+    deliveries,
     export,
     fact_load,
+    header_landing,
+    history_import,
     landing,
     lenient_load,
     mart,
@@ -26,7 +31,8 @@ from ratehouse.plans import (
     summaries,
 )
 from ratehouse.plans.warehouse import Warehouse, scratch_warehouse
-from ratehouse.schemas import CATEGORY, RATE, RATE_TYPE, TOP
+from ratehouse.reports import dashboard
+from ratehouse.schemas import CATEGORY, RATE, RATE_TYPE
 from ratehouse.sources.jdbc import Database
 from ratehouse.sources.scratch import materialize
 from ratehouse.sources.tables import read_table
@@ -35,6 +41,9 @@ REQUESTED_CODES = "XAA~XAB~XAC~XAD~XAE~XAF~XAG~XAH~XAI~XAJ"
 FIRST_RUN = date(2025, 8, 1)
 SECOND_RUN = date(2025, 9, 1)
 
+_LINE = ("file_id", "line_no", "load_date")
+_VALUES = ("entity", "code", "year", "rate")
+
 
 def _stored_facts(warehouse: Warehouse) -> DataFrame:
     return warehouse.fact.read().drop("created_at")
@@ -62,6 +71,29 @@ def land_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
 
+def _landed_by_header(warehouse: Warehouse, data_dir: str, mend: bool) -> DataFrame:
+    lines = read_table(warehouse.spark, data_dir, "csv_lines")
+    header_landing.land_by_header(warehouse, lines, load_dates(lines), mend=mend)
+    return header_landing.landed_lines(warehouse).read().withColumns(
+        {"load_date": F.col("load_date").cast("date"), "year": F.col("year").cast("int")}
+    )
+
+
+def land_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the CSV lines by their headers' column names; what became of each line."""
+    with scratch_warehouse(spark) as warehouse:
+        landed = _landed_by_header(warehouse, data_dir, mend=False)
+        lines = landed.unionByName(warehouse.rejected_lines.read(), allowMissingColumns=True)
+        status = F.coalesce("reason", F.lit("landed")).alias("status")
+        return lines.select(*_LINE, status, *_VALUES, "extra_values")
+
+
+def land_repaired_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the CSV lines by their headers, mending rates where that is no guess."""
+    with scratch_warehouse(spark) as warehouse:
+        return _landed_by_header(warehouse, data_dir, mend=True).select(*_LINE, *_VALUES, "repair")
+
+
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the CSV lines that cannot be read, with their place and the reason."""
     lines = read_table(spark, data_dir, "csv_lines")
@@ -112,6 +144,49 @@ def load_ods_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         return _stored_facts(warehouse)
 
 
+def hold_back_short_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the deliveries in turn, holding back those that are cut short; each one's verdict."""
+    rows = read_table(spark, data_dir, "raw_deliveries")
+    with scratch_warehouse(spark) as warehouse:
+        warehouse.fact.write(read_table(spark, data_dir, "ods_rates"))
+        for day, number in deliveries.listed(rows):
+            own = rows.where((F.col("load_date") == day) & (F.col("delivery_no") == number))
+            deliveries.offer(warehouse, own, day, number)
+        return deliveries.verdicts(warehouse).read().select(*deliveries.VERDICT_COLUMNS)
+
+
+def import_checked_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import three histories, each into its own warehouse; their faults and what was stored."""
+
+    def attempt(name: str) -> DataFrame:
+        with scratch_warehouse(spark) as warehouse:
+            outcome = history_import.import_history(warehouse, read_table(spark, data_dir, name))
+            figures = {"history": name, "status": outcome.status}
+            counts = {"source_rows": outcome.source_rows, **outcome.faults}
+            layers = {"fact": ["fact"], "mart": ["mart"], "summary": list(warehouse.summaries)}
+            return warehouse.inventory().select(
+                *(F.lit(value).alias(column) for column, value in figures.items()),
+                *(F.lit(value).cast("bigint").alias(column) for column, value in counts.items()),
+                *(_rows_in(tables).alias(f"{layer}_rows") for layer, tables in layers.items()),
+            )
+
+    histories = ("ods_rates", "ods_unkeyed", "raw_rates")
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(attempt, h) for h in histories)))
+
+
+def _rows_in(tables: list[str]) -> Column:
+    return F.sum(F.when(F.col("object_name").isin(tables), F.col("row_count")))
+
+
+def archive_old_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the superseded rows of all but the newest loads; every row with its place."""
+    with scratch_warehouse(spark) as warehouse:
+        warehouse.fact.write(read_table(spark, data_dir, "ods_rates"))
+        archive.archive_superseded(warehouse)
+        archived = archive.archived_rows(warehouse).read().withColumn("place", F.lit("archive"))
+        return warehouse.fact.read().withColumn("place", F.lit("fact")).union(archived)
+
+
 def withdraw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdraw the newest load and show the version that each of its rates falls back to."""
     with scratch_warehouse(spark) as warehouse:
@@ -156,15 +231,18 @@ def upsert_mart_after_redelivery(spark: SparkSession, data_dir: str) -> DataFram
 
 def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the summaries, refresh them with the newest load, and list the rows of all three."""
-    facts = read_table(spark, data_dir, "ods_rates")
-    earlier, _ = _split_off_newest_load(facts)
-
-    def mart_of(loads: DataFrame) -> DataFrame:
-        return materialize(mart_rows(loads).select(*TOP.columns))
-
     with scratch_warehouse(spark) as warehouse:
-        for rows in side_by_side(spark, lambda: mart_of(earlier), lambda: mart_of(facts)):
-            summaries.publish(warehouse, rows)
+        current = None
+        for loads in _split_off_newest_load(read_table(spark, data_dir, "ods_rates")):
+            current = materialize(current_rates_and_codes(loads, current))
+            rates = current.withColumnRenamed("source_load_date", "load_date")
+            top, trends = side_by_side(
+                spark,
+                partial(dashboard.top_of_newest_year, rates, are_current=True),
+                partial(dashboard.decade_of_worst_entities, rates, are_current=True),
+            )
+            bands = highlights.band_statistics(rates)
+            summaries.replace(warehouse, {"top": top, "trends": trends, "category": bands})
 
         def listing(name: str, label: str, rate: str, count: str) -> DataFrame:
             return warehouse.summaries[name].read().select(
@@ -206,6 +284,12 @@ def rate_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
         return analyses.rate_versions(warehouse, read_table(spark, data_dir, "ods_rates"))
 
 
+def rank_unified_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each area once per year, whatever spellings and names it was delivered under."""
+    with scratch_warehouse(spark) as warehouse:
+        return analyses.areas(warehouse, read_table(spark, data_dir, "ods_rates"))
+
+
 def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct entities per load and so far, from one stored sketch per load."""
     with scratch_warehouse(spark) as warehouse:
@@ -224,3 +308,18 @@ def copy_ods_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     for load_date in dates + dates[-1:]:
         export.copy_load(database, facts, load_date)
     return export.control_totals(export.read_back(database))
+
+
+def publish_dashboard_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver two monthly mart updates and their summaries to a database; totals of what arrived.
+
+    Without a configured database, a local session uses an embedded one.
+    """
+    database = Database.configured(spark) or Database.embedded(spark)
+    monthly_loads = _split_off_newest_load(read_table(spark, data_dir, "ods_rates"))
+    with scratch_warehouse(spark) as warehouse:
+        for loads, run_date in zip(monthly_loads, (FIRST_RUN, SECOND_RUN)):
+            mart.advance(warehouse.mart, loads, run_date)
+            summaries.refresh(warehouse)
+            export.publish_dashboard(database, warehouse)
+    return export.dashboard_totals(database, SECOND_RUN)

@@ -13,22 +13,21 @@ from pyspark.sql import functions as F
 
 from ratehouse.concurrency import side_by_side
 from ratehouse.functions.dates import moment, utc_now
-from ratehouse.operators.metrics import mart_rows, mart_rows_after_runs
+from ratehouse.operators.metrics import mart_rows
 from ratehouse.operators.versions import load_dates
-from ratehouse.plans import fact_load, landing, mart, summaries
+from ratehouse.plans import fact_load, header_landing, landing, mart, summaries
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.sources.dataset import AppendOnlyDataset
 from ratehouse.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
-DATES_PER_PASS = 12
-
 
 def set_up(warehouse: Warehouse, history: DataFrame | None = None) -> None:
     """Create the namespaces and tables that are missing, and fill those never written before.
 
-    ``history`` holds the rows of an existing, keyed fact table. Stored data is never changed.
+    ``history`` holds the rows of an existing, keyed fact table; if it breaks a constraint,
+    ``ConstraintViolation`` is raised and nothing is published. Stored data is never changed.
     """
     for table in warehouse.tables:
         table.register()
@@ -59,12 +58,18 @@ def monthly_load(
     load_date: date,
     codes: str | None = None,
     run_date: date | None = None,
+    by_header: bool = False,
+    mend: bool = False,
 ) -> fact_load.Verdict:
     """Land one date's CSV lines, load them, update the mart and refresh the summaries.
 
-    A refused date stays landed but changes no table.
+    A refused date stays landed but changes no table. Columns are taken by position unless
+    ``by_header`` or ``mend`` asks for ``header_landing``.
     """
-    landing.land(warehouse, lines, load_date, codes)
+    if by_header or mend:
+        header_landing.land_by_header(warehouse, lines, [load_date], codes, mend)
+    else:
+        landing.land(warehouse, lines, load_date, codes)
     verdict = fact_load.load_landed(warehouse, load_date)
     if verdict.accepted:
         mart.update(warehouse, run_date)
@@ -79,17 +84,14 @@ def replayed_dates(warehouse: Warehouse) -> AppendOnlyDataset:
 
 
 def replay(
-    warehouse: Warehouse,
-    history: DataFrame,
-    first: date = date.min,
-    last: date = date.max,
-    dates_per_pass: int = DATES_PER_PASS,
+    warehouse: Warehouse, history: DataFrame, first: date = date.min, last: date = date.max
 ) -> list[date]:
     """Rebuild the mart's history as if each load from ``first`` to ``last`` had run on its date.
 
-    Dates are taken oldest first, ``dates_per_pass`` at a time, starting at the first one that is
-    not recorded as finished. If the fact table has later loads, the mart then catches up with
-    them. Returns the dates that this call replayed.
+    Dates are taken oldest first, starting at the first one that is not recorded as finished. Each
+    costs one monthly update: it reads its own rows and the mart's current ones. A date that breaks
+    a constraint raises ``ConstraintViolation`` before it is published. If the fact table has later
+    loads, the mart then catches up with them. Returns the dates that this call replayed.
     """
     progress = replayed_dates(warehouse)
     finished = load_dates(progress.read())
@@ -97,28 +99,13 @@ def replay(
     while pending and pending[0] in finished:
         pending.pop(0)
 
-    for start in range(0, len(pending), dates_per_pass):
-        dates = pending[start : start + dates_per_pass]
-        _replay_pass(warehouse, history, dates)
-        done = warehouse.spark.range(1, numPartitions=1).select(
-            F.explode(F.lit(dates)).alias("load_date"), moment(utc_now()).alias("finished_at")
-        )
-        progress.write(done)
-        log.info("replayed %s to %s", dates[0], dates[-1])
+    for day in pending:
+        warehouse.fact.write(history.where(F.col("load_date") == day))
+        mart.update(warehouse, run_date=day, up_to=day)
+        done = {"load_date": F.lit(day), "finished_at": moment(utc_now())}
+        progress.write(warehouse.spark.range(1, numPartitions=1).withColumns(done))
+        log.info("replayed %s", day)
     if not mart.is_up_to_date(warehouse):
         mart.update(warehouse)
     summaries.refresh(warehouse)
     return pending
-
-
-@scratch_scope()
-def _replay_pass(warehouse: Warehouse, history: DataFrame, dates: list[date]) -> None:
-    fact, is_replayed = warehouse.fact, F.col("load_date").isin(dates)
-    loads = fact.typed(history.where(is_replayed))
-    so_far = fact.read().where(~is_replayed).union(loads)
-    _, rows = side_by_side(
-        fact.spark, lambda: fact.write(loads, dates), lambda: mart_rows_after_runs(so_far, dates)
-    )
-    sees_all_loads = fact.partitions()[-1] == str(dates[-1])
-    version = fact.version() if sees_all_loads else None
-    mart.upsert(warehouse.mart, rows, run_date=dates[-1], fact_version=version)

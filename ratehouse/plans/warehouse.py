@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ratehouse import schemas
 from ratehouse.sources.catalog import CatalogTable
 from ratehouse.sources.dataset import Dataset
+from ratehouse.sources.files import Folder
+from ratehouse.sources.raw_folder import RawFolder
 from ratehouse.sources.scratch import materialize, scratch_folder
 
 
@@ -51,9 +53,9 @@ class Warehouse:
         return CatalogTable(self.spark, self.root, self.namespace_prefix + spec.layer, spec)
 
     @cached_property
-    def raw(self) -> Dataset:
+    def raw(self) -> RawFolder:
         """Landed downloads, not validated: GZIP Parquet, one folder per load date."""
-        return self.dataset(f"raw/{self.source}", schemas.RAW_RATES, compression="gzip")
+        return RawFolder(self.spark, f"{self.root}/raw/{self.source}")
 
     @cached_property
     def rejected_lines(self) -> Dataset:
@@ -92,6 +94,16 @@ class Warehouse:
         table.write(rows)
         return table.read()
 
+    def unused_folders(self) -> list[str]:
+        """What was replaced or abandoned in any of the datasets, those of the streams included."""
+        root, found = Folder(self.spark, self.root), set(self.raw.unused_folders())
+        for marker in (*root.glob("*/*/_published"), *root.glob("*/*/*/_published")):
+            name = marker.removesuffix("/_published")
+            parts = root.glob(f"{name}/*=*/batch=*")
+            column = parts[0].split("/")[-2].partition("=")[0] if parts else None
+            found.update(self.dataset(name, {}, column).unused_folders())
+        return sorted(found)
+
     def inventory(self) -> DataFrame:
         """Name, layer, column count and row count of each table, as the catalog has it now."""
 

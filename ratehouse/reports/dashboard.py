@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,6 @@ from ratehouse.operators.versions import (
     current_rates,
     entity_series,
     latest_per_key,
-    load_dates,
-    newest_year,
     rated,
     recent_years,
     with_previous_rate,
@@ -31,21 +31,27 @@ LONGEST_FILLED_GAP = 3
 
 def _labelled_series(facts: DataFrame, shortlist: DataFrame) -> DataFrame:
     """The current rates, with band and trend, of the entities on a top-k ``shortlist``."""
-    own = facts.join(F.broadcast(shortlist.select("entity")), "entity", "semi")
+    # As a list of values, unlike a join, the filter reaches the Parquet scan.
+    own = facts.where(F.col("entity").isin([row.entity for row in shortlist.collect()]))
     return with_previous_rate(latest_per_key(by_entity(rated(own)))).withColumns(
         {CATEGORY: band(F.col(RATE)), "trend_direction": trend(F.col("rate_change"))}
     )
 
 
-def top_of_newest_year(facts: DataFrame) -> DataFrame:
+def _current_in(facts: DataFrame, years: range, are_current: bool) -> DataFrame:
+    rates = facts.where(in_years(years)) if are_current else current_rates(facts, years)
+    return rates.select("entity", "year", RATE)
+
+
+def top_of_newest_year(facts: DataFrame, are_current: bool = False) -> DataFrame:
     """The 50 highest rates of the newest year, in ranking order.
 
-    Only that year is shuffled. Whoever outranks a listed entity is listed too, so the ranks follow
-    from the list alone.
+    Only that year is shuffled, and not even that if the facts ``are_current``, one per entity and
+    year. Whoever outranks a listed entity is listed too, so the ranks follow from the list alone.
     """
     newest = recent_years(facts)
     year = F.lit(newest.start)
-    leaders = highlights.highest_rates(current_rates(facts, newest), year)
+    leaders = highlights.highest_rates(_current_in(facts, newest, are_current), year)
     listed = highlights.highest_rates(_labelled_series(facts, leaders), year)
     rank = F.rank().over(Window.partitionBy("year").orderBy(F.desc(RATE)))
     ranked = listed.withColumn("rank_by_year", rank).select(*TOP.columns)
@@ -53,18 +59,22 @@ def top_of_newest_year(facts: DataFrame) -> DataFrame:
 
 
 def top_list_turnover(facts: DataFrame) -> DataFrame:
-    """The entities that each later load brought into, or pushed out of, the newest year's top 50.
+    """The entities that each later load brought into, or pushed out of, the published top 50.
 
-    ``place`` is the one that was taken or lost. Each task cuts its rates to 50 per load before they
-    are shuffled.
+    Each load's list is that of the newest year known by then. ``place`` is the one that was taken
+    or lost. Each task cuts its rates to 50 per load before they are shuffled.
     """
-    dates = load_dates(facts)
+    last_rated = F.max(F.when(F.col(RATE).isNotNull(), F.col("year")).otherwise(-(2**31)))
+    loads = sorted(facts.groupBy("load_date").agg(last_rated).collect())
+    dates, shown_years = [day for day, _ in loads], list(accumulate((y for _, y in loads), max))
     calendar, load_date = date_list(dates), F.col("load_date")
-    next_load = F.get(calendar, F.array_position(calendar, F.col("as_of")).cast("int"))
+    load_no = F.array_position(calendar, F.col("as_of")).cast("int")
+    next_load = F.get(calendar, load_no)
     place = F.row_number().over(Window.partitionBy("as_of").orderBy(F.desc(RATE), "entity"))
     # Every listing enters on its date and leaves on the next. Where both meet, nothing changed.
     return (
-        current_on_each(facts.where(F.col("year") == newest_year(facts)), dates)
+        current_on_each(facts.where(F.col("year").isin(shown_years)), dates)
+        .where(F.col("year") == F.get(F.lit(shown_years).cast("array<int>"), load_no - 1))
         .withColumn("place", place)
         .where(F.col("place") <= highlights.TOP_SIZE)
         .withColumns({"entered": F.col("as_of"), "left": next_load})
@@ -76,13 +86,14 @@ def top_list_turnover(facts: DataFrame) -> DataFrame:
     )
 
 
-def decade_of_worst_entities(facts: DataFrame) -> DataFrame:
+def decade_of_worst_entities(facts: DataFrame, are_current: bool = False) -> DataFrame:
     """The last decade of the 15 entities with the highest recent mean, by entity and year.
 
     Ranking these few rates needs no sort: each year's rates are counted against at most 15 of them.
     """
     decade = recent_years(facts, highlights.TREND_SPAN)
-    current = materialize(current_rates(facts, decade).select("entity", "year", RATE))
+    current = _current_in(facts, decade, are_current)
+    current = current if are_current else materialize(current)
     worst = highlights.worst_entities(current, F.lit(decade.stop - 1))
     in_decade = in_years(decade)
     shown = [name for name in TRENDS.columns if name != "rank_by_year"]
@@ -98,10 +109,10 @@ def decade_of_worst_entities(facts: DataFrame) -> DataFrame:
     )
 
 
-def headline_figures(facts: DataFrame) -> DataFrame:
+def headline_figures(facts: DataFrame, are_current: bool = False) -> DataFrame:
     """One row for the newest year: mean rate, number of entities, and the worst entity."""
     return (
-        current_rates(facts, recent_years(facts))
+        _current_in(facts, recent_years(facts), are_current)
         .groupBy("year")
         .agg(
             exact_mean(F.col(RATE)).cast("decimal(10,2)").alias("avg_rate"),

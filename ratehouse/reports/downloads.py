@@ -19,9 +19,9 @@ from ratehouse.operators.versions import load_dates
 from ratehouse.schemas import CSV_HEADER, FACT, RATE, Columns
 from ratehouse.sources.scratch import broadcast_if_small
 
-# A download is suspect beyond this share of missing keys, or this mean revision in points.
-MAX_MISSING_SHARE = Decimal("0.1")
-MAX_MEAN_REVISION = Decimal("1")
+# A download is suspect if it lacks this share of the keys, or moves as many rates by this factor.
+MAX_SHARE = Decimal("0.1")
+RESCALING_FACTOR = 2
 
 PROFILE_COLUMNS: Columns = {
     "load_date": "STRING",
@@ -199,8 +199,8 @@ def redelivery_changes(raw: DataFrame, facts: DataFrame) -> DataFrame:
 
     ``change_type`` is added, removed, changed, or ambiguous where the delivery repeats the key.
     """
-    delivered = set(load_dates(raw))
-    shared = [day for day in load_dates(facts) if str(day) in delivered]
+    stored = [str(day) for day in load_dates(facts)]
+    shared = list(map(date.fromisoformat, load_dates(raw.where(F.col("load_date").isin(stored)))))
     same = F.equal_null("old_code", "new_code") & F.equal_null("old_rate", "new_rate")
     change = (
         F.when(F.col("copies") > 1, "ambiguous")
@@ -219,7 +219,8 @@ def drift(raw: DataFrame, facts: DataFrame) -> DataFrame:
     """How each download differs from the last stored load before its date, if there is one.
 
     A download that was cut short, or that gives fractions instead of percent, breaks no rule of
-    the fact table. It is ``suspect`` if it lacks too many of the keys or moves the rates too far.
+    the fact table. It is ``suspect`` if it lacks too many of the keys, or if too many of its rates
+    have more than doubled or halved; ``reason`` says which. A few wild rates raise no alarm.
     """
     load_date = F.col("load_date")
     baseline = F.array_max(F.filter(date_list(load_dates(facts)), lambda day: day < load_date))
@@ -228,7 +229,8 @@ def drift(raw: DataFrame, facts: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("load_date", strict_date(load_date))
         .withColumn("baseline_date", baseline)
-    ).dropna()
+        .dropna()
+    )
     pairs = dict(baselines.collect())
     expected = (
         facts.where(load_date.isin(set(pairs.values())))
@@ -238,8 +240,12 @@ def drift(raw: DataFrame, facts: DataFrame) -> DataFrame:
 
     revision = F.abs(F.col("new_rate") - F.col("old_rate"))
     missing = F.count_if(F.col("copies").isNull())
-    suspect = (F.col("missing_share") > MAX_MISSING_SHARE) | (
-        F.col("mean_abs_revision") > MAX_MEAN_REVISION
+    old, new = F.abs("old_rate"), F.abs("new_rate")
+    rescaled = F.count_if((new > old * RESCALING_FACTOR) | (old > new * RESCALING_FACTOR))
+    reason = F.concat_ws(
+        ", ",
+        F.when(F.col("missing_share") > MAX_SHARE, "cut short"),
+        F.when(F.col("rescaled_share") > MAX_SHARE, "rescaled"),
     )
     return (
         _against_stored(raw, expected, pairs)
@@ -252,6 +258,7 @@ def drift(raw: DataFrame, facts: DataFrame) -> DataFrame:
             F.count_if(revision > 0).alias("revised_keys"),
             share(missing, F.count("stored"), 4).alias("missing_share"),
             exact_mean(revision).cast("decimal(11,6)").alias("mean_abs_revision"),
+            share(rescaled, F.count(revision), 4).alias("rescaled_share"),
         )
-        .withColumn("suspect", suspect.eqNullSafe(True))
+        .withColumns({"suspect": reason != "", "reason": F.nullif(reason, F.lit(""))})
     )

@@ -11,7 +11,8 @@ from ratehouse.functions.names import canonical_name
 from ratehouse.operators.components import connected_components
 from ratehouse.operators.keys import first_by
 from ratehouse.operators.lookup import look_up
-from ratehouse.operators.versions import current_rates, load_dates
+from ratehouse.operators.ranking import with_standing
+from ratehouse.operators.versions import current_rates, current_rates_and_codes, load_dates
 from ratehouse.schemas import RATE
 from ratehouse.sources.scratch import broadcast_if_small, materialize
 
@@ -154,45 +155,67 @@ def _life_spans(facts: DataFrame) -> DataFrame:
 
 
 def area_names(facts: DataFrame) -> DataFrame:
-    """For each entity that is spelled in several ways or was renamed, one name for its ``area``.
+    """Every entity with one name for its ``area``, and the ``name_count`` of that area.
 
-    Of all the names that are connected in either way, it is the one that was delivered last. Ties
-    go to the name with the most rows, then to the first.
+    Of all the names that spellings and renamings connect, the one that was delivered last names the
+    area, in its most used spelling. Ties go to the first name.
     """
-    variants, renamings = side_by_side(
+    variants, renamings, usage = side_by_side(
         facts.sparkSession,
-        lambda: name_variants(facts).select("entity", "preferred_entity"),
+        lambda: materialize(name_variants(facts).select("entity", "preferred_entity")),
         lambda: rename_chains(facts).select("entity", "current_entity"),
+        lambda: materialize(facts.groupBy("entity").agg(F.max("load_date").alias("last"))),
     )
     links = connected_components(variants.union(renamings).toDF("a", "b"))
-    usage = facts.groupBy("entity").agg(
-        F.max("load_date").alias("last"), F.count("*").alias("rows")
-    )
     members = materialize(
-        links.select("component", F.explode(F.array("node", "component")).alias("entity"))
-        .distinct()
-        .join(usage, "entity")
+        usage.join(links.withColumnRenamed("node", "entity"), "entity", "left")
+        .join(variants, "entity", "left")
+        .withColumn("component", F.coalesce("component", "entity"))
+    )
+    name = first_by(F.coalesce("preferred_entity", "entity"), -F.unix_date("last"), F.col("entity"))
+    areas = members.groupBy("component").agg(name.alias("area"), F.count("*").alias("name_count"))
+    named = look_up(members, materialize(areas), "component", counted_in="name_count")
+    return named.select("entity", "area", "name_count")
+
+
+def _one_rate_per_area(current: DataFrame, names: DataFrame) -> DataFrame:
+    """Of the ``rivals`` that an area has for a year, the latest load wins, then the first name."""
+    winner = F.struct(*current.drop("year").columns)
+    latest = first_by(winner, -F.unix_date("source_load_date"), F.col("entity"))
+    return (
+        current.join(names, "entity")
+        .groupBy("area", "name_count", "year")
+        .agg(latest.alias("latest"), F.count("*").alias("rivals"))
+        .select("area", "name_count", "year", "latest.*", "rivals")
     )
-    name = first_by(F.col("entity"), -F.unix_date("last"), -F.col("rows"), F.col("entity"))
-    areas = members.groupBy("component").agg(name.alias("area"))
-    return look_up(members, areas, "component").select("entity", "area")
 
 
 def unified(facts: DataFrame) -> DataFrame:
     """The current rates with each area under a single name, so that none is counted twice.
 
-    Among an area's names the latest load wins, then the first name; ``delivered_as`` tells which.
+    ``delivered_as`` is the name that gave the rate, of the ``name_count`` with one for that year.
     """
-    latest = first_by(
-        F.struct(RATE, "source_load_date", "delivered_as"),
-        -F.unix_date("source_load_date"),
-        F.col("delivered_as"),
-    )
-    return (
-        current_rates(facts)
-        .join(area_names(facts), "entity", "left")
-        .withColumnRenamed("entity", "delivered_as")
-        .groupBy(F.coalesce("area", "delivered_as").alias("entity"), "year")
-        .agg(latest.alias("latest"), F.count("*").alias("name_count"))
-        .select("entity", "year", "latest.*", "name_count")
+    return _one_rate_per_area(current_rates(facts), area_names(facts)).selectExpr(
+        "area AS entity",
+        "year",
+        RATE,
+        "source_load_date",
+        "entity AS delivered_as",
+        "rivals AS name_count",
+    )
+
+
+def ranked_areas(facts: DataFrame, names: DataFrame) -> DataFrame:
+    """Each area's current rate per year with its rank and percentile, given its ``area_names``."""
+    rates = materialize(_one_rate_per_area(current_rates_and_codes(facts), names))
+    return with_standing(rates, ["year"]).selectExpr(
+        "area",
+        "year",
+        "entity AS source_entity",
+        "code",
+        RATE,
+        "source_load_date",
+        "name_count",
+        "int(rank) AS rank_by_year",
+        "percentile AS percentile_by_year",
     )

@@ -7,10 +7,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.operators import csv_repair, highlights, keys
+from ratehouse.operators import csv_binding, highlights, keys
 from ratehouse.operators.versions import current_rates_and_codes, newest_load, newest_year
 from ratehouse.operators.yearly import year_range
-from ratehouse.plans.mart import read_current_rates
+from ratehouse.plans import summaries
+from ratehouse.plans.mart import read_current_rates, read_if_current
 from ratehouse.reports import (
     cycles,
     dashboard,
@@ -21,7 +22,7 @@ from ratehouse.reports import (
     sketches,
     trends,
 )
-from ratehouse.schemas import FACT
+from ratehouse.schemas import FACT, TOP, TRENDS
 from ratehouse.sources.tables import read_table
 
 AS_OF = datetime(2025, 4, 15)
@@ -49,8 +50,8 @@ def detect_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repaired_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that can be saved from malformed CSV lines, with the repairs that each needs."""
-    return csv_repair.repaired_records(read_table(spark, data_dir, "csv_lines"))
+    """The malformed CSV lines that can be mended without a guess and without harm to their date."""
+    return csv_binding.mended_lines(read_table(spark, data_dir, "csv_lines"))
 
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +200,8 @@ def unified_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 entities with the highest rates in the newest year."""
+    if (mart := read_if_current(spark, data_dir)) is not None:
+        return summaries.DEFINITIONS[TOP.name](mart).select(*TOP.columns)
     return dashboard.top_of_newest_year(_facts(spark, data_dir))
 
 
@@ -209,6 +212,8 @@ def top_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_entity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last decade of the 15 entities with the highest recent mean rate."""
+    if (mart := read_if_current(spark, data_dir)) is not None:
+        return summaries.DEFINITIONS[TRENDS.name](mart).select(*TRENDS.columns)
     return dashboard.decade_of_worst_entities(_facts(spark, data_dir))
 
 
@@ -219,6 +224,8 @@ def category_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest year's headline figures."""
+    if (mart := read_if_current(spark, data_dir)) is not None:
+        return dashboard.headline_figures(mart, are_current=True)
     return dashboard.headline_figures(_facts(spark, data_dir))
 
 

@@ -15,14 +15,21 @@ WITH pairs AS (
     SELECT text, entity, year, true AS present, unemployment_rate AS old_rate
     FROM ods_rates JOIN pairs ON ods_rates.load_date = baseline_date
 )
-SELECT *, coalesce(missing_share > 0.1 OR mean_abs_revision > 1, false) AS suspect
+SELECT *, coalesce(missing_share > 0.1 OR rescaled_share > 0.1, false) AS suspect,
+       nullif(concat_ws(
+           ', ', IF(missing_share > 0.1, 'cut short', NULL),
+           IF(rescaled_share > 0.1, 'rescaled', NULL)
+       ), '') AS reason
 FROM (
     SELECT load_date, baseline_date, count(present) AS expected_keys,
            count(*) - count(copies) AS missing_keys, count(*) - count(present) AS new_keys,
            count(*) FILTER (new_rate <> old_rate) AS revised_keys,
            {{count(*) - count(copies) | count(present) | 4}}::DECIMAL(5,4) AS missing_share,
            {{sum(abs(new_rate - old_rate)) | count(new_rate - old_rate) | 6}}::DECIMAL(11,6)
-               AS mean_abs_revision
+               AS mean_abs_revision,
+           {{count(*) FILTER (abs(new_rate) > 2 * abs(old_rate)
+                              OR abs(old_rate) > 2 * abs(new_rate))
+             | count(new_rate - old_rate) | 4}}::DECIMAL(5,4) AS rescaled_share
     FROM expected FULL JOIN delivered USING (text, entity, year) JOIN pairs USING (text)
     GROUP BY load_date, baseline_date
 )

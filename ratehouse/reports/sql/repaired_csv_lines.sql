@@ -1,34 +1,3 @@
-WITH rejected AS (
-    SELECT *, len(fields) = declared AND declared > 4 AS extra_columns,
-           IF(extra_columns, fields[:4], fields) AS kept,
-           array_to_string(kept[4:], ',') AS given_rate,
-           NOT regexp_matches(line_text, '^(("([^"]|"")*"|[^",][^,]*)?,){3}"') AS rate_is_bare,
-           regexp_full_match(given_rate, '-?[0-9]+,[0-9]+')
-               AND (len(kept) = 4 OR declared = 4 AND suffix(line_text, ',' || given_rate))
-               AS decimal_comma,
-           rate_is_bare AND regexp_full_match(given_rate, '(-?[0-9]+(\.[0-9]+)?)?%')
-               AS percent_sign,
-           rate_is_bare AND lower(given_rate) = 'n/a' AS missing_marker,
-           regexp_full_match(kept[3], '[0-9]{4}/[0-9]{2}') AS year_span,
-           IF(year_span, kept[3][:4], kept[3]) AS year_text,
-           CASE WHEN decimal_comma THEN replace(given_rate, ',', '.')
-                WHEN percent_sign THEN rtrim(given_rate, '%')
-                WHEN missing_marker THEN ''
-                ELSE given_rate
-           END AS rate_text
-    FROM {{judged_lines}}
-    LEFT JOIN (SELECT file_id, len(fields) AS declared FROM {{csv_fields}} WHERE line_no = 1)
-        USING (file_id)
-    WHERE reason IS NOT NULL AND len(fields) >= 4
-)
-SELECT load_date::VARCHAR AS load_date, nullif(kept[1], '') AS entity, nullif(kept[2], '') AS code,
-       try_cast(year_text AS BIGINT) AS year, try_cast(rate_text AS DOUBLE) AS rate,
-       file_id, line_no,
-       [name FOR name IN [
-           IF(extra_columns, 'extra_columns', NULL), IF(decimal_comma, 'decimal_comma', NULL),
-           IF(percent_sign, 'percent_sign', NULL), IF(missing_marker, 'missing_marker', NULL),
-           IF(year_span, 'year_span', NULL)
-       ] IF name IS NOT NULL] AS repairs
-FROM rejected
-WHERE regexp_full_match(year_text, '[0-9]{0,9}')
-  AND regexp_full_match(rate_text, '(-?[0-9]+(\.[0-9]+)?)?')
+SELECT * REPLACE (load_date::VARCHAR AS load_date, year::BIGINT AS year)
+FROM {{mendable_lines}}
+WHERE repair <> 'none'

@@ -7,8 +7,9 @@ WITH loads AS (
     FROM (
         SELECT load_no, entity, arg_max(unemployment_rate, load_date) AS rate
         FROM ods_rates JOIN loads ON load_date <= as_of
-        WHERE unemployment_rate IS NOT NULL AND year = (SELECT max(year) FROM {{current_rates}})
-        GROUP BY load_no, entity
+        WHERE unemployment_rate IS NOT NULL
+        GROUP BY load_no, entity, year
+        QUALIFY year = max(year) OVER (PARTITION BY load_no)
     )
     QUALIFY place <= 50
 ), earlier AS (

@@ -1,24 +1,3 @@
-WITH RECURSIVE ties AS (
-    SELECT unnest([entity, other]) AS entity, unnest([other, entity]) AS other
-    FROM (
-        SELECT entity, preferred_entity AS other FROM {{entity_name_variants}}
-        UNION
-        SELECT entity, current_entity FROM {{entity_rename_chains}}
-    )
-), connected AS (
-    SELECT entity, entity AS member FROM ods_rates
-    UNION
-    SELECT connected.entity, ties.other FROM connected JOIN ties ON ties.entity = connected.member
-), names AS (
-    SELECT entity AS delivered_as, first(member ORDER BY last_load DESC, size DESC, member) AS area
-    FROM connected JOIN (
-        SELECT entity AS member, max(load_date) AS last_load, count(*) AS size
-        FROM ods_rates GROUP BY entity
-    ) USING (member)
-    GROUP BY entity
-)
-SELECT area AS entity, year, unemployment_rate, source_load_date, delivered_as,
-       count(*) OVER rivals AS name_count
-FROM {{current_rates}} known JOIN names ON delivered_as = known.entity
-WINDOW rivals AS (PARTITION BY area, year)
-QUALIFY 1 = row_number() OVER (rivals ORDER BY source_load_date DESC, delivered_as)
+SELECT area AS entity, year, unemployment_rate, source_load_date, rates.entity AS delivered_as,
+       rivals AS name_count
+FROM {{area_rates}} rates

@@ -46,6 +46,15 @@ RAW_RATES: Columns = {
     "rate": "DOUBLE",
 }
 
+RAW_DELIVERIES: Columns = {
+    "load_date": "DATE",
+    "delivery_no": "INT",
+    "entity": "STRING",
+    "code": "STRING",
+    "year": "BIGINT",
+    "rate": "DOUBLE",
+}
+
 COUNTRIES: Columns = {
     "code": "STRING",
     "country": "STRING",
@@ -65,7 +74,7 @@ LANDING_RUNS: Columns = {
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table. Parquet cannot enforce ``key``, so jobs check it before publishing."""
+    """A warehouse table. Parquet cannot enforce ``key``, so it is checked before publishing."""
 
     layer: str
     name: str
@@ -73,6 +82,7 @@ class TableSpec:
     columns: Columns
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    sort_by: tuple[str, ...] = ()
 
 
 def frame_type(sql_type: str) -> str:
@@ -139,7 +149,8 @@ MART = TableSpec(
         "updated_at": "TIMESTAMP_NTZ",
     },
     key=("entity", "year", "source_load_date"),
-    partition_by="dm_refresh_date",
+    partition_by="updated_at",
+    sort_by=("year",),
 )
 
 TOP = TableSpec(

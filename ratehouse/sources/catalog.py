@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import hashlib
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratehouse.schemas import TableSpec
+from ratehouse.functions.arithmetic import cast_or_fail
+from ratehouse.operators.keys import require_constraints
+from ratehouse.schemas import TableSpec, frame_type, text_limits
 from ratehouse.sources.dataset import Batch, Dataset, Part
 
 _FOLDER_PROPERTY = "ratehouse.folder"
@@ -24,11 +28,15 @@ def _literal(text: str) -> str:
 
 
 class CatalogTable(Dataset):
-    """An external table whose locations follow the published batches of a dataset."""
+    """An external table whose locations follow the published batches of a dataset.
+
+    Every write has to keep the table's key, text lengths and numeric ranges.
+    """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str, spec: TableSpec) -> None:
         super().__init__(spark, f"{root}/{spec.layer}/{spec.name}", spec.columns, spec.partition_by)
         self.spec = spec
+        self.sort_by = spec.sort_by
         self.namespace = namespace
         self.name = f"{namespace}.{spec.name}"
         # Apart from the tables' folders, so that dropping a namespace takes no data with it.
@@ -51,14 +59,61 @@ class CatalogTable(Dataset):
         self._shown = set()
         self._catch_up()
 
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        given = dict(rows.dtypes)
+        casts = {
+            name: cast_or_fail(F.col(name), frame_type(kind), name)
+            for name, kind in self.columns.items()
+            if given[name] != frame_type(kind).lower()
+        }
+        return super().as_stored(rows.withColumns(casts))
+
+    def draft(self, rows: DataFrame) -> Batch:
+        """Write and check ``rows``, ready to be published."""
+        batch = self.new_batch()
+        batch.write(rows)
+        self.check(batch)
+        return batch
+
+    def check(self, batch: Batch) -> None:
+        """Raise ``ConstraintViolation`` if publishing ``batch`` would break the key or a length."""
+        if self.spec.key and not batch.is_sound:
+            parts = self.parts(batch.id)
+            extended = {part.partition for part in parts if part.adds}
+            kept = [part for part in self.live_parts() if part.partition in extended]
+            rows = self.read_parts(parts + kept)
+            require_constraints(rows, self.spec.key, text_limits(self.columns), self.spec.name)
+        batch.is_sound = True
+
     def publish(self, batch: Batch, **notes: Any) -> None:
+        self.check(batch)
         if self._shown is None:
             self.register()
+        self._move_additions_in(batch)
         super().publish(batch, **notes)
         self._catch_up()
 
+    def _first_parts(self) -> dict[str, Part]:
+        return {part.partition: part for part in reversed(self.live_parts())}
+
+    def _move_additions_in(self, batch: Batch) -> None:
+        """The catalog knows one folder per partition, so added files go there, one by one.
+
+        After a stop in between, the writer has to replace the partition instead of adding again.
+        """
+        additions = [part for part in self.parts(batch.id) if part.adds]
+        if not additions:
+            return
+        self.require_turn(batch)
+        homes, root = self._first_parts(), f"{self.folder.path}/"
+        for part in (part for part in additions if part.partition in homes):
+            home = homes[part.partition].path.removeprefix(root)
+            for name in self.folder.glob(f"{part.path.removeprefix(root)}/*.parquet"):
+                self.folder.move(name, f"{home}/{name.rpartition('/')[2]}")
+        self.spark.catalog.refreshTable(self.name)
+
     def _catch_up(self) -> None:
-        live = set(self.live_parts())
+        live = set(self._first_parts().values())
         self._point_at(sorted(live - self._shown))
         self._shown = live
 
@@ -85,7 +140,8 @@ class CatalogTable(Dataset):
         if self.partition_by is None:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(parts[0].path)}")
             return
-        known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        known = {unquote(row.partition) for row in listed}
         additions = []
         for part in parts:
             partition = f"PARTITION ({self.partition_by} = {_literal(part.partition)})"

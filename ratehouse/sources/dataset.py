@@ -6,14 +6,14 @@ write goes to subfolders of its own and only counts once its marker file exists:
     <path>/load_date=2025-08-01/batch=00000002-5f1c09ab/part-....parquet
     <path>/_published/00000002-5f1c09ab.json
 
-Nothing is overwritten or deleted, and a DataFrame keeps showing what was published when it was
-made. A dataset has one writer at a time and any number of readers.
+Nothing is overwritten, and a DataFrame keeps showing what was published when it was made. A dataset
+has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -21,10 +21,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratehouse.functions.dates import NO_DATE, date_label
 from ratehouse.schemas import Columns, frame_schema, frame_type
 from ratehouse.sources.files import Folder
 
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ADDS = "-added"
+_INVALID_TEXT = "invalid_load_date"
+
+# The batches that this process started. It never removes the folders of any other.
+_own_batches: set[str] = set()
 
 
 class ConcurrentWrite(RuntimeError):
@@ -38,13 +44,21 @@ class Part(NamedTuple):
     batch_id: str
     path: str
 
+    @property
+    def adds(self) -> bool:
+        """Whether its rows join those of the partition instead of replacing them."""
+        return self.batch_id.endswith(_ADDS)
+
 
 class Dataset:
-    """A Parquet dataset where a published batch replaces the partitions that it wrote.
+    """A Parquet dataset where a published batch replaces the partitions that it wrote, or adds.
 
-    Without ``partition_by``, a batch replaces all rows.
+    Without ``partition_by``, all rows are one partition. Where that is a ``load_date`` that is
+    still text, all texts that are no date share the partition ``NO_DATE``.
     """
 
+    sort_by: tuple[str, ...] = ()
+
     def __init__(
         self,
         spark: SparkSession,
@@ -54,10 +68,11 @@ class Dataset:
         compression: str = "snappy",
     ) -> None:
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.folder = self.drafts = Folder(spark, path)
         self.columns = columns
         self.partition_by = partition_by
         self.compression = compression
+        self._has_date_texts = partition_by == "load_date" and columns.get("load_date") == "STRING"
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The published rows, of all partitions or only of the given ones."""
@@ -73,21 +88,33 @@ class Dataset:
         batch.write(rows, partitions)
         self.publish(batch, **notes)
 
+    def add(self, rows: DataFrame, **notes: Any) -> None:
+        """Write and publish ``rows`` beside those that are there."""
+        batch = self.new_batch(adds=True)
+        batch.write(rows)
+        self.publish(batch, **notes)
+
     def clear(self, partitions: Iterable[object]) -> None:
         """Replace ``partitions`` by nothing."""
         batch = self.new_batch()
         batch.cover(partitions)
         self.publish(batch)
 
-    def new_batch(self) -> Batch:
+    def new_batch(self, adds: bool = False) -> Batch:
         """Start a write that stays invisible until it is published."""
-        return Batch(self, f"{self._next_number()}-{uuid4().hex[:8]}")
+        batch = Batch(self, f"{self._next_number()}-{uuid4().hex[:8]}{_ADDS if adds else ''}")
+        _own_batches.add(batch.id)
+        return batch
 
     def publish(self, batch: Batch, **notes: Any) -> None:
         """Make all of ``batch`` visible at once, together with ``notes`` for the next run."""
+        self.require_turn(batch)
+        self.folder.write_text(f"_published/{batch.id}.json", json.dumps(notes))
+
+    def require_turn(self, batch: Batch) -> None:
+        """Raise ``ConcurrentWrite`` if anything was published since ``batch`` was started."""
         if not batch.id.startswith(self._next_number()):
             raise ConcurrentWrite(f"{self.folder.path} changed while {batch.id} was being written")
-        self.folder.write_text(f"_published/{batch.id}.json", json.dumps(notes))
 
     def partitions(self) -> list[str]:
         """The values, as sorted text, of the partitions that were ever published."""
@@ -97,19 +124,30 @@ class Dataset:
         """The id of the last published batch, if there is one."""
         return max(self._published(), default=None)
 
-    def notes(self) -> dict[str, Any]:
-        """The notes of the last published batch."""
-        version = self.version()
+    def notes(self, version: str | None = None) -> dict[str, Any]:
+        """The notes of a published batch, by default the last."""
+        version = version or self.version()
         return json.loads(self.folder.read_text(f"_published/{version}.json")) if version else {}
 
     def live_parts(self, version: str | None = None) -> list[Part]:
         """The subfolders that make up the dataset, now or at an earlier ``version``."""
-        newest = {part.partition: part for part in self._published_parts(version)}
-        return list(newest.values())
+        counted = {batch for batch in self._published() if version is None or batch <= version}
+        parts = [part for part in self.parts() if part.batch_id in counted]
+        replaced_by = {part.partition: part.batch_id for part in parts if not part.adds}
+        return [part for part in parts if part.batch_id >= replaced_by.get(part.partition, "")]
 
     def unused_folders(self) -> list[str]:
         """Subfolders that were replaced or never published, for the storage's retention policy."""
-        return sorted(part.path for part in set(self.parts()) - set(self.live_parts()))
+        return [part.path for part in self._unused_parts()]
+
+    def free_own_unused(self) -> None:
+        """Remove those of the ``unused_folders`` that this very process wrote.
+
+        DataFrames made before they were replaced can no longer be read.
+        """
+        for part in self._unused_parts():
+            if part.batch_id in _own_batches:
+                self.folder.remove(part.path.removeprefix(f"{self.folder.path}/"))
 
     def parts(self, batch_id: str = "*") -> list[Part]:
         """The subfolders of one batch or of all, published or not, oldest first per partition."""
@@ -121,9 +159,13 @@ class Dataset:
         if not parts:
             nulls = (f"NULL AS {name}" for name in self.columns)
             return self.typed(self.spark.range(0).selectExpr(*nulls)).limit(0)
-        reader = self.spark.read.schema(frame_schema(self.columns))
+        has_texts = self._has_date_texts and any(part.partition == NO_DATE for part in parts)
+        stored = {**self.columns, _INVALID_TEXT: "STRING"} if has_texts else self.columns
+        reader = self.spark.read.schema(frame_schema(stored))
         rows = reader.option("basePath", self.folder.path).parquet(*(part.path for part in parts))
-        if self.columns.get(self.partition_by) == "STRING":
+        if has_texts:
+            rows = rows.withColumn("load_date", F.coalesce(_INVALID_TEXT, "load_date"))
+        elif self.columns.get(self.partition_by) == "STRING":
             # Spark reads the folder of an empty text back as null.
             rows = rows.fillna({self.partition_by: ""})
         return rows.selectExpr(*self.columns)
@@ -133,6 +175,18 @@ class Dataset:
         types = ((name, frame_type(sql_type)) for name, sql_type in self.columns.items())
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types))
 
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` as the files and the names of their folders hold them."""
+        if not self._has_date_texts:
+            return self.typed(rows)
+        text, label = F.col("load_date"), date_label(F.col("load_date"))
+        return self.typed(rows).withColumns(
+            {"load_date": label, _INVALID_TEXT: F.when(label == NO_DATE, text)}
+        )
+
+    def _unused_parts(self) -> list[Part]:
+        return sorted(set(self.parts()) - set(self.live_parts()))
+
     def _published(self) -> set[str]:
         markers = self.folder.glob("_published/*.json")
         return {marker.removeprefix("_published/").removesuffix(".json") for marker in markers}
@@ -140,10 +194,6 @@ class Dataset:
     def _next_number(self) -> str:
         return f"{len(self._published()) + 1:08d}"
 
-    def _published_parts(self, version: str | None) -> list[Part]:
-        counted = {batch for batch in self._published() if version is None or batch <= version}
-        return [part for part in self.parts() if part.batch_id in counted]
-
     def _part(self, name: str) -> Part:
         parent, _, batch_id = name.rpartition("batch=")
         value = unquote(parent.removesuffix("/").partition("=")[2])
@@ -151,32 +201,72 @@ class Dataset:
 
 
 class AppendOnlyDataset(Dataset):
-    """A dataset where a published batch adds to the partitions that it wrote."""
+    """A dataset where every published batch adds to the partitions that it wrote."""
+
+    def new_batch(self, adds: bool = True) -> Batch:
+        return super().new_batch(adds)
 
-    def live_parts(self, version: str | None = None) -> list[Part]:
-        return self._published_parts(version)
+
+class MergingDataset(Dataset):
+    """A table that stores changes beside its rows. ``merge`` combines both when it is read.
+
+    The table is rewritten only once the changes are as large as it is. So on average a change
+    writes in proportion to its own size.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Columns,
+        merge: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        super().__init__(spark, path, columns)
+        self.merge = merge
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        rows = super().read(partitions)
+        has_changes = any(part.adds for part in self.live_parts())
+        return self.typed(self.merge(rows)) if has_changes else rows
+
+    def change(self, changes: DataFrame, **notes: Any) -> None:
+        """Publish ``changes``. The first ones are the table's rows and must need no merging."""
+        self.free_own_unused()
+        parts = self.live_parts()
+        sizes = [self.folder.size(f"batch={part.batch_id}") for part in parts]
+        if not parts:
+            self.write(changes, **notes)
+        elif sum(sizes[1:]) < sizes[0]:
+            self.add(changes, **notes)
+        else:
+            self.write(self.merge(self.read_parts(parts).union(self.typed(changes))), **notes)
 
 
 class Batch:
-    """Rows written to a dataset that its readers cannot see yet."""
+    """Rows written to a dataset that its readers cannot see yet.
+
+    ``is_sound`` is set once they are known to keep the constraints of their table.
+    """
 
     def __init__(self, dataset: Dataset, batch_id: str) -> None:
         self.dataset = dataset
         self.id = batch_id
+        self.is_sound = False
 
     def write(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
         """Write ``rows`` under the dataset's types, and cover ``partitions`` even without rows."""
         dataset = self.dataset
-        typed = dataset.typed(rows)
+        stored = dataset.as_stored(rows)
         if dataset.partition_by is None:
-            path = f"{dataset.folder.path}/batch={self.id}"
-            typed.write.parquet(path, compression=dataset.compression)
+            path = f"{dataset.drafts.path}/batch={self.id}"
+            stored.write.parquet(path, compression=dataset.compression)
             return
-        typed.withColumn("batch", F.lit(self.id)).write.parquet(
-            dataset.folder.path,
-            mode="append",
-            partitionBy=[dataset.partition_by, "batch"],
-            compression=dataset.compression,
+        folders = [dataset.partition_by, "batch"]
+        stored = stored.withColumn("batch", F.lit(self.id))
+        if dataset.sort_by:
+            stored = stored.sortWithinPartitions(*folders, *dataset.sort_by)
+        stored.write.parquet(
+            dataset.drafts.path, mode="append", partitionBy=folders, compression=dataset.compression
         )
         self.cover(partitions)
 
@@ -184,7 +274,7 @@ class Batch:
         """Give an empty subfolder to those of ``partitions`` that the batch has no rows for."""
         for value in {str(value) for value in partitions} - set(self.partitions()):
             name = quote(value, safe="") or _EMPTY_VALUE
-            self.dataset.folder.make(f"{self.dataset.partition_by}={name}/batch={self.id}")
+            self.dataset.drafts.make(f"{self.dataset.partition_by}={name}/batch={self.id}")
 
     def partitions(self) -> list[str]:
         """The values, as text, of the partitions that the batch covers."""

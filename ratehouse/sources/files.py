@@ -46,11 +46,25 @@ class Folder:
         self._fs.deleteOnExit(self._at(name))
 
         def remove() -> None:
-            self._fs.delete(self._at(name), True)
+            self.remove(name)
             self._fs.cancelDeleteOnExit(self._at(name))
 
         return TemporaryFolder(f"{self.path}/{name}", remove)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder to a name that is not taken."""
+        self._fs.mkdirs(self._at(new_name).getParent())
+        if not self._fs.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"could not move {self.path}/{name} to {new_name}")
+
+    def remove(self, name: str) -> None:
+        """Delete a subfolder that this application made."""
+        self._fs.delete(self._at(name), True)
+
+    def size(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._at(name))
@@ -61,11 +75,10 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears under its name whole or not at all."""
-        draft = self._at(f"{name}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid4().hex[:8]}.draft"
+        stream = self._fs.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._at(name)):
-            raise OSError(f"could not create {self.path}/{name}")
+        self.move(draft, name)

@@ -6,21 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse import schemas
 from ratehouse.sources.dataset import Dataset
+from ratehouse.sources.raw_folder import RawFolder
 
 TABLES: dict[str, schemas.Columns] = {
     "csv_lines": schemas.CSV_LINES,
     "raw_rates": schemas.RAW_RATES,
+    "raw_deliveries": schemas.RAW_DELIVERIES,
     "ods_rates": schemas.FACT.columns,
     "ods_unkeyed": schemas.FACT.columns,
     "countries": schemas.COUNTRIES,
     "landing_runs": schemas.LANDING_RUNS,
 }
 
-_IN_WAREHOUSE = {
-    "raw_rates": f"raw/{schemas.DEFAULT_SOURCE}",
-    "ods_rates": f"{schemas.FACT.layer}/{schemas.FACT.name}",
-}
-
 
 def read_files(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
     """The Parquet files at ``path`` under a declared schema, which saves inferring one."""
@@ -29,13 +26,23 @@ def read_files(spark: SparkSession, path: str, columns: schemas.Columns) -> Data
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``name``. If ``data_dir`` is a warehouse's root, its own data stands in."""
-    if name in _IN_WAREHOUSE:
-        stored = Dataset(spark, f"{data_dir}/{_IN_WAREHOUSE[name]}", TABLES[name], "load_date")
-        if stored.version() is not None:
-            return stored.read()
+    stored = _in_warehouse(spark, data_dir, name)
+    if stored is not None and stored.version() is not None:
+        return stored.read()
     return read_files(spark, f"{data_dir}/{name}.parquet", TABLES[name])
 
 
+def _in_warehouse(spark: SparkSession, root: str, name: str) -> Dataset | None:
+    fact = schemas.FACT
+    if name == "raw_rates":
+        return RawFolder(spark, f"{root}/raw/{schemas.DEFAULT_SOURCE}")
+    if name == "ods_rates":
+        return Dataset(spark, f"{root}/{fact.layer}/{fact.name}", fact.columns, fact.partition_by)
+    if name == "countries":
+        return Dataset(spark, f"{root}/{schemas.MART.layer}/{name}", schemas.COUNTRIES)
+    return None
+
+
 def stream_files(
     spark: SparkSession, path: str, columns: schemas.Columns, files_per_batch: int | None = None
 ) -> DataFrame:

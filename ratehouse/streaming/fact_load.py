@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratehouse.functions.dates import moment, utc_now
-from ratehouse.plans.fact_load import judge, report, typed_rows
+from ratehouse.functions.dates import NO_DATE, moment, utc_now
+from ratehouse.operators.lookup import look_up
+from ratehouse.operators.versions import load_dates
+from ratehouse.plans.fact_load import Verdict, judge, report, typed_rows
 from ratehouse.plans.warehouse import Warehouse
-from ratehouse.schemas import RAW_RATES
-from ratehouse.sources.dataset import AppendOnlyDataset
-from ratehouse.streaming.runner import for_each_batch, receive
+from ratehouse.schemas import FACT, RAW_RATES
+from ratehouse.sources.dataset import AppendOnlyDataset, Batch
+from ratehouse.sources.scratch import materialize
+from ratehouse.streaming.runner import for_each_batch, has_applied, progress, receive
 
 NAME = "fact_load"
 
@@ -26,18 +32,54 @@ def received_rows(warehouse: Warehouse) -> AppendOnlyDataset:
 def apply_batch(warehouse: Warehouse, raw: DataFrame, epoch: int) -> None:
     """Judge each date in the batch by all its rows so far, and store it whole or not at all.
 
-    A date that was loaded from earlier batches is cleared once a later batch spoils it.
+    The new rows of a sound date are appended, and a date that they spoil is cleared. A date is
+    written anew only if a stop may have left part of this batch in it.
     """
-    received = received_rows(warehouse)
+    received, done, fact = received_rows(warehouse), progress(warehouse, NAME), warehouse.fact
+    if has_applied(done, epoch):
+        return
+    is_retry = has_applied(received, epoch)
     arrived = receive(received, raw.withColumn("received_at", moment(utc_now())), epoch)
-    so_far = received.read(arrived.partitions())
-    verdicts = judge(so_far)
-    accepted = {verdict.load_date for verdict in verdicts if verdict.accepted}
-    stored = {verdict.load_date for verdict in verdicts} & set(warehouse.fact.partitions())
-    if accepted or stored:
-        rows = so_far.where(F.col("load_date").isin(accepted))
-        warehouse.fact.write(typed_rows(rows, F.col("received_at")), stored)
-    report(warehouse, verdicts)
+    before = {entry["load_date"]: Verdict(**entry) for entry in done.notes().get("verdicts", [])}
+    verdicts = _judge_so_far(arrived, before)
+
+    accepted = {day for day, verdict in verdicts.items() if verdict.accepted}
+    growing = set() if is_retry else accepted & set(before)
+    anew, spoiled = accepted - growing, (set(verdicts) - accepted) & set(fact.partitions())
+    if anew or spoiled:
+        fact.write(typed_rows(received.read(anew), F.col("received_at")), anew | spoiled)
+    if growing:
+        new_rows = arrived.read().where(F.col("load_date").isin(growing))
+        more = fact.new_batch(adds=True)
+        more.write(typed_rows(new_rows, F.col("received_at")))
+        more.is_sound = True
+        fact.publish(more)
+    report(warehouse, list(verdicts.values()), arrived.read())
+    fact.free_own_unused()
+    entries = [asdict(verdict) for verdict in (before | verdicts).values()]
+    done.publish(done.new_batch(), epoch=epoch, verdicts=entries)
+
+
+def _judge_so_far(arrived: Batch, before: dict[str, Verdict]) -> dict[str, Verdict]:
+    """The verdicts on the batch's dates. Earlier rows are only searched for the batch's keys."""
+    received, verdicts = arrived.dataset, {}
+    for new in judge(arrived.read()):
+        old = before.get(new.load_date, Verdict(new.load_date, 0, 0, {}))
+        verdicts[new.load_date] = Verdict(
+            new.load_date,
+            old.source_rows + new.source_rows,
+            old.rows_with_year + new.rows_with_year,
+            dict(Counter(old.faults) + Counter(new.faults)),
+        )
+    at_stake = {day for day in set(verdicts) & set(before) - {NO_DATE} if verdicts[day].accepted}
+    if at_stake:
+        parts = [part for part in received.live_parts() if part.partition in at_stake]
+        earlier = received.read_parts([part for part in parts if part.batch_id != arrived.id])
+        new_keys = materialize(arrived.read().select(*FACT.key).distinct())
+        repeating = load_dates(look_up(earlier.select(*FACT.key), new_keys, *FACT.key))
+        if repeating:
+            verdicts |= {whole.load_date: whole for whole in judge(received.read(repeating))}
+    return verdicts
 
 
 def follow(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:

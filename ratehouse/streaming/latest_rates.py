@@ -2,63 +2,44 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratehouse.operators.versions import rated
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import MART, RATE, pick
-from ratehouse.session import shuffle_tasks
-from ratehouse.sources.dataset import Dataset
+from ratehouse.sources.dataset import MergingDataset
 from ratehouse.streaming.runner import for_each_batch, has_applied
 
 NAME = "latest_rates"
 
-_TASK_SHARE_PER_YEAR = 1 / 3
-
 
-def table(warehouse: Warehouse) -> Dataset:
+def table(warehouse: Warehouse) -> MergingDataset:
     """Per entity and year, the latest rate and the number of loads that gave one."""
     columns = {
         **pick(MART.columns, "entity", "code", "year", RATE, "source_load_date"),
         "version_count": "BIGINT",
     }
-    return warehouse.dataset(f"streams/{NAME}/rates", columns, partition_by="year")
+    path = f"{warehouse.root}/streams/{NAME}/rates"
+    return MergingDataset(warehouse.spark, path, columns, _merge)
 
 
-def _merged(load_date: Column, versions: Column) -> list[Column]:
-    """Aggregates: the latest rate, its load date, and the number of versions behind it."""
-    return [
-        F.max_by(RATE, load_date).alias(RATE),
-        F.max(load_date).alias("source_load_date"),
-        F.sum(versions).alias("version_count"),
-    ]
+def _merge(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("entity", "year").agg(
+        F.max_by("code", "source_load_date").alias("code"),
+        F.max_by(RATE, "source_load_date").alias(RATE),
+        F.max("source_load_date").alias("source_load_date"),
+        F.sum("version_count").alias("version_count"),
+    )
 
 
 def apply_batch(warehouse: Warehouse, facts: DataFrame, epoch: int) -> None:
-    """Merge a batch into the years that it touches. A late load is counted but replaces nothing."""
+    """Upsert a batch. A late load is counted but replaces nothing."""
     rates = table(warehouse)
-    if has_applied(rates, epoch):
-        return
-    years = [row.year for row in rated(facts).select("year").distinct().collect()]
-    # With the code among the keys, all buffers have a fixed width and no task needs to sort.
-    latest = _merged(F.col("load_date"), F.lit(1))
-    arrivals = rated(facts).groupBy("entity", "code", "year").agg(*latest)
-    source = F.col("source_load_date")
-    # Sharding by entity splits a large year, yet spares each task a file for every year.
-    shards = math.ceil(shuffle_tasks(warehouse.spark) * _TASK_SHARE_PER_YEAR)
-    merged = (
-        rates.read(years)
-        .unionByName(arrivals)
-        .withColumn("shard", F.pmod(F.xxhash64("entity"), F.lit(shards)))
-        .repartition("year", "shard")
-        .groupBy("year", "shard", "entity")
-        .agg(F.max_by("code", source).alias("code"), *_merged(source, F.col("version_count")))
-    )
-    rates.write(merged, epoch=epoch)
+    if not has_applied(rates, epoch):
+        versions = {"source_load_date": F.col("load_date"), "version_count": F.lit(1)}
+        rates.change(_merge(rated(facts).withColumns(versions)), epoch=epoch)
 
 
 def follow(warehouse: Warehouse, facts: DataFrame, every: str | None = None) -> StreamingQuery:

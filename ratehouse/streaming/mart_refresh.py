@@ -13,7 +13,12 @@ NAME = "mart_refresh"
 
 
 def apply_batch(warehouse: Warehouse, facts: DataFrame, _epoch: int) -> None:
-    """Fold a batch into the mart and republish the summaries. Doing so twice changes no rate."""
+    """Fold a batch into the mart and republish the summaries. Doing so twice changes no rate.
+
+    The copy that the batch before replaced is freed first, so readers have one batch to finish.
+    """
+    for table in (warehouse.mart, *warehouse.summaries.values()):
+        table.free_own_unused()
     mart.advance(warehouse.mart, facts)
     summaries.refresh(warehouse)
 

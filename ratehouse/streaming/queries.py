@@ -7,13 +7,16 @@ when the files are used up.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ratehouse.plans import deliveries
 from ratehouse.plans.mart import current_rows
 from ratehouse.plans.warehouse import scratch_warehouse
 from ratehouse.schemas import RATE
-from ratehouse.sources.tables import stream_table
+from ratehouse.sources.tables import read_table, stream_table
 from ratehouse.streaming import (
     fact_load,
+    finished_landings,
     landing,
     latest_rates,
     load_profile,
@@ -37,6 +40,17 @@ def stream_load_ods(spark: SparkSession, data_dir: str) -> DataFrame:
         return warehouse.fact.read().drop("created_at")
 
 
+def stream_follow_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after following the raw folder while every delivery is landed in its turn."""
+    rows = read_table(spark, data_dir, "raw_deliveries")
+    with scratch_warehouse(spark) as warehouse:
+        warehouse.fact.write(read_table(spark, data_dir, "ods_rates"))
+        for number in sorted({number for _, number in deliveries.listed(rows)}):
+            warehouse.raw.write(rows.where(F.col("delivery_no") == number))
+            finished_landings.follow(warehouse).awaitTermination()
+        return warehouse.fact.read().drop("created_at")
+
+
 def stream_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current rates after all loads have arrived."""
     facts = stream_table(spark, data_dir, "ods_rates")
@@ -74,4 +88,4 @@ def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = stream_table(spark, data_dir, "ods_rates")
     with scratch_warehouse(spark) as warehouse:
         revision_alerts.follow(warehouse, facts).awaitTermination()
-        return revision_alerts.table(warehouse).read()
+        return revision_alerts.read_alerts(warehouse)

@@ -2,35 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratehouse.concurrency import side_by_side
 from ratehouse.functions.rates import band
 from ratehouse.operators.versions import along_loads, latest_per_group, rated
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import FACT, RATE, RATE_TYPE, pick
-from ratehouse.sources.dataset import AppendOnlyDataset, Batch, Dataset
+from ratehouse.sources.dataset import AppendOnlyDataset, Batch, MergingDataset
 from ratehouse.streaming.runner import for_each_batch, has_applied, receive
 
 NAME = "revision_alerts"
 
 _KEY = pick(FACT.columns, "entity", "year", "load_date")
 _RATE_COLUMNS = {**_KEY, RATE: RATE_TYPE}
+_ALERT_COLUMNS = {
+    **_KEY,
+    "previous_load_date": "DATE",
+    "old_rate": RATE_TYPE,
+    "new_rate": RATE_TYPE,
+    "old_category": "STRING",
+    "new_category": "STRING",
+}
+_IS_ALERT = "old_category != new_category"
+
+
+def read_alerts(warehouse: Warehouse) -> DataFrame:
+    """One row for each delivered rate whose band differs from that of the delivery before it."""
+    return _alerts(warehouse).read().drop("epoch")
 
 
-def table(warehouse: Warehouse) -> Dataset:
-    """One row for each delivered rate whose band differs from that of the delivery before it."""
-    columns = {
-        **_KEY,
-        "previous_load_date": "DATE",
-        "old_rate": RATE_TYPE,
-        "new_rate": RATE_TYPE,
-        "old_category": "STRING",
-        "new_category": "STRING",
-    }
-    return warehouse.dataset(f"streams/{NAME}/alerts", columns)
+def _alerts(warehouse: Warehouse) -> MergingDataset:
+    """A key's row from the latest ``epoch`` counts. If it is no alert, it withdraws the others."""
+
+    def standing(rows: DataFrame) -> DataFrame:
+        latest = F.max("epoch").over(Window.partitionBy(*_KEY))
+        return rows.withColumn("latest", latest).where(f"epoch = latest AND {_IS_ALERT}")
+
+    path = f"{warehouse.root}/streams/{NAME}/alerts"
+    return MergingDataset(warehouse.spark, path, {**_ALERT_COLUMNS, "epoch": "BIGINT"}, standing)
 
 
 def _received_rates(warehouse: Warehouse) -> AppendOnlyDataset:
@@ -38,61 +49,61 @@ def _received_rates(warehouse: Warehouse) -> AppendOnlyDataset:
     return AppendOnlyDataset(warehouse.spark, path, _RATE_COLUMNS, "load_date")
 
 
-def _latest_rates(warehouse: Warehouse) -> Dataset:
-    return warehouse.dataset(f"streams/{NAME}/latest", _RATE_COLUMNS, partition_by=None)
-
-
-def band_revisions(rates: DataFrame) -> DataFrame:
-    """The alerts between the successive deliveries in ``rates``."""
-    return (
-        rates.select(
-            *_KEY,
-            F.lag("load_date").over(along_loads()).alias("previous_load_date"),
-            F.lag(RATE).over(along_loads()).alias("old_rate"),
-            F.col(RATE).alias("new_rate"),
+def _latest_rates(warehouse: Warehouse) -> MergingDataset:
+    def winners(rates: DataFrame) -> DataFrame:
+        return rates.groupBy("entity", "year").agg(
+            F.max("load_date").alias("load_date"), F.max_by(RATE, "load_date").alias(RATE)
         )
-        .withColumn("old_category", band(F.col("old_rate")))
-        .withColumn("new_category", band(F.col("new_rate")))
-        .where(F.col("old_category") != F.col("new_category"))
-    )
+
+    path = f"{warehouse.root}/streams/{NAME}/latest"
+    return MergingDataset(warehouse.spark, path, _RATE_COLUMNS, winners)
 
 
 def apply_batch(warehouse: Warehouse, facts: DataFrame, epoch: int) -> None:
     """Raise a batch's alerts, and correct those that it upsets if it comes late."""
-    latest = _latest_rates(warehouse)
+    latest, alerts = _latest_rates(warehouse), _alerts(warehouse)
     if has_applied(latest, epoch):
         return
     arrived = receive(_received_rates(warehouse), rated(facts), epoch)
     if not arrived.partitions():
         return
-    contenders = latest.read().unionByName(latest_per_group(arrived.read()))
-    winners = contenders.groupBy("entity", "year").agg(
-        F.max("load_date").alias("load_date"), F.max_by(RATE, "load_date").alias(RATE)
-    )
-    renewed = latest.new_batch()
-    side_by_side(
-        warehouse.spark, lambda: _update_alerts(warehouse, arrived), lambda: renewed.write(winners)
-    )
-    latest.publish(renewed, epoch=epoch)
+    if not has_applied(alerts, epoch):
+        changes = _alert_changes(arrived.read(), _earlier_rates(arrived, latest))
+        alerts.change(changes.withColumn("epoch", F.lit(epoch)), epoch=epoch)
+    latest.change(latest_per_group(arrived.read()), epoch=epoch)
 
 
-def _update_alerts(warehouse: Warehouse, arrived: Batch) -> None:
-    """Rewrite the alerts from the batch's earliest load on; it cannot change those before.
+def _earlier_rates(arrived: Batch, latest: MergingDataset) -> DataFrame:
+    """Rates from earlier batches, among them the neighbours in time of each arrived one.
 
     Rows that come in the order of their loads only need each key's latest rate so far. The history
-    is read just for a late load, and the alerts of its keys are then derived anew.
+    is read just for a late load.
     """
-    received, alerts, rows = arrived.dataset, table(warehouse), arrived.read()
-    earliest = min(arrived.partitions())
+    received = arrived.dataset
     before = [part for part in received.live_parts() if part.batch_id != arrived.id]
-    if any(part.partition > earliest for part in before):
-        known = received.read_parts(before).join(rows, ["entity", "year"], "semi")
-        superseded_by = ["entity", "year"]
-    else:
-        known, superseded_by = _latest_rates(warehouse).read(), list(_KEY)
-    dates = [day for day in received.partitions() if day >= earliest]
-    raised = band_revisions(known.unionByName(rows)).where(F.col("load_date") >= earliest)
-    alerts.write(alerts.read(dates).join(rows, superseded_by, "anti").unionByName(raised), dates)
+    earliest = min(arrived.partitions())
+    is_late = any(part.partition > earliest for part in before)
+    known = received.read_parts(before) if is_late else latest.read_parts(latest.live_parts())
+    return known.join(arrived.read(), ["entity", "year"], "semi")
+
+
+def _alert_changes(new: DataFrame, known: DataFrame) -> DataFrame:
+    """The alerts of the ``new`` rates, and a fresh row for each known one that now follows one."""
+    return (
+        known.withColumn("is_new", F.lit(False))
+        .unionByName(new.withColumn("is_new", F.lit(True)))
+        .select(
+            *_KEY,
+            "is_new",
+            F.lag("is_new").over(along_loads()).alias("follows_new"),
+            F.lag("load_date").over(along_loads()).alias("previous_load_date"),
+            F.lag(RATE).over(along_loads()).alias("old_rate"),
+            F.col(RATE).alias("new_rate"),
+        )
+        .withColumn("old_category", band(F.col("old_rate")))
+        .withColumn("new_category", band(F.col("new_rate")))
+        .where(f"IF(is_new, {_IS_ALERT}, follows_new)")
+    )
 
 
 def follow(warehouse: Warehouse, facts: DataFrame, every: str | None = None) -> StreamingQuery:

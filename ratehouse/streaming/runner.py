@@ -43,6 +43,11 @@ def for_each_batch(
     return start(warehouse, stream.writeStream.foreachBatch(apply), name, every)
 
 
+def progress(warehouse: Warehouse, name: str) -> Dataset:
+    """A dataset without rows, whose notes say how far the job called ``name`` has come."""
+    return warehouse.dataset(f"streams/{name}/progress", {}, partition_by=None)
+
+
 def has_applied(dataset: Dataset, epoch: int) -> bool:
     """Whether ``dataset`` holds micro-batch ``epoch``, which Spark hands out again after a stop."""
     applied = dataset.notes().get("epoch", -1)

@@ -64,10 +64,16 @@ def frame(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
-def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
-    """Write all input tables to ``folder``; those that are not given are empty."""
+def write_tables(folder: Path, files: int = 1, **rows: Iterable[tuple]) -> str:
+    """Write all input tables to ``folder``, dealt out to ``files``; those not given are empty."""
     for name in TABLES:
-        pq.write_table(arrow_table(name, rows.get(name, ())), folder / f"{name}.parquet")
+        own, path = list(rows.get(name, ())), folder / f"{name}.parquet"
+        if files == 1:
+            pq.write_table(arrow_table(name, own), path)
+            continue
+        path.mkdir()
+        for number in range(files):
+            pq.write_table(arrow_table(name, own[number::files]), path / f"{number}.parquet")
     return str(folder)
 
 
@@ -96,7 +102,19 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
     }
     for rows in tables.values():
         chance.shuffle(rows)
-    return tables
+    return {**tables, "raw_deliveries": _odd_deliveries(tables["raw_rates"])}
+
+
+def _odd_deliveries(downloads: list[tuple]) -> list[tuple]:
+    """Sound, short, faulty and yearless downloads, as deliveries in various orders."""
+    sources = {2: [5, 3], 4: [4, 5, 7], 6: [3, 6], 7: [7]}
+    return [
+        (month(load), number, *row[1:])
+        for load, downloaded in sources.items()
+        for number, source in enumerate(downloaded, 1)
+        for row in downloads
+        if row[0] == str(month(source))
+    ]
 
 
 def _odd_facts(chance: random.Random) -> list[tuple]:
@@ -150,6 +168,7 @@ def _odd_downloads(chance: random.Random, facts: list[tuple]) -> list[tuple]:
         ]
 
     no_dates = ["", " 2025-05-01", "2025-02-30", "2025-5-1", "2025/01/01", "0000-01-01", "{1}*%41"]
+    no_dates += ["x" * 300, "invalid"]
     return [
         ("2025-03-01", "Alder", "XAA", None, 1.0),
         *delivery("2025-04-01", 4),

@@ -11,7 +11,7 @@ from ratehouse.query_list import QUERIES
 from ratehouse.schemas import RATE
 from ratehouse.sources import jdbc
 from tests.compare import rows_of
-from tests.made_up import HEADER, arrow_table, fact, frame, month
+from tests.made_up import HEADER, arrow_table, fact, frame, month, write_tables
 
 
 @pytest.fixture
@@ -44,6 +44,28 @@ def test_a_month_a_refusal_and_its_repair(spark, warehouse, command, settings, t
     assert rows_of(export.read_back(database), "entity", RATE) == [("A", "5.500000")]
 
 
+def test_a_checked_history_regional_reports_a_held_delivery_and_the_archive(
+    spark, warehouse, command, tmp_path
+):
+    history = [fact(1, "A", year, 5) for year in (2023, 2024)]
+    tables = write_tables(
+        tmp_path,
+        ods_rates=history,
+        ods_unkeyed=history * 2,
+        raw_rates=[("2025-02-01", "A", "XAA", 2024, 6.0)],
+        countries=[("XAA", "Ash", "North", None)],
+    )
+    assert command("setup", "--history", f"{tables}/ods_unkeyed.parquet") == cli.REFUSED
+    assert command("setup", "--history", f"{tables}/ods_rates.parquet") == 0
+    assert command("setup", "--countries", f"{tables}/countries.parquet") == 0
+    assert ("North",) in rows_of(QUERIES["regional_trends"](spark, warehouse.root), "area")
+
+    assert command("offer", "2025-02-01", 1, f"{tables}/raw_rates.parquet") == cli.WAITING
+    assert command("release", "2025-02-01", 1) == 0
+    assert command("archive", "--keep", 1) == 0
+    assert rows_of(warehouse.fact.read(), "year", RATE) == [(2023, "5.000000"), (2024, "6.000000")]
+
+
 def test_a_query_is_written_where_asked(spark, small_tables, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["query", "kpi_row", small_tables, "--output", output], spark) == 0
@@ -136,8 +158,10 @@ def test_models_look_beyond_the_newest_year(spark, warehouse, command):
     forecasts = stored("forecasts", "forecasts", "entity", "predicted_rate")
     assert dict(forecasts) == pytest.approx({**levels, "New": 9})
     assert dict(stored("risks", "risks", "entity", "risk")) == {"A": 0, "B": 0, "New": 0}
+    scores = spark.table(f"{warehouse.mart.namespace}.forecast_scores").first().asDict()
+    assert scores == pytest.approx({"model_error": 0, "baseline_error": 0})
     assert stored("peers", "peers", "entity", "peer") == [("A", "B"), ("B", "A")]
-    assert set(stored("cycles", "cycle_loadings", "entity")) == {("A",), ("B",)}
+    assert set(stored("cycles", "cycle_loadings", "entity")) == {("A",), ("B",), ("New",)}
 
 
 def test_the_queries_are_listed_without_starting_spark(capsys):

@@ -17,6 +17,8 @@ from tests.compare import assert_matches_sql
         "unified_rates",
         "similar_entities",
         "repaired_csv_lines",
+        "land_repaired_csv",
+        "import_checked_history",
         "load_ods_with_quarantine",
         "latest_year_report",
         "volatility_by_economy",

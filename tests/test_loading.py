@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ratehouse.operators.metrics import mart_rows
-from ratehouse.plans import export, fact_load, landing, lenient_load, migration, summaries
+from ratehouse.plans import export, fact_load, landing, lenient_load, mart, migration, summaries
 from ratehouse.schemas import RATE
 from ratehouse.sources import jdbc
 from ratehouse.sources.scratch import materialize
@@ -56,6 +56,11 @@ def test_a_backlog_is_landed_and_reported_date_by_date(spark, warehouse):
 
 
 def test_landing_again_replaces_only_that_date(spark, warehouse, stop_at_publish):
+    def landed():
+        plainly_read = rows_of(spark.read.parquet(warehouse.raw.folder.path), "entity")
+        assert rows_of(warehouse.raw.read(), "entity") == plainly_read
+        return plainly_read
+
     first = frame(spark, "csv_lines", csv_file(1, "A,XAA,1,1", "?") + csv_file(2, "B,XAA,1,1"))
     second = frame(spark, "csv_lines", csv_file(1, "C,XAB,1,1", "D,xab,1,1"))
     landing.land(warehouse, first, month(1))
@@ -63,10 +68,10 @@ def test_landing_again_replaces_only_that_date(spark, warehouse, stop_at_publish
     stop_at_publish("raw/unemployment")
     with pytest.raises(InterruptedError):
         landing.land(warehouse, second, month(1))
-    assert rows_of(warehouse.raw.read(), "entity") == [("A",), ("B",)]
+    assert landed() == [("A",), ("B",)]
 
     landing.land(warehouse, second, month(1), codes="XAB~XAC")
-    assert rows_of(warehouse.raw.read(), "entity") == [("B",), ("C",)]
+    assert landed() == [("B",), ("C",)]
     assert rows_of(warehouse.rejected_lines.read()) == []
 
 
@@ -115,6 +120,18 @@ def test_only_truly_repeated_keys_get_a_date_refused(spark):
     assert [one.faults for one in verdicts] == [{}, {"duplicate_key": 5}, {"entity_null": 2}]
 
 
+def test_texts_that_are_no_date_share_a_verdict_and_a_folder_but_keep_their_rows(spark, warehouse):
+    texts = ["x" * 300, "", *(f"day {number}" for number in range(50))]
+    downloads = frame(spark, "raw_rates", [(text, "A", None, 2020, 1.0) for text in texts])
+    [verdict] = fact_load.load(warehouse, downloads)
+    [counts] = lenient_load.load_with_quarantine(warehouse, downloads)
+    landing.extract_codes(warehouse, downloads, None)
+    assert verdict.faults == {"date_invalid": 52} and counts.quarantined == 52
+    assert warehouse.raw.partitions() == warehouse.rejected_rows.partitions() == ["invalid"]
+    for kept in (fact_load.journal(warehouse), warehouse.rejected_rows, warehouse.raw):
+        assert rows_of(kept.read(), "load_date") == rows_of(downloads, "load_date")
+
+
 def test_a_date_that_was_never_landed_keeps_its_rows(spark, warehouse):
     warehouse.fact.write(frame(spark, "ods_rates", [fact(1, "Old", 2020, 1)]))
     assert not fact_load.load_landed(warehouse, month(1)).accepted
@@ -227,6 +244,29 @@ def test_summaries_reach_the_database_together_or_not_at_all(spark, warehouse, m
     assert copied() == expected
 
 
+def test_a_mart_update_reaches_the_database_whole_and_only_once(spark, warehouse, monkeypatch):
+    database = jdbc.Database.embedded(spark)
+
+    def advance_and_publish(*rows):
+        mart.advance(warehouse.mart, frame(spark, "ods_rates", rows))
+        export.upsert_mart(database, mart.current_rows(warehouse.mart))
+
+    advance_and_publish(fact(1, "A", 2020, 1, None), fact(1, "A ", 2020, 9))
+    before = rows_of(warehouse.mart.read())
+    execute = jdbc.Database.execute
+
+    def failing_last(self, *statements):
+        execute(self, *statements, *(["no statement"] if len(statements) > 1 else []))
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Syntax error"):
+        patch.setattr(jdbc.Database, "execute", failing_last)
+        advance_and_publish(fact(2, "A ", 2020, 0))
+    assert rows_of(export.read_mart(database)) == before
+    for _ in range(2):
+        export.upsert_mart(database, mart.current_rows(warehouse.mart))
+    assert rows_of(export.read_mart(database)) == rows_of(warehouse.mart.read())
+
+
 def test_a_copy_that_loses_rows_fails(spark, monkeypatch):
     monkeypatch.setattr(jdbc.Database, "append", lambda *_: None)
     facts = frame(spark, "ods_rates", [fact(1, "A", 2020, 1)])

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ratehouse.equivalent_sql import equivalent_sql
 from ratehouse.operators.keys import KeyViolation
 from ratehouse.operators.metrics import METRIC_COLUMNS, mart_rows
+from ratehouse.operators.versions import rated
 from ratehouse.plans import audit, fact_load, mart, runs, summaries
 from ratehouse.plans.warehouse import scratch_warehouse
-from ratehouse.schemas import RATE
+from ratehouse.query_list import QUERIES
+from ratehouse.schemas import FACT, RATE
+from ratehouse.sources.dataset import Dataset
 from ratehouse.sources.files import Folder
 from ratehouse.sources.tables import read_table
 from tests.compare import assert_matches_sql, rows_of
@@ -28,6 +32,12 @@ def load_and_update(warehouse, run, *rows):
     mart.update(warehouse, month(run))
 
 
+def oldest_files(warehouse):
+    files = warehouse.mart.read(warehouse.mart.partitions()[:1]).inputFiles()
+    assert files
+    return files
+
+
 def top(warehouse):
     table = warehouse.spark.table(warehouse.summaries["top"].name)
     return rows_of(table, "entity", RATE)
@@ -62,18 +72,52 @@ def test_a_monthly_update_touches_neither_old_loads_nor_settled_versions(warehou
     for load in (1, 2):
         rows = fact(load, "A", 2020, load), fact(load, f"{load}", 2020, 4)
         load_and_update(warehouse, load, *rows)
-    settled = warehouse.mart.read([month(1)]).inputFiles()
+    settled = oldest_files(warehouse)
     inputs = []
     monkeypatch.setattr(mart, "mart_rows", lambda *rows: inputs.extend(rows) or mart_rows(*rows))
     load_and_update(warehouse, 3, fact(3, "A", 2020, 7))
 
-    assert warehouse.mart.read([month(1)]).inputFiles() == settled
+    assert oldest_files(warehouse) == settled
     fact_files = [file for rows in inputs for file in rows.inputFiles() if "/ods/" in file]
     assert fact_files and all("2025-03-01" in file for file in fact_files)
     from_scratch = mart_rows(warehouse.fact.read())
     assert rows_of(mart.current_rows(warehouse.mart), *METRIC_COLUMNS) == rows_of(from_scratch)
 
 
+def test_a_retry_and_a_redelivery_leave_settled_versions_alone(warehouse, monkeypatch):
+    def loads_read_by(*rows):
+        inputs = []
+        with monkeypatch.context() as patch:
+            patch.setattr(mart, "rated", lambda at: inputs.extend(at.inputFiles()) or rated(at))
+            load_and_update(warehouse, 9, *rows)
+        from_scratch = mart_rows(warehouse.fact.read())
+        assert rows_of(mart.current_rows(warehouse.mart), *METRIC_COLUMNS) == rows_of(from_scratch)
+        assert oldest_files(warehouse) == settled
+        return {Path(file).parents[1].name[-4] for file in inputs}
+
+    for load in (1, 2, 3):
+        load_and_update(warehouse, 9, fact(load, "A", 2020, load), fact(load, "B", 2020, 2 * load))
+    settled = oldest_files(warehouse)
+    assert loads_read_by(fact(3, "A", 2020, 3), fact(3, "B", 2020, 6)) == {"3"}
+    assert loads_read_by(fact(3, "A", 2020, 9), fact(3, "B", 2020, None)) == {"1", "2", "3"}
+    assert loads_read_by(fact(1, "A", 2020, 7)) <= {"1"}
+    assert warehouse.mart.read().count() == 6
+
+
+def test_the_dashboard_reads_only_a_current_mart_whose_files_are_sorted(
+    spark, warehouse, odd_tables
+):
+    runs.take_over(warehouse, read_table(spark, odd_tables, "ods_rates"))
+    mart.update(warehouse)
+    for name in ("top_latest_year", "top_entity_trends", "kpi_row"):
+        result = QUERIES[name](spark, warehouse.root)
+        assert {Path(file).parents[2].name for file in result.inputFiles()} == {"mart"}
+        assert_matches_sql(result, equivalent_sql(name), odd_tables, ordered=True)
+    for file in Path(warehouse.root, "dm/mart").rglob("*.parquet"):
+        years = pq.ParquetFile(file).read(["year"])["year"].to_pylist()
+        assert years == sorted(years)
+
+
 def test_an_update_frees_its_scratch_tables(warehouse, monkeypatch):
     made, make = [], Folder.make_temporary
 
@@ -132,7 +176,8 @@ def test_reports_take_their_rates_from_the_mart_while_it_is_up_to_date(spark, wa
 
 def test_an_audit_finds_what_was_written_past_the_checks(spark, warehouse):
     twice = [fact(1, "A", 2020, 1)] * 2
-    warehouse.fact.write(facts(spark, *twice, fact(1, "B", 2020, None, code="X" * 11)))
+    unchecked = Dataset(spark, warehouse.fact.folder.path, FACT.columns, FACT.partition_by)
+    unchecked.write(facts(spark, *twice, fact(1, "B", 2020, None, code="X" * 11)))
     assert rows_of(audit.findings(warehouse).where("faults > 0")) == [
         ("fact", "key", 1),
         ("fact", "text_length", 1),
@@ -194,11 +239,13 @@ def test_a_stopped_replay_resumes_and_equals_one_upsert_per_date(
     spark, warehouse, odd_tables, stop_at_publish
 ):
     history = read_table(spark, odd_tables, "ods_rates")
-    stop_at_publish("progress/replay", skip=1)
+    stop_at_publish("progress/replay", skip=2)
     with pytest.raises(InterruptedError):
-        runs.replay(warehouse, history, dates_per_pass=2)
+        runs.replay(warehouse, history)
+    settled = oldest_files(warehouse)
     assert runs.replay(warehouse, history) == [month(3), month(4), month(5)]
     assert runs.replay(warehouse, history) == []
+    assert oldest_files(warehouse) == settled
 
     with scratch_warehouse(spark) as stepwise:
         for day in map(month, range(1, 6)):

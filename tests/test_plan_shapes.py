@@ -71,3 +71,8 @@ def test_ranks_are_computed_in_parts_of_their_group(plan, name):
 def test_the_years_before_the_first_crisis_are_not_read(plan, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     assert "GreaterThanOrEqual(year,2007)" in plan("crisis_recovery")
+
+
+def test_the_shortlist_of_the_top_reaches_the_scan(plan, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    assert re.search(r"PushedFilters: \[.*In\(entity", plan("top_latest_year"))

@@ -6,7 +6,6 @@ from datetime import datetime
 
 import pytest
 
-from ratehouse.operators.csv_repair import repaired_records
 from ratehouse.operators.versions import current_rates, current_rates_and_codes
 from ratehouse.reports import dashboard, downloads, entities, history, quality, trends
 from ratehouse.schemas import RATE
@@ -18,18 +17,20 @@ def facts(spark, rows):
     return frame(spark, "ods_rates", rows)
 
 
-def test_cut_and_rescaled_downloads_are_suspect(spark):
+def test_cut_and_rescaled_downloads_are_suspect_but_one_wild_rate_is_not(spark):
     stored = facts(spark, [fact(1, "A", year, 5) for year in range(10)])
     raw = [
         *(("2025-01-01", "A", None, year, 5.0) for year in range(10)),
         *(("2025-02-01", "A", None, year, 5.1) for year in range(1, 11)),
         *(("2025-03-01", "A", None, year, 5.0) for year in range(8)),
         *(("2025-04-01", "A", None, year, 0.05) for year in range(10)),
+        *(("2025-05-01", "A", None, year, 5.0 if year else 9005.0) for year in range(10)),
     ]
     assert rows_of(downloads.drift(frame(spark, "raw_rates", raw), stored)) == [
-        (month(2), month(1), 10, 1, 1, 9, "0.1000", "0.100000", False),
-        (month(3), month(1), 10, 2, 0, 0, "0.2000", "0.000000", True),
-        (month(4), month(1), 10, 0, 0, 10, "0.0000", "4.950000", True),
+        (month(2), month(1), 10, 1, 1, 9, "0.1000", "0.100000", "0.0000", False, None),
+        (month(3), month(1), 10, 2, 0, 0, "0.2000", "0.000000", "0.0000", True, "cut short"),
+        (month(4), month(1), 10, 0, 0, 10, "0.0000", "4.950000", "1.0000", True, "rescaled"),
+        (month(5), month(1), 10, 0, 0, 1, "0.0000", "900.000000", "0.1000", False, None),
     ]
 
 
@@ -72,6 +73,15 @@ def test_a_revision_swaps_two_entities_in_the_top_list(spark):
     ]
 
 
+def test_a_new_year_replaces_the_top_list_that_was_published_before(spark):
+    rows = [fact(1, "Stays", 2023, 5), fact(2, "Guest", 2023, 9), fact(3, "Stays", 2024, 5)]
+    rows.append(fact(1, "Unrated", 2024, None))
+    assert rows_of(dashboard.top_list_turnover(facts(spark, rows))) == [
+        (month(2), "Guest", "entered", 1),
+        (month(3), "Guest", "left", 1),
+    ]
+
+
 def test_the_parts_of_the_spread_add_up(spark):
     countries = [("XAA", "A", "North", None), ("XAB", "B", "North", None), ("XAC", "C", None, None)]
     rates = [("XAA", 1), ("XAA", 3), ("XAB", 8), ("XAC", 12)]
@@ -92,27 +102,6 @@ def test_a_misspelt_and_later_renamed_area_is_counted_once(spark):
     ]
 
 
-def test_lines_are_mended_only_where_their_meaning_is_clear(spark):
-    # The faults in these lines are made up for the test.
-    usual = ["A,,2019/20,7,4", '"B, C",,2020,"-0,5"', "D,,2020,5.1%", "E,,2020,N/A", "F,,2020,1"]
-    hopeless = ["G,,2020,7,4,1", "H,,2020,1.5,2", "I,,20/21,5%", '"J,,2020,1', HEADER]
-    noted = ["K,,2020,7,4", "L,,2020,5%,checked", "M,,2020,7,4,checked"]
-    lines = [
-        *csv_file(1, *usual, *hopeless),
-        *csv_file(1, *noted, file_id=2, header=HEADER + ",Note"),
-        *csv_file(1, "N,,2020,7,4", file_id=3)[1:],
-    ]
-    saved = repaired_records(frame(spark, "csv_lines", lines))
-    assert rows_of(saved, "entity", "year", "rate", "repairs") == [
-        ("A", 2019, 7.4, ["decimal_comma", "year_span"]),
-        ("B, C", 2020, -0.5, ["decimal_comma"]),
-        ("D", 2020, 5.1, ["percent_sign"]),
-        ("E", 2020, None, ["missing_marker"]),
-        ("K", 2020, 7.0, ["extra_columns"]),
-        ("L", 2020, 5.0, ["extra_columns", "percent_sign"]),
-    ]
-
-
 def test_a_glitch_needs_a_sound_rate_on_either_side(spark):
     deliveries = {"A": [5, 50, None, 5], "B": [5, 50, 50, 5], "C": [50, 5, 1, 5], "D": [0, 1, 0]}
     rows = [

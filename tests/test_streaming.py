@@ -10,17 +10,28 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ratehouse.equivalent_sql import equivalent_sql
 from ratehouse.operators.metrics import METRIC_COLUMNS
+from ratehouse.plans.fact_load import journal
+from ratehouse.plans.landing import land
 from ratehouse.plans.mart import current_rows
 from ratehouse.sources.dataset import AppendOnlyDataset
 from ratehouse.sources.tables import stream_files
-from ratehouse.streaming import landing, latest_rates, load_profile, revision_alerts
+from ratehouse.streaming import (
+    fact_load,
+    finished_landings,
+    landing,
+    latest_rates,
+    load_profile,
+    mart_refresh,
+    revision_alerts,
+)
 from ratehouse.streaming.jobs import JOBS
 from ratehouse.streaming.queries import stream_load_profile
 from tests.compare import assert_matches_sql, rows_of
-from tests.made_up import arrow_table, csv_file, fact, month
+from tests.made_up import arrow_table, csv_file, fact, frame, month
 
 # Per job: its input table, the dataset after whose second publication it is stopped, the statement
 # of its final result, and how to read that result.
@@ -43,7 +54,7 @@ CASES = {
     ),
     "revision_alerts": (
         *("ods_rates", "received", "stream_revision_alerts"),
-        lambda warehouse: revision_alerts.table(warehouse).read(),
+        lambda warehouse: revision_alerts.read_alerts(warehouse),
     ),
 }
 
@@ -125,7 +136,7 @@ def test_a_late_load_takes_over_an_alert(warehouse, inbox):
     def arrive(*rows: tuple) -> list[tuple]:
         deliver(inbox, arrow_table("ods_rates", rows))
         run("revision_alerts", warehouse, inbox)
-        return rows_of(revision_alerts.table(warehouse).read(), "previous_load_date", "load_date")
+        return rows_of(revision_alerts.read_alerts(warehouse), "previous_load_date", "load_date")
 
     assert arrive(fact(1, "A", 2020, 3), fact(3, "A", 2020, 5)) == [(month(1), month(3))]
     assert arrive(fact(4, "A", 2020, None)) == [(month(1), month(3))]
@@ -154,7 +165,7 @@ def test_timely_loads_raise_their_alerts_without_the_history(
     deliver(inbox, facts[-third:])
     run("revision_alerts", warehouse, inbox)
 
-    alerts = revision_alerts.table(warehouse).read()
+    alerts = revision_alerts.read_alerts(warehouse)
     assert_matches_sql(alerts, equivalent_sql("stream_revision_alerts"), odd_tables)
 
 
@@ -163,3 +174,82 @@ def test_a_table_can_be_a_folder_of_files(spark, odd_tables, tmp_path):
     facts.repartition(3).write.parquet(str(tmp_path / "ods_rates.parquet"))
     profiles = stream_load_profile(spark, str(tmp_path))
     assert_matches_sql(profiles, equivalent_sql("stream_load_profile"), odd_tables)
+
+
+def test_the_fact_table_follows_only_finished_landings(spark, warehouse, stop_at_publish):
+    def land_entities(load: int, *entities: str) -> None:
+        lines = csv_file(load, *(f"{entity},XAA,2020,1" for entity in entities))
+        land(warehouse, frame(spark, "csv_lines", lines), month(load))
+
+    def followed() -> str:
+        finished_landings.follow(warehouse).awaitTermination()
+        return "".join(entity for (entity,) in rows_of(warehouse.fact.read(), "entity"))
+
+    assert followed() == ""
+    land_entities(1, "A", "B")
+    assert followed() == "AB"
+    stop_at_publish("raw/unemployment")
+    with pytest.raises(InterruptedError):
+        land_entities(1, "C")
+    assert followed() == "AB"
+
+    stop_at_publish("raw/unemployment", after=True)
+    with pytest.raises(InterruptedError):
+        land_entities(2, "Z")
+    land_entities(1, "A", "C")
+    land_entities(1, "D", "D")
+    stop_at_publish("ods/fact", after=True)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        followed()
+    assert followed() == "ACZ"
+    assert spark.read.parquet(warehouse.raw.folder.path).count() == 3
+    refusals = journal(warehouse).read().where("status = 'refused'")
+    assert rows_of(refusals, "reasons") == [("duplicate_key: 2",)]
+
+    written = data_files(warehouse)
+    assert followed() == "ACZ" and data_files(warehouse) == written
+
+
+def test_a_stop_while_appending_doubles_no_row(spark, warehouse, stop_at_publish):
+    def arrive(epoch: int) -> None:
+        rows = frame(spark, "raw_rates", [("2025-01-01", "A", None, epoch, 1.0)])
+        fact_load.apply_batch(warehouse, rows, epoch)
+        assert rows_of(spark.table(warehouse.fact.name), "year") == [(n,) for n in range(epoch + 1)]
+
+    arrive(0)
+    arrive(1)
+    stop_at_publish("ods/fact")
+    with pytest.raises(InterruptedError):
+        arrive(2)
+    arrive(2)
+    arrive(3)
+
+
+@pytest.mark.parametrize(
+    ("job", "batches", "rewrites", "copies"),
+    [
+        (fact_load, 20, 2, 2),
+        (latest_rates, 20, 4, 2),
+        (revision_alerts, 20, 5, 3),
+        (mart_refresh, 6, 4, 2),
+    ],
+)
+def test_many_batches_write_and_keep_rows_in_proportion(
+    spark, warehouse, job, batches, rewrites, copies
+):
+    ever_written: dict[str, int] = {}
+    for epoch in range(batches):
+        rows = spark.range(epoch * 3000, (epoch + 1) * 3000, numPartitions=1).select(
+            F.lit(month(1)).alias("load_date"),
+            F.md5(F.col("id").cast("string")).alias("entity"),
+            F.lit("XAA").alias("code"),
+            F.lit(2020).alias("year"),
+            *(F.lit(5).cast("decimal(10,6)").alias(name) for name in ("rate", "unemployment_rate")),
+        )
+        job.apply_batch(warehouse, rows, epoch)
+        files = Path(warehouse.root).rglob("*.parquet")
+        stored = {file.name: pq.read_metadata(file).num_rows for file in files}
+        ever_written |= stored
+    live = batches * 3000
+    assert sum(ever_written.values()) <= 1.05 * rewrites * live
+    assert live <= sum(stored.values()) <= 1.05 * copies * live
