@@ -22,6 +22,8 @@ from ratehouse.llm.token_ids import Encoder, id_format
 from ratehouse.sources.scratch import materialize
 
 HASH_BITS = 9
+# The more text is encoded at once, the smaller the share of its words that are distinct.
+SLICE_BYTES = 16 << 20
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
 
@@ -100,9 +102,8 @@ def _encode(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
-        end = encoder.pack([end_id])
-        for batch in batch_slices(batches):
-            ids = pa.array([encoder.encode(text) + end for text in batch["text"].to_pylist()])
+        for batch in batch_slices(batches, max_bytes=SLICE_BYTES):
+            ids = encoder.encode(batch["text"], [end_id])
             packed, bounds = flat_bytes(ids)
             tokens = packed.view(encoder.format)
             sizes = np.diff(bounds) // tokens.itemsize
@@ -119,7 +120,7 @@ def _encode(
     return documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("text").alias("text_hash"),
-        whole_text().cast("binary").alias("text"),
+        whole_text().alias("text"),
     ).mapInArrow(encode, "doc_id long, text_hash long, curve_key long, doc_tokens long, ids binary")
 
 

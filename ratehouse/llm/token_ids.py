@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import string
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_REMEMBERED_WORDS = 600_000
+# A plain word is letters of Latin-1, then punctuation that is part of no contraction or marker.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PUNCTUATION = '!"#$%&)*,.:;?'
 # A tokenizer that sees case, white space or word order encodes this differently word by word.
-_PROBE = "The  cat's\tHAT, the Cat. It's 12.5%!\nÜber déjà vu; wordsmithery? x:y".encode()
+_PROBE = "The  cat's\tHAT, the Cat. It's 12.5%!\nÜber déjà vu; wordsmithery?!\" x:y"
 
 
 def id_format(tokenizer: Tokenizer) -> str:
@@ -17,46 +22,60 @@ def id_format(tokenizer: Tokenizer) -> str:
     return "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
 
 
-class Encoder(dict):
-    """Encodes UTF-8 texts to packed ids. As a dictionary it maps the words met so far to theirs.
+class Encoder:
+    """Encodes texts to ids, packed as binary values.
 
     Word by word is many times faster, and gives the same ids if the tokenizer ignores case and
     white space and splits punctuation from letters. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
         self.format = id_format(self._tokenizer)
-        self._by_word = self._encode_words(_PROBE) == self._encode_whole(_PROBE)
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of ``text``, without any that the tokenizer would add around it."""
-        return self._encode_words(text) if self._by_word else self._encode_whole(text)
-
-    def pack(self, ids: Iterable[int]) -> bytes:
-        """Ids in the form that ``encode`` returns."""
-        return array(self.format, ids).tobytes()
-
-    def _encode_whole(self, text: bytes) -> bytes:
-        return self.pack(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-    def _encode_words(self, text: bytes) -> bytes:
-        if len(self) > MAX_REMEMBERED_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word[-1] in b".,;:!?" and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
-        elif word[:1].isupper() and word[:2].isalpha():
-            ids = self[word[:1].lower() + word[1:]]
-        elif word.isalpha():
-            ids = self.pack([token.id for token in self._merge(word.decode().lower())])
-        else:
-            ids = self._encode_whole(word)
-        self[word] = ids
-        return ids
+        self._by_word = False
+        if (splitter := self._tokenizer.pre_tokenizer) is not None:
+            self._spelling = {ord(one): splitter.pre_tokenize_str(one)[0][0] for one in _LETTERS}
+            probe = pa.array([_PROBE])
+            self._by_word = self._encode_words(probe) == self._encode_whole(probe)
+
+    def encode(self, texts: pa.Array, closing_ids: Iterable[int] = ()) -> pa.Array:
+        """The ids of each text and then ``closing_ids``, without any that the tokenizer adds."""
+        ids = self._encode_words(texts) if self._by_word else self._encode_whole(texts)
+        return pc.binary_join_element_wise(ids, self._pack([closing_ids])[0], b"")
+
+    def _pack(self, id_lists: Iterable[Iterable[int]]) -> pa.Array:
+        return pa.array([array(self.format, ids).tobytes() for ids in id_lists], pa.binary())
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode
+        return self._pack(encode(text, add_special_tokens=False).ids for text in _strings(texts))
+
+    def _encode_letters(self, stems: pa.Array) -> pa.Array:
+        """Lower-case letters need no normalising or splitting, and go straight to the merges."""
+        merge, spelling = self._tokenizer.model.tokenize, self._spelling
+        spelled = (stem if stem.isascii() else stem.translate(spelling) for stem in _strings(stems))
+        return self._pack([token.id for token in merge(stem)] for stem in spelled)
+
+    def _encode_words(self, texts: pa.Array) -> pa.Array:
+        def encode_distinct(words: pa.Array) -> pa.Array:
+            is_plain = pc.match_substring_regex(words, rf"\A[{_LETTERS}]+[{_PUNCTUATION}]*\z")
+            stems = pc.utf8_lower(pc.if_else(is_plain, pc.ascii_rtrim(words, _PUNCTUATION), ""))
+            rests = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words)
+            return pc.binary_join_element_wise(
+                _once_each(self._encode_letters, stems), _once_each(self._encode_whole, rests), b""
+            )
+
+        words = pc.ascii_split_whitespace(texts)
+        ids = _once_each(encode_distinct, words.flatten())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+
+def _once_each(encode: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    distinct = values.dictionary_encode()
+    return encode(distinct.dictionary).take(distinct.indices)
+
+
+def _strings(values: pa.Array) -> Iterable[str]:
+    return values.to_numpy(zero_copy_only=False)

@@ -9,6 +9,7 @@ from itertools import groupby, pairwise, product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -31,7 +32,7 @@ def test_the_curve_visits_every_cell_once_in_single_steps(dimensions, bits):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_remembering_words_changes_no_id(name):
+def test_encoding_each_word_once_changes_no_id(name):
     parts = [
         *"aAbJIsStz09.,;:!?'\"-<|> \t\n\x0b\x1c\x00 \u0085 ̌̇éÉßẞñİΣς×µª漢🙂",
         *("<|endoftext|>", "<|ENDOFTEXT|>", "'re", "'LL", "The", "the", "ing", " ", " "),
@@ -39,9 +40,10 @@ def test_remembering_words_changes_no_id(name):
     chance = random.Random(0)
     plain = Tokenizer.from_file(tokenizer_file(name))
     encoder = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
-    for _ in range(20_000):
-        text = "".join(chance.choices(parts, k=chance.randint(0, 8)))
-        ids = np.frombuffer(encoder.encode(text.encode()), encoder.format).tolist()
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 8))) for _ in range(20_000)]
+    texts += [f"x{chr(code)}X{chr(code)}" for code in range(0x180)]
+    for text, packed in zip(texts, encoder.encode(pa.array(texts)).to_pylist(), strict=True):
+        ids = np.frombuffer(packed, encoder.format).tolist()
         assert ids == plain.encode(text, add_special_tokens=False).ids, text
 
 
