@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from ratehouse.llm.identity import distinct_documents, row_key
 from ratehouse.llm.ordering import uniform, with_total_before
 from ratehouse.llm.texts import word_count
+from ratehouse.session import shuffle_tasks
 from ratehouse.sources.scratch import MAX_BROADCAST_ROWS, materialize
 
 Weigher = Callable[[DataFrame], DataFrame]
 """Adds the column ``weight`` to a table with one row per ``source``."""
 
 DOCUMENTS_PER_SALT = 100_000
+REPEATS_PER_TASK = 100_000
 
 
 def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weigher:
@@ -68,7 +70,7 @@ def plan_mix(
     """
     if fan_in < 2:
         raise ValueError("the reduction tree needs a fan-in of at least 2")
-    sized = materialize(
+    sized = _numbered_repeats(
         documents.select(
             row_key().alias("row_key"),
             F.col("source").cast("string").alias("source"),
@@ -88,7 +90,7 @@ def plan_mix(
         F.struct("source", "source_size", "target", F.floor(rate).alias("certain")).alias("quota"),
         F.col("documents").alias("width"),
         F.struct(
-            F.xxhash64("row_key", F.lit(seed)).alias("turn"),
+            F.xxhash64("row_key", "repeat", F.lit(seed)).alias("turn"),
             "row_key",
             "size",
             (rate - F.floor(rate)).alias("chance"),
@@ -110,13 +112,23 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
 
     Of rows with the same id and text, one stands for the copies of all.
     """
-    copies = plan.groupBy("row_key").agg(F.sum("copies").alias("copies")).where("copies > 0")
-    return (
-        distinct_documents(documents)
-        .join(copies, "row_key")
-        .select("document", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("document.*")
+    copies = plan.select(F.explode(F.array_repeat("row_key", F.col("copies").cast("int"))))
+    taken = copies.toDF("row_key").join(distinct_documents(documents), "row_key")
+    return taken.select("document.*")
+
+
+def _numbered_repeats(rows: DataFrame) -> DataFrame:
+    """Stored ``rows`` in which equal ones differ in ``repeat``, so that they share no node."""
+    counted, count = materialize(rows.groupBy(*rows.columns).count()), F.col("count")
+    runs = F.explode(F.sequence(F.lit(0), count - 1, F.lit(REPEATS_PER_TASK)))
+    last = F.least(F.col("first") + REPEATS_PER_TASK, count) - 1
+    repeated = (
+        counted.where(count > 1)
+        .withColumn("first", runs)
+        .repartition(shuffle_tasks(rows.sparkSession), "row_key", "first")
+        .select(*rows.columns, F.explode(F.sequence("first", last)).alias("repeat"))
     )
+    return repeated.union(counted.where(count == 1).select(*rows.columns, F.lit(0)))
 
 
 def _with_targets(sources: DataFrame, volume: float, max_copies: int) -> DataFrame:
@@ -145,7 +157,7 @@ def _join_sources(sized: DataFrame, sources: DataFrame, source_count: int) -> Da
     largest = sources.orderBy(F.desc("documents"), "source").limit(MAX_BROADCAST_ROWS)
     hot = F.broadcast(largest.select("source", salts))
     count = F.coalesce("salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64("row_key"), count)
+    one_salt = F.pmod(F.xxhash64("row_key", "repeat"), count)
     every_salt = F.explode(F.sequence(F.lit(0), count - 1))
     return _join_on_source(
         _join_on_source(sized, hot, how="left").withColumn("salt", one_salt).drop("salts"),

@@ -82,6 +82,22 @@ def test_odd_rows_are_planned_and_copied(spark, volume):
     assert Counter(row.doc_id for row in mixed.collect()) == planned
 
 
+def test_repeats_of_one_row_are_spread_over_the_tree(spark, monkeypatch):
+    largest = []
+
+    def measured(frame):
+        stored = materialize(frame)
+        if "end" in stored.columns:
+            largest.append(stored.selectExpr("max(size(end.settled))").first()[0])
+        return stored
+
+    monkeypatch.setattr(mixing, "materialize", measured)
+    monkeypatch.setattr(mixing, "REPEATS_PER_TASK", 700)
+    rows = [(None, "the same", "a")] * 3000
+    check_plan(mixing.plan_mix(documents(spark, rows), IN_TURN, 1.5).collect(), rows)
+    assert max(largest) < 128
+
+
 def test_a_source_without_weight_is_left_out(spark):
     frame = documents(spark, [(1, "a b", "x"), (2, "c d", "y"), (3, "e f", None)])
     plan = mixing.plan_mix(frame, mixing.named_weights({"x": 3}))
