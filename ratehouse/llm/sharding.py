@@ -18,6 +18,7 @@ from ratehouse.session import shuffle_tasks
 from ratehouse.sources.scratch import materialize
 
 HALVINGS_PER_STAGE = 6
+MAX_IMBALANCE = 4
 # By Hoeffding's bound, counts beyond this many roots from the mean have a chance below 1e-21.
 REACH = 5.0
 
@@ -29,22 +30,28 @@ def shuffle_into_shards(
 
     The partitions are hashes of ``key``, about as many as the root of the row count. Unlike input
     splits they survive the loss of executors, so the rows and the seed alone decide the result.
-    ``rows`` is read three times, twice for its key at most. No task holds a whole shard.
+    If a key is so common that it swells its partition, the rows are stored first and partitioned by
+    their position instead. No task holds a whole shard.
 
     Every row is placed whatever it holds: nulls, empty and long texts, and each repeat of a row.
-    Rows that share a key share a partition but are dealt out like any others. No rows give none.
-    All columns are kept, except that ``shard`` and ``slot`` are replaced.
+    No rows give none. All columns are kept, except that ``shard`` and ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     rows = rows.drop("shard", "slot")
     total = rows.count()
     halvings = total.bit_length() // 2 + 1
-    keyed = rows.select(
-        F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(1 << halvings)).alias("partition"),
-        F.struct("*").alias("row"),
-    )
-    matrix = materialize(communication_matrix(keyed, total, halvings, shards, seed))
+
+    def partitioned_by(*values: Column | str) -> DataFrame:
+        partition = F.pmod(F.xxhash64(*values, F.lit(seed)), F.lit(1 << halvings))
+        return rows.select(partition.alias("partition"), F.struct("*").alias("row"))
+
+    keyed = partitioned_by(*key)
+    sizes = _partition_sizes(keyed, 1 << halvings)
+    if sizes.select(F.array_max("sizes")).first()[0] > MAX_IMBALANCE * ((total >> halvings) + 16):
+        keyed = materialize(partitioned_by(F.monotonically_increasing_id()))
+        sizes = _partition_sizes(keyed, 1 << halvings)
+    matrix = materialize(communication_matrix(sizes, total, halvings, shards, seed))
 
     content = F.xxhash64(F.col("row").cast("string"), F.lit(seed))
     in_partition = Window.partitionBy("partition").orderBy(content)
@@ -82,27 +89,19 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def communication_matrix(
-    rows: DataFrame, total: int, halvings: int, shards: int, seed: int
+    sizes: DataFrame, total: int, halvings: int, shards: int, seed: int
 ) -> DataFrame:
     """Which places, ``first`` to ``last`` counted from 1, each ``partition`` sends to a ``shard``.
 
-    The ``total`` rows lie in ``2 ** halvings`` partitions. A run of partitions starts with what
-    each shard is due from it, draws the share of its first half, and leaves the rest to the second.
+    ``2 ** halvings`` partitions have these ``sizes``. A run of partitions starts with what each
+    shard is due from it, draws the share of its first half, and leaves the rest to the second.
     """
-    spark = rows.sparkSession
-    sizes = (
-        rows.select("partition", F.lit(1).alias("size"))
-        .unionByName(spark.range(1 << halvings).selectExpr("id AS partition", "0 AS size"))
-        .groupBy("partition")
-        .agg(F.sum("size").alias("size"))
-    )
+    spark = sizes.sparkSession
     even_shares = F.transform(
         F.sequence(F.lit(0), F.lit(shards - 1)),
         lambda shard: (shard < total % shards).cast("long") + total // shards,
     )
-    runs = sizes.agg(
-        F.sort_array(F.collect_list(F.struct("partition", "size")))["size"].alias("sizes")
-    ).select(F.lit(0).cast("long").alias("partition"), "sizes", even_shares.alias("due"))
+    runs = sizes.select(F.lit(0).cast("long").alias("partition"), "sizes", even_shares.alias("due"))
 
     half = F.shiftright(F.size("sizes"), 1)
     early, late = F.slice("sizes", 1, half), F.slice("sizes", half + 1, half)
@@ -153,6 +152,18 @@ def hypergeometric(good: Column, bad: Column, draws: Column, chance: Column) ->
     return F.when(fewest < most, walk["best"]["count"]).otherwise(fewest)
 
 
+def _partition_sizes(rows: DataFrame, partitions: int) -> DataFrame:
+    """One stored row, whose array ``sizes`` holds the row count of each partition."""
+    every_partition = rows.sparkSession.range(partitions).selectExpr("id AS partition", "0 AS size")
+    counted = (
+        every_partition.union(rows.select("partition", F.lit(1)))
+        .groupBy("partition")
+        .agg(F.sum("size").alias("size"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("partition", "size")))
+    return materialize(counted.agg(in_order["size"].alias("sizes")))
+
+
 def _draw_shares(due: Column, draws: Column, chance: Column) -> Column:
     """A multivariate hypergeometric draw from an urn with ``due[i]`` items of each colour."""
 

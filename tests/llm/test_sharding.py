@@ -64,6 +64,21 @@ def test_every_odd_row_comes_back_from_the_written_shards(spark, tmp_path, shard
     assert {(row.place, row.row, row.partition) for row in placed} == {("extra",) * 3}
 
 
+def test_a_key_that_most_rows_share_swells_no_partition(spark, monkeypatch):
+    largest, draw = [], sharding.communication_matrix
+
+    def measured(sizes, *rest):
+        largest.append(max(sizes.first().sizes))
+        return draw(sizes, *rest)
+
+    monkeypatch.setattr(sharding, "communication_matrix", measured)
+    rows = [(None, "the same")] * 3000 + [(n, "another") for n in range(1000)]
+    placed = sharding.shuffle_into_shards(documents(spark, rows), 8).collect()
+    assert_even_and_gapless(placed, 8)
+    assert Counter((row.doc_id, row.text) for row in placed) == Counter(rows)
+    assert largest[0] < 100
+
+
 def test_no_rows_give_no_shards(spark):
     assert sharding.shuffle_into_shards(documents(spark, []), 8).collect() == []
 
