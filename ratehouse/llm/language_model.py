@@ -16,6 +16,7 @@ from ratehouse.llm.texts import batch_slices, flat_bytes, whole_text
 from ratehouse.llm.vocabulary import SMOOTHING, SYMBOL_TYPE, Vocabulary
 
 WAVE_GROWTH = 12
+MAX_IMBALANCE = 4
 SCORING_BYTES = 8 << 20
 
 
@@ -89,10 +90,11 @@ def train(encoded: DataFrame, tokens: int, network: Network, settings: ModelSett
     replicas = -(-tokens // settings.tokens_per_replica)
     parameters = network.initial_parameters(settings.seed)
     for epoch in range(settings.epochs):
-        turn = F.xxhash64("doc_id", "symbols", F.lit(settings.seed), F.lit(epoch))
-        dealt = encoded.select(turn.alias("turn"), "symbols").withColumn(
-            "replica", F.pmod("turn", F.lit(replicas))
-        )
+        dealt = _deal(encoded, replicas, settings, F.lit(epoch), F.col("doc_id"))
+        largest = dealt.groupBy("replica").agg(F.sum("n_tokens").alias("size")).agg(F.max("size"))
+        if (largest.first()[0] or 0) > MAX_IMBALANCE * settings.tokens_per_replica:
+            # Many rows share an id. Only their position can part them.
+            dealt = _deal(encoded, replicas, settings, F.lit(epoch), F.col("row"))
         done = 0
         while done < replicas:
             last = done * (WAVE_GROWTH + 1) - bool(done)
@@ -102,11 +104,18 @@ def train(encoded: DataFrame, tokens: int, network: Network, settings: ModelSett
     return parameters
 
 
+def _deal(encoded: DataFrame, replicas: int, settings: ModelSettings, *keys: Column) -> DataFrame:
+    turn = F.xxhash64(*keys, F.lit(settings.seed))
+    replica = F.pmod(turn, F.lit(max(replicas, 1)))
+    return encoded.select(turn.alias("turn"), replica.alias("replica"), "n_tokens", "symbols")
+
+
 def _train_wave(
     wave: DataFrame, network: Network, start: np.ndarray, settings: ModelSettings
 ) -> np.ndarray:
     def train_replica(rows: pa.Table) -> pa.Table:
-        text = flat_bytes(rows.sort_by("turn")["symbols"].combine_chunks())[0].view(SYMBOL_TYPE)
+        rows = rows.sort_by([("turn", "ascending"), ("symbols", "ascending")])
+        text = flat_bytes(rows["symbols"].combine_chunks())[0].view(SYMBOL_TYPE)
         learned = network.train(start, text, settings.window, settings.learning_rate)
         return pa.table({"tokens": [len(text)], "parameters": [learned]})
 

@@ -23,6 +23,8 @@ SMOOTHING = 0.5
 ENDINGS = 251
 SYMBOL_TYPE = np.dtype(np.uint16)
 SLICE_BYTES = 8 << 20
+# Among the words in memory, one that is longer than this takes the room of several.
+BYTES_PER_WORD = 64
 
 
 @dataclass(frozen=True)
@@ -152,12 +154,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _most_used(words: DataFrame, limit: int) -> pa.Table:
-    """The words above the lowest number of uses that at most ``limit`` of them exceed."""
+    """The words above the lowest number of uses that leaves at most ``limit``, of bounded size."""
     real = words.where(F.col("ending") != END)
+    room = F.ceil(F.octet_length("word") / BYTES_PER_WORD)
     # A corpus of n tokens has fewer than the root of 2n different numbers of uses.
-    histogram = real.groupBy("uses").agg(F.count("*").alias("words")).toArrow()
+    histogram = real.groupBy("uses").agg(F.sum(room).alias("room")).toArrow()
     histogram = histogram.sort_by([("uses", "descending")])
-    too_many = histogram["uses"].to_numpy()[np.cumsum(histogram["words"].to_numpy()) > limit]
+    too_many = histogram["uses"].to_numpy()[np.cumsum(histogram["room"].to_numpy()) > limit]
     return real.where(F.col("uses") > int(too_many.max(initial=0))).toArrow()
 
 
