@@ -91,16 +91,12 @@ class SecretScanner:
 
         Rows with a null, and tokens with characters that no key holds, teach nothing.
         """
-        padded = F.concat(F.lit("^^"), "token")
+        overlapping = F.regexp_extract_all(F.concat(F.lit("^^"), "token"), F.lit("(?=(...))"))
         triples = (
             samples.where(F.col("token").rlike(r"\A[A-Za-z0-9+/_=-]+\z"))
             .where(F.col("is_secret").isNotNull())
-            .select(
-                F.col("is_secret").cast("boolean"),
-                padded.alias("padded"),
-                F.explode(F.sequence(F.lit(1), F.length("token"))).alias("at"),
-            )
-            .groupBy("is_secret", F.substring("padded", F.col("at"), 3).alias("triple"))
+            .select(F.col("is_secret").cast("boolean"), F.explode(overlapping).alias("triple"))
+            .groupBy("is_secret", "triple")
             .count()
             .toArrow()
         )
@@ -204,8 +200,8 @@ def labelled_tokens(
         .limit(max_documents)
         .repartition("chance")
     )
-    # Words beside digits or in mixed case could be parts of keys.
-    plain_word = r"(?:[A-Z]?[a-z]++|[A-Z]++)(?![A-Za-z0-9+/_=-])"
+    # Endless words, and those beside digits or in mixed case, could be parts of keys.
+    plain_word = r"(?:[A-Z]?[a-z]{1,64}+|[A-Z]{1,64}+)(?![A-Za-z0-9+/_=-])"
     phrase = rf"(?<![A-Za-z0-9+/_=-]){plain_word}(?: {plain_word}){{0,2}}"
     from_corpus = texts.select(F.explode(F.regexp_extract_all("text", F.lit(phrase), 0))).select(
         F.lower("col").alias("phrase")
