@@ -6,14 +6,19 @@ import hashlib
 import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ratehouse.equivalent_sql import equivalent_sql
 from ratehouse.llm import queries
+from ratehouse.llm.__main__ import QUERIES, main
 from ratehouse.sources.scratch import materialize
+from tests.compare import assert_same_table
 from tests.llm import test_personal_data, test_secret_scan
 from tests.llm.rows import documents, odd_rows, prose, with_clashing_columns
 from tests.llm.test_language_model import assert_base_scores, plain_base_scores
@@ -79,6 +84,14 @@ def test_top_inner_products_match_brute_force(spark, small_tables, points):
     assert ranked(queries.top_inner_products(spark, small_tables)) == sorted(expected)
 
 
+def test_the_command_line_stores_the_top_inner_products_of_their_sql(spark, small_tables, tmp_path):
+    main(["top_inner_products", small_tables, str(tmp_path / "top")], spark)
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{small_tables}/embeddings.parquet").create_view("embeddings")
+        expected = pa.table(connection.sql(equivalent_sql("top_inner_products")))
+    assert_same_table(pq.read_table(tmp_path / "top"), expected)
+
+
 @pytest.mark.parametrize(
     ("query", "plain_spans"),
     [
@@ -123,6 +136,24 @@ def test_shard_slots_describe_every_text(spark, small_tables, corpus):
     }
 
 
+@pytest.fixture(scope="module")
+def huge_texts(spark, tmp_path_factory) -> str:
+    """One word of two megabytes, many words, and a text that is no UTF-8."""
+    folder = tmp_path_factory.mktemp("huge")
+    broken = spark.sql("SELECT 4L, CAST(X'61FF20C3' AS STRING), 'b'")
+    rows = [(1, "ab" * 1_000_000, "a"), (2, prose(2, 100_000), "a"), (3, None, None)]
+    frame = with_clashing_columns(documents(spark, rows).union(broken))
+    frame.write.parquet(str(folder / "documents.parquet"))
+    labels = spark.createDataFrame([(1, 0), (2, 0), (4, 1)], "doc_id long, toxic int")
+    labels.write.parquet(str(folder / "labels.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", QUERIES[:-2])
+def test_huge_and_broken_texts_each_get_a_result(spark, huge_texts, query):
+    assert {row.doc_id for row in query(spark, huge_texts).collect()} == {1, 2, 3, 4}
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The insult and the password are made up for this test.
     toxic = [(n, f"{prose(n, 40)} grumblewit grumblewit", "a") for n in range(100, 130)]
