@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder.
 
-They outlive any executor, and they are removed when the application ends.
+They outlive any executor, and they are removed when the application ends. Only local mode, where
+one machine is the whole cluster, falls back to the folder for temporary files.
 """
 
 from __future__ import annotations
@@ -28,14 +29,12 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if not runs_in_one_process(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratehouse-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
