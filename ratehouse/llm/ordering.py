@@ -11,6 +11,8 @@ from pyspark.sql.types import ArrayType
 
 from ratehouse.session import shuffle_tasks
 
+SLICES_PER_RANGE = 8
+
 
 def uniform(*keys: Column | str) -> Column:
     """A draw from the open interval (0, 1) that ``keys`` decide, so a retried task repeats it."""
@@ -27,25 +29,29 @@ def with_total_before(
 ) -> DataFrame:
     """``rows`` range-sorted by ``order``, each with the sum of ``amount`` over the rows before it.
 
-    A light pass over the sort columns fixes the ranges and their totals, one per shuffle task. The
+    A light pass over the sort columns fixes ranges of about equal total, one per shuffle task. The
     full rows then cross the network once. ``rows`` is read repeatedly, so pass a stored table.
     """
-    key = F.struct(*order)
-    ranges = sorted(
+    key, tasks = F.struct(*order), shuffle_tasks(rows.sparkSession)
+    slices = sorted(
         rows.select(*order, amount.alias("_amount"))
-        .repartitionByRange(shuffle_tasks(rows.sparkSession), *order)
+        .repartitionByRange(tasks * SLICES_PER_RANGE, *order)
         .groupBy(F.spark_partition_id().alias("number"))
         .agg(F.to_json(F.min(key)).alias("first"), F.sum("_amount").alias("total"))
         .collect()
     )
+    *before_slice, total = accumulate((found.total for found in slices), initial=0)
+    ranges: dict[int, tuple[str, int]] = {}
+    for found, before in zip(slices, before_slice):
+        ranges.setdefault(before * tasks // max(total, 1), (found.first, before))
     firsts = F.from_json(
-        F.lit(f"[{','.join(found.first for found in ranges)}]"),
+        F.lit(f"[{','.join(first for first, _ in ranges.values())}]"),
         ArrayType(rows.select(*order).schema),
     )
-    totals = list(accumulate((found.total for found in ranges), initial=0))
+    totals = [before for _, before in ranges.values()]
     before_range = F.from_json(F.lit(str(totals)), "array<bigint>")
 
-    halvings = [1 << bit for bit in reversed(range(len(totals).bit_length()))]
+    halvings = [1 << bit for bit in reversed(range(len(totals).bit_length() + 1))]
     range_number = F.aggregate(
         F.lit(halvings),
         F.lit(0),

@@ -48,9 +48,13 @@ def pack_along_curve(
     if sequence_length < 1:
         raise ValueError("a sequence holds at least one token")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoded = materialize(_encode(documents, definition, end_id, dimensions, seed))
+    encoded = _encode(documents, definition, end_id, dimensions, seed)
+    # The row number only parts rows that are equal, so that they too can span several ranges.
     placed = with_total_before(
-        encoded, ["curve_key", "doc_id", "text_hash"], F.col("doc_tokens"), "doc_position"
+        materialize(encoded.withColumn("row", F.monotonically_increasing_id())),
+        ["curve_key", "doc_id", "text_hash", "row"],
+        F.col("doc_tokens"),
+        "doc_position",
     )
 
     def sequence_of(position: Column) -> Column:

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.compare import plan_of
+
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu ñé ößa".split()
 # Names that the operators use for results and for steps on the way.
@@ -74,5 +76,5 @@ def clustered_points(count: int, length: int, seed: int = 0) -> np.ndarray:
 
 def assert_runs_no_python(frame: DataFrame) -> None:
     """Fail if the plan holds a Python function or an RDD."""
-    plan = frame._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(frame)
     assert not [name for name in ("Python", "Pandas", "Arrow", "ExistingRDD") if name in plan]

@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import functions as F
 
 from ratehouse.llm.ordering import uniform, with_total_before
+from tests.compare import plan_of
 
 
 def test_totals_follow_the_order_across_ranges_with_nulls_first(spark):
@@ -20,10 +21,17 @@ def test_totals_follow_the_order_across_ranges_with_nulls_first(spark):
 
 def test_the_full_rows_are_shuffled_once_and_never_into_one_partition(spark):
     found = with_total_before(spark.range(1000), ["id"], F.lit(1), "before")
-    plan = found._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(found)
     assert plan.count("Exchange") == 1 and "SinglePartition" not in plan and "from_json" not in plan
 
 
+def test_ranges_have_about_equal_totals_although_the_large_rows_lie_together(spark):
+    amount = F.when(F.col("id") < 2000, 20).otherwise(1)
+    found = with_total_before(spark.range(8000), ["id"], amount, "before")
+    totals = [row[1] for row in found.groupBy(F.spark_partition_id()).agg(F.sum(amount)).collect()]
+    assert max(totals) < 0.2 * sum(totals)
+
+
 def test_draws_are_spread_over_the_open_interval(spark):
     draw = uniform("id")
     low, mean, high = spark.range(20_000).agg(F.min(draw), F.avg(draw), F.max(draw)).first()
