@@ -108,24 +108,19 @@ def _encode(
         encoder = Encoder(shared.value)
         for batch in batch_slices(batches, max_bytes=SLICE_BYTES):
             ids = encoder.encode(batch["text"], [end_id])
-            packed, bounds = flat_bytes(ids)
-            tokens = packed.view(encoder.format)
-            sizes = np.diff(bounds) // tokens.itemsize
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "text_hash": batch["text_hash"],
-                    "curve_key": _curve_keys(tokens, sizes, projection),
-                    "doc_tokens": sizes,
-                    "ids": ids,
-                }
-            )
+            encoded = batch.drop_columns("text").append_column("ids", ids)
+            for part in batch_slices([encoded], "ids"):
+                packed, bounds = flat_bytes(part["ids"])
+                tokens = packed.view(encoder.format)
+                sizes = np.diff(bounds) // tokens.itemsize
+                keys = _curve_keys(tokens, sizes, projection)
+                yield part.append_column("curve_key", keys).append_column("doc_tokens", sizes)
 
     return documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("text").alias("text_hash"),
         whole_text().alias("text"),
-    ).mapInArrow(encode, "doc_id long, text_hash long, curve_key long, doc_tokens long, ids binary")
+    ).mapInArrow(encode, "doc_id long, text_hash long, ids binary, curve_key long, doc_tokens long")
 
 
 def _curve_keys(tokens: np.ndarray, sizes: np.ndarray, projection: np.ndarray) -> np.ndarray:

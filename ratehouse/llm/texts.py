@@ -41,7 +41,10 @@ def batch_slices(
 ) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in runs whose ``column`` holds at most ``max_bytes`` plus a value."""
     for batch in batches:
-        yield from (batch[rows] for rows in _slices(batch[column], max_bytes))
+        for rows in _slices(batch[column], max_bytes):
+            yield batch[rows]
+            # Arrow would keep freed memory for as long as the worker lives, beside the JVM's heap.
+            pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -180,14 +180,19 @@ def _telling_grams(examples: DataFrame, toxic: int, clean: int, max_features: in
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_slices(batches):
-            owners, grams = _grams_in_words(batch["text"])
-            marks = batch["toxic"].cast(pa.int64()).take(owners)
-            held = pa.table({"gram": grams, "text": owners, "toxic": marks})
-            held = held.group_by(held.column_names, use_threads=False).aggregate([])
-            counted = held.group_by("gram", use_threads=False).aggregate(
-                [("toxic", "sum"), ("toxic", "count")]
-            )
-            yield from counted.select(["gram", "toxic_sum", "toxic_count"]).to_batches()
+            is_toxic = np.asarray(batch["toxic"])
+            for owners, grams in _grams_in_words(batch["text"]):
+                distinct = pa.array(grams).dictionary_encode()
+                width = len(distinct.dictionary)
+                held = pc.unique(owners * width + distinct.indices.to_numpy()).to_numpy()
+                texts, columns = np.divmod(held, width)
+                yield pa.record_batch(
+                    {
+                        "gram": distinct.dictionary,
+                        "in_toxic": np.bincount(columns[is_toxic[texts]], minlength=width),
+                        "in_all": np.bincount(columns, minlength=width),
+                    }
+                )
 
     in_toxic, in_clean = F.col("in_toxic"), F.col("in_all") - F.col("in_toxic")
 
@@ -197,9 +202,9 @@ def _telling_grams(examples: DataFrame, toxic: int, clean: int, max_features: in
 
     repeated = in_toxic >= min(max(toxic, 1), 2)
     best = (
-        examples.mapInArrow(count_texts, "gram long, toxic_sum long, toxic_count long")
+        examples.mapInArrow(count_texts, "gram long, in_toxic long, in_all long")
         .groupBy("gram")
-        .agg(F.sum("toxic_sum").alias("in_toxic"), F.sum("toxic_count").alias("in_all"))
+        .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_all").alias("in_all"))
         .where(repeated & (in_toxic * clean >= MIN_LIFT * in_clean * toxic))
         .orderBy((surprise(in_toxic, toxic) + surprise(in_clean, clean)).desc(), "gram")
         .limit(max_features)
@@ -244,17 +249,14 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return letters, np.ndarray(len(data), "<i8", letters, strides=1).copy(), bounds
 
 
-def _grams_in_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and value of every gram that has a blank at most as its first and last byte."""
+def _grams_in_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per size, the text and value of each gram that has blanks at most at its ends."""
     letters, windows, bounds = _windows(texts)
-    owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(bounds))
-    owners, grams = [], []
+    owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
     for size in GRAM_BYTES:
         inner = [letters[at : at + len(windows)] != _BLANK for at in range(1, size - 1)]
         whole = np.logical_and.reduce(inner)
-        owners.append(owner[whole])
-        grams.append(windows[whole] << 64 - 8 * size)
-    return np.concatenate(owners), np.concatenate(grams)
+        yield owners[whole], windows[whole] << 64 - 8 * size
 
 
 def _features(texts: pa.Array, grams: np.ndarray) -> SparseRows:
