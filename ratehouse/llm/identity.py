@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Stored keys come back with nullable fields. Any other type would cost a join a second shuffle.
+ROW_KEY_TYPE = "struct<doc_id: bigint, text: bigint>"
+
 
 def row_key() -> Column:
     """What tells documents apart: the id, which may be null or reused, and a hash of the text."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text"))
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY_TYPE)
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:

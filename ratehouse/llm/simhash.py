@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratehouse.llm.identity import distinct_documents, row_key
+from ratehouse.llm.identity import ROW_KEY_TYPE, distinct_documents, row_key
 from ratehouse.llm.texts import batch_slices, whole_text
 from ratehouse.operators.components import connected_components
 from ratehouse.operators.lookup import look_up
@@ -54,8 +54,7 @@ def fingerprint_documents(documents: DataFrame, shingle_words: int = 3) -> DataF
             )
 
     keyed = documents.select(row_key().alias("row_key"), whole_text().cast("binary").alias("text"))
-    key_type = keyed.schema["row_key"].dataType.simpleString()
-    return keyed.mapInArrow(fingerprint, f"row_key {key_type}, fingerprint long")
+    return keyed.mapInArrow(fingerprint, f"row_key {ROW_KEY_TYPE}, fingerprint long")
 
 
 def near_duplicate_groups(

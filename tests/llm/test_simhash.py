@@ -11,6 +11,8 @@ import pytest
 import xxhash
 
 from ratehouse.llm import simhash
+from ratehouse.sources.scratch import materialize
+from tests.compare import plan_of
 from tests.llm.rows import documents, odd_rows, prose, with_clashing_columns
 
 ALL_BITS = (1 << 64) - 1
@@ -94,5 +96,12 @@ def test_no_link_is_lost_in_crowded_buckets(spark, distance, crowd):
     assert groups_of(values, links) == plain_groups(values, distance)
 
 
+def test_the_texts_are_shuffled_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    frame = materialize(documents(spark, corpus()))
+    groups = materialize(simhash.near_duplicate_groups(frame))
+    assert plan_of(simhash.drop_near_duplicates(frame, groups)).count("Exchange") == 2
+
+
 def test_no_documents_give_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
