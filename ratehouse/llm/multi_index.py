@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ratehouse.llm import vector_search as vectors
 from ratehouse.sources.scratch import materialize
 
-SUBSTRING_BITS = 16
+MIN_SUBSTRING_BITS = 4
 ROTATION_STEPS = 15
 CALIBRATION_QUERIES = 200
 
@@ -47,24 +47,28 @@ class Rotation:
 
 
 class SubstringTables:
-    """The codes of one shard, filed under each of their substrings."""
+    """The codes of one shard, filed under each of their substrings.
+
+    A substring has about as many values as there are codes, so few buckets are empty or crowded.
+    """
 
     def __init__(self, codes: np.ndarray) -> None:
         self._codes = np.array(codes).view(np.uint64)
-        substrings = self._codes.view(np.uint16)
-        self._tables = np.arange(substrings.shape[1], dtype=np.int32) << SUBSTRING_BITS
-        buckets = (substrings + self._tables).ravel()
-        self._rows = np.argsort(buckets, kind="stable") // len(self._tables)
-        self._sizes = np.bincount(buckets, minlength=len(self._tables) << SUBSTRING_BITS)
+        bits = 8 * codes.shape[1]
+        count = -(-bits // max(len(codes).bit_length(), MIN_SUBSTRING_BITS))
+        self._width = -(-bits // count)
+        self._tables = np.arange(count) << self._width
+        buckets = self._buckets(codes).ravel()
+        self._rows = np.argsort(buckets, kind="stable") // count
+        self._sizes = np.bincount(buckets, minlength=count << self._width)
         self._ends = np.cumsum(self._sizes)
-        self._used = self._sizes > 0
-        every_flip = np.arange(1 << SUBSTRING_BITS, dtype=np.int32)
+        every_flip = np.arange(1 << self._width)
         weights = np.bitwise_count(every_flip)
-        self._flips = [every_flip[weights == weight] for weight in range(SUBSTRING_BITS + 1)]
+        self._flips = [every_flip[weights == weight] for weight in range(self._width + 1)]
 
     def within(self, code: np.ndarray, radius: int, at_least: int = 0) -> np.ndarray:
         """The rows of every code within ``radius``, which grows until it holds ``at_least``."""
-        home = code.view(np.uint16) + self._tables
+        home = self._buckets(code[None])[0]
         unseen = np.iinfo(np.int32).max
         distances = np.full(len(self._codes), unseen)
         at_least = min(at_least, len(distances))
@@ -80,8 +84,13 @@ class SubstringTables:
             radius = max(radius, np.partition(distances, at_least - 1)[at_least - 1])
         return np.flatnonzero(distances <= radius)
 
+    def _buckets(self, codes: np.ndarray) -> np.ndarray:
+        """Each code's bucket in each table. The bits are dealt out to the substrings in turn."""
+        bits = np.unpackbits(codes, axis=1, count=self._width * len(self._tables))
+        values = 1 << np.arange(self._width, dtype=np.int32)
+        return values @ bits.reshape(len(codes), self._width, -1) + self._tables
+
     def _rows_in(self, buckets: np.ndarray) -> np.ndarray:
-        buckets = buckets[self._used[buckets]]
         sizes = self._sizes[buckets]
         shifts = np.repeat(self._ends[buckets] - np.cumsum(sizes), sizes)
         return self._rows[shifts + np.arange(len(shifts))]
