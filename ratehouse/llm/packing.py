@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratehouse.llm.hilbert import hilbert_keys
-from ratehouse.llm.ordering import with_total_before
+from ratehouse.llm.ordering import bind, with_total_before
 from ratehouse.llm.texts import batch_slices, flat_bytes, list_array, whole_text
 from ratehouse.llm.token_ids import Encoder, id_format
 from ratehouse.sources.scratch import materialize
@@ -56,26 +56,15 @@ def pack_along_curve(
         F.col("doc_tokens"),
         "doc_position",
     )
-
-    def sequence_of(position: Column) -> Column:
-        return F.call_function("div", position, F.lit(sequence_length))
-
-    doc_begin = F.col("doc_position")
-    doc_end = doc_begin + F.col("doc_tokens")
-    sequence_begin = F.col("sequence_id") * sequence_length
-    begin = F.greatest(doc_begin, sequence_begin)
-    length = F.least(doc_end, sequence_begin + sequence_length) - begin
     id_type = np.dtype(id_format(Tokenizer.from_str(definition)))
-    return placed.withColumn(
-        "sequence_id", F.explode(F.sequence(sequence_of(doc_begin), sequence_of(doc_end - 1)))
-    ).select(
+    return placed.select("*", F.inline(_pieces(sequence_length, id_type.itemsize))).select(
         "doc_id",
-        (begin - doc_begin).alias("start"),
-        length.alias("length"),
-        _unpack(F.col("ids"), begin - doc_begin, length, id_type).alias("token_ids"),
+        "start",
+        "length",
+        _unpack(F.col("own_ids"), id_type).alias("token_ids"),
         "doc_tokens",
         "sequence_id",
-        (begin - sequence_begin).alias("offset"),
+        "offset",
         "curve_key",
         "doc_position",
     )
@@ -135,12 +124,33 @@ def _curve_keys(tokens: np.ndarray, sizes: np.ndarray, projection: np.ndarray) -
     return hilbert_keys(cells, bits)
 
 
-def _unpack(ids: Column, start: Column, length: Column, id_type: np.dtype) -> Column:
-    width = id_type.itemsize
+def _pieces(sequence_length: int, id_bytes: int) -> Column:
+    """A placed document's pieces. Each holds only its own ids, however long the document is."""
+    doc_begin = F.col("doc_position")
+    doc_end = doc_begin + F.col("doc_tokens")
+    ends = (F.call_function("div", at, F.lit(sequence_length)) for at in (doc_begin, doc_end - 1))
+    sequence_ids = F.sequence(*ends)
+
+    def piece(ids: Column, sequence_id: Column) -> Column:
+        begin = F.greatest(doc_begin, sequence_id * sequence_length)
+        start = begin - doc_begin
+        length = F.least(doc_end, (sequence_id + 1) * sequence_length) - begin
+        own_ids = ids.substr((start * id_bytes + 1).cast("int"), (length * id_bytes).cast("int"))
+        return F.struct(
+            start.alias("start"),
+            length.alias("length"),
+            own_ids.alias("own_ids"),
+            sequence_id.alias("sequence_id"),
+            (begin % sequence_length).alias("offset"),
+        )
+
+    return bind(F.col("ids"), lambda ids: F.transform(sequence_ids, lambda at: piece(ids, at)))
+
 
+def _unpack(ids: Column, id_type: np.dtype) -> Column:
     @F.arrow_udf("array<int>")
     def unpack(pieces: pa.Array) -> pa.Array:
         packed, bounds = flat_bytes(pieces)
-        return list_array(packed.view(id_type).astype(np.int32), bounds // width)
+        return list_array(packed.view(id_type).astype(np.int32), bounds // id_type.itemsize)
 
-    return unpack(ids.substr((start * width + 1).cast("int"), (length * width).cast("int")))
+    return unpack(ids)

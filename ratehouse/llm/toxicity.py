@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,7 @@ _LETTERS_ONLY = np.array(
 )
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _FILTER_BITS = 20
+_BYTES_PER_STEP = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -246,7 +248,7 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     padded = pc.binary_join_element_wise(blank, pc.utf8_lower(texts), blank, nothing)
     data, bounds = flat_bytes(padded)
     letters = np.concatenate([_LETTERS_ONLY[data], np.full(8, _BLANK, np.uint8)])
-    return letters, np.ndarray(len(data), "<i8", letters, strides=1).copy(), bounds
+    return letters, np.ndarray(len(data), "<i8", letters, strides=1), bounds
 
 
 def _grams_in_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -269,12 +271,12 @@ def _features(texts: pa.Array, grams: np.ndarray) -> SparseRows:
     maybe_known = np.zeros(1 << _FILTER_BITS, bool)
     maybe_known[slots(grams)] = True
     cells = []
-    for size in GRAM_BYTES:
-        values = windows << 64 - 8 * size
+    for first, size in product(range(0, len(windows), _BYTES_PER_STEP), GRAM_BYTES):
+        values = windows[first : first + _BYTES_PER_STEP] << 64 - 8 * size
         places = np.flatnonzero(maybe_known[slots(values)])
         columns = np.searchsorted(grams, values[places], "right") - 1
         known = grams[columns] == values[places]
-        rows = np.searchsorted(bounds, places[known], "right") - 1
+        rows = np.searchsorted(bounds, first + places[known], "right") - 1
         cells.append(rows * len(grams) + columns[known])
     found, counts = np.unique(np.concatenate(cells), return_counts=True)
     return SparseRows(*np.divmod(found, len(grams)), np.log1p(counts), (len(texts), len(grams)))
