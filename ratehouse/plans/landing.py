@@ -57,20 +57,27 @@ def land(warehouse: Warehouse, lines: DataFrame, load_date: date, codes: str | N
     return land_dates(warehouse, lines, [load_date], codes)
 
 
-@scratch_scope()
 def land_dates(
     warehouse: Warehouse, lines: DataFrame, dates: Sequence[date], codes: str | None = None
 ) -> int:
     """``land`` for any number of dates in one pass, as a backlog needs it."""
+    return report_landed(warehouse, store_dates(warehouse, lines, dates, codes), dates)
+
+
+def store_dates(
+    warehouse: Warehouse, lines: DataFrame, dates: Sequence[date], codes: str | None = None
+) -> DataFrame:
+    """``land_dates`` without the reports. Returns the landed rows."""
     lines = lines.where(F.col("load_date").isin(list(dates)))
     side_by_side(
         warehouse.spark,
         lambda: warehouse.raw.write(keep_codes(csv_records.records(lines), codes), dates),
         lambda: warehouse.rejected_lines.write(csv_records.rejects(lines), dates),
     )
-    return report_landed(warehouse, warehouse.raw.read(dates), dates)
+    return warehouse.raw.read(dates)
 
 
+@scratch_scope()
 def report_landed(warehouse: Warehouse, landed: DataFrame, dates: Sequence[date]) -> int:
     """Replace the reports of ``dates`` by those on the ``landed`` rows, and count these."""
     profiles = landing_profiles(warehouse)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.concurrency import side_by_side
-from ratehouse.operators import csv_records, highlights
+from ratehouse.operators import csv_records
 from ratehouse.operators.metrics import METRIC_COLUMNS, mart_rows
 from ratehouse.operators.versions import current_rates_and_codes, load_dates
 from ratehouse.plans import (
@@ -31,7 +31,6 @@ from ratehouse.plans import (
     summaries,
 )
 from ratehouse.plans.warehouse import Warehouse, scratch_warehouse
-from ratehouse.reports import dashboard
 from ratehouse.schemas import CATEGORY, RATE, RATE_TYPE
 from ratehouse.sources.jdbc import Database
 from ratehouse.sources.scratch import materialize
@@ -113,9 +112,12 @@ def extract_requested_codes(
 
 def load_ods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the downloads into the existing fact table, refusing the dates that break its rules."""
+    history, raw = (read_table(spark, data_dir, name) for name in ("ods_rates", "raw_rates"))
     with scratch_warehouse(spark) as warehouse:
-        warehouse.fact.write(read_table(spark, data_dir, "ods_rates"))
-        fact_load.load(warehouse, read_table(spark, data_dir, "raw_rates"))
+        _, verdicts = side_by_side(
+            spark, lambda: warehouse.fact.write(history), lambda: fact_load.judge(raw)
+        )
+        fact_load.carry_out(warehouse, raw, verdicts)
         return _stored_facts(warehouse)
 
 
@@ -231,18 +233,15 @@ def upsert_mart_after_redelivery(spark: SparkSession, data_dir: str) -> DataFram
 
 def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the summaries, refresh them with the newest load, and list the rows of all three."""
+    earlier, newest = _split_off_newest_load(read_table(spark, data_dir, "ods_rates"))
+    known = materialize(current_rates_and_codes(earlier))
     with scratch_warehouse(spark) as warehouse:
-        current = None
-        for loads in _split_off_newest_load(read_table(spark, data_dir, "ods_rates")):
-            current = materialize(current_rates_and_codes(loads, current))
-            rates = current.withColumnRenamed("source_load_date", "load_date")
-            top, trends = side_by_side(
-                spark,
-                partial(dashboard.top_of_newest_year, rates, are_current=True),
-                partial(dashboard.decade_of_worst_entities, rates, are_current=True),
-            )
-            bands = highlights.band_statistics(rates)
-            summaries.replace(warehouse, {"top": top, "trends": trends, "category": bands})
+        _, refreshed = side_by_side(
+            spark,
+            lambda: summaries.replace(warehouse, summaries.of_rates(known)),
+            lambda: summaries.of_rates(materialize(current_rates_and_codes(newest, known))),
+        )
+        summaries.replace(warehouse, refreshed)
 
         def listing(name: str, label: str, rate: str, count: str) -> DataFrame:
             return warehouse.summaries[name].read().select(

@@ -66,14 +66,22 @@ def monthly_load(
     A refused date stays landed but changes no table. Columns are taken by position unless
     ``by_header`` or ``mend`` asks for ``header_landing``.
     """
+
+    def load() -> fact_load.Verdict:
+        verdict = fact_load.load_landed(warehouse, load_date)
+        if verdict.accepted:
+            mart.update(warehouse, run_date)
+            summaries.refresh(warehouse)
+        return verdict
+
+    dates = [load_date]
     if by_header or mend:
-        header_landing.land_by_header(warehouse, lines, [load_date], codes, mend)
-    else:
-        landing.land(warehouse, lines, load_date, codes)
-    verdict = fact_load.load_landed(warehouse, load_date)
-    if verdict.accepted:
-        mart.update(warehouse, run_date)
-        summaries.refresh(warehouse)
+        header_landing.land_by_header(warehouse, lines, dates, codes, mend)
+        return load()
+    landed = landing.store_dates(warehouse, lines, dates, codes)
+    verdict, _ = side_by_side(
+        warehouse.spark, load, lambda: landing.report_landed(warehouse, landed, dates)
+    )
     return verdict
 
 
