@@ -46,7 +46,7 @@ class ApproximationFile:
         if not 1 <= bits <= 8:
             raise ValueError("a cell number has 1 to 8 bits")
         length = vectors.usual_length(_usable(embeddings))
-        usable = vectors.one_per_id(_usable(embeddings), length)
+        usable = vectors.of_length(_usable(embeddings), length)
         marks = _marks(usable, length, 1 << bits)
 
         @F.arrow_udf("binary")
@@ -55,7 +55,8 @@ class ApproximationFile:
             found = [np.searchsorted(own[1:-1], values, "right") for own, values in axes]
             return vectors.as_binary(np.array(found, np.uint8).T)
 
-        return cls(materialize(usable.withColumn("cells", cells("embedding"))), marks)
+        rows = vectors.one_per_id(usable).withColumn("cells", cells("embedding"))
+        return cls(materialize(rows), marks)
 
     def top_k(self, queries: DataFrame, k: int = 10, **layout: int) -> DataFrame:
         """The ``k`` highest inner products of each of ``queries``: query_id, rank, vec_id, score.
@@ -74,7 +75,7 @@ class ApproximationFile:
                 best = np.lexsort((ids[rows], -scores))[:k]
                 yield ids[rows[best]], scores[best]
 
-        asked = materialize(vectors.one_per_id(_usable(queries), len(marks)))
+        asked = materialize(vectors.one_per_id(vectors.of_length(_usable(queries), len(marks))))
         return vectors.search_shards(
             asked, self.rows, search, k, pa.int64(), F.desc("score"), **layout
         )

@@ -121,7 +121,7 @@ class MultiIndex:
         if bits < 64 or bits % 64:
             raise ValueError("codes are a multiple of 64 bits long")
         length = vectors.usual_length(_usable(embeddings))
-        usable = vectors.one_per_id(_usable(embeddings), length)
+        usable = vectors.of_length(_usable(embeddings), length)
         drawn = usable.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_rows).toArrow()
         sample = vectors.as_matrix(drawn["embedding"], length).astype(np.float64)
         rotation = Rotation.learn(sample, bits, seed)
@@ -130,7 +130,8 @@ class MultiIndex:
         def code(embedding: pa.Array) -> pa.Array:
             return vectors.as_binary(rotation.encode(vectors.as_matrix(embedding, length)))
 
-        return cls(materialize(usable.withColumn("code", code("embedding"))), rotation, sample)
+        rows = vectors.one_per_id(usable).withColumn("code", code("embedding"))
+        return cls(materialize(rows), rotation, sample)
 
     def nearest(
         self, queries: DataFrame, k: int = 10, target_recall: float = 0.98, **layout: int
@@ -171,7 +172,8 @@ class MultiIndex:
     def _search(
         self, queries: DataFrame, search: vectors.ShardSearch, k: int, layout: dict[str, int]
     ) -> DataFrame:
-        asked = materialize(vectors.one_per_id(_usable(queries), len(self.rotation.centre)))
+        fitting = vectors.of_length(_usable(queries), len(self.rotation.centre))
+        asked = materialize(vectors.one_per_id(fitting))
         return vectors.search_shards(
             asked, self.rows, search, k, pa.float64(), F.asc("score"), **layout
         )

@@ -34,11 +34,15 @@ def usual_length(vectors: DataFrame) -> int:
     return lengths.agg(F.max_by("length", F.struct("count", "length"))).first()[0] or 1
 
 
-def one_per_id(vectors: DataFrame, length: int) -> DataFrame:
-    """The vectors with ``length`` components; of several under one id, the first in sort order."""
+def of_length(vectors: DataFrame, length: int) -> DataFrame:
+    """The vectors with ``length`` components."""
+    return vectors.where(F.size("embedding") == length)
+
+
+def one_per_id(vectors: DataFrame) -> DataFrame:
+    """Of several vectors under one id, the first in sort order."""
     place = F.row_number().over(Window.partitionBy("vec_id").orderBy("embedding"))
-    fitting = vectors.where(F.size("embedding") == length)
-    return fitting.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    return vectors.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
