@@ -19,6 +19,7 @@ from ratehouse.llm.personal_data import CERTAIN_KINDS, find_personal_data
 from ratehouse.llm.secret_scan import KNOWN_FORMATS, SecretScanner, find_secrets, labelled_tokens
 from ratehouse.llm.spans import listed
 from ratehouse.llm.tables import in_fold, read_table
+from ratehouse.llm.texts import prefer_small_batches
 from ratehouse.llm.vector_search import finite_vectors
 
 TOKENIZER = "word_bpe_49k.json"
@@ -39,23 +40,27 @@ SHARDS = 8
 
 def pack(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of 4096-token sequences. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
+    prefer_small_batches(documents.sparkSession)
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     return packing.pack_along_curve(documents, path, END_ID, SEQUENCE_LENGTH)
 
 
 def toxicity_model(documents: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     """The classifier that the folder's labels teach, leaving one fold of them for testing."""
+    prefer_small_batches(documents.sparkSession)
     labels = read_table(documents.sparkSession, data_dir, "labels")
     return toxicity.train_toxicity(documents, labels.where(~in_fold(TOXICITY_TEST_FOLD)))
 
 
 def duplicate_groups(documents: DataFrame) -> DataFrame:
     """The groups that fingerprints of 3-word shingles form at a distance of up to 2 bits."""
+    prefer_small_batches(documents.sparkSession)
     return simhash.near_duplicate_groups(documents, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def secret_scanner(documents: DataFrame) -> SecretScanner:
     """A scanner to which the words of ``documents`` look ordinary."""
+    prefer_small_batches(documents.sparkSession)
     return SecretScanner.train(labelled_tokens(documents))
 
 

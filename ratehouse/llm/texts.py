@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python 8 MB at a time, unless it has a limit of its own.
+
+    Each task holds several copies of a batch outside the heap, where Spark does not count them.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(8 << 20))
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text with null as empty, and with U+FFFD for bytes that are no UTF-8."""
@@ -33,7 +46,8 @@ def _slices(values: pa.Array, max_bytes: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """``texts`` in runs of at most ``max_bytes`` plus one text. No text is cut."""
-    return (texts[rows] for rows in _slices(texts, max_bytes))
+    yield from (texts[rows] for rows in _slices(texts, max_bytes))
+    _return_free_memory()
 
 
 def batch_slices(
@@ -41,10 +55,16 @@ def batch_slices(
 ) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in runs whose ``column`` holds at most ``max_bytes`` plus a value."""
     for batch in batches:
-        for rows in _slices(batch[column], max_bytes):
-            yield batch[rows]
-            # Arrow would keep freed memory for as long as the worker lives, beside the JVM's heap.
-            pa.default_memory_pool().release_unused()
+        _return_free_memory()
+        yield from (batch[rows] for rows in _slices(batch[column], max_bytes))
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """Arrow and glibc would keep it for as long as the worker lives, beside the JVM's heap."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
