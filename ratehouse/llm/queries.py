@@ -18,7 +18,7 @@ from ratehouse.llm.multi_index import MultiIndex
 from ratehouse.llm.personal_data import CERTAIN_KINDS, find_personal_data
 from ratehouse.llm.secret_scan import KNOWN_FORMATS, SecretScanner, find_secrets, labelled_tokens
 from ratehouse.llm.spans import listed
-from ratehouse.llm.tables import in_fold, read_table
+from ratehouse.llm.tables import in_fold, read_table, table_path
 from ratehouse.llm.texts import prefer_small_batches
 from ratehouse.llm.vector_search import finite_vectors
 
@@ -150,9 +150,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shuffled shards of equal row count, with its checksum."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    placed = sharding.shuffle_table_into_shards(spark, table_path(data_dir, "documents"), SHARDS)
     content = F.coalesce("text", F.lit("")).cast("binary")
-    return sharding.shuffle_into_shards(documents, SHARDS).select(
+    return placed.select(
         "doc_id",
         (F.octet_length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratehouse.llm.ordering import bind, uniform
+from ratehouse.llm.ordering import bind, uniform, with_total_before
 from ratehouse.session import shuffle_tasks
 from ratehouse.sources.scratch import materialize
 
@@ -21,6 +21,59 @@ HALVINGS_PER_STAGE = 6
 MAX_IMBALANCE = 4
 # By Hoeffding's bound, counts beyond this many roots from the mean have a chance below 1e-21.
 REACH = 5.0
+ROWS_PER_BLOCK = 1 << 18
+MAX_BROADCAST_BYTES = 64 << 20
+SWAPS = 64
+
+
+def shuffle_table_into_shards(
+    spark: SparkSession, path: str, shards: int, seed: int = 0, rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """A Parquet table with a ``shard`` and a gapless ``slot``. Each row crosses the network once.
+
+    The partitions are blocks of neighbouring rows of a file. A row's position in its file is all
+    that the scan needs to permute it within its block and deal it to a shard. So the files and the
+    seed alone decide the result, however they are split among tasks and whichever tasks are rerun.
+    Shard sizes are at most one apart, and no task holds a whole shard. A matrix that is too large
+    to broadcast is joined, which costs a second shuffle and changes nothing in the result.
+
+    Every row is placed whatever it holds: nulls, empty and long texts, and each repeat of a row.
+    No rows give none. All columns are kept, except that ``shard`` and ``slot`` are replaced.
+    """
+    if shards < 1 or rows_per_block < 1:
+        raise ValueError("there must be at least one shard, and one row in a block")
+    table = spark.read.parquet(path)
+    origin = table.metadataColumn("_metadata")
+    index, block = origin["row_index"] % rows_per_block, ["file", "block"]
+    kept = [table[f"`{name.replace('`', '``')}`"] for name in table.drop("shard", "slot").columns]
+    rows = table.select(
+        origin["file_path"].alias("file"),
+        (origin["row_index"] - index).alias("block"),
+        index.alias("index"),
+        F.struct(*kept).alias("row"),
+    )
+
+    counted = materialize(rows.groupBy(*block).agg(F.count("*").alias("size")))
+    line_bytes = F.octet_length("file") + 64 + 32 * F.least("size", F.lit(shards))
+    found = counted.agg(F.count("*"), F.sum("size"), F.sum(line_bytes)).first()
+    partitions, total, matrix_bytes = (value or 0 for value in found)
+    blocks = materialize(with_total_before(counted, block, F.lit(1), "partition"))
+    halvings = max(partitions - 1, 1).bit_length()
+    sizes = _partition_sizes(blocks, 1 << halvings, F.col("size"))
+    matrix = materialize(communication_matrix(sizes, total, halvings, shards, seed))
+
+    runs = F.sort_array(F.collect_list(F.struct("last", "shard"))).alias("runs")
+    lines = blocks.join(matrix.groupBy("partition").agg(runs), "partition")
+    if matrix_bytes <= MAX_BROADCAST_BYTES:
+        lines = F.broadcast(lines)
+    place = permuted(F.col("index"), F.col("size"), F.xxhash64("partition", F.lit(seed))) + 1
+    dealt = (
+        rows.join(lines, block, "left")
+        .withColumn("place", place)
+        .withColumn("shard", F.filter("runs", lambda run: F.col("place") <= run.last)[0].shard)
+        .select("partition", "place", "shard", "row")
+    )
+    return _with_slots(dealt, matrix, total, shards, seed)
 
 
 def shuffle_into_shards(
@@ -31,7 +84,8 @@ def shuffle_into_shards(
     The partitions are hashes of ``key``, about as many as the root of the row count. Unlike input
     splits they survive the loss of executors, so the rows and the seed alone decide the result.
     If a key is so common that it swells its partition, the rows are stored first and partitioned by
-    their position instead. No task holds a whole shard.
+    their position instead. No task holds a whole shard. Forming the partitions is a shuffle of its
+    own, which ``shuffle_table_into_shards`` spares rows that are stored already.
 
     Every row is placed whatever it holds: nulls, empty and long texts, and each repeat of a row.
     No rows give none. All columns are kept, except that ``shard`` and ``slot`` are replaced.
@@ -40,17 +94,17 @@ def shuffle_into_shards(
         raise ValueError("there must be at least one shard")
     rows = rows.drop("shard", "slot")
     total = rows.count()
-    halvings = total.bit_length() // 2 + 1
+    halvings = _root_bits(total)
 
     def partitioned_by(*values: Column | str) -> DataFrame:
         partition = F.pmod(F.xxhash64(*values, F.lit(seed)), F.lit(1 << halvings))
         return rows.select(partition.alias("partition"), F.struct("*").alias("row"))
 
     keyed = partitioned_by(*key)
-    sizes = _partition_sizes(keyed, 1 << halvings)
+    sizes = _partition_sizes(keyed, 1 << halvings, F.lit(1))
     if sizes.select(F.array_max("sizes")).first()[0] > MAX_IMBALANCE * ((total >> halvings) + 16):
         keyed = materialize(partitioned_by(F.monotonically_increasing_id()))
-        sizes = _partition_sizes(keyed, 1 << halvings)
+        sizes = _partition_sizes(keyed, 1 << halvings, F.lit(1))
     matrix = materialize(communication_matrix(sizes, total, halvings, shards, seed))
 
     content = F.xxhash64(F.col("row").cast("string"), F.lit(seed))
@@ -60,27 +114,7 @@ def shuffle_into_shards(
         .join(matrix, "partition")
         .where(F.col("place").between(F.col("first"), F.col("last")))
     )
-
-    # A shard's order is that of random tickets, in stretches that separate tasks sort. Tickets
-    # depend on places only, so the matrix is enough to count the rows before each stretch.
-    ticket = F.xxhash64("partition", "place", F.lit(seed))
-    stretch = F.pmod(ticket, F.lit(-(-(1 << halvings) // shards)))
-    up_to_stretch = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch"))
-    stretches = (
-        matrix.repartition(shuffle_tasks(rows.sparkSession), "partition")
-        .withColumn("place", F.explode(F.sequence("first", "last")))
-        .groupBy("shard", stretch.alias("stretch"))
-        .count()
-        .select("shard", "stretch", (up_to_stretch - F.col("count")).alias("before"))
-    )
-    in_stretch = Window.partitionBy("shard", "stretch").orderBy(ticket, "partition", "place")
-    slot = F.col("before") + F.row_number().over(in_stretch) - 1
-    return (
-        dealt.withColumn("stretch", stretch)
-        .join(stretches, ["shard", "stretch"])
-        .withColumn("slot", slot)
-        .select("row.*", "shard", "slot")
-    )
+    return _with_slots(dealt, matrix, total, shards, seed)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -152,11 +186,56 @@ def hypergeometric(good: Column, bad: Column, draws: Column, chance: Column) ->
     return F.when(fewest < most, walk["best"]["count"]).otherwise(fewest)
 
 
-def _partition_sizes(rows: DataFrame, partitions: int) -> DataFrame:
-    """One stored row, whose array ``sizes`` holds the row count of each partition."""
+def permuted(index: Column, size: Column, chance: Column) -> Column:
+    """Where a permutation of ``range(size)`` takes ``index``; the hash ``chance`` decides which.
+
+    This is the swap-or-not shuffle (Hoang et al., 2012). Each step pairs up all places and tosses
+    a coin for each pair, so a row finds its place without meeting any other row.
+    """
+
+    def swap(place: Column, step: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(chance, step), size) - place, size)
+        heads = F.xxhash64(chance, step, F.greatest(place, partner)) < 0
+        return F.when(heads, partner).otherwise(place)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SWAPS)), index.cast("long"), swap)
+
+
+def _root_bits(total: int) -> int:
+    return total.bit_length() // 2 + 1
+
+
+def _with_slots(
+    dealt: DataFrame, matrix: DataFrame, total: int, shards: int, seed: int
+) -> DataFrame:
+    """Send each ``row`` to its ``shard``, and permute what a shard receives."""
+    # A shard's order is that of random tickets, in stretches that separate tasks sort. Tickets
+    # depend on places only, so the matrix is enough to count the rows before each stretch.
+    ticket = F.xxhash64("partition", "place", F.lit(seed))
+    stretch = F.pmod(ticket, F.lit(-(-(1 << _root_bits(total)) // shards)))
+    up_to_stretch = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch"))
+    stretches = (
+        matrix.repartition(shuffle_tasks(dealt.sparkSession), "partition", "shard")
+        .withColumn("place", F.explode(F.sequence("first", "last")))
+        .groupBy("shard", stretch.alias("stretch"))
+        .count()
+        .select("shard", "stretch", (up_to_stretch - F.col("count")).alias("before"))
+    )
+    in_stretch = Window.partitionBy("shard", "stretch").orderBy(ticket, "partition", "place")
+    slot = F.col("before") + F.row_number().over(in_stretch) - 1
+    return (
+        dealt.withColumn("stretch", stretch)
+        .join(stretches, ["shard", "stretch"], "left")
+        .withColumn("slot", slot)
+        .select("row.*", "shard", "slot")
+    )
+
+
+def _partition_sizes(rows: DataFrame, partitions: int, size: Column) -> DataFrame:
+    """One stored row, whose array ``sizes`` holds the sum of ``size`` in each partition."""
     every_partition = rows.sparkSession.range(partitions).selectExpr("id AS partition", "0 AS size")
     counted = (
-        every_partition.union(rows.select("partition", F.lit(1)))
+        every_partition.union(rows.select("partition", size))
         .groupBy("partition")
         .agg(F.sum("size").alias("size"))
     )

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 FOLDS = 5
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a folder of Parquet tables keeps the table ``name``."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``documents``, ``labels`` or ``embeddings`` from a folder of Parquet tables."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def in_fold(fold: int) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.llm import sharding
 from ratehouse.sources.scratch import materialize
+from tests.compare import rows_of
 from tests.llm.rows import assert_runs_no_python, documents, odd_rows, with_clashing_columns
 
 
@@ -90,3 +91,79 @@ def test_no_step_runs_python(spark, monkeypatch):
 
     monkeypatch.setattr(sharding, "materialize", checked)
     assert_runs_no_python(sharding.shuffle_into_shards(spark.range(50), 8, ["id"]))
+
+
+def stored(frame, folder) -> str:
+    frame.write.parquet(str(folder / "table"))
+    return str(folder / "table")
+
+
+def shuffles_holding(frame, name: str) -> int:
+    """How many shuffles of the plan carry a column or field of this name."""
+
+    def count(node) -> int:
+        children = (node.children().apply(at) for at in range(node.children().size()))
+        own = node.nodeName() == "Exchange" and name in node.schema().catalogString()
+        return own + sum(map(count, children))
+
+    return count(frame._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("size", [1, 2, 97, 1024])
+def test_swapping_gives_a_permutation_of_any_size(spark, size):
+    places = spark.range(size).select(sharding.permuted(F.col("id"), F.lit(size), F.lit(7)))
+    assert rows_of(places) == [(place,) for place in range(size)]
+
+
+def test_all_orders_of_four_rows_are_equally_likely(spark):
+    places = (sharding.permuted(F.lit(index), F.lit(4), F.xxhash64("id")) for index in range(4))
+    seen = Counter(rows_of(spark.range(12_000).select(*places)))
+    assert len(seen) == 24 and sum((count - 500) ** 2 / 500 for count in seen.values()) < 50
+
+
+def test_a_table_is_shuffled_alike_however_it_is_split(spark, tmp_path, settings, monkeypatch):
+    path = stored(spark.range(0, 8003, 1, 3), tmp_path)
+
+    def positions(seed: int) -> np.ndarray:
+        placed = sorted(sharding.shuffle_table_into_shards(spark, path, 8, seed, 1000).collect())
+        assert_even_and_gapless(placed, 8)
+        return np.array([(row.shard, row.slot) for row in placed])
+
+    first, other_seed = positions(0), positions(1)
+    assert np.mean(first[:, 0] == other_seed[:, 0]) == pytest.approx(1 / 8, abs=0.02)
+    assert np.mean(first[1:, 0] == first[:-1, 0]) == pytest.approx(1 / 8, abs=0.02)
+    assert abs(np.corrcoef(np.arange(8003), first[:, 1])[0, 1]) < 0.04
+    cells = np.histogram2d(np.arange(8003), first[:, 0], bins=(10, 8))[0]
+    assert 30 < ((cells - cells.mean()) ** 2 / cells.mean()).sum() < 110
+
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(sharding, "MAX_BROADCAST_BYTES", 0)
+    assert (first == positions(0)).all()
+
+
+@pytest.mark.parametrize(("rows", "shards"), [(odd_rows(), 3), (odd_rows(), 40), ([], 8)])
+def test_every_odd_row_of_a_table_is_placed(spark, tmp_path, rows, shards):
+    names = ("_metadata", "file", "index", "runs", "a.b")
+    frame = with_clashing_columns(documents(spark, rows))
+    path = stored(frame.withColumns({name: F.lit("extra") for name in names}), tmp_path)
+    placed = sharding.shuffle_table_into_shards(spark, path, shards).collect()
+    assert_even_and_gapless(placed, shards)
+    assert Counter((row.doc_id, row.text, row.source) for row in placed) == Counter(rows)
+    assert all(row[name] == "extra" for row in placed for name in (*names, "block", "size"))
+
+
+def test_a_table_crosses_the_network_once_and_without_python(
+    spark, tmp_path, settings, monkeypatch
+):
+    def checked(frame):
+        assert_runs_no_python(frame)
+        assert shuffles_holding(frame, "payload") == 0
+        return materialize(frame)
+
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(sharding, "materialize", checked)
+    path = stored(spark.range(50).withColumn("payload", F.lit(b"bytes")), tmp_path)
+    placed = sharding.shuffle_table_into_shards(spark, path, 8)
+    assert_runs_no_python(placed)
+    assert shuffles_holding(placed, "payload") == 1
