@@ -18,9 +18,9 @@ COUNTRIES = [("XAA", "Ash", "North", "advanced"), ("XAB", "Birch", None, None)]
 
 
 @pytest.fixture
-def answer(spark, tmp_path):
+def answer(spark, tmp_path_factory):
     def run(name: str, facts: list[tuple] = (), **tables: list[tuple]) -> list[tuple]:
-        folder = write_tables(tmp_path, files=4, ods_rates=facts, **tables)
+        folder = write_tables(tmp_path_factory.mktemp(name), files=4, ods_rates=facts, **tables)
         return rows_of(QUERIES[name](spark, folder))
 
     return run
@@ -32,6 +32,11 @@ def series(entity: str, first_year: int, *rates: object, load: int = 1, code="XA
     return [fact(load, entity, year, rate, code) for year, rate in known]
 
 
+def download(day: str, *rows: tuple) -> list[tuple]:
+    """Landed rows (entity, code, year, rate) of one date."""
+    return [(day, *row) for row in rows]
+
+
 def test_a_constant_series_has_no_correlation_with_the_world(answer):
     steady = [row for n in range(40) for row in series(f"S{n}", 1990, *[f"{n}.100003"] * 30)]
     wave = [year * year % 17 for year in range(30)]
@@ -253,3 +258,205 @@ def test_a_nulled_rate_is_carried_over_from_an_older_load(answer):
         (month(1), 1, 2, 1, 1, 1, 0),
         (month(2), 1, 2, 1, 1, 2, 1),
     ]
+
+
+def test_a_profile_counts_every_row_but_averages_usable_rates_only(answer):
+    rows = [("A", 1, 1.0049996), ("a", None, 1.005), (None, 3, math.nan), ("A", 1, 1e4)]
+    raw = download("2025-01-01", *((name, None, year, rate) for name, year, rate in rows))
+    assert answer("load_profile", raw_rates=raw + download("later", (None,) * 4)) == [
+        ("2025-01-01", 4, 2, 1, 3, "1.01"),
+        ("later", 1, 0, None, None, None),
+    ]
+
+
+def test_the_newest_year_is_rounded_twice_and_lists_nulls_last(answer):
+    rates = [("b", 1.0049996), ("B", 1.01), (None, 1.01), ("A", math.inf), ("A", math.inf)]
+    raw = download("2025-02-01", ("Old", None, 1, 9.0), *((n, None, 2, rate) for n, rate in rates))
+    raw += download("2025-01-01", ("Earlier download", None, 3, 9.0))
+    assert answer("latest_year_report", raw_rates=raw) == [
+        (1, "B", 2, "1.01"),
+        (2, "b", 2, "1.01"),
+        (3, None, 2, "1.01"),
+        (4, "A", 2, None),
+        (5, "A", 2, None),
+    ]
+
+
+def test_reconciling_excuses_rows_without_a_year_and_matches_dates_as_text(answer):
+    facts = [fact(1, "A", 1, None), fact(2, "A", 1, 1), *series("A", 1, 1, 1, load=3)]
+    years = [("02-01", 1), ("02-01", None), ("03-01", 1), ("04-01", None), ("3-1", 1)]
+    raw = [(f"2025-{day}", "A", None, year, 1.0) for day, year in years]
+    assert answer("load_reconciliation", facts, raw_rates=raw) == [
+        ("2025-01-01", 0, 0, 1, -1, "no_source"),
+        ("2025-02-01", 2, 1, 1, 0, "match"),
+        ("2025-03-01", 1, 0, 2, -1, "mismatch"),
+        ("2025-04-01", 1, 1, 0, 0, "match"),
+        ("2025-3-1", 1, 0, 0, 1, "not_loaded"),
+    ]
+
+
+def test_the_years_of_a_load_include_those_without_a_rate(answer):
+    newest = series("A", 1, None, -1, "-1.01", load=2) + series("B", 7, None, load=2)
+    assert answer("entity_load_stats", series("Gone", 1, 5) + newest) == [
+        ("A", 3, 1, 3, "-1.01"),
+        ("B", 1, 7, 7, None),
+    ]
+
+
+def test_variants_of_a_repeated_key_are_told_apart_unrounded(answer):
+    copies = [("A", None, 1, math.nan), (None, None, 1, 1.0), ("A", None, None, 1.0)] * 2
+    variants = [("A", "XAA", 2, 1.0), ("A", "XAA", 2, 1.00000001), ("A", None, 2, 1.0)]
+    raw = download("x", *copies, *variants, ("a", None, 1, 1.0)) + download("y", copies[0])
+    assert answer("raw_duplicate_keys", raw_rates=raw) == [("x", "A", 1, 2, 1), ("x", "A", 2, 3, 3)]
+
+
+def test_a_row_counts_under_every_rule_whose_limit_it_passes(answer):
+    raw = download(
+        "2025-02-30",
+        (None, "x" * 11, 2**31, 9999.9999995),
+        ("\U0001f3d4" * 255, "x" * 10, -(2**31), 9999.9999994),
+        ("x" * 255 + " ", None, 1, None),
+        (None, None, None, math.nan),
+    )
+    assert [row[1:] for row in answer("raw_constraint_violations", raw_rates=raw)] == [
+        ("code_length", 3, 1),
+        ("date_invalid", 3, 3),
+        ("entity_length", 3, 1),
+        ("entity_null", 3, 1),
+        ("rate_range", 3, 1),
+        ("year_range", 3, 1),
+    ]
+
+
+def test_a_value_overflows_once_it_rounds_to_a_thousand(answer):
+    edges = series("A", 1, "999.995", ..., "-0.005") + series("B", 1, "999.994", ..., 0)
+    rows = edges + series("C", 5, 3000) + series("D", 5, -999)
+    assert answer("mart_overflow_check", ods_unkeyed=rows) == [
+        ("A", 3, "prev_year_rate", "1000.00"),
+        ("A", 3, "year_over_year_change", "-1000.00"),
+        ("C", 5, "diff_from_global_avg", "1999.50"),
+        ("C", 5, "global_avg_year", "1000.50"),
+        ("D", 5, "diff_from_global_avg", "-1999.50"),
+        ("D", 5, "global_avg_year", "1000.50"),
+    ]
+
+
+def test_equal_versions_conflict_and_a_null_is_no_version(answer):
+    facts = [fact(load, "A", 1, rate) for load, rate in enumerate([1, 1, None], 1)]
+    assert answer("summary_key_conflicts", facts + series("B", 1, "2.0001")) == [
+        (1, 3, 2, 1, 2, "1.3334", "1.5001")
+    ]
+
+
+def test_codes_are_audited_as_exact_text_in_rows_with_or_without_a_rate(answer):
+    codes = {"A": ["xaa", "XAA", None], "Fine": ["XAA"], "None": [None] * 2, "Two": ["XAB", "XAA"]}
+    facts = [fact(1, name, at, None, code) for name in codes for at, code in enumerate(codes[name])]
+    assert answer("entity_code_audit", facts, countries=COUNTRIES) == [
+        ("A", "XAA|xaa", 2, 1, 1),
+        ("None", "", 0, 0, 2),
+        ("Two", "XAA|XAB", 2, 0, 0),
+    ]
+
+
+def test_spellings_differ_in_case_blanks_and_form_but_not_in_accents_or_tabs(answer):
+    common, loud = "café nord", " CAFÉ  NORD"
+    facts = [fact(1, name, 1, 1) for name in (loud, "Cafe Nord", "b", "B", "B\t")]
+    assert answer("entity_name_variants", facts + series(common, 1, 1, None)) == [
+        (loud, common, 1, 2),
+        ("B", "B", 1, 2),
+        ("b", "B", 1, 2),
+        (common, common, 2, 2),
+    ]
+
+
+def test_a_current_rate_is_fresh_nulled_or_absent_and_keeps_its_own_code(answer):
+    facts = series("A", 1, 1, 1, 1, None) + series("A", 1, 2, None, load=2, code=None)
+    assert answer("latest_rates", facts) == [
+        ("A", None, 1, "2.000000", month(2), "fresh"),
+        ("A", "XAA", 2, "1.000000", month(1), "nulled"),
+        ("A", "XAA", 3, "1.000000", month(1), "absent"),
+    ]
+
+
+def test_an_undated_row_is_the_latest_and_ties_go_by_rate_then_code(answer):
+    tied = [(2, None), (2, "XAB"), (2, "XAB"), (1, "XAA"), (None, "XAA")]
+    rows = [(None, *fact(1, "A", 1, rate, code)[1:]) for rate, code in tied]
+    rows += [fact(9, "A", 1, 9), fact(1, None, 1, 1)]
+    found = answer("latest_rates_unkeyed", ods_unkeyed=rows)
+    assert found == [("A", "XAB", 1, "2.000000", None, 4)]
+
+
+def test_a_null_rate_ends_no_version_but_a_changed_code_does(answer):
+    loads = [(1, "XAA"), (None, "XAB"), (1, "XAA"), (1, None), (1, None), (1, "XAA")]
+    facts = [fact(load, "A", 1, *delivered) for load, delivered in enumerate(loads, 1)]
+    assert answer("rate_version_history", facts) == [
+        ("A", 1, 1, "XAA", "1.000000", month(1), month(4), 2),
+        ("A", 1, 2, None, "1.000000", month(4), month(6), 2),
+        ("A", 1, 3, "XAA", "1.000000", month(6), None, 1),
+    ]
+
+
+def test_a_rank_moves_against_the_last_load_that_had_a_rate(answer):
+    rates = {"A": [5, 5, 5], "B": [5], "C": [1, None, 9]}
+    facts = [fact(n, name, 1, rate) for name in rates for n, rate in enumerate(rates[name], 1)]
+    assert [(*row[:2], *row[4:]) for row in answer("rank_by_load", facts)] == [
+        (month(1), "A", 1, "0.500", None),
+        (month(1), "B", 1, "0.500", None),
+        (month(1), "C", 3, "0.000", None),
+        (month(2), "A", 1, "0.000", 0),
+        (month(3), "A", 2, "0.000", 1),
+        (month(3), "C", 1, "1.000", -2),
+    ]
+
+
+def test_the_top_fifty_cut_a_tie_by_name_and_look_back_across_gaps(answer):
+    tied = [fact(1, f"E{n:02}", 5, 8) for n in range(51)]
+    assert answer("top_latest_year", tied + series("Top", 2, "20.000001", ..., None, 20, None)) == [
+        *((f"E{n:02}", "XAA", 5, "8.000000", 2, "Moderate", "No previous data") for n in range(49)),
+        ("Top", "XAA", 5, "20.000000", 1, "Very High", "Improving"),
+    ]
+
+
+def test_the_worst_fifteen_are_chosen_on_six_years_and_shown_for_eleven(answer):
+    tied = [fact(1, f"E{n:02}", 20, 8) for n in range(15)]
+    once = series("Once", 9, 1, 1) + series("Once", 15, 9)
+    assert answer("top_entity_trends", tied + once + series("Old", 10, 50, ..., ..., ..., 50)) == [
+        *((row[1], "XAA", 20, "8.000000", "No previous data", 1, "Moderate") for row in tied[:14]),
+        ("Once", "XAA", 10, "1.000000", "Stable", 2, "Very Low"),
+        ("Once", "XAA", 15, "9.000000", "Worsening", 1, "Moderate"),
+    ]
+
+
+def test_an_empty_band_has_no_row_in_the_table_and_a_zero_in_the_chart(answer):
+    facts = [fact(1, str(rate), 1, rate) for rate in (-1, "3.999999", 4, "4.01", 20, None)]
+    assert answer("category_counts_wide", facts) == [(1, 2, 2, 0, 0, 1, 5)]
+    assert answer("category_by_year", facts) == [
+        ("Low", 1, 2, "4.01", "4.000000", "4.010000"),
+        ("Very High", 1, 1, "20.00", "20.000000", "20.000000"),
+        ("Very Low", 1, 2, "1.50", "-1.000000", "3.999999"),
+    ]
+
+
+def test_a_chart_series_runs_from_its_first_rate_to_its_last(answer):
+    facts = series("A", 0, None, 1, None, ..., 2, None) + series("Unknown", 1, None)
+    assert answer("rate_series", facts) == [("A", 1, 4, 2, [1, None, None, 2])]
+
+
+def test_a_renaming_needs_five_equal_years_in_the_very_next_load(answer):
+    loads = {"First": 1, "Second": 3, "Third": 4}
+    facts = [row for name in loads for row in series(name, 1, 1, 2, 3, 4, 5, load=loads[name])]
+    facts += series("Short", 1, 7, 7, 7, 7) + series("Brief", 1, 7, 7, 7, 7, load=3)
+    facts += series("Early", 1, *[9] * 5) + series("Late", 1, *[9] * 5, load=4)
+    assert answer("entity_rename_chains", facts) == [
+        (name, "Third", month(load), month(load), 3) for name, load in loads.items()
+    ]
+
+
+def test_a_line_is_rejected_for_its_first_fault_and_nothing_is_trimmed(answer):
+    # The faults in these lines are made up for the test.
+    faulty = ["", 'A,XAA,1,"2', "A,XAA,x,y", "A,XAA,1, 2", "A,XAA,1234567890,2", "A,XAA,1,2,3"]
+    lines = csv_file(1, *faulty, ",,,", '"A, ""B""",XAA,1,-2.5')
+    reasons = ["empty", "structure", "year", "rate", "year", "structure"]
+    assert answer("csv_rejected_lines", csv_lines=lines) == [
+        (1, number, month(1), *pair) for number, pair in enumerate(zip(reasons, faulty), 2)
+    ]
