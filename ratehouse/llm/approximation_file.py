@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegralType
 from ratehouse.llm import vector_search as vectors
 from ratehouse.sources.scratch import materialize
 
-QUERIES_PER_SCAN = 64
+QUERIES_PER_SCAN = 32
 # Two vectors whose squared lengths are below this have an inner product that fits 64 bits.
 MAX_SQUARED_LENGTH = 9.2e18
 # Bounds are computed in floating point and widened by this share of their terms.
@@ -77,7 +77,7 @@ class ApproximationFile:
 
         asked = materialize(vectors.one_per_id(vectors.of_length(_usable(queries), len(marks))))
         return vectors.search_shards(
-            asked, self.rows, search, k, pa.int64(), F.desc("score"), **layout
+            asked, self.rows, len(marks), search, k, pa.int64(), F.desc("score"), **layout
         )
 
 

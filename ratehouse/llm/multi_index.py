@@ -141,17 +141,19 @@ class MultiIndex:
         The score is the Euclidean distance in double precision, and ties go to the smaller id. A
         query never finds its own id. Queries are chosen by the rules of ``build``. In each shard,
         the Hamming radius is at least an eighth of the code, and grows until it holds as many
-        codes as the sample needed for ``target_recall``. ``layout`` goes to ``search_shards``.
+        codes as the sample needed for ``target_recall``, or the same share of a larger shard.
+        ``layout`` goes to ``search_shards``.
         """
-        rotation = self.rotation
+        rotation, sampled = self.rotation, max(len(self.sample), 1)
         shortlist = self._shortlist(k, target_recall)
         radius = rotation.axes.shape[1] // 8
 
         def probe(query_ids: np.ndarray, points: np.ndarray, shard: pa.Table) -> Iterator[tuple]:
             ids, stored = _ids_and_vectors(shard, points.shape[1])
             tables = SubstringTables(vectors.as_byte_rows(shard["code"]))
+            wanted = max(shortlist, shortlist * len(ids) // sampled)
             for query_id, point, code in zip(query_ids, points, rotation.encode(points)):
-                rows = tables.within(code, radius, shortlist)
+                rows = tables.within(code, radius, wanted)
                 yield _closest(query_id, point, ids[rows], stored[rows], k)
 
         return self._search(queries, probe, k, layout)
@@ -172,10 +174,10 @@ class MultiIndex:
     def _search(
         self, queries: DataFrame, search: vectors.ShardSearch, k: int, layout: dict[str, int]
     ) -> DataFrame:
-        fitting = vectors.of_length(_usable(queries), len(self.rotation.centre))
-        asked = materialize(vectors.one_per_id(fitting))
+        length = len(self.rotation.centre)
+        asked = materialize(vectors.one_per_id(vectors.of_length(_usable(queries), length)))
         return vectors.search_shards(
-            asked, self.rows, search, k, pa.float64(), F.asc("score"), **layout
+            asked, self.rows, length, search, k, pa.float64(), F.asc("score"), **layout
         )
 
     def _shortlist(self, k: int, target_recall: float) -> int:

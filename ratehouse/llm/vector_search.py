@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ratehouse.llm.texts import flat_bytes
 
 ROWS_PER_SHARD = 8_192
+SHARDS_BEFORE_GROWING = 32
+MAX_COMPONENTS_PER_SHARD = 1 << 22
 QUERIES_PER_BLOCK = 16_384
 
 ShardSearch = Callable[[np.ndarray, np.ndarray, pa.Table], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -60,14 +62,25 @@ def as_binary(rows: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in rows], pa.binary())
 
 
+def shard_rows(rows: int, length: int) -> int:
+    """How many of an index's ``rows`` of ``length`` components make up a shard.
+
+    Small shards keep many tasks busy, but each costs a copy of the queries and its own answers to
+    them. So once there are enough of them, they grow as far as a task's memory allows.
+    """
+    wanted = max(-(-rows // SHARDS_BEFORE_GROWING), ROWS_PER_SHARD)
+    return max(min(wanted, MAX_COMPONENTS_PER_SHARD // length), 1)
+
+
 def search_shards(
     queries: DataFrame,
     index: DataFrame,
+    length: int,
     search: ShardSearch,
     k: int,
     score_type: pa.DataType,
     best_first: Column,
-    rows_per_shard: int = ROWS_PER_SHARD,
+    rows_per_shard: int | None = None,
     queries_per_block: int = QUERIES_PER_BLOCK,
 ) -> DataFrame:
     """Each query's ``k`` best over all shards, as ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -75,7 +88,8 @@ def search_shards(
     Shards and blocks are hashes of ids, so a task's input is bounded however the vectors cluster,
     and neither side is broadcast. A task returns at most ``k`` rows per query.
     """
-    shards = max(-(-index.count() // rows_per_shard), 1)
+    indexed = index.count()
+    shards = max(-(-indexed // (rows_per_shard or shard_rows(indexed, length))), 1)
     blocks = max(-(-queries.count() // queries_per_block), 1)
 
     def spread(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):

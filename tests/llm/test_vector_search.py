@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from ratehouse.llm import vector_search
 from ratehouse.llm.approximation_file import ApproximationFile, read_until_certain, score_bounds
 from ratehouse.llm.multi_index import MultiIndex, Rotation, SubstringTables
 from tests.llm.rows import clustered_points, embeddings, with_clashing_columns
@@ -67,6 +68,20 @@ def test_nearest_neighbours_reach_the_recall_with_true_distances(spark):
     assert 0.9 <= MultiIndex.build(frame).recall(queries) <= 1
 
 
+@pytest.mark.parametrize(
+    ("rows", "length", "expected"),
+    [(0, 64, 8_192), (10**6, 64, 31_250), (10**10, 64, 65_536), (10**10, 4_096, 1_024)],
+)
+def test_shards_grow_with_the_index_but_stay_bounded(rows, length, expected):
+    assert vector_search.shard_rows(rows, length) == expected
+
+
+def test_a_shard_much_larger_than_the_sample_keeps_the_recall(spark):
+    points = np.random.default_rng(4).standard_normal((6000, 64)).astype(np.float32)
+    frame = embeddings(spark, list(enumerate(points)))
+    assert MultiIndex.build(frame, sample_rows=300).recall(frame.where("vec_id % 100 = 0")) >= 0.95
+
+
 def test_odd_vectors_take_no_part_in_the_nearest_and_ties_go_to_smaller_ids(spark):
     usable = [(0, [1, 0]), (0, [1, 0]), (3, [1, 2]), (2, [1, 2]), (1, [1, 0])]
     odd = [None, [], [0, 0], [1, None], [1, np.nan], [np.inf, 1], [1, 0, 0]]
