@@ -53,15 +53,17 @@ class SubstringTables:
     """
 
     def __init__(self, codes: np.ndarray) -> None:
-        self._codes = np.array(codes).view(np.uint64)
+        self._words = _words(codes)
         bits = 8 * codes.shape[1]
         count = -(-bits // max(len(codes).bit_length(), MIN_SUBSTRING_BITS))
         self._width = -(-bits // count)
         self._tables = np.arange(count) << self._width
         buckets = self._buckets(codes).ravel()
-        self._rows = np.argsort(buckets, kind="stable") // count
-        self._sizes = np.bincount(buckets, minlength=count << self._width)
-        self._ends = np.cumsum(self._sizes)
+        # Probes land all over these tables, so the smaller they are, the more stays in the cache.
+        self._rows = (np.argsort(buckets, kind="stable") // count).astype(np.int32)
+        sizes = np.bincount(buckets, minlength=count << self._width)
+        self._filled = sizes > 0
+        self._bounds = np.append(0, np.cumsum(sizes)).astype(np.int32)
         every_flip = np.arange(1 << self._width)
         weights = np.bitwise_count(every_flip)
         self._flips = [every_flip[weights == weight] for weight in range(self._width + 1)]
@@ -70,13 +72,13 @@ class SubstringTables:
         """The rows of every code within ``radius``, which grows until it holds ``at_least``."""
         home = self._buckets(code[None])[0]
         unseen = np.iinfo(np.int32).max
-        distances = np.full(len(self._codes), unseen)
+        distances = np.full(self._words.shape[1], unseen, np.int32)
         at_least = min(at_least, len(distances))
         for flipped, flips in enumerate(self._flips):
             hit = np.zeros(len(distances), bool)
             hit[self._rows_in((home[:, None] ^ flips).ravel())] = True
             new = np.flatnonzero(hit & (distances == unseen))
-            distances[new] = _hamming(self._codes[new], code)
+            distances[new] = _hamming(self._words.take(new, axis=1), code)
             complete_to = len(self._tables) * (flipped + 1) - 1
             if complete_to >= radius and np.count_nonzero(distances <= complete_to) >= at_least:
                 break
@@ -91,9 +93,13 @@ class SubstringTables:
         return values @ bits.reshape(len(codes), self._width, -1) + self._tables
 
     def _rows_in(self, buckets: np.ndarray) -> np.ndarray:
-        sizes = self._sizes[buckets]
-        shifts = np.repeat(self._ends[buckets] - np.cumsum(sizes), sizes)
-        return self._rows[shifts + np.arange(len(shifts))]
+        buckets = buckets.compress(self._filled.take(buckets))
+        starts, ends = self._bounds.take(buckets), self._bounds[1:].take(buckets)
+        sizes = ends - starts
+        # Walk through the filed rows in steps of one, with a jump to the start of each bucket.
+        steps = np.ones(sizes.sum(), np.intp)
+        steps[np.cumsum(sizes) - sizes] = starts - np.append(0, ends[:-1] - 1)
+        return self._rows.take(np.cumsum(steps)).astype(np.intp)
 
 
 @dataclass(frozen=True)
@@ -182,12 +188,12 @@ class MultiIndex:
 
     def _shortlist(self, k: int, target_recall: float) -> int:
         """How many codes, nearest first, cover that share of true neighbours within the sample."""
-        codes = self.rotation.encode(self.sample).view(np.uint64)
-        rows = np.arange(len(codes))
+        codes = self.rotation.encode(self.sample)
+        rows, words = np.arange(len(codes)), _words(codes)
         places = [k + 1]
         for row in rows[:CALIBRATION_QUERIES]:
             neighbours, _ = _closest(row, self.sample[row], rows, self.sample, k)
-            distances = _hamming(codes, codes[row])
+            distances = _hamming(words, codes[row])
             places.extend(np.searchsorted(np.sort(distances), distances[neighbours], "right"))
         return max(k + 1, int(np.quantile(places, target_recall, method="higher")))
 
@@ -201,8 +207,13 @@ def _orthonormal(matrix: np.ndarray) -> np.ndarray:
     return left @ right
 
 
-def _hamming(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(codes ^ code.view(np.uint64)).sum(axis=1, dtype=np.int32)
+def _words(codes: np.ndarray) -> np.ndarray:
+    """One column of 64-bit words per code, so that a distance adds up whole rows."""
+    return np.array(codes).view(np.uint64).T.copy()
+
+
+def _hamming(words: np.ndarray, code: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(words ^ code.view(np.uint64)[:, None]).sum(axis=0, dtype=np.int32)
 
 
 def _ids_and_vectors(shard: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
