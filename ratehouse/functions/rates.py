@@ -24,6 +24,15 @@ def stored_rate(rate: Column) -> Column:
     return rate.try_cast(RATE_TYPE)
 
 
+def highest_first(rate: Column) -> Column:
+    """A sort key that ascends as the rate descends.
+
+    Parquet does not enforce a decimal's precision, so an unchecked table can hold rates with more
+    digits than it declares. Negating those under the declared type would fail.
+    """
+    return -rate.cast("decimal(18,6)")
+
+
 def band_index(rate: Column) -> Column:
     """The position of a rate's band in ``BANDS``: the number of limits that the rate reaches."""
     return sum((rate >= limit).cast("int") for limit in BAND_LIMITS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.arithmetic import exact_mean, sorted_median
+from ratehouse.functions.rates import highest_first
 from ratehouse.operators.keys import first_by
 from ratehouse.operators.metrics import two_place_metrics
 from ratehouse.operators.versions import (
@@ -31,7 +32,7 @@ def current_rates_without_key(unkeyed: DataFrame) -> DataFrame:
     A null load date counts as the latest. Ties go to the higher rate, then the lower code, and
     ``tied_rows`` counts the rows of the winning load date.
     """
-    best = first_by(F.struct("code", RATE), -F.col(RATE), F.col("code"))
+    best = first_by(F.struct("code", RATE), highest_first(F.col(RATE)), F.col("code"))
     per_load = (
         unkeyed.where(f"entity IS NOT NULL AND year IS NOT NULL AND {RATE} IS NOT NULL")
         .groupBy("entity", "year", F.col("load_date").alias("source_load_date"))
