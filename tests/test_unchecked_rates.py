@@ -31,3 +31,12 @@ def test_an_overlong_rate_breaks_a_tie_like_any_other(spark, tables):
         ("A", "10372.500000", 2),
         ("B", "1.500000", 2),
     ]
+
+
+def test_the_overflows_of_an_overlong_rate_are_reported(spark, tables):
+    assert rows_of(QUERIES["mart_overflow_check"](spark, tables)) == [
+        ("A", 2020, "diff_from_global_avg", "5185.50"),
+        ("A", 2020, "global_avg_year", "5187.00"),
+        ("B", 2020, "diff_from_global_avg", "-5185.50"),
+        ("B", 2020, "global_avg_year", "5187.00"),
+    ]
