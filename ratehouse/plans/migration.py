@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.concurrency import side_by_side
 from ratehouse.functions.dates import moment
+from ratehouse.functions.rates import highest_first
 from ratehouse.operators.keys import first_by, key_is_incomplete
 from ratehouse.operators.versions import by_entity
 from ratehouse.plans.warehouse import Warehouse
@@ -34,7 +35,8 @@ def one_row_per_key(rows: DataFrame) -> DataFrame:
     Nulls lose each comparison. ``source_rows`` counts the rows that had the key.
     """
     age = moment(datetime(1970, 1, 1)) - F.col("created_at")
-    winner = first_by(F.struct("code", RATE, "created_at"), age, -F.col(RATE), F.col("code"))
+    order = age, highest_first(F.col(RATE)), F.col("code")
+    winner = first_by(F.struct("code", RATE, "created_at"), *order)
     return (
         rows.groupBy(*FACT.key)
         .agg(winner.alias("winner"), F.count("*").alias("source_rows"))

@@ -40,3 +40,11 @@ def test_the_overflows_of_an_overlong_rate_are_reported(spark, tables):
         ("B", 2020, "diff_from_global_avg", "-5185.50"),
         ("B", 2020, "global_avg_year", "5187.00"),
     ]
+
+
+def test_an_overlong_rate_is_migrated_unchanged(spark, tables):
+    migrated = QUERIES["migrate_unkeyed_ods"](spark, tables)
+    assert rows_of(migrated, "entity", RATE, "source_rows") == [
+        ("A", "10372.500000", 2),
+        ("B", "1.500000", 2),
+    ]
