@@ -264,3 +264,21 @@ def test_replaying_an_early_range_leaves_later_loads_current(spark, warehouse):
     assert runs.replay(warehouse, history, last=month(1)) == [month(1)]
     assert top(warehouse) == [("A", "3.000000")]
     assert rows_of(warehouse.mart.read(), RATE) == [("1.000000",), ("3.000000",)]
+
+
+def test_the_rows_of_a_new_load_enter_the_mart_without_a_join(warehouse, monkeypatch):
+    load_and_update(warehouse, 1, fact(1, "A", 2020, 1), fact(1, "B", 2020, 2))
+    joined, upsert = [], mart.keys.upsert
+
+    def recording(stored, incoming, *key, **options):
+        joined.extend(rows_of(incoming, "entity"))
+        return upsert(stored, incoming, *key, **options)
+
+    monkeypatch.setattr(mart.keys, "upsert", recording)
+    load_and_update(warehouse, 2, fact(2, "A", 2020, 3))
+    assert joined == [("B",)]
+    assert rows_of(warehouse.mart.read(), "entity", "rank_by_year", "dm_refresh_date") == [
+        ("A", 1, month(2)),
+        ("A", 2, month(1)),
+        ("B", 2, month(2)),
+    ]

@@ -256,3 +256,20 @@ def test_allowing_a_few_misses_spares_most_visits(spark, monkeypatch, count):
     assert np.mean([row.distance <= fifth[int(row.name)] + 1e-12 for row in found]) >= 0.9
     by_exact_sample, by_everyone = visits
     assert by_everyone / count < by_exact_sample / 250 / 2
+
+
+@pytest.mark.parametrize("words", [1, 1 << 19])
+def test_upsert_is_exact_however_full_its_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(keys, "FILTER_WORDS", words)
+    stored = spark.range(200).selectExpr("int(id) AS id", "'old' AS state")
+    incoming = spark.range(170, 210).selectExpr("id", "'new' AS state")
+    expected = [(number, "old" if number < 170 else "new") for number in range(210)]
+    assert rows_of(keys.upsert(stored, incoming, ["id"])) == expected
+
+
+def test_upsert_does_not_shuffle_stored_rows_without_a_match(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stored = spark.range(0, 2000, numPartitions=2).selectExpr("id", "'old' AS state")
+    incoming = spark.range(1990, 2010).selectExpr("id", "'new' AS state")
+    placed = keys.upsert(stored, incoming, ["id"]).withColumn("task", F.spark_partition_id())
+    assert len({row.task for row in placed.collect() if row.state == "old"}) == 2
