@@ -23,6 +23,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 32
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,6 +40,16 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def prefer_unsorted_writes(spark: SparkSession) -> None:
+    """Let each writing task keep a file open per folder, unless the session has its own limit.
+
+    Spark otherwise sorts all rows of a task by folder, uncompressed and in memory. It then does so
+    only for the rows that follow once a task has met ``OPEN_FILES`` folders.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(OPEN_FILES_SETTING, str(OPEN_FILES))
+
+
 def object_store_settings(endpoint: str) -> dict[str, str]:
     """Settings that send ``s3a://`` paths to a self-hosted, S3-compatible store.
 

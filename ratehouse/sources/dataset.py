@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import NO_DATE, date_label
 from ratehouse.schemas import Columns, frame_schema, frame_type
+from ratehouse.session import prefer_unsorted_writes
 from ratehouse.sources.files import Folder
 
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -261,6 +262,8 @@ class Batch:
             path = f"{dataset.drafts.path}/batch={self.id}"
             stored.write.parquet(path, compression=dataset.compression)
             return
+        # The rows of a micro-batch belong to their stream's own copy of the session.
+        prefer_unsorted_writes(rows.sparkSession)
         folders = [dataset.partition_by, "batch"]
         stored = stored.withColumn("batch", F.lit(self.id))
         if dataset.sort_by:
