@@ -37,9 +37,14 @@ def require_key(rows: DataFrame, key: Sequence[str], table: str) -> None:
         raise KeyViolation(f"{table}: key is repeated or null, e.g. {examples[0].asDict()}")
 
 
+def year_bits() -> Column:
+    """Aggregate: a bitmap of the years, in a group that shares ``year >> 6``."""
+    return F.bit_or(F.expr("shiftleft(1L, int(year & 63))"))
+
+
 def distinct_years() -> Column:
     """Aggregate: the number of different years, in a group that shares ``year >> 6``."""
-    return F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(year & 63))")))
+    return F.bit_count(year_bits())
 
 
 def require_constraints(

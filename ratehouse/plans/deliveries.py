@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.concurrency import side_by_side
+from ratehouse.operators.keys import year_bits
 from ratehouse.plans import fact_load
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import RAW_RATES, Columns
@@ -117,12 +118,20 @@ def _record(warehouse: Warehouse, verdict: dict) -> None:
     verdicts(warehouse).write(warehouse.spark.range(1, numPartitions=1).select(*values))
 
 
+def _years_per_entity(rows: DataFrame, name: str) -> DataFrame:
+    """The keys as bitmaps of years, so that a task holds an entry per entity instead of per row."""
+    stretch = F.shiftright("year", 6).alias("stretch")
+    return rows.groupBy("entity", stretch).agg(year_bits().alias(name))
+
+
 def _compare(warehouse: Warehouse, rows: DataFrame, load_date: date) -> dict:
     """The baseline's date and size, and how many of its keys ``rows`` lack."""
-    delivered = rows.select("entity", "year", F.lit(True).alias("delivered")).distinct()
+    delivered = _years_per_entity(rows, "delivered")
+    counts = "sum(bit_count(stored))", "sum(bit_count(stored & coalesce(delivered, 0)))"
     for day in reversed([day for day in warehouse.fact.partitions() if day <= str(load_date)]):
-        compared = warehouse.fact.read([day]).join(delivered, ["entity", "year"], "left")
-        size, found = compared.agg(F.count("*"), F.count("delivered")).first()
+        stored = _years_per_entity(warehouse.fact.read([day]), "stored")
+        compared = stored.join(delivered, ["entity", "stretch"], "left")
+        size, found = compared.selectExpr(*counts).first()
         if size:
             baseline = date.fromisoformat(day)
             return {"baseline_date": baseline, "baseline_rows": size, "missing_rows": size - found}

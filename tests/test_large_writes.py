@@ -12,6 +12,7 @@ from tests.made_up import fact, frame, month, write_tables
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 JOBS = [
     "archive_old_loads",
+    "hold_back_short_downloads",
 ]
 
 

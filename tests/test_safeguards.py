@@ -171,3 +171,13 @@ def test_files_that_another_process_wrote_are_listed_but_not_removed(spark, ware
     assert archive.archive_superseded(warehouse, whole_loads=1) == [month(1)]
     [folder] = warehouse.unused_folders()
     assert list(Path(folder.removeprefix("file:")).glob("*.parquet"))
+
+
+def test_missing_keys_are_counted_across_distant_years_copies_and_nulls(spark, warehouse):
+    stored = [("A", 2020), ("A", 2020 - 64), ("A", 2047), ("A", -1), ("B", 2020), ("C", 2020)]
+    warehouse.fact.write(frame(spark, "ods_rates", [fact(1, *key, 1) for key in stored]))
+    sent = [("A", 2020), ("A", 2020), ("A", -1), ("A", None), (None, 2020), ("B", 2020 + 2**32)]
+    rows = [("2025-02-01", entity, "XAA", year, 1.0) for entity, year in sent]
+    deliveries.offer(warehouse, frame(spark, "raw_rates", rows), month(2), 1)
+    verdicts = deliveries.verdicts(warehouse).read()
+    assert rows_of(verdicts, "baseline_rows", "missing_rows") == [(6, 4)]
