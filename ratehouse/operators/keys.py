@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.operators.lookup import look_up
+from ratehouse.sources.scratch import materialize
+
 # Words of 64 bits in the filter of an upsert: 4 MB, however many rows there are.
 FILTER_WORDS = 1 << 19
 
@@ -47,6 +50,19 @@ def distinct_years() -> Column:
     return F.bit_count(year_bits())
 
 
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The complete values of ``key``, which has the year, that repeat, with their ``row_count``.
+
+    Counting every key would take a task as much memory as it reads rows. Bitmaps of the years first
+    find the series that have more rows than years, and only their keys are counted.
+    """
+    series = [*(name for name in key if name != "year"), "_stretch"]
+    keyed = rows.where(~key_is_incomplete(key)).selectExpr(*key, "shiftright(year, 6) AS _stretch")
+    sizes = keyed.groupBy(*series).agg(F.count("*").alias("_rows"), year_bits().alias("_years"))
+    suspects = materialize(sizes.where("_rows > bit_count(_years)").drop("_years"))
+    return key_violations(look_up(keyed, suspects, *series, how="inner", counted_in="_rows"), key)
+
+
 def require_constraints(
     rows: DataFrame, key: Sequence[str], text_limits: Mapping[str, int], table: str
 ) -> None:

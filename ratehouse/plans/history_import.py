@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.concurrency import side_by_side
 from ratehouse.functions.rules import broken_rules
-from ratehouse.operators.keys import key_is_incomplete, key_violations
+from ratehouse.operators.keys import key_is_incomplete, repeated_keys
 from ratehouse.operators.lookup import look_up
 from ratehouse.operators.metrics import mart_rows
 from ratehouse.operators.versions import current_rates
@@ -75,7 +75,7 @@ def import_history(warehouse: Warehouse, history: DataFrame) -> Outcome:
 
 def _faulty(rows: DataFrame) -> DataFrame:
     incomplete, rules = key_is_incomplete(FACT.key), broken_rules()
-    repeated = materialize(key_violations(rows.where(~incomplete), FACT.key))
+    repeated = materialize(repeated_keys(rows, FACT.key))
     bad_date = F.col("load_date").isNotNull() & rules["date_invalid"]
     conditions: tuple[Column, ...] = (
         incomplete,

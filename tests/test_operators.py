@@ -273,3 +273,14 @@ def test_upsert_does_not_shuffle_stored_rows_without_a_match(spark, settings):
     incoming = spark.range(1990, 2010).selectExpr("id", "'new' AS state")
     placed = keys.upsert(stored, incoming, ["id"]).withColumn("task", F.spark_partition_id())
     assert len({row.task for row in placed.collect() if row.state == "old"}) == 2
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_repeated_keys_are_found_through_their_series(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("nothing_is_small")
+    once = [("A", 2021), ("A", 2020 + 64), ("A ", 2020), ("B", 2020)]
+    twice = [("C", -1), ("C", 2**40), ("A", None), (None, 2020)]
+    rows = spark.createDataFrame(once + 2 * twice + 9 * [("A", 2020)], "entity string, year long")
+    repeated = keys.repeated_keys(rows, ["entity", "year"])
+    assert rows_of(repeated) == [("A", 2020, 9), ("C", -1, 2), ("C", 2**40, 2)]
