@@ -15,7 +15,7 @@ from ratehouse.concurrency import side_by_side
 from ratehouse.functions.dates import NO_DATE, date_label, moment, utc_now
 from ratehouse.functions.rates import stored_rate
 from ratehouse.functions.rules import broken_rules
-from ratehouse.operators.keys import distinct_years, key_is_incomplete, key_violations
+from ratehouse.operators.keys import distinct_years, repeated_keys
 from ratehouse.operators.versions import current_rates, rated
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.reports import history
@@ -114,7 +114,7 @@ def _tally(raw: DataFrame, label: Column) -> DataFrame:
 
 
 def _rows_with_repeated_key(raw: DataFrame) -> DataFrame:
-    repeated = key_violations(raw.where(~key_is_incomplete(FACT.key)), FACT.key)
+    repeated = repeated_keys(raw, FACT.key)
     return repeated.groupBy("load_date").agg(F.sum("row_count").alias(DUPLICATE_KEY))
 
 

@@ -14,6 +14,7 @@ JOBS = [
     "archive_old_loads",
     "hold_back_short_downloads",
     "import_checked_history",
+    "load_ods",
 ]
 
 
