@@ -15,6 +15,7 @@ JOBS = [
     "hold_back_short_downloads",
     "import_checked_history",
     "load_ods",
+    "load_ods_when_landed",
 ]
 
 
