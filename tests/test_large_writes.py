@@ -16,6 +16,7 @@ JOBS = [
     "import_checked_history",
     "load_ods",
     "load_ods_when_landed",
+    "stream_follow_landings",
 ]
 
 
