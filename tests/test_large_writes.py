@@ -17,6 +17,7 @@ JOBS = [
     "load_ods",
     "load_ods_when_landed",
     "stream_follow_landings",
+    "withdraw_load",
 ]
 
 
