@@ -11,7 +11,13 @@ from ratehouse.functions.arithmetic import exact_mean, exact_sum, mean_of, share
 from ratehouse.functions.dates import moment
 from ratehouse.functions.rates import band_index
 from ratehouse.operators.ranking import with_standing
-from ratehouse.operators.versions import along_loads, latest_per_group, newest_load, rated
+from ratehouse.operators.versions import (
+    along_loads,
+    by_entity,
+    latest_per_group,
+    newest_load,
+    rated,
+)
 from ratehouse.operators.yearly import max_per_year
 from ratehouse.schemas import FACT, RATE, Columns, pick
 
@@ -151,8 +157,9 @@ def revisions(facts: DataFrame) -> DataFrame:
     """Per year, how far the first published rates were revised and how many changed their band."""
     first, last = F.col("first"), F.col("last")
     revision = last - first
+    # Grouping ahead of the shuffle would hold every key of an input split in memory.
     return (
-        rated(facts)
+        by_entity(rated(facts))
         .groupBy("entity", "year")
         .agg(F.min_by(RATE, "load_date").alias("first"), F.max_by(RATE, "load_date").alias("last"))
         .groupBy("year")

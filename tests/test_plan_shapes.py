@@ -76,3 +76,8 @@ def test_the_years_before_the_first_crisis_are_not_read(plan, settings):
 def test_the_shortlist_of_the_top_reaches_the_scan(plan, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     assert re.search(r"PushedFilters: \[.*In\(entity", plan("top_latest_year"))
+
+
+def test_revisions_are_grouped_only_after_the_shuffle(spark, odd_tables):
+    scanning_stage = plan_of(QUERIES["revisions_by_year"](spark, odd_tables)).split("Exchange ")[-1]
+    assert "FileScan" in scanning_stage and "Aggregate" not in scanning_stage
