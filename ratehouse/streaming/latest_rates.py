@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratehouse.operators.versions import rated
+from ratehouse.operators.versions import by_entity, rated
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import MART, RATE, pick
 from ratehouse.sources.dataset import MergingDataset
@@ -26,12 +26,19 @@ def table(warehouse: Warehouse) -> MergingDataset:
 
 
 def _merge(versions: DataFrame) -> DataFrame:
-    return versions.groupBy("entity", "year").agg(
-        F.max_by("code", "source_load_date").alias("code"),
+    """Picking a text takes a sort, so the versions are first shuffled and combined per code."""
+    latest = (
         F.max_by(RATE, "source_load_date").alias(RATE),
         F.max("source_load_date").alias("source_load_date"),
         F.sum("version_count").alias("version_count"),
     )
+    return (
+        by_entity(versions)
+        .groupBy("entity", "year", "code")
+        .agg(*latest)
+        .groupBy("entity", "year")
+        .agg(F.max_by("code", "source_load_date").alias("code"), *latest)
+    )
 
 
 def apply_batch(warehouse: Warehouse, facts: DataFrame, epoch: int) -> None:

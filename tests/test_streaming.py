@@ -17,7 +17,7 @@ from ratehouse.operators.metrics import METRIC_COLUMNS
 from ratehouse.plans.fact_load import journal
 from ratehouse.plans.landing import land
 from ratehouse.plans.mart import current_rows
-from ratehouse.sources.dataset import AppendOnlyDataset
+from ratehouse.sources.dataset import AppendOnlyDataset, MergingDataset
 from ratehouse.sources.tables import stream_files
 from ratehouse.streaming import (
     fact_load,
@@ -30,7 +30,7 @@ from ratehouse.streaming import (
 )
 from ratehouse.streaming.jobs import JOBS
 from ratehouse.streaming.queries import stream_load_profile
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, plan_of, rows_of
 from tests.made_up import arrow_table, csv_file, fact, frame, month
 
 # Per job: its input table, the dataset after whose second publication it is stopped, the statement
@@ -253,3 +253,12 @@ def test_many_batches_write_and_keep_rows_in_proportion(
     live = batches * 3000
     assert sum(ever_written.values()) <= 1.05 * rewrites * live
     assert live <= sum(stored.values()) <= 1.05 * copies * live
+
+
+def test_a_batch_of_rates_is_merged_only_after_the_shuffle(spark, warehouse, monkeypatch):
+    changes = []
+    monkeypatch.setattr(MergingDataset, "change", lambda _, rows, **notes: changes.append(rows))
+    loads = frame(spark, "ods_rates", [fact(load, "A", 2020, load) for load in (1, 2)])
+    latest_rates.apply_batch(warehouse, loads, 0)
+    _, scanning_stage = plan_of(*changes).split("Exchange ")
+    assert "Sort" not in scanning_stage and "Aggregate" not in scanning_stage
