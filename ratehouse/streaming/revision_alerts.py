@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratehouse.functions.rates import band
-from ratehouse.operators.versions import along_loads, latest_per_group, rated
+from ratehouse.operators.versions import along_loads, by_entity, latest_per_group, rated
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.schemas import FACT, RATE, RATE_TYPE, pick
 from ratehouse.sources.dataset import AppendOnlyDataset, Batch, MergingDataset
@@ -51,7 +51,7 @@ def _received_rates(warehouse: Warehouse) -> AppendOnlyDataset:
 
 def _latest_rates(warehouse: Warehouse) -> MergingDataset:
     def winners(rates: DataFrame) -> DataFrame:
-        return rates.groupBy("entity", "year").agg(
+        return by_entity(rates).groupBy("entity", "year").agg(
             F.max("load_date").alias("load_date"), F.max_by(RATE, "load_date").alias(RATE)
         )
 

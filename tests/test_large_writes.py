@@ -19,6 +19,7 @@ JOBS = [
     "stream_follow_landings",
     "withdraw_load",
     "monthly_load_end_to_end",
+    "stream_revision_alerts",
 ]
 
 
