@@ -52,7 +52,9 @@ def current_rates_without_key(unkeyed: DataFrame) -> DataFrame:
 
 def mart_overflows(current: DataFrame) -> DataFrame:
     """The values derived from ``current`` that are too large for the mart's two-place columns."""
-    series = with_previous_rate(current).select("entity", "year", RATE, "previous_rate")
+    # Unchecked rates can have more digits than they declare, and so can their differences.
+    widened = current.withColumn(RATE, F.col(RATE).cast("decimal(18,6)"))
+    series = with_previous_rate(widened).select("entity", "year", RATE, "previous_rate")
     series = materialize(series)
     means = series.groupBy("year").agg(exact_mean(F.col(RATE)).alias("group_mean"))
     overflowing = {

@@ -48,3 +48,18 @@ def test_an_overlong_rate_is_migrated_unchanged(spark, tables):
         ("A", "10372.500000", 2),
         ("B", "1.500000", 2),
     ]
+
+
+def test_a_change_too_large_for_the_declared_type_is_reported(spark, tmp_path):
+    # Made up for the test: a placeholder with a slipped decimal point, between two others.
+    rates = {2020: "-999", 2021: "99990", 2022: "-999"}
+    rows = arrow_table("ods_unkeyed", [fact(1, "A", year, None) for year in rates])
+    wide = pa.array([Decimal(rate) for rate in rates.values()], pa.decimal128(11, 6))
+    rows = rows.set_column(rows.column_names.index(RATE), RATE, wide.view(pa.decimal128(10, 6)))
+    pq.write_table(rows, tmp_path / "ods_unkeyed.parquet")
+    assert rows_of(QUERIES["mart_overflow_check"](spark, str(tmp_path))) == [
+        ("A", 2021, "global_avg_year", "99990.00"),
+        ("A", 2021, "year_over_year_change", "100989.00"),
+        ("A", 2022, "prev_year_rate", "99990.00"),
+        ("A", 2022, "year_over_year_change", "-100989.00"),
+    ]
