@@ -16,7 +16,7 @@ from ratehouse.functions.dates import NO_DATE, date_label, moment, utc_now
 from ratehouse.functions.rates import stored_rate
 from ratehouse.functions.rules import broken_rules
 from ratehouse.operators.keys import distinct_years, repeated_keys
-from ratehouse.operators.versions import current_rates, rated
+from ratehouse.operators.versions import current_rates, load_dates, rated
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.reports import history
 from ratehouse.schemas import FACT, RATE, Columns
@@ -186,6 +186,14 @@ def _entries_without_date(raw: DataFrame) -> DataFrame:
     )
 
 
+def store_history(warehouse: Warehouse, facts: DataFrame) -> None:
+    """Replace the load dates of ``facts``, the rows of an existing, keyed fact table, at once.
+
+    Knowing the dates, the write needs no sort however many of them an input file mixes.
+    """
+    warehouse.fact.write(facts, load_dates(facts.dropna(subset="load_date")))
+
+
 def load(warehouse: Warehouse, raw: DataFrame) -> list[Verdict]:
     """Replace each sound load date of ``raw`` in the fact table and refuse the others.
 

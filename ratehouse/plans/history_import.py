@@ -13,7 +13,7 @@ from ratehouse.functions.rules import broken_rules
 from ratehouse.operators.keys import key_is_incomplete, repeated_keys
 from ratehouse.operators.lookup import look_up
 from ratehouse.operators.metrics import mart_rows
-from ratehouse.operators.versions import current_rates
+from ratehouse.operators.versions import current_rates, load_dates
 from ratehouse.plans import mart, runs, summaries
 from ratehouse.plans.fact_load import typed_rows
 from ratehouse.plans.warehouse import Warehouse
@@ -94,7 +94,9 @@ def _faulty(rows: DataFrame) -> DataFrame:
 
 def _fill(warehouse: Warehouse, facts: DataFrame) -> None:
     loads, rows = side_by_side(
-        warehouse.spark, lambda: warehouse.fact.draft(facts), lambda: mart_rows(facts)
+        warehouse.spark,
+        lambda: warehouse.fact.draft(facts, load_dates(facts)),
+        lambda: mart_rows(facts),
     )
     upsert = mart.draft_upsert(warehouse.mart, rows, fact_version=loads.id)
     drafts = summaries.draft(warehouse, summaries.of_mart(upsert.current_rows()))

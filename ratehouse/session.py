@@ -50,6 +50,11 @@ def prefer_unsorted_writes(spark: SparkSession) -> None:
         spark.conf.set(OPEN_FILES_SETTING, str(OPEN_FILES))
 
 
+def unsorted_folders(spark: SparkSession) -> int:
+    """How many folders a task can write to without a sort; 0 if the session always sorts."""
+    return max(int(spark.conf.get(OPEN_FILES_SETTING)) - 1, 0)
+
+
 def object_store_settings(endpoint: str) -> dict[str, str]:
     """Settings that send ``s3a://`` paths to a self-hosted, S3-compatible store.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 from typing import Any
 from urllib.parse import unquote
 
@@ -69,10 +70,10 @@ class CatalogTable(Dataset):
         }
         return super().as_stored(rows.withColumns(casts))
 
-    def draft(self, rows: DataFrame) -> Batch:
-        """Write and check ``rows``, ready to be published."""
+    def draft(self, rows: DataFrame, partitions: Iterable[object] = ()) -> Batch:
+        """Write and check ``rows``, and cover ``partitions``, ready to be published."""
         batch = self.new_batch()
-        batch.write(rows)
+        batch.write(rows, partitions)
         self.check(batch)
         return batch
 

@@ -13,7 +13,7 @@ has one writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import NO_DATE, date_label
 from ratehouse.schemas import Columns, frame_schema, frame_type
-from ratehouse.session import prefer_unsorted_writes
+from ratehouse.session import prefer_unsorted_writes, unsorted_folders
 from ratehouse.sources.files import Folder
 
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -255,7 +255,10 @@ class Batch:
         self.is_sound = False
 
     def write(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
-        """Write ``rows`` under the dataset's types, and cover ``partitions`` even without rows."""
+        """Write ``rows`` under the dataset's types, and cover ``partitions`` even without rows.
+
+        If those are more than a task keeps files open for, ``rows`` are read in several passes.
+        """
         dataset = self.dataset
         stored = dataset.as_stored(rows)
         if dataset.partition_by is None:
@@ -266,12 +269,15 @@ class Batch:
         prefer_unsorted_writes(rows.sparkSession)
         folders = [dataset.partition_by, "batch"]
         stored = stored.withColumn("batch", F.lit(self.id))
+        values = sorted({str(value) for value in partitions})
         if dataset.sort_by:
-            stored = stored.sortWithinPartitions(*folders, *dataset.sort_by)
-        stored.write.parquet(
-            dataset.drafts.path, mode="append", partitionBy=folders, compression=dataset.compression
-        )
-        self.cover(partitions)
+            passes = [stored.sortWithinPartitions(*folders, *dataset.sort_by)]
+        else:
+            passes = _unsorted_passes(stored, dataset.partition_by, values)
+        path, compression = dataset.drafts.path, dataset.compression
+        for some in passes:
+            some.write.parquet(path, mode="append", partitionBy=folders, compression=compression)
+        self.cover(values)
 
     def cover(self, partitions: Iterable[object]) -> None:
         """Give an empty subfolder to those of ``partitions`` that the batch has no rows for."""
@@ -286,3 +292,16 @@ class Batch:
     def read(self) -> DataFrame:
         """The batch's rows as they were stored, to be checked before publishing."""
         return self.dataset.read_parts(self.dataset.parts(self.id))
+
+
+def _unsorted_passes(rows: DataFrame, column: str, values: list[str]) -> Iterator[DataFrame]:
+    """``rows``, split by the ``values`` of ``column`` into shares that are written without a sort.
+
+    The last share also takes any rows whose value is null or not listed.
+    """
+    size, kind = unsorted_folders(rows.sparkSession), rows.schema[column].dataType
+    while 0 < size < len(values):
+        is_due = F.col(column).isin([F.lit(value).cast(kind) for value in values[:size]])
+        yield rows.where(is_due)
+        rows, values = rows.where(~is_due | F.col(column).isNull()), values[size:]
+    yield rows

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ratehouse.operators.keys import KeyViolation
+from ratehouse.plans import fact_load
 from ratehouse.query_list import QUERIES
 from tests.compare import rows_of
 from tests.made_up import fact, frame, month, write_tables
@@ -21,6 +25,8 @@ JOBS = [
     "monthly_load_end_to_end",
     "stream_revision_alerts",
 ]
+MANY_DATES = [date(2020 + number // 12, number % 12 + 1, 1) for number in range(34)]
+LONG_HISTORY = [(day, *fact(1, "A", 2019, rate)[1:]) for rate, day in enumerate(MANY_DATES)]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -50,3 +56,43 @@ def test_a_limit_on_open_files_is_kept_and_loses_no_date(spark, warehouse, setti
     assert spark.conf.get(OPEN_FILES) == "2"
     expected = sorted((month(load), year) for load, year in keys)
     assert rows_of(warehouse.fact.read(), "load_date", "year") == expected
+
+
+@pytest.fixture
+def on_long_history(spark, tmp_path, monkeypatch):
+    """Run a query on one file of many load dates, where no write may meet enough to sort."""
+    write = DataFrameWriter.parquet
+
+    def checking(writer, path, **options):
+        if "partitionBy" in options:
+            folders = writer._df.select(*options["partitionBy"]).distinct().count()
+            assert folders < int(writer._spark.conf.get(OPEN_FILES))
+        write(writer, path, **options)
+
+    def run(name: str, **rows: list[tuple]):
+        return QUERIES[name](spark, write_tables(tmp_path, ods_rates=LONG_HISTORY, **rows))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checking)
+    return run
+
+
+def test_waiting_dates_keep_a_long_history_that_was_never_sorted(on_long_history):
+    raw = [(str(day), "B", None, 2019, 1.0) for day in MANY_DATES]
+    states = on_long_history("load_ods_when_landed", raw_rates=raw)
+    assert rows_of(states) == [(str(day), "waiting", 1, 1) for day in MANY_DATES]
+
+
+@pytest.mark.parametrize("open_files", ["0", "3"])
+def test_passes_write_listed_and_unlisted_dates_once(spark, warehouse, settings, open_files):
+    settings({OPEN_FILES: open_files})
+    rows = frame(spark, "ods_rates", [fact(load, "A", 2020, 1) for load in range(1, 7)])
+    warehouse.fact.write(rows, (month(load) for load in range(3, 8)))
+    assert rows_of(warehouse.fact.read(), "load_date") == [(month(load),) for load in range(1, 7)]
+    assert warehouse.fact.partitions() == [str(month(load)) for load in range(1, 8)]
+
+
+def test_a_long_history_with_an_undated_row_is_refused_whole(spark, warehouse):
+    rows = frame(spark, "ods_rates", [*LONG_HISTORY, (None, *LONG_HISTORY[0][1:])])
+    with pytest.raises(KeyViolation):
+        fact_load.store_history(warehouse, rows)
+    assert warehouse.fact.partitions() == []
