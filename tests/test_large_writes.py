@@ -96,3 +96,8 @@ def test_a_long_history_with_an_undated_row_is_refused_whole(spark, warehouse):
     with pytest.raises(KeyViolation):
         fact_load.store_history(warehouse, rows)
     assert warehouse.fact.partitions() == []
+
+
+def test_a_withdrawal_falls_back_on_a_long_history_that_was_never_sorted(on_long_history):
+    restored = on_long_history("withdraw_load")
+    assert rows_of(restored) == [("A", 2019, "33.000000", "32.000000", MANY_DATES[-2])]
