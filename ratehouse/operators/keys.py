@@ -60,7 +60,10 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     keyed = rows.where(~key_is_incomplete(key)).selectExpr(*key, "shiftright(year, 6) AS _stretch")
     sizes = keyed.groupBy(*series).agg(F.count("*").alias("_rows"), year_bits().alias("_years"))
     suspects = materialize(sizes.where("_rows > bit_count(_years)").drop("_years"))
-    return key_violations(look_up(keyed, suspects, *series, how="inner", counted_in="_rows"), key)
+    # Left to itself, Spark sorts all the keys, or even broadcasts them as they compress so well.
+    return key_violations(
+        look_up(keyed, suspects, *series, how="inner", counted_in="_rows", hint="shuffle_hash"), key
+    )
 
 
 def require_constraints(

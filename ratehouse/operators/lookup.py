@@ -16,13 +16,19 @@ ROWS_PER_SALT = 5_000
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, *key: str, how: str = "inner", counted_in: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    *key: str,
+    how: str = "inner",
+    counted_in: str | None = None,
+    hint: str | None = None,
 ) -> DataFrame:
     """An inner or left join of ``rows`` with ``table``, whose ``key`` is unique.
 
     A small table is broadcast. Otherwise the rows of the most common keys are salted, and only the
     table's rows for those keys are repeated. That reads ``rows`` twice, unless the table knows how
-    many rows each key has and names that column in ``counted_in``.
+    many rows each key has and names that column in ``counted_in``. ``hint`` is a join hint for a
+    table that is not small.
     """
     small = try_broadcast(table)
     if small is not None:
@@ -46,4 +52,4 @@ def look_up(
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     left = rows.join(hot_keys, list(key), "left").withColumn("_salt", one_salt).drop("_salts")
     right = table.join(hot_keys, list(key), "left").withColumn("_salt", every_salt).drop("_salts")
-    return left.join(right, [*key, "_salt"], how).drop("_salt")
+    return left.join(right.hint(hint) if hint else right, [*key, "_salt"], how).drop("_salt")

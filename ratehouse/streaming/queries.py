@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.plans import deliveries
+from ratehouse.plans.fact_load import store_history
 from ratehouse.plans.mart import current_rows
 from ratehouse.plans.warehouse import scratch_warehouse
 from ratehouse.schemas import RATE
@@ -44,7 +45,7 @@ def stream_follow_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after following the raw folder while every delivery is landed in its turn."""
     rows = read_table(spark, data_dir, "raw_deliveries")
     with scratch_warehouse(spark) as warehouse:
-        warehouse.fact.write(read_table(spark, data_dir, "ods_rates"))
+        store_history(warehouse, read_table(spark, data_dir, "ods_rates"))
         for number in sorted({number for _, number in deliveries.listed(rows)}):
             warehouse.raw.write(rows.where(F.col("delivery_no") == number))
             finished_landings.follow(warehouse).awaitTermination()

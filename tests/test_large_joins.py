@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from ratehouse.equivalent_sql import equivalent_sql
+from ratehouse.operators import keys
 from ratehouse.query_list import QUERIES
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
+from tests.made_up import fact, frame
 
 
 @pytest.mark.parametrize(
@@ -26,3 +28,15 @@ from tests.compare import assert_matches_sql
 )
 def test_query_matches_its_sql_without_broadcasts(spark, odd_tables, nothing_is_small, name):
     assert_matches_sql(QUERIES[name](spark, odd_tables), equivalent_sql(name), odd_tables)
+
+
+@pytest.mark.parametrize("threshold", ["-1", "1t"])
+def test_the_search_for_repeated_keys_neither_sorts_nor_broadcasts_them(
+    spark, nothing_is_small, settings, threshold
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    rows = frame(spark, "ods_rates", [fact(1, entity, 2020, 1) for entity in "AAABCC"])
+    repeated = keys.repeated_keys(rows, ["entity", "year"])
+    assert sorted(repeated.collect()) == [("A", 2020, 3), ("C", 2020, 2)]
+    [join] = [line for line in plan_of(repeated).splitlines() if "Inner" in line]
+    assert "ShuffledHashJoin" in join and "BuildRight" in join

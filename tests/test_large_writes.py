@@ -101,3 +101,10 @@ def test_a_long_history_with_an_undated_row_is_refused_whole(spark, warehouse):
 def test_a_withdrawal_falls_back_on_a_long_history_that_was_never_sorted(on_long_history):
     restored = on_long_history("withdraw_load")
     assert rows_of(restored) == [("A", 2019, "33.000000", "32.000000", MANY_DATES[-2])]
+
+
+def test_a_landing_replaces_its_date_in_a_long_history_that_was_never_sorted(on_long_history):
+    delivery = [(MANY_DATES[-1], 1, "B", None, 2019, 1.0)]
+    facts = on_long_history("stream_follow_landings", raw_deliveries=delivery)
+    kept = [(day, "A") for day in MANY_DATES[:-1]]
+    assert rows_of(facts, "load_date", "entity") == [*kept, (MANY_DATES[-1], "B")]
