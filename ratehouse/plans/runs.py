@@ -48,7 +48,9 @@ def take_over(warehouse: Warehouse, history: DataFrame) -> None:
     fact = warehouse.fact
     if fact.version() is not None:
         raise ValueError(f"{fact.name} is not empty")
-    _, rows = side_by_side(fact.spark, lambda: fact.write(history), lambda: mart_rows(history))
+    _, rows = side_by_side(
+        fact.spark, lambda: fact_load.store_history(warehouse, history), lambda: mart_rows(history)
+    )
     mart.upsert(warehouse.mart, rows, fact_version=fact.version())
 
 

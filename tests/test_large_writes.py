@@ -108,3 +108,8 @@ def test_a_landing_replaces_its_date_in_a_long_history_that_was_never_sorted(on_
     facts = on_long_history("stream_follow_landings", raw_deliveries=delivery)
     kept = [(day, "A") for day in MANY_DATES[:-1]]
     assert rows_of(facts, "load_date", "entity") == [*kept, (MANY_DATES[-1], "B")]
+
+
+def test_the_monthly_load_takes_over_a_long_history_without_sorting_it(on_long_history):
+    current = on_long_history("monthly_load_end_to_end")
+    assert rows_of(current, "entity", "source_load_date") == [("A", MANY_DATES[-1])]
