@@ -6,6 +6,7 @@ Every stage can be repeated without effect, so a stopped run is simply started a
 from __future__ import annotations
 
 import logging
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.concurrency import side_by_side
 from ratehouse.functions.dates import moment, utc_now
+from ratehouse.operators.keys import ConstraintViolation
 from ratehouse.operators.metrics import mart_rows
 from ratehouse.operators.versions import load_dates
 from ratehouse.plans import fact_load, header_landing, landing, mart, summaries
@@ -98,7 +100,8 @@ def replay(
 ) -> list[date]:
     """Rebuild the mart's history as if each load from ``first`` to ``last`` had run on its date.
 
-    Dates are taken oldest first, starting at the first one that is not recorded as finished. Each
+    Dates are taken oldest first, starting at the first one that is not recorded as finished. They
+    are written together, so that ``history`` is not read once per date, but published in turn. Each
     costs one monthly update: it reads its own rows and the mart's current ones. A date that breaks
     a constraint raises ``ConstraintViolation`` before it is published. If the fact table has later
     loads, the mart then catches up with them. Returns the dates that this call replayed.
@@ -109,8 +112,14 @@ def replay(
     while pending and pending[0] in finished:
         pending.pop(0)
 
+    loads = warehouse.fact.new_batch()
+    if pending:
+        loads.write(history.where(F.col("load_date").isin(pending)), pending)
+        # If this fails, each date is checked in its turn, so those before the fault still count.
+        with suppress(ConstraintViolation):
+            warehouse.fact.check(loads)
     for day in pending:
-        warehouse.fact.write(history.where(F.col("load_date") == day))
+        warehouse.fact.publish(loads.split_off(day))
         mart.update(warehouse, run_date=day, up_to=day)
         done = {"load_date": F.lit(day), "finished_at": moment(utc_now())}
         progress.write(warehouse.spark.range(1, numPartitions=1).withColumns(done))
