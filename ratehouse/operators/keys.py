Validate and fold a history once in import_checked_history

Symptom: import_checked_history read 122.5 million rows to import three histories of 11.2 million rows in all.
Evidence: The sound history was scanned ten times, for its size, faults, dates and years and for two folds into current rates; each refused one was scanned five times and shuffled whole to mark its repeated keys.
Fix: One tally per load date gives size, dates, years and soundness. Only faulty dates are searched, and only rows that can be at fault are joined. The overflow test reuses the current rates that the mart is built from.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1696 -> 1350 s, shuffle 3.62 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.64 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 303 -> 168 MB; at 6 GB of input CPU 7044 -> 4778 s, shuffle 23.02 -> 13.92 GB, spill 0.00 -> 0.00 GB, read 20.58 -> 15.69 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 537 -> 587 MB; with hot keys, at 1 GB of input CPU 1759 -> 1235 s, shuffle 3.68 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.79 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -93,10 +93,8 @@ def first_by(value: Column, *order: Column) -> Column:
     return F.min_by(value, F.struct(*(part for key in order for part in (key.isNull(), key))))
 
 
-def _split_by_key(
-    rows: DataFrame, others: DataFrame, key: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The ``rows`` whose key may be among ``others``, and those whose key certainly is not.
+def with_may_match(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``_may_match``, which is false only for ``rows`` whose key is not among ``others``.
 
     A Bloom filter of bounded size decides. The fuller it is, the more rows count as possible.
     """
@@ -107,6 +105,14 @@ def _split_by_key(
     words = other.groupBy("_word").agg(F.bit_or("_bits").alias("_taken"))
     marked = own.join(F.broadcast(words), "_word", "left")
     possible = F.expr("(_taken & _bits) <=> _bits")
+    return marked.withColumn("_may_match", possible).drop("_hash", "_taken", *place)
+
+
+def _split_by_key(
+    rows: DataFrame, others: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose key may be among ``others``, and those whose key certainly is not."""
+    marked, possible = with_may_match(rows, others, key), F.col("_may_match")
     return marked.where(possible).select(rows.columns), marked.where(~possible).select(rows.columns)
 
 

@@ -48,14 +48,17 @@ def current_rates(facts: DataFrame, years: range | None = None) -> DataFrame:
     return latest_per_group(facts, years=years).withColumnRenamed("load_date", "source_load_date")
 
 
-def current_rates_and_codes(facts: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def current_rates_and_codes(
+    facts: DataFrame, known: DataFrame | None = None, all_years: range | None = None
+) -> DataFrame:
     """``current_rates`` with the ``code`` that each was delivered with.
 
     ``known`` may hold this result for the loads before, so that ``facts`` need only the new ones.
     With a row or two per key there is then nothing to combine ahead of the shuffle.
+    Giving ``all_years`` of ``facts`` saves the scan that would otherwise find them.
     """
     if known is None:
-        return latest_per_key(latest_per_group(facts, "code"))
+        return latest_per_key(latest_per_group(facts, "code", years=all_years))
     earlier = known.selectExpr("entity", "year", "code", RATE, "source_load_date AS load_date")
     return latest_per_key(by_entity(earlier.union(rated(facts).select(*earlier.columns))))
 

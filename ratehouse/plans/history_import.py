@@ -4,16 +4,25 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.concurrency import side_by_side
+from ratehouse.functions.dates import date_label
 from ratehouse.functions.rules import broken_rules
-from ratehouse.operators.keys import key_is_incomplete, repeated_keys
+from ratehouse.operators.keys import (
+    distinct_years,
+    key_is_incomplete,
+    repeated_keys,
+    with_may_match,
+)
 from ratehouse.operators.lookup import look_up
 from ratehouse.operators.metrics import mart_rows
 from ratehouse.operators.versions import current_rates, load_dates
+from ratehouse.operators.yearly import year_range
 from ratehouse.plans import mart, runs, summaries
 from ratehouse.plans.fact_load import typed_rows
 from ratehouse.plans.warehouse import Warehouse
@@ -56,16 +65,18 @@ def import_history(warehouse: Warehouse, history: DataFrame) -> Outcome:
     rows = history.withColumnRenamed(RATE, "rate").withColumn(
         "load_date", F.col("load_date").cast("string")
     )
-    quarantine = faulty_rows(warehouse)
-    total, _ = side_by_side(warehouse.spark, rows.count, lambda: quarantine.write(_faulty(rows)))
-    counts = (F.count_if(F.array_contains("faults", name)).alias(name) for name in FAULTS)
-    faults = quarantine.read().agg(*counts).first().asDict()
+    loads = _tally_loads(rows)
+    total = sum(load.source_rows for load in loads.collect())
+    faults = _quarantine_faults(warehouse, rows, loads)
 
     status = REFUSED if any(faults.values()) else PUBLISHED
     if status == PUBLISHED and warehouse.fact.version() is None:
         facts = typed_rows(rows, F.col("created_at") if "created_at" in rows.columns else None)
-        if mart_overflows(current_rates(facts)).isEmpty():
-            _fill(warehouse, facts)
+        years = year_range(loads.selectExpr("explode(array(first_year, last_year)) AS year"))
+        metrics = mart_rows(facts, all_years=years)
+        latest = metrics.selectExpr("entity", "year", RATE, "source_load_date AS load_date")
+        if mart_overflows(current_rates(latest, years)).isEmpty():
+            _fill(warehouse, facts, load_dates(loads), metrics)
         else:
             status = MART_OVERFLOW
     runs.set_up(warehouse)
@@ -73,32 +84,68 @@ def import_history(warehouse: Warehouse, history: DataFrame) -> Outcome:
     return Outcome(status, total, faults)
 
 
+def _tally_loads(rows: DataFrame) -> DataFrame:
+    """Per load date, from one scan: its rows, first and last year, and if any row is ``at_fault``.
+
+    About one row per entity is shuffled: a key is repeated where there are more rows than years.
+    Texts that are no date share one label, so the calendar bounds the result, which is collected.
+    """
+    rules = broken_rules()
+    is_no_date = rules.pop("date_invalid")
+    breaks_a_rule = reduce(or_, rules.values(), F.col("year").isNull())
+    series = rows.groupBy("load_date", "entity", F.shiftright("year", 6)).agg(
+        F.count("*").alias("source_rows"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        (F.bool_or(breaks_a_rule) | (F.count("*") > distinct_years())).alias("at_fault"),
+    )
+    loads = series.groupBy(date_label(F.col("load_date")).alias("load_date")).agg(
+        F.sum("source_rows").alias("source_rows"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+        F.bool_or(F.col("at_fault") | is_no_date).alias("at_fault"),
+    )
+    return rows.sparkSession.createDataFrame(loads.toArrow(), loads.schema)
+
+
+def _quarantine_faults(warehouse: Warehouse, rows: DataFrame, loads: DataFrame) -> dict[str, int]:
+    """Replace the ``faulty_rows`` and count them per fault. Sound ``loads`` are not searched."""
+    quarantine, tallies = faulty_rows(warehouse), loads.collect()
+    sound = [load.load_date for load in tallies if not load.at_fault]
+    if len(sound) == len(tallies):
+        quarantine.write(quarantine.read_parts([]))
+        return dict.fromkeys(FAULTS, 0)
+    quarantine.write(_faulty(rows.where(~F.col("load_date").isin(sound) | F.isnull("load_date"))))
+    counts = (F.count_if(F.array_contains("faults", name)).alias(name) for name in FAULTS)
+    return quarantine.read().agg(*counts).first().asDict()
+
+
 def _faulty(rows: DataFrame) -> DataFrame:
     incomplete, rules = key_is_incomplete(FACT.key), broken_rules()
     repeated = materialize(repeated_keys(rows, FACT.key))
+    too_long = rules["entity_length"] | rules["code_length"]
     bad_date = F.col("load_date").isNotNull() & rules["date_invalid"]
-    conditions: tuple[Column, ...] = (
-        incomplete,
-        F.col("row_count").isNotNull(),
-        rules["entity_length"] | rules["code_length"],
-        bad_date | rules["year_range"] | rules["rate_range"],
+    bad_value = bad_date | rules["year_range"] | rules["rate_range"]
+    suspects = with_may_match(rows, repeated, FACT.key).where(
+        F.col("_may_match") | incomplete | too_long | bad_value
     )
+    # Keys with a null match nothing and can be very common, so they are kept apart by input split.
+    split = F.when(incomplete, F.spark_partition_id()).otherwise(0)
+    sides = (side.withColumn("_split", split) for side in (suspects, repeated))
+    counted = look_up(*sides, *FACT.key, "_split", how="left", counted_in="row_count")
+    conditions = (incomplete, F.col("row_count").isNotNull(), too_long, bad_value)
     faults = F.array_compact(F.array(*map(F.when, conditions, FAULTS)))
-    return (
-        look_up(rows.where(~incomplete), repeated, *FACT.key, how="left", counted_in="row_count")
-        .unionByName(rows.where(incomplete), allowMissingColumns=True)
-        .withColumn("faults", faults)
-        .where(F.size("faults") > 0)
-    )
+    return counted.withColumn("faults", faults).where(F.size("faults") > 0)
 
 
-def _fill(warehouse: Warehouse, facts: DataFrame) -> None:
-    loads, rows = side_by_side(
+def _fill(warehouse: Warehouse, facts: DataFrame, dates: list[str], metrics: DataFrame) -> None:
+    loads = warehouse.fact.new_batch()
+    _, upsert = side_by_side(
         warehouse.spark,
-        lambda: warehouse.fact.draft(facts, load_dates(facts)),
-        lambda: mart_rows(facts),
+        lambda: loads.write(facts, dates),
+        lambda: mart.draft_upsert(warehouse.mart, metrics, fact_version=loads.id),
     )
-    upsert = mart.draft_upsert(warehouse.mart, rows, fact_version=loads.id)
+    warehouse.fact.check(loads)
     drafts = summaries.draft(warehouse, summaries.of_mart(upsert.current_rows()))
     warehouse.fact.publish(loads)
     upsert.publish()
