@@ -186,12 +186,15 @@ def _entries_without_date(raw: DataFrame) -> DataFrame:
     )
 
 
-def store_history(warehouse: Warehouse, facts: DataFrame) -> None:
+def store_history(warehouse: Warehouse, facts: DataFrame, dates: list[date] | None = None) -> None:
     """Replace the load dates of ``facts``, the rows of an existing, keyed fact table, at once.
 
     Knowing the dates, the write needs no sort however many of them an input file mixes.
+    Giving the ``dates`` saves the scan that finds them.
     """
-    warehouse.fact.write(facts, load_dates(facts.dropna(subset="load_date")))
+    if dates is None:
+        dates = load_dates(facts.dropna(subset="load_date"))
+    warehouse.fact.write(facts, dates)
 
 
 def load(warehouse: Warehouse, raw: DataFrame) -> list[Verdict]:

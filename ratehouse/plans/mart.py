@@ -141,18 +141,19 @@ def update(warehouse: Warehouse, run_date: date | None = None, up_to: date = dat
 
     changed = _changed_dates(fact, run, up_to)
     arrivals = fact.read_parts([part for part in parts if part.partition in changed])
-    new_loads = [date.fromisoformat(day) for day in changed]
-    is_outdated = F.col("source_load_date").isin(new_loads)
+    loads = [date.fromisoformat(day) for day in changed]
+    is_outdated = F.col("source_load_date").isin(loads)
     outdated = current_rows(mart).where(is_outdated).select(*MART.key)
-    if not outdated.isEmpty():
-        new_loads = None
+    replaced_loads = load_dates(outdated, "source_load_date")
+    new_loads = [day for day in loads if day not in replaced_loads]
+    if replaced_loads:
         delivered = rated(arrivals).withColumnRenamed("load_date", "source_load_date")
-        lost = broadcast_if_small(outdated.join(delivered, list(MART.key), "anti"))
+        lost = broadcast_if_small(materialize(outdated.join(delivered, list(MART.key), "anti")))
         if not lost.isEmpty():
             others = fact.read_parts([part for part in parts if part.partition not in changed])
-            fallbacks = materialize(rated(others).join(lost, ["entity", "year"], "semi"))
-            arrivals = arrivals.unionByName(fallbacks)
-    _fold(mart, arrivals, current_rows(mart).where(~is_outdated), run_date, new_loads, **source)
+            arrivals, loads = arrivals.unionByName(_fallbacks(others, lost)), None
+    known = current_rows(mart).where(~is_outdated)
+    _fold(mart, arrivals, known, run_date, loads, new_loads, **source)
 
 
 @scratch_scope()
@@ -232,6 +233,13 @@ def _merge(stored: DataFrame, rows: DataFrame, new_loads: list[date] | None) ->
     return merged.union(rows.where(~may_match).select(*merged.columns))
 
 
+def _fallbacks(facts: DataFrame, lost: DataFrame) -> DataFrame:
+    """The rates in ``facts`` for the ``lost`` keys. Most others are dropped before any shuffle."""
+    key = ["entity", "year"]
+    candidates = keys.with_may_match(rated(facts), lost, key).where("_may_match").drop("_may_match")
+    return materialize(candidates.join(lost, key, "semi"))
+
+
 def _changed_dates(fact: Dataset, run: Run, up_to: date) -> set[str]:
     """The load dates whose rows, as far as they count, are not those that ``run`` saw."""
     return {
@@ -247,16 +255,17 @@ def _fold(
     arrivals: DataFrame,
     known: DataFrame | None,
     run_date: date | None,
+    loads: list[date] | None = None,
     new_loads: list[date] | None = None,
     **source: str | None,
 ) -> None:
-    """``new_loads`` may list the dates of all ``arrivals``, if no current row has any of them."""
+    """``loads`` may list all dates of ``arrivals``, and ``new_loads`` any of no current row."""
 
     def sharing_a_load() -> list[str]:
         # New loads have new dates, so Parquet's statistics skip nearly all of the mart here.
         if not (settled := _settled(mart)):
             return []
-        same_load = F.col("source_load_date").isin(new_loads or load_dates(arrivals))
+        same_load = F.col("source_load_date").isin(load_dates(arrivals) if loads is None else loads)
         return _partitions_of(mart.read(settled).where(same_load))
 
     rows, suspects = side_by_side(mart.spark, lambda: mart_rows(arrivals, known), sharing_a_load)

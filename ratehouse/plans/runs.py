@@ -17,6 +17,7 @@ from ratehouse.functions.dates import moment, utc_now
 from ratehouse.operators.keys import ConstraintViolation
 from ratehouse.operators.metrics import mart_rows
 from ratehouse.operators.versions import load_dates
+from ratehouse.operators.yearly import year_range
 from ratehouse.plans import fact_load, header_landing, landing, mart, summaries
 from ratehouse.plans.warehouse import Warehouse
 from ratehouse.sources.dataset import AppendOnlyDataset
@@ -50,8 +51,15 @@ def take_over(warehouse: Warehouse, history: DataFrame) -> None:
     fact = warehouse.fact
     if fact.version() is not None:
         raise ValueError(f"{fact.name} is not empty")
+    # One scan finds both the dates for the fact table and the span of years for the mart.
+    spans = history.groupBy("load_date").agg(F.array(F.min("year"), F.max("year")).alias("ends"))
+    spans = fact.spark.createDataFrame(spans.toArrow(), spans.schema)
+    dates = [span.load_date for span in spans.collect() if span.load_date is not None]
+    years = year_range(spans.selectExpr("explode(ends) AS year"))
     _, rows = side_by_side(
-        fact.spark, lambda: fact_load.store_history(warehouse, history), lambda: mart_rows(history)
+        fact.spark,
+        lambda: fact_load.store_history(warehouse, history, dates),
+        lambda: mart_rows(history, all_years=years),
     )
     mart.upsert(warehouse.mart, rows, fact_version=fact.version())
 
